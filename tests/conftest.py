@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.builders import RoughShop, write_dataset
 from timebraid.operators.slicing import SAMPLE_EVERY_SETTING
 from timebraid.sources.folder import Folder
 
@@ -37,6 +38,18 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def rough_dir(spark, tmp_path_factory) -> str:
+    """A dataset full of ties, repeats, nulls, odd text and late or broken records."""
+    return write_dataset(tmp_path_factory.mktemp("rough"), RoughShop(seed=1).tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    """A dataset whose tables have no rows."""
+    return write_dataset(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def home(spark, tmp_path) -> Folder:
     """An empty folder; the blank in its name checks that paths are not mistaken for URIs."""

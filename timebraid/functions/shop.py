@@ -9,17 +9,20 @@ from timebraid.model import UNKNOWN_TIER
 NEXT_TIER = {"BRONZE": "SILVER", "SILVER": "GOLD"}
 FIRST_TIER = "BRONZE"
 
-# Order ids are the order counter, padded to at least six digits.
-ORDER_ID_FORMAT = "ORD%06d"
+# An order id is this prefix and the order counter, padded with zeros to at least six digits.
+ORDER_ID_PREFIX = "ORD"
+ORDER_COUNTER_FORMAT = "%06d"
 
 # The trace lines of an enriched order and of an outer join result.
 ENRICHMENT_TRACE_FORMAT = "[consumer join][%d] customerId: %s, orderId: %s, tier: %s"
 OUTER_TRACE_FORMAT = "[consumer join][%d] %s customerId: %s"
 
 
-def order_id(counter: Column | str) -> Column:
+def order_id(counter: Column) -> Column:
     """The id under which the order with this counter is published."""
-    return F.format_string(ORDER_ID_FORMAT, counter)
+    # Formatting is several times slower than a cast, and only short counters need it.
+    digits = F.when(counter >= 100_000, counter.cast("string"))
+    return F.concat(F.lit(ORDER_ID_PREFIX), digits.otherwise(F.format_string(ORDER_COUNTER_FORMAT, counter)))
 
 
 def next_tier(tier: Column) -> Column:

@@ -13,10 +13,9 @@ from timebraid.model import RecordFormat
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d:\d\d)\z"
 
 
-def instant_text(instant: Column | str) -> Column:
-    """An instant as epoch seconds with exactly nine decimals."""
-    seconds = F.unix_micros(instant) * F.expr("0.000001BD")
-    return F.concat(seconds.cast("string"), F.lit("000"))
+def epoch_seconds(instant: Column) -> Column:
+    """An instant as a decimal number of epoch seconds with nine decimals."""
+    return F.unix_micros(instant) * F.expr("0.000001000BD")
 
 
 def instant_from_seconds(seconds: Column) -> Column:
@@ -32,14 +31,11 @@ def instant_from_iso(text: Column) -> Column:
 def encode(record: Column, record_format: RecordFormat) -> Column:
     """A struct of the format's columns and ``payload_ts`` as compact JSON; null stays null."""
     members = [record[member.column].alias(member.name) for member in record_format.members]
-    body = F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
-    # The instant is spliced in because ``to_json`` prints a decimal zero with an exponent.
-    return F.concat(
-        F.rtrim(body, F.lit("}")),
-        F.lit(f',"{record_format.time_member}":'),
-        instant_text(record["payload_ts"]),
-        F.lit("}"),
-    )
+    seconds = epoch_seconds(record["payload_ts"]).alias(record_format.time_member)
+    text = F.to_json(F.struct(*members, seconds), {"ignoreNullFields": "false"})
+    # Of all instants only the epoch itself would be printed with an exponent.
+    is_epoch = F.unix_micros(record["payload_ts"]) == 0
+    return F.when(~is_epoch, text).when(is_epoch, F.regexp_replace(text, r"0E-9\}\z", "0.000000000}"))
 
 
 def nest(**documents: Column) -> Column:

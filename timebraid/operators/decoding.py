@@ -149,7 +149,9 @@ def _value(variant: Column, member: Member) -> Column:
 def _instant(variant: Column, name: str) -> Column:
     """The instant that a member gives as epoch seconds or ISO text, or null."""
     # A variant holds a number with an exponent as a double, so the digits come from the text.
-    from_number = instant_from_seconds(number_text("msg_value", name).try_cast(_EXACT_SECONDS))
+    # Those beyond a decimal's precision are cut off, because the cast would round them.
+    digits = F.regexp_replace(number_text("msg_value", name), r"(\.0*+\d{18})\d+", "$1")
+    from_number = instant_from_seconds(digits.try_cast(_EXACT_SECONDS))
     from_text = instant_from_iso(variant.cast("string"))
     return F.when(_is_text(variant), from_text).when(_is_number(variant), from_number)
 

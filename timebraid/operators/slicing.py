@@ -12,47 +12,61 @@ import json
 from collections.abc import Sequence
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timebraid.functions.clock import ordinal
 
-# Added columns: a hash that names a sliced key and is null for other keys, and the slice number,
-# which rises along a sliced key's order and is 0 for other keys.
-HOT_KEY = "_hot_key"
+# A slice id is a hash of the key whose low bits are replaced by the slice number. The number is 0
+# for a key that is left whole; along a hot key's order it is positive and rising.
 SLICE = "_slice"
+_NUMBER_MASK = (1 << 20) - 1
+MAX_SLICES = 32_768
 
 SAMPLE_EVERY_SETTING = "spark.timebraid.sampleEvery"
-_SAMPLE_EVERY = 256
+_SAMPLE_EVERY = 512
 _SAMPLES_PER_SLICE = 16
 _SLICES_PER_PARTITION = 8
-MAX_SLICES = 32_768
 
 
-def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``HOT_KEY`` and ``SLICE``, or return ``rows`` unchanged if no key needs cutting.
+class Sliced(NamedTuple):
+    """Rows with a ``SLICE`` column, and the condition for a hot key's rows if there is such a key."""
+
+    rows: DataFrame
+    is_hot: Column | None
+
 
-    A key is cut when it holds more than an eighth of a shuffle partition's share of the rows, and
-    at least a few thousand. ``order`` names non-null time or integer columns; rows that are equal
-    in all of them stay together.
+def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sliced:
+    """Give every row its slice id. Without key columns, all rows count as one hot key.
+
+    A key is hot when it holds more than an eighth of a shuffle partition's share of the rows, and
+    at least several thousand. ``order`` names time or integer columns; rows that are equal in all
+    of them stay together.
     """
-    key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
+    key_hash = key_part(F.xxhash64(*keys)) if keys else F.lit(0).cast("bigint")
     point = [key_hash, *(ordinal(rows, name) for name in order)]
     cuts = _cuts(_sample(rows, point))
     if keys and not cuts:
-        return rows
+        return Sliced(rows.withColumn(SLICE, key_hash), None)
 
     hot_hashes = sorted({cut[0] for cut in cuts}) or [0]
     is_hot = key_hash.isin(hot_hashes)
     # A bare hash sorts before all points of its key, and so starts that key's first slice.
     starts = sorted(cuts + [[hot_hash] for hot_hash in hot_hashes])
-    return rows.withColumns(
-        {
-            HOT_KEY: F.when(is_hot, key_hash),
-            SLICE: F.when(is_hot, _count_up_to(starts, F.array(*point))).otherwise(0),
-        }
-    )
+    numbered = _count_starts(rows, starts, F.when(is_hot, F.array(*point)))
+    return Sliced(numbered.withColumn(SLICE, key_hash + F.col(SLICE)), is_hot)
+
+
+def key_part(slice_id: Column) -> Column:
+    """The bits of a slice id that all slices of a key share."""
+    return slice_id.bitwiseAND(~_NUMBER_MASK)
+
+
+def slice_number(slice_id: Column) -> Column:
+    """The bits of a slice id that order the slices of a key."""
+    return slice_id.bitwiseAND(_NUMBER_MASK).cast("int")
 
 
 def _sample(rows: DataFrame, point: list[Column]) -> list[list[int]]:
@@ -66,13 +80,15 @@ def _sample(rows: DataFrame, point: list[Column]) -> list[list[int]]:
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
     slots = _SAMPLES_PER_SLICE * min(_SLICES_PER_PARTITION * partitions, MAX_SLICES)
 
-    points = rows.select(*(column.alias(f"_{index}") for index, column in enumerate(point)))
-    draw = F.xxhash64(*points.columns)
+    names = [f"_{index}" for index in range(len(point))]
+    draw = F.xxhash64(*names)
     winners = (
-        points.where(F.pmod(draw, F.lit(every)) == 0)
+        rows.select(*point)
+        .toDF(*names)
+        .where(F.pmod(draw, F.lit(every)) == 0)
         .dropna()
-        .groupBy(F.pmod(F.hash(*points.columns), F.lit(slots)).alias("slot"))
-        .agg(*(F.min_by(name, draw) for name in points.columns))
+        .groupBy(F.pmod(F.hash(*names), F.lit(slots)).alias("slot"))
+        .agg(*(F.min_by(name, draw) for name in names))
     )
     return sorted(list(row) for row in winners.drop("slot").collect())
 
@@ -86,12 +102,16 @@ def _cuts(sample: list[list[int]]) -> list[list[int]]:
     ]
 
 
-def _count_up_to(starts: list[list[int]], point: Column) -> Column:
-    """How many of the sorted ``starts`` are at or before ``point``, by binary search."""
-    table = F.from_json(F.lit(json.dumps(starts)), "array<array<bigint>>")
-    strides = [1 << bit for bit in reversed(range(len(starts).bit_length()))]
+def _count_starts(rows: DataFrame, starts: list[list[int]], point: Column) -> DataFrame:
+    """Set ``SLICE`` to the number of sorted ``starts`` at or before ``point``; 0 if that is null.
 
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(table, count + stride - 1) <= point, count + stride).otherwise(count)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    The binary search is unrolled into projections, which are compiled, unlike a lambda.
+    """
+    table = F.from_json(F.lit(json.dumps(starts)), "array<array<bigint>>")
+    count = F.col(SLICE)
+    searched = rows.withColumns({"_point": point, SLICE: F.lit(0)})
+    for bit in reversed(range(len(starts).bit_length())):
+        further = count + (1 << bit)
+        reached = F.get(table, further - 1) <= F.col("_point")
+        searched = searched.withColumn(SLICE, F.when(reached, further).otherwise(count))
+    return searched.drop("_point")

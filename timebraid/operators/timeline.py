@@ -14,7 +14,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from timebraid.operators.slicing import HOT_KEY, SLICE, with_slices
+from timebraid.operators.slicing import SLICE, key_part, slice_hot_keys, slice_number
 
 
 @dataclass(frozen=True, eq=False)
@@ -53,7 +53,7 @@ class Running:
             case "closest":
                 return F.coalesce(near, far)
 
-    def over(self, keys: Sequence[str], order: Sequence[str]) -> Column:
+    def over(self, keys: Sequence[Column | str], order: Sequence[str]) -> Column:
         """As a window expression. Looking ahead sorts backwards, which keeps the frame linear."""
         window = (
             Window.partitionBy(*keys)
@@ -102,6 +102,7 @@ class Timeline:
     """Rows ordered within each key. Chained steps share one sample and one shuffle."""
 
     sliced: DataFrame
+    is_hot: Column | None
     keys: tuple[str, ...]
     order: tuple[str, ...]
 
@@ -109,20 +110,19 @@ class Timeline:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
         """Order ``rows`` within ``keys``, or as a whole if there are none.
 
-        ``order`` names non-null time or integer columns that together tell a key's rows apart.
+        ``order`` names time or integer columns, nulls first, that together tell a key's rows apart.
         ``rows`` is sampled here and read again later, so stage it first if it is dear to compute.
         """
-        return cls(with_slices(rows, keys, order), tuple(keys), tuple(order))
+        return cls(*slice_hot_keys(rows, keys, order), tuple(keys), tuple(order))
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.sliced.drop(HOT_KEY, SLICE)
+        return self.sliced.drop(SLICE)
 
     def rows_with_slice(self, name: str) -> DataFrame:
         """The rows with their slice number, which is 0 for a key that was left whole."""
-        number = F.col(SLICE) if SLICE in self.sliced.columns else F.lit(0)
-        return self.sliced.withColumn(name, number).drop(HOT_KEY, SLICE)
+        return self.sliced.withColumn(name, slice_number(F.col(SLICE))).drop(SLICE)
 
     def where(self, condition: Column) -> Timeline:
         """Keep the rows that meet ``condition``."""
@@ -130,15 +130,15 @@ class Timeline:
 
     def with_running(self, **columns: Running) -> Timeline:
         """Add running aggregates as new columns."""
-        if SLICE not in self.sliced.columns:
-            plain = {name: running.over(self.keys, self.order) for name, running in columns.items()}
-            return replace(self, sliced=self.sliced.withColumns(plain))
-
-        scope = (*self.keys, SLICE)
+        # With the slice id in front, the sort mostly compares integers instead of keys.
+        scope = (SLICE, *self.keys)
         inside = self.sliced.withColumns(
             {name: running.over(scope, self.order) for name, running in columns.items()}
         )
-        # One row per slice of a hot key, and the size of the sample bounds the number of those.
+        if self.is_hot is None:
+            return replace(self, sliced=inside)
+
+        # One row per slice of a hot key, of which the sample allows twice MAX_SLICES at most.
         outside = F.broadcast(self._outside_slices(columns))
         same_slice = [F.col(name).eqNullSafe(F.col(f"_outside_{name}")) for name in scope]
         merged = inside.join(outside, same_slice, "left").withColumns(
@@ -151,17 +151,16 @@ class Timeline:
 
     def _outside_slices(self, columns: dict[str, Running]) -> DataFrame:
         """For each slice, the aggregates over its key's earlier slices (later ones, if ahead)."""
-        hot = self.sliced.where(F.isnotnull(HOT_KEY))
-        summaries = hot.groupBy(*self.keys, SLICE).agg(
-            F.any_value(HOT_KEY).alias(HOT_KEY),
-            *(running.whole(self.order).alias(name) for name, running in columns.items()),
+        summaries = (
+            self.sliced.where(self.is_hot)
+            .groupBy(SLICE, *self.keys)
+            .agg(*(running.whole(self.order).alias(name) for name, running in columns.items()))
         )
+        same_key = (key_part(F.col(SLICE)), *self.keys)
         return summaries.select(
-            *(F.col(name).alias(f"_outside_{name}") for name in (*self.keys, SLICE)),
+            *(F.col(name).alias(f"_outside_{name}") for name in (SLICE, *self.keys)),
             *(
-                replace(running, value=name, inclusive=False)
-                .over((HOT_KEY, *self.keys), [SLICE])
-                .alias(f"_outside_{name}")
+                replace(running, value=name, inclusive=False).over(same_key, [SLICE]).alias(f"_outside_{name}")
                 for name, running in columns.items()
             ),
         )

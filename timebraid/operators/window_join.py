@@ -66,8 +66,8 @@ def without_partner(side: Side, other: Side, on: Keys, within: timedelta) -> Dat
         .withColumn("_other_bucket", _each_bucket(F.col("_from"), F.col("_to"), reach))
     )
     covered = [
-        *_same_key(keys),
         _bucket(side.time_us, reach) == F.col("_other_bucket"),
+        *_same_key(keys),
         side.time_us.between(F.col("_from"), F.col("_to")),
     ]
     return side.rows.join(spans, covered, "left_anti")
@@ -95,8 +95,8 @@ def _bucket_join(
         delay = f"{micros(within + grace) // 1000 + 1} milliseconds"
         lefts, rights = lefts.withWatermark("_at", delay), rights.withWatermark("_other_at", delay)
     matches = [
-        *_same_key(keys),
         F.col("_bucket") == F.col("_other_bucket"),
+        *_same_key(keys),
         F.col("_other_at").between(F.col("_at") - within, F.col("_at") + within),
     ]
     return lefts.join(rights, matches, how).select(

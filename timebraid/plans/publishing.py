@@ -11,7 +11,7 @@ from timebraid.model import CUSTOMER, CUSTOMERS_TOPIC, ORDER, ORDERS_TOPIC, POSI
 from timebraid.operators.timeline import Timeline, count_of
 from timebraid.sources.dataset import Dataset
 from timebraid.sources.folder import Folder
-from timebraid.sources.scratch import scratch_folder
+from timebraid.sources.scratch import scratch_folder, scratch_scope, stage
 from timebraid.sources.tables import AppendTable
 from timebraid.sources.topics import FolderTopics, Topics
 
@@ -41,7 +41,7 @@ class Publisher:
         """Publish each complete order once, keyed by its order id, in the order of its counter."""
         complete = _filled("customer_id", "product_id") & shop.finite("amount").isNotNull()
         orders = self._complete_rows(outbox, complete, topic, part).withColumns(
-            {"order_id": shop.order_id("order_seq"), "payload_ts": F.col("created_ts")}
+            {"order_id": shop.order_id(F.col("order_seq")), "payload_ts": F.col("created_ts")}
         )
         self._send(orders, ORDER, "order_seq", topic, partitions, part)
 
@@ -54,7 +54,12 @@ class Publisher:
         self._send(dated, CUSTOMER, "change_seq", topic, partitions, part)
 
     def rotation(
-        self, roster: DataFrame, at: datetime, topic: str = CUSTOMERS_TOPIC, partitions: int = CUSTOMER_PARTITIONS
+        self,
+        roster: DataFrame,
+        at: datetime,
+        part: str,
+        topic: str = CUSTOMERS_TOPIC,
+        partitions: int = CUSTOMER_PARTITIONS,
     ) -> None:
         """Publish a change to the next tier for every roster customer, dated ``at``."""
         changes = roster.select(
@@ -63,7 +68,6 @@ class Publisher:
             F.lit(at).alias("payload_ts"),
             F.xxhash64("customer_id").alias("turn"),
         )
-        part = f"rotation-{at.astimezone(timezone.utc):%Y%m%dT%H%M%S.%f}"
         self._send(changes, CUSTOMER, "turn", topic, partitions, part)
 
     def _complete_rows(self, outbox: DataFrame, complete: Column, topic: str, part: str) -> DataFrame:
@@ -73,14 +77,16 @@ class Publisher:
     def _send(
         self, rows: DataFrame, record_format: RecordFormat, sequence: str, topic: str, partitions: int, part: str
     ) -> None:
-        messages = rows.select(
-            F.col(record_format.key_column).alias("msg_key"),
-            wire.encode(F.struct(*record_format.columns, "payload_ts"), record_format).alias("msg_value"),
-            F.col("payload_ts").alias("record_ts"),
-            sequence,
-        )
+        fields = [*record_format.columns, "payload_ts"]
         try:
-            self.topics.publish(topic, messages, [sequence], partitions, part)
+            with scratch_scope():
+                messages = stage(rows.select(*fields, sequence)).select(
+                    F.col(record_format.key_column).alias("msg_key"),
+                    wire.encode(F.struct(*fields), record_format).alias("msg_value"),
+                    F.col("payload_ts").alias("record_ts"),
+                    sequence,
+                )
+                self.topics.publish(topic, messages, [sequence], partitions, part)
         except Exception as error:
             log.error("Publishing part %s to %s failed", part, topic)
             raise PublishError(f"could not publish part {part} to {topic}") from error
@@ -110,7 +116,7 @@ def tier_rotation(
     """Move every roster customer to the next tier, and show the published changes."""
     roster = Dataset(spark, data_dir).table("customer_roster")
     publisher = scratch_publisher(spark)
-    publisher.rotation(roster, at)
+    publisher.rotation(roster, at, "rotation")
     before = roster.select("customer_id", F.col("tier").alias("old_tier"))
     return before.join(_read_back(publisher.topics, CUSTOMERS_TOPIC, CUSTOMER), "customer_id").select(
         "customer_id", "old_tier", "tier", F.col("payload_ts").alias("changed_ts")
@@ -134,5 +140,5 @@ def _read_back(topics: Topics, topic: str, record_format: RecordFormat) -> DataF
         "topic",
         *POSITION,
         *wire.from_wire(F.col("message"), record_format),
-        wire.number_text("msg_value", record_format.time_member).alias("wire_time"),
+        F.replace(F.substring_index("msg_value", ":", -1), F.lit("}")).alias("wire_time"),
     )

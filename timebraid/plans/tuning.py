@@ -181,16 +181,14 @@ def approx_hot_customers(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("rows"),
         )
     )
-    merged = sketches.agg(
+    # Without a group, a task that gets no sketch would emit an empty one, which Spark cannot store.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )
     heaviest = F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(HOT_REPORTED)))
-    return (
-        merged.where(F.col("total_rows") > 0)
-        .select(heaviest.alias("customer_id", "est_rows"), "total_rows")
-        .where(F.col("est_rows") >= HOT_SHARE * F.col("total_rows"))
-    )
+    estimates = merged.select(heaviest.alias("customer_id", "est_rows"), "total_rows")
+    return estimates.where(F.col("est_rows") >= HOT_SHARE * F.col("total_rows"))
 
 
 def _near(left: Side, right: Side, **columns: Running) -> DataFrame:

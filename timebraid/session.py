@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_settings_lock = RLock()
+
 # No result depends on these; they make the jobs faster and their output easier to read.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -28,23 +31,30 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings inside the block, and put the earlier ones back after it."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+    with _settings_lock:
+        earlier = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
                 spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions together, so that one's last tasks leave no cores idle."""
+
+    def in_session(action: Callable[[], T]) -> T:
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        # Each thread takes over the caller's job group and scratch scope.
         running = [
-            pool.submit(inheritable_thread_target(spark)(copy_context().run), action) for action in actions
+            pool.submit(inheritable_thread_target(spark)(copy_context().run), in_session, action) for action in actions
         ]
         return [action.result() for action in running]

@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 from timebraid.model import ENVELOPE
 from timebraid.operators.timeline import Timeline, max_of
 
+CONNECTOR = "kafka"
+
 _HEADER = "timebraid"
 _HEADER_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _BROKER_COLUMNS = {"topic", "log_partition", "log_offset", "msg_key", "msg_value", "arrival_ts"}
@@ -33,10 +35,10 @@ class BrokerTopic:
     schema: StructType
 
     def read(self) -> DataFrame:
-        return self._from_broker(self.spark.read.format("kafka").options(**self._subscription).load())
+        return self._from_broker(self.spark.read.format(CONNECTOR).options(**self._subscription).load())
 
     def read_stream(self) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self._subscription)
+        reader = self.spark.readStream.format(CONNECTOR).options(**self._subscription)
         return self._from_broker(reader.load())
 
     def append(self, rows: DataFrame, part: str) -> None:
@@ -47,7 +49,7 @@ class BrokerTopic:
             F.array(F.struct(F.lit(_HEADER).alias("key"), carried.alias("value"))).alias("headers"),
         )
         options = {"kafka.acks": "all", **self.options, "topic": self.name}
-        records.write.format("kafka").options(**options).mode("append").save()
+        records.write.format(CONNECTOR).options(**options).mode("append").save()
 
     @property
     def _subscription(self) -> dict[str, str]:

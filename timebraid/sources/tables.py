@@ -5,6 +5,7 @@ write whose folder is already there is skipped. As for Spark's own streaming che
 system must rename atomically, and a table has one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -55,6 +56,8 @@ class AppendTable:
         )
 
     def _folder_name(self, part: str) -> str:
+        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", part):
+            raise ValueError(f"a part's name must be letters and digits, joined by '.', '-' or '_': {part!r}")
         return f"{self.partition_by[0]}={part}" if self.partition_by else part
 
 
@@ -122,9 +125,12 @@ class VersionedTable:
         layers = len(self._current())
         if 0 < layers <= self.MAX_UPSERTS:
             self._write(rows, version, "upsert")
-        else:
-            untouched = self.read().join(rows, self.key, "left_anti")
-            self.replace(untouched.unionByName(rows.select(*self.schema.names)), version)
+            return
+        if layers:
+            old = self.read().withColumn("_is_new", F.lit(False))
+            new = rows.select(*self.schema.names, F.lit(True).alias("_is_new"))
+            rows = keep_latest(old.unionByName(new), self.key, ["_is_new"])
+        self.replace(rows, version)
 
     def _versions(self) -> list[_Version]:
         parts = (name.partition(".") for name in self.folder.names())

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -129,9 +130,11 @@ class StreamingJob(ABC):
                 # also when its writes turn out to have been done before.
                 self.handle(stage(batch) if self.uses_state_store else batch, batch_id)
 
+        # The suffix lets several deployments of one job run in the same session.
+        query_name = f"{self.name}@{crc32(self.home.path.encode()):08x}"
         return (
             self.stream()
-            .writeStream.queryName(self.name)
+            .writeStream.queryName(query_name)
             .outputMode(self.output_mode)
             .option("checkpointLocation", (self.home / "progress").path)
             .foreachBatch(handle_in_scope)

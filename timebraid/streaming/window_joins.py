@@ -46,10 +46,9 @@ class WindowJoinJob(JoinJob):
     ):
         super().__init__(deployment, join)
         self.within, self.grace, self.in_time_order = within, grace, in_time_order
-        self.buffer = VersionedTable(self.home / "buffer", RECORD)
-        self._open_for = 2 * within + grace
-        # A closed record stays one more window, as proof that its still open partners have matched.
-        self._kept_for = self._open_for + (timedelta(0) if join.how == "inner" else within)
+        self.open_for = 2 * within + grace
+        # The open records. One is ``settled`` if it had a partner that has been forgotten since.
+        self.buffer = VersionedTable(self.home / "buffer", f"{RECORD}, settled boolean")
 
     def process(self, records: DataFrame, batch_id: int) -> None:
         held = self.buffer.read(before=batch_id)
@@ -59,30 +58,38 @@ class WindowJoinJob(JoinJob):
             timed = with_stream_time(admitted, "record_ts", ARRIVAL_ORDER)
             admitted = stage(timed.where(~is_late(self.within, self.grace)).select(*records.columns))
 
-        known = _tagged(held, admitted)
-        closing = _behind(after, self._open_for) & ~_behind(before, self._open_for)
+        known = _together(held, admitted)
         side_by_side(
             self.spark,
-            lambda: self._emit_news(known.withColumn("closing", closing), batch_id),
-            lambda: self.buffer.replace(known.where(~_behind(after, self._kept_for)), batch_id),
+            lambda: self._emit_news(known, _behind(after, self.open_for), batch_id),
+            lambda: self.buffer.replace(self._still_open(known, after), batch_id),
         )
 
     def release(self) -> None:
-        if self.join.how == "inner":
-            return
-        held = self.buffer.read()
-        last, _ = _stream_times(held, held.limit(0))
-        still_open = ~_behind(last, self._open_for)
-        self._emit_news(held.withColumns({"is_new": F.lit(False), "closing": still_open}), self.buffer.last_version + 1)
-
-    def _emit_news(self, known: DataFrame, batch_id: int) -> None:
-        """Write the pairs that have a new record, and the unmatched records whose window is closing."""
-        joined = window_join(*sides(known, "record_ts"), "customer_id", self.within, self.join.how)
+        if self.join.how != "inner":
+            held = self.buffer.read().withColumn("is_new", F.lit(False))
+            self._emit_news(held, F.lit(True), self.buffer.last_version + 1)
+
+    def _emit_news(self, known: DataFrame, closes: Column, batch_id: int) -> None:
+        """Write the pairs that have a new record, and the records that close without ever matching."""
+        records = known.withColumn("owed", closes & ~F.col("settled"))
+        joined = window_join(*sides(records, "record_ts"), "customer_id", self.within, self.join.how)
         is_pair = F.isnotnull("order") & F.isnotnull("customer")
-        is_news = F.when(is_pair, F.col("order.is_new") | F.col("customer.is_new")).otherwise(
-            F.coalesce("order.closing", "customer.closing")
+        is_new_pair = F.when(is_pair, F.col("order.is_new") | F.col("customer.is_new"))
+        self.emit(joined.where(F.coalesce(is_new_pair, "order.owed", "customer.owed")), batch_id)
+
+    def _still_open(self, known: DataFrame, stream_us: int | None) -> DataFrame:
+        closed = _behind(stream_us, self.open_for)
+        if self.join.how == "inner":
+            return known.where(~closed)
+        last_partners = (
+            known.where(closed & ~_behind(stream_us, self.open_for + self.within))
+            .groupBy("customer_id", (~F.col("is_order")).alias("is_order"))
+            .agg((F.max("record_ts") + self.within).alias("reach"))
         )
-        self.emit(joined.where(is_news), batch_id)
+        had_partner = F.coalesce(F.col("record_ts") <= F.col("reach"), F.lit(False))
+        marked = known.where(~closed).join(last_partners, ["customer_id", "is_order"], "left")
+        return marked.withColumn("settled", F.col("settled") | had_partner)
 
 
 def stream_window_join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,14 +136,15 @@ def _replayed(spark: SparkSession, data_dir: str, join: Join) -> DataFrame:
     return job.results("msg_key")
 
 
-def _tagged(held: DataFrame, new: DataFrame) -> DataFrame:
-    return new.withColumn("is_new", F.lit(True)).unionByName(held.withColumn("is_new", F.lit(False)))
+def _together(held: DataFrame, new: DataFrame) -> DataFrame:
+    arrivals = new.withColumns({"settled": F.lit(False), "is_new": F.lit(True)})
+    return arrivals.unionByName(held.withColumn("is_new", F.lit(False)))
 
 
 def _stream_times(held: DataFrame, new: DataFrame) -> tuple[int | None, int | None]:
     """Stream time before and after the new records. The record that set it is always still held."""
     time_us = F.unix_micros("record_ts")
-    return tuple(_tagged(held, new).agg(F.max(F.when(~F.col("is_new"), time_us)), F.max(time_us)).first())
+    return tuple(_together(held, new).agg(F.max(F.when(~F.col("is_new"), time_us)), F.max(time_us)).first())
 
 
 def _behind(stream_us: int | None, distance: timedelta) -> Column:
