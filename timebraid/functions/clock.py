@@ -11,6 +11,9 @@ SECOND_US = 1_000_000
 HOUR_US = 3_600 * SECOND_US
 DAY_US = 24 * HOUR_US
 
+# Sorts before every time and every offset.
+BEFORE_ALL = -(2**63)
+
 
 def micros(duration: timedelta) -> int:
     """The length of ``duration`` in microseconds."""

@@ -49,8 +49,7 @@ def anchored_windows(
     # Only a row that advances stream time can open a window.
     advances = seen.isNull() | (at > seen)
     links = events.matchable(keys).where(advances).select(*keys, "_block", at, (at + span).alias("_until_us"))
-    last_block = timed.agg(F.max("_block")).first()[0] or 0
-    anchors = stage(_chain(links, keys, span, last_block).select(*keys, at))
+    anchors = stage(_chain(links, keys, span, timeline.hot_slices).select(*keys, at))
 
     found = look_up(events, Side(anchors, "anchor", "_time_us"), keys, _anchor_us=max_of(at))
     anchor = F.col("_anchor_us")

@@ -1,61 +1,70 @@
 """A table join on two clocks: when a change took effect, and when it became known."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timebraid.functions.clock import ordinal
-from timebraid.operators.lookup import look_up
+from timebraid.operators.lookup import look_up, table_join
 from timebraid.operators.side import Keys, Side, key_list
-from timebraid.operators.timeline import closest
+from timebraid.operators.timeline import Timeline, closest, count_of
 from timebraid.sources.scratch import stage
 
 
 def bitemporal_join(events: Side, changes: Side, on: Keys, known_by: str, known_at: str) -> DataFrame:
     """A left ``table_join`` in which an event sees only changes ``known_at`` up to its ``known_by``.
 
-    ``events`` must be told apart by key, time and sequence. Most are settled by a plain lookup,
-    because the latest change before them was known in time. The others would have to be compared
-    with all of their key's changes, and are searched for in logarithmic work instead.
+    Most events are settled by a plain table join, because the latest change before them was known
+    in time. The others would have to be compared with all of their key's changes; they are answered
+    by a logarithmic number of further lookups instead.
     """
     keys = key_list(on)
-    version = F.struct(
-        F.struct(changes.time, *changes.sequence).alias("rank"),
-        ordinal(changes.rows, known_at).alias("known_at"),
-        changes.record.alias("record"),
-    )
-    guessed = stage(look_up(events, changes, keys, _version=closest(version)))
-    premature = F.coalesce(F.col("_version.known_at") > ordinal(guessed, known_by), F.lit(False))
+    deadline, known = ordinal(events.rows, known_by), ordinal(changes.rows, known_at)
+    guessed = stage(table_join(events, changes, keys, "left"))
+    premature = F.coalesce(F.col(changes.name)[known_at] > F.col(events.name)[known_by], F.lit(False))
+    contested = guessed.where(premature).select(f"{events.name}.*")
+    bits = contested.count().bit_length()
+    if bits == 0:
+        return guessed
 
-    def paired(rows: DataFrame) -> DataFrame:
-        return rows.select(events.record.alias(events.name), F.col("_version.record").alias(changes.name))
+    def points(side: Side, rows: DataFrame, instant: Column, is_event: bool) -> DataFrame:
+        return rows.select(
+            *keys,
+            instant.alias("_known"),
+            F.lit(is_event).alias("_is_event"),
+            F.hash(side.time, *side.sequence).alias("_tie"),
+            side.record.alias("_event" if is_event else "_change"),
+        )
 
-    settled = paired(guessed.where(~premature))
-    contested = events.with_rows(guessed.where(premature).drop("_version"))
-    deadline = ordinal(guessed, known_by)
-    first, last = contested.rows.agg(F.min(deadline), F.max(deadline)).first()
-    if first is None:
-        return settled
+    # Number a key's contested events by deadline. A change is then visible to all events above the
+    # number of those whose deadline it missed.
+    merged = points(events, contested, deadline, True).unionByName(
+        points(changes, changes.matchable(keys), known, False), allowMissingColumns=True
+    )
+    is_event, number, branch = F.col("_is_event"), F.col("_number"), F.col("_branch")
+    timeline = Timeline.of(merged, keys, ["_known", "_is_event", "_tie"])
+    counted = timeline.with_running(_number=count_of(is_event), _later=count_of(is_event).after()).rows
+    numbered = stage(counted.where(is_event | F.isnotnull("_later")).fillna(0, "_number"))
 
-    rivals = changes.rows.where(version["known_at"] <= last).join(contested.rows.select(*keys).distinct(), keys, "left_semi")
     # One number is below another exactly if, at the highest bit where they differ, it has the 0. So
     # changes are filed under their 0 bits, and events ask under their 1 bits, along with all higher
     # bits. Each visible change then turns up in exactly one of an event's lookups, and no other does.
-    bits = (last - first + 1).bit_length()
-    filed = rivals.withColumn("_branch", _branches(F.greatest(version["known_at"] - first, F.lit(0)), bits, 0))
-    asked = contested.rows.withColumn("_branch", _branches(deadline - first + 1, bits, 1))
+    asked = numbered.where(is_event).select("_event.*", number, _branches(number, bits, 1))
+    filed = numbered.where(~is_event).select("_change.*", number, "_later", _branches(number, bits, 0))
     answers = look_up(
-        replace(events, rows=asked), replace(changes, rows=filed), [*keys, "_branch"], _version=closest(version)
+        events.with_rows(asked),
+        changes.with_rows(filed.where(branch <= number + F.col("_later"))),
+        [*keys, "_branch"],
+        _change=closest(changes.record),
     )
-    best = answers.groupBy(*dict.fromkeys([*keys, events.time, *events.sequence])).agg(
-        F.any_value(events.record).alias("_event"), F.max_by("_version", "_version.rank").alias("_version")
+    rank = F.struct(*(F.col("_change")[name] for name in (changes.time, *changes.sequence)))
+    best = answers.groupBy(*keys, number).agg(
+        F.any_value(events.record).alias("_event"), F.max_by("_change", rank).alias("_change")
     )
-    return settled.unionByName(paired(best.select("_event.*", "_version")))
+    return guessed.where(~premature).union(best.select("_event", "_change"))
 
 
 def _branches(number: Column, bits: int, digit: int) -> Column:
     """One row per bit of ``number`` that equals ``digit``: the bits above it, followed by a 1."""
     masks = F.lit([1 << bit for bit in range(bits)]).cast("array<bigint>")
     matching = F.filter(masks, lambda mask: number.bitwiseAND(mask) == mask * digit)
-    return F.explode(F.transform(matching, lambda mask: number.bitwiseAND(-mask).bitwiseOR(mask)))
+    return F.explode(F.transform(matching, lambda mask: number.bitwiseAND(-mask).bitwiseOR(mask))).alias("_branch")

@@ -9,8 +9,9 @@ which is what senders write, are therefore recognised by a pattern and just cut
 """
 
 import operator
-from functools import reduce
+from functools import lru_cache, reduce
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,18 +39,10 @@ def decode(log: DataFrame, record_format: RecordFormat) -> DataFrame:
     payload columns mean nothing. A payload without a time gets the record time, so that a replay
     gives the same answer. Works on batch and streaming logs.
     """
-    standard = F.col("_standard")
-    is_standard = F.col("msg_value").rlike(_standard_layout(record_format))
-    flagged = log.withColumn("_standard", F.coalesce(is_standard, F.lit(False)))
-    inspected = _inspect(flagged, record_format, needed=~standard)
-    return inspected.select(
-        *log.columns,
-        *(
-            F.when(standard, value).otherwise(F.col(column)).alias(column)
-            for column, value in _cut_standard(record_format).items()
-        ),
-        "reason",
-    )
+    steps, outcome, columns = _expressions(record_format, log.sparkSession.sparkContext)
+    inspected = reduce(DataFrame.withColumns, steps, log)
+    # Filters cannot be pushed below a generator, where each would parse the payload again.
+    return inspected.select(*log.columns, F.inline(F.array(outcome))).select(*log.columns, *columns)
 
 
 def valid(decoded: DataFrame) -> DataFrame:
@@ -69,6 +62,32 @@ def stop_on_invalid(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.assert_true(F.isnull("reason"), complaint).isNull())
 
 
+@lru_cache(maxsize=16)
+def _expressions(
+    record_format: RecordFormat, _context: SparkContext
+) -> tuple[list[dict[str, Column]], Column, list[Column]]:
+    """The steps that inspect a payload, their outcome as a struct, and the columns that follow from it.
+
+    Building these takes longer than decoding a small batch, so they are kept while their JVM lives.
+    """
+    standard, members, time_member = F.col("_standard"), F.col("_members"), record_format.time_member
+    in_range = F.unix_micros("_instant").between(0, _LAST_INSTANT_US)
+    steps = [
+        {"_standard": F.coalesce(F.col("msg_value").rlike(_standard_layout(record_format)), F.lit(False))},
+        *_parse(needed=~standard),
+        {
+            **{member.column: _value(members[member.name], member) for member in record_format.members},
+            "_instant": _instant(members[time_member], time_member),
+            "time_defaulted": members[time_member].isNull(),
+        },
+        {"payload_ts": F.when(F.col("time_defaulted"), F.col("record_ts")).when(in_range, F.col("_instant"))},
+    ]
+    cut = _cut_standard(record_format)
+    outcome = F.struct(standard, *cut, F.when(~standard, _reason(record_format)).alias("reason"))
+    columns = [F.when(standard, value).otherwise(F.col(name)).alias(name) for name, value in cut.items()]
+    return steps, outcome, [*columns, F.col("reason")]
+
+
 def _standard_layout(record_format: RecordFormat) -> str:
     members = "".join(
         rf'"\Q{member.name}\E":{_STANDARD_VALUE[member.type]},' for member in record_format.members
@@ -92,51 +111,30 @@ def _cut_standard(record_format: RecordFormat) -> dict[str, Column]:
     return columns
 
 
-def _inspect(log: DataFrame, record_format: RecordFormat, needed: Column) -> DataFrame:
-    """Add the decoded columns and ``reason`` for payloads in any layout, where ``needed``."""
-    required, time_member = record_format.members, record_format.time_member
-    members = F.col("_members")
-    timeless = members[time_member].isNull()
+def _parse(needed: Column) -> list[dict[str, Column]]:
+    """Steps that add ``_members``: the payload as a map, if needed and exactly one JSON object."""
+    # The parser stops after the first value. Followed by its own hash in an array, a payload has
+    # been read to its end when that hash comes back as the second element.
+    end_mark = F.when(needed, F.xxhash64("msg_value"))
+    marked = F.concat(F.lit("["), "msg_value", F.lit(","), end_mark.cast("string"), F.lit("]"))
+    whole = F.try_variant_get("_document", "$[1]", "bigint") == end_mark
+    members = F.try_variant_get("_document", "$[0]", "map<string,variant>")
+    return [{"_document": F.try_parse_json(marked)}, {"_members": F.when(whole, members)}]
 
-    typed = _with_members(log, needed).withColumns(
-        {
-            **{f"_{member.column}": _value(members[member.name], member) for member in required},
-            "_instant": _instant(members[time_member], time_member),
-        }
-    )
-    values = {member.column: F.col(f"_{member.column}") for member in required}
-    instant = F.when(F.unix_micros("_instant").between(0, _LAST_INSTANT_US), F.col("_instant"))
 
-    known_names = F.lit([member.name for member in required] + [time_member])
-    missing = [members[name].isNull() | F.is_variant_null(members[name]) for name, *_ in required]
-    unreadable = [value.isNull() for value in values.values()] + [~timeless & instant.isNull()]
-    reason = (
+def _reason(record_format: RecordFormat) -> Column:
+    """Why a parsed payload is invalid, given ``_members`` and the columns read from them."""
+    members, names = F.col("_members"), [member.name for member in record_format.members]
+    strangers = F.array_except(F.map_keys(members), F.lit([*names, record_format.time_member]))
+    missing = [members[name].isNull() | F.is_variant_null(members[name]) for name in names]
+    unreadable = [F.isnull(column) for column in (*record_format.columns, "payload_ts")]
+    return (
         F.when(F.isnull("msg_value"), "null_value")
         .when(members.isNull(), "bad_json")
-        .when(F.size(F.array_except(F.map_keys(members), known_names)) > 0, "unknown_field")
+        .when(F.size(strangers) > 0, "unknown_field")
         .when(reduce(operator.or_, missing), "missing_field")
         .when(reduce(operator.or_, unreadable), "bad_value")
     )
-    outcome = F.struct(
-        *(value.alias(column) for column, value in values.items()),
-        F.when(timeless, F.col("record_ts")).otherwise(instant).alias("payload_ts"),
-        timeless.alias("time_defaulted"),
-        F.when(needed, reason).alias("reason"),
-    )
-    # Filters cannot be pushed below a generator, where each would parse the payload again.
-    return typed.select(*log.columns, F.inline(F.array(outcome)))
-
-
-def _with_members(log: DataFrame, needed: Column) -> DataFrame:
-    """Add ``_members``: the payload as a map, or null unless it is exactly one JSON object."""
-    # The parser stops after the first value. Followed by its own hash in an array, a payload has
-    # been read to its end when that hash comes back as the second element.
-    end_mark = F.when(needed, F.xxhash64("msg_value"))
-    marked = F.concat(F.lit("["), "msg_value", F.lit(","), end_mark.cast("string"), F.lit("]"))
-    whole = F.try_variant_get("_document", "$[1]", "bigint") == end_mark
-    members = F.try_variant_get("_document", "$[0]", "map<string,variant>")
-    parsed = log.withColumn("_document", F.try_parse_json(marked))
-    return parsed.withColumn("_members", F.when(whole, members))
 
 
 def _value(variant: Column, member: Member) -> Column:

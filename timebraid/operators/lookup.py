@@ -10,13 +10,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timebraid.functions.clock import floor_to, micros, ordinal
+from timebraid.functions.clock import BEFORE_ALL, floor_to, micros, ordinal
 from timebraid.operators.latest import keep_latest
 from timebraid.operators.side import Keys, Side, key_list, require_join_type
 from timebraid.operators.timeline import Running, Timeline, closest, count_of
 
-_EARLIEST = -(2**63)
-
 
 def look_up(left: Side, right: Side, on: Keys, **columns: Running) -> DataFrame:
     """Add to every left row aggregates over the right rows of its key.
@@ -64,9 +62,7 @@ def nearest_join(left: Side, right: Side, on: Keys, within: timedelta) -> DataFr
     """
     per_instant = keep_latest(right.rows, [*key_list(on), right.time], right.sequence)
     candidate = closest(F.struct(right.time_us.alias("at"), right.record.alias("record")))
-    found = look_up(
-        left, right.with_rows(per_instant), on, _behind=candidate, _ahead=candidate.after()
-    )
+    found = look_up(left, Side(per_instant, right.name, right.time), on, _behind=candidate, _ahead=candidate.after())
     back = left.time_us - F.col("_behind.at")
     forth = F.col("_ahead.at") - left.time_us
     reach = F.least(back, forth, F.lit(micros(within)))
@@ -144,7 +140,7 @@ def count_between(
 
 def _position(side: Side, depth: int, is_probe: bool) -> dict[str, Column]:
     """The columns that order both sides together; at one instant the right side comes first."""
-    earliest = F.lit(_EARLIEST)
+    earliest = F.lit(BEFORE_ALL)
     sequence = [F.coalesce(ordinal(side.rows, name), earliest) for name in side.sequence]
     sequence += [earliest] * (depth - len(sequence))
     return {

@@ -57,11 +57,25 @@ def match_counts(left: Side, right: Side, on: Keys, trials: Sequence[Trial]) ->
             running[f"_next{group}_{side}"] = min_of(time).after()
     scanned = Timeline.of(points, keys, ["_at", "_role", "_tie"]).with_running(**running).rows
 
+    # Rows that count alike in every trial are tallied first, which keeps the work per row small.
+    # The running counts add up to more than a bigint holds, long before their difference does.
+    tallies = scanned.groupBy(
+        role,
+        edge,
+        *(f"_among{group}" for group in range(len(groups))),
+        *(_shortest_reach(reaches, group).alias(f"_reach{group}") for group in range(len(groups))),
+    ).agg(
+        F.count("*").alias("_rows"),
+        *(
+            F.sum(F.when(role == _EDGE, F.col(f"_lefts{group}").cast("decimal(20,0)"))).alias(f"_lefts{group}")
+            for group in range(len(groups))
+        ),
+    )
     counts = [
         F.struct(F.lit(index).alias("trial"), *_counts(micros(within), groups.index(among)))
         for index, (within, among) in enumerate(trials)
     ]
-    return scanned.agg(F.array(*counts).alias("trials")).select(F.inline("trials"))
+    return tallies.agg(F.array(*counts).alias("trials")).select(F.inline("trials"))
 
 
 def _points(side: Side, role: int, keys: list[str], groups: list[str | None]) -> DataFrame:
@@ -81,19 +95,30 @@ def _points(side: Side, role: int, keys: list[str], groups: list[str | None]) ->
     )
 
 
+def _shortest_reach(reaches: list[int], group: int) -> Column:
+    """The shortest of the windows in which a row has a match, or null."""
+
+    def distance_to(side: int) -> Column:
+        return F.least(F.col("_at") - F.col(f"_last{group}_{side}"), F.col(f"_next{group}_{side}") - F.col("_at"))
+
+    role = F.when(F.col("_matchable"), F.col("_role"))
+    distance = F.when(role == _LEFT, distance_to(_RIGHT)).when(role == _RIGHT, distance_to(_LEFT))
+    return F.coalesce(*(F.when(distance <= reach, reach) for reach in reaches))
+
+
 def _counts(reach: int, group: int) -> list[Column]:
-    at, edge, admitted = F.col("_at"), F.col("_edge"), F.col(f"_among{group}")
-    # The two sums outgrow a bigint long before their difference does.
-    lefts = F.when(admitted, F.col(f"_lefts{group}")).cast("decimal(28,0)")
-    pairs = F.sum(F.when(edge == reach, lefts).when(edge == -reach - 1, -lefts))
-    counts = [F.coalesce(pairs.cast("bigint"), F.lit(0)).alias("pairs")]
-    for name, own, other in (("left", _LEFT, _RIGHT), ("right", _RIGHT, _LEFT)):
-        distance = F.least(at - F.col(f"_last{group}_{other}"), F.col(f"_next{group}_{other}") - at)
-        matched = F.col("_matchable") & F.coalesce(distance <= reach, F.lit(False))
-        is_own = F.col("_role") == own
-        counts += [
-            F.count_if(is_own & admitted & matched).alias(f"matched_{name}"),
-            F.count_if(is_own & admitted & ~matched).alias(f"unmatched_{name}"),
-            F.count_if(is_own & ~admitted).alias(f"excluded_{name}"),
-        ]
-    return counts
+    def total(value: str, condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col(value))), F.lit(0))
+
+    edge, admitted, lefts = F.col("_edge"), F.col(f"_among{group}"), f"_lefts{group}"
+    matched = F.coalesce(F.col(f"_reach{group}") <= reach, F.lit(False))
+    pairs = total(lefts, admitted & (edge == reach)) - total(lefts, admitted & (edge == -reach - 1))
+    outcomes = {"matched": admitted & matched, "unmatched": admitted & ~matched, "excluded": ~admitted}
+    return [
+        pairs.cast("bigint").alias("pairs"),
+        *(
+            total("_rows", (F.col("_role") == role) & condition).alias(f"{outcome}_{side}")
+            for side, role in (("left", _LEFT), ("right", _RIGHT))
+            for outcome, condition in outcomes.items()
+        ),
+    ]

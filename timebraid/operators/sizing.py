@@ -1,4 +1,4 @@
-"""Broadcasts that are backed by a measurement."""
+"""How large a DataFrame is, and broadcasts that are backed by a measurement."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +8,21 @@ from timebraid.sources.scratch import stage
 BROADCAST_LIMIT_BYTES = 32 << 20
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's guess from the sizes of the input files, which costs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    """The exact size of the rows as JSON text, which takes a pass over them."""
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Compute ``rows`` once, and mark it for broadcast if it is within the limit as JSON text.
+    """Compute ``rows`` once, and mark it for broadcast if it is measured to be within the limit.
 
     The optimizer overestimates a small aggregate of a large table, and shuffles the other side of
     a join before it learns better. A result over the limit is left to an ordinary shuffled join.
     """
     staged = stage(rows)
-    size = staged.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(staged) if size <= limit_bytes else staged
+    return F.broadcast(staged) if measured_bytes(staged) <= limit_bytes else staged

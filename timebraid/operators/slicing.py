@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timebraid.functions.clock import ordinal
+from timebraid.operators.sizing import estimated_bytes
 
 # A slice id is a hash of the key whose low bits are replaced by the slice number. The number is 0
 # for a key that is left whole; along a hot key's order it is positive and rising.
@@ -29,13 +30,16 @@ SAMPLE_EVERY_SETTING = "spark.timebraid.sampleEvery"
 _SAMPLE_EVERY = 512
 _SAMPLES_PER_SLICE = 16
 _SLICES_PER_PARTITION = 8
+# At the default rate an input under a megabyte is not sampled: one task sorts it sooner than that.
+_UNSAMPLED_BYTES_PER_STEP = 2_048
 
 
 class Sliced(NamedTuple):
-    """Rows with a ``SLICE`` column, and the condition for a hot key's rows if there is such a key."""
+    """Rows with a ``SLICE`` column, the condition for a hot key's rows, and the highest slice number."""
 
     rows: DataFrame
-    is_hot: Column | None
+    is_hot: Column
+    hot_slices: int
 
 
 def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sliced:
@@ -49,14 +53,14 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     point = [key_hash, *(ordinal(rows, name) for name in order)]
     cuts = _cuts(_sample(rows, point))
     if keys and not cuts:
-        return Sliced(rows.withColumn(SLICE, key_hash), None)
+        return Sliced(rows.withColumn(SLICE, key_hash), F.lit(False), 0)
 
     hot_hashes = sorted({cut[0] for cut in cuts}) or [0]
     is_hot = key_hash.isin(hot_hashes)
     # A bare hash sorts before all points of its key, and so starts that key's first slice.
     starts = sorted(cuts + [[hot_hash] for hot_hash in hot_hashes])
     numbered = _count_starts(rows, starts, F.when(is_hot, F.array(*point)))
-    return Sliced(numbered.withColumn(SLICE, key_hash + F.col(SLICE)), is_hot)
+    return Sliced(numbered.withColumn(SLICE, key_hash + F.col(SLICE)), is_hot, len(starts))
 
 
 def key_part(slice_id: Column) -> Column:
@@ -77,6 +81,8 @@ def _sample(rows: DataFrame, point: list[Column]) -> list[list[int]]:
     """
     settings = rows.sparkSession.conf
     every = int(settings.get(SAMPLE_EVERY_SETTING, str(_SAMPLE_EVERY)))
+    if estimated_bytes(rows) < every * _UNSAMPLED_BYTES_PER_STEP:
+        return []
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
     slots = _SAMPLES_PER_SLICE * min(_SLICES_PER_PARTITION * partitions, MAX_SLICES)
 

@@ -102,7 +102,8 @@ class Timeline:
     """Rows ordered within each key. Chained steps share one sample and one shuffle."""
 
     sliced: DataFrame
-    is_hot: Column | None
+    is_hot: Column
+    hot_slices: int
     keys: tuple[str, ...]
     order: tuple[str, ...]
 
@@ -135,7 +136,7 @@ class Timeline:
         inside = self.sliced.withColumns(
             {name: running.over(scope, self.order) for name, running in columns.items()}
         )
-        if self.is_hot is None:
+        if self.hot_slices <= 1:
             return replace(self, sliced=inside)
 
         # One row per slice of a hot key, of which the sample allows twice MAX_SLICES at most.

@@ -20,7 +20,7 @@ from timebraid.operators.window_join import window_join
 from timebraid.sources.dataset import Dataset
 from timebraid.sources.folder import Folder
 from timebraid.sources.logs import Logs, pair_positions, sides
-from timebraid.sources.scratch import scratch_folder, scratch_scope, stage
+from timebraid.sources.scratch import scratch_folder, scratch_scope
 from timebraid.sources.tables import AppendTable, VersionedTable
 
 
@@ -99,7 +99,7 @@ class DailyEnrichment(DailyJob):
 
     ORDERS = (
         "log_partition bigint, log_offset bigint, order_id string, customer_id string, "
-        "record_ts timestamp, first_day date, first_tier string, tier string"
+        "record_ts timestamp, record_day date, first_day date, first_tier string, tier string"
     )
 
     def __init__(self, home: Folder):
@@ -111,22 +111,17 @@ class DailyEnrichment(DailyJob):
 
     def update(self, known: DataFrame, day: date) -> None:
         is_new = F.col("arrival_day") == day
+        # Today's records cannot affect an order from before the earliest of them.
+        earliest = known.where(is_new).agg(F.min("record_day")).first()[0] or date.max
         orders, history = sides(known, "record_ts")
-        # A tier record can only affect its customer's orders from its own time on.
-        news = history.rows.where(is_new).groupBy("customer_id").agg(F.min("record_ts").alias("since"))
-        earliest = news.agg(F.min("since")).scalar()
-        affected = self.orders.read(
-            only=lambda stored: stored.where(F.col("record_ts") >= earliest)
-            .join(news, "customer_id")
-            .where(F.col("record_ts") >= F.col("since"))
-        )
-        new_orders = orders.rows.where(is_new).withColumnRenamed("arrival_day", "first_day")
-        candidates = stage(new_orders.unionByName(affected, allowMissingColumns=True))
+        recent = orders.with_rows(orders.rows.where(F.col("record_day") >= earliest))
+        found = look_up(recent, history, "customer_id", found=closest(F.struct("tier", is_new.alias("is_new"))))
+        affected = found.where(is_new | F.col("found.is_new")).withColumn("tier", tier_or_unknown("found.tier"))
 
-        tier = tier_or_unknown("found")
-        looked_up = look_up(orders.with_rows(candidates), history, "customer_id", found=closest("tier"))
-        changed = looked_up.where(~tier.eqNullSafe(F.col("tier")))
-        rows = changed.withColumns({"first_tier": F.coalesce("first_tier", tier), "tier": tier})
+        stored = self.orders.read(only=lambda rows: rows.where(F.col("record_day") >= earliest))
+        rows = affected.join(stored.select(*POSITION, "first_tier"), list(POSITION), "left").withColumns(
+            {"first_day": F.col("arrival_day"), "first_tier": F.coalesce("first_tier", "tier")}
+        )
         self.orders.upsert(rows, day.toordinal())
 
 

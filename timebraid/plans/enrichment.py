@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timebraid.functions.clock import elapsed_us, micros
+from timebraid.functions.clock import BEFORE_ALL, elapsed_us, micros
 from timebraid.functions.shop import match_kind, tier_or_unknown
 from timebraid.model import JOIN_WINDOW
 from timebraid.operators.latest import keep_latest
@@ -82,20 +82,16 @@ def repair_unknown_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     changes = data.tier_changes()
     dated = changes.rows.withColumn("earliness", -changes.time_us)
-    firsts = changes.with_rows(keep_latest(dated, "customer_id", ["earliness", "change_seq"]))
-    found = look_up(
-        data.orders(),
-        firsts,
-        "customer_id",
-        known=closest(F.lit(True)),
-        first=closest(F.struct("tier", "changed_ts")).after(),
-    )
+    firsts = keep_latest(dated, "customer_id", ["earliness", "change_seq"])
+    # Placed before all time, a customer's first change is seen by every one of their orders.
+    always = Side(firsts.withColumn("since", F.lit(BEFORE_ALL)), "first", "since")
+    found = look_up(data.orders(), always, "customer_id", first=closest(F.struct("tier", "changed_ts")))
     reason = (
         F.when(F.isnull("customer_id"), "no_customer_id")
         .when(F.isnull("first"), "never_known")
         .otherwise("known_later")
     )
-    return found.where(F.isnull("known")).select(
+    return found.where(F.isnull("first") | (F.col("created_ts") < F.col("first.changed_ts"))).select(
         "order_seq",
         "customer_id",
         reason.alias("reason"),

@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timebraid.operators.sizing import measured_bytes
 from timebraid.plans.customers import customer_changes, tier_moves
 from timebraid.sources.dataset import Dataset
 from timebraid.sources.logs import union
@@ -28,8 +29,8 @@ def project_shares(move_counts: DataFrame, steps: int, limit_bytes: int = IN_MEM
     customers who are in ``from_tier`` now. A tier that nobody has ever left keeps its share.
     """
     counts = stage(move_counts)
-    size = counts.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return _project_in_memory(counts, steps) if size <= limit_bytes else _project_by_joins(counts, steps)
+    project = _project_in_memory if measured_bytes(counts) <= limit_bytes else _project_by_joins
+    return project(counts, steps)
 
 
 def _project_in_memory(counts: DataFrame, steps: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timebraid.functions.clock import BEFORE_ALL
 from timebraid.joins import RESULT, TABLE_LEFT, Join, output_topic
 from timebraid.model import ORDERS_TOPIC, PARTITION
 from timebraid.operators.latest import keep_latest
@@ -18,7 +19,6 @@ from timebraid.sources.topics import FolderTopics, Topics
 
 _READER = ("job_name", *PARTITION)
 _COMMIT_ORDER = ("commit_ts", "commit_id")
-_BEFORE_ANY_OFFSET = -(2**63)
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     partitions = records.select(*PARTITION).distinct().agg(F.collect_list(F.struct(*PARTITION))).scalar()
     readers = commits.select("job_name").distinct().withColumn("all", partitions).select("job_name", F.inline("all"))
     positions = readers.join(last_commits(commits), list(_READER), "left").withColumn(
-        "read_through", F.coalesce(F.col("next_offset") - 1, F.lit(_BEFORE_ANY_OFFSET))
+        "read_through", F.coalesce(F.col("next_offset") - 1, F.lit(BEFORE_ALL))
     )
     lag = look_up(
         Side(stage(positions), "position", "read_through"),

@@ -2,13 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from timebraid.functions.clock import MICROSECOND, utc_day
+from timebraid.functions.clock import floor_to, micros, utc_day
 from timebraid.functions.shop import finite, revenue, tier_or_unknown
 from timebraid.operators.latest import keep_latest
-from timebraid.operators.lookup import window_aggregate
+from timebraid.operators.lookup import look_up
+from timebraid.operators.side import Side
 from timebraid.operators.timeline import count_of, sum_of
 from timebraid.plans.enrichment import orders_with_tier
 from timebraid.sources.dataset import Dataset
@@ -84,20 +85,39 @@ def snapshot_join_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_around_tier_change(
     spark: SparkSession, data_dir: str, period: timedelta = timedelta(hours=24)
 ) -> DataFrame:
-    """Compare a customer's orders in the day before and the day after each of their tier changes."""
-    data = Dataset(spark, data_dir)
-    orders, changes = data.orders("amount"), data.tier_changes()
-    changes = changes.with_rows(changes.matchable(["customer_id"]))
+    """Compare a customer's orders in the day before and the day after each of their tier changes.
+
+    With time cut into days, each period is the end of one day and the start of the next. A change
+    looks both ways from its own time of day in three successive days. So every order is shuffled
+    only once, and no sum is a difference that a huge amount elsewhere could blur.
+    """
+    data, length = Dataset(spark, data_dir), micros(period)
+    orders, changes, shift = data.orders("amount"), data.tier_changes(), F.col("shift")
+    # An order at a period's first instant lies ahead of the probe; one at the very last, behind it.
+    probes = (
+        changes.matchable(["customer_id"])
+        .withColumn("shift", F.explode(F.lit([-1, 0, 1])))
+        .withColumn("day", floor_to(changes.time_us, length) + shift.cast("bigint") * length)
+        .withColumn("at", changes.time_us + shift.cast("bigint") * length - (shift < 1).cast("int"))
+    )
+    count, spend = count_of(), sum_of(finite("amount"))
+    parts = look_up(
+        Side(probes.drop("changed_ts"), "probe", "at", changes.sequence),
+        orders.with_rows(orders.rows.withColumn("day", floor_to(orders.time_us, length))),
+        ["customer_id", "day"],
+        orders_behind=count,
+        orders_ahead=count.after(),
+        spend_behind=spend,
+        spend_ahead=spend.after(),
+    )
 
-    def spend(label: str, start: timedelta, end: timedelta) -> DataFrame:
-        totals = {f"orders_{label}": count_of(), f"spend_{label}": sum_of(finite("amount"))}
-        return window_aggregate(changes, orders, "customer_id", start, end, **totals).fillna(0, list(totals))
+    def total(measure: str, label: str, first_day: int) -> Column:
+        ahead, behind = F.col(f"{measure}_ahead"), F.col(f"{measure}_behind")
+        part = F.when(shift == first_day, ahead).when(shift == first_day + 1, behind)
+        return F.coalesce(F.sum(part), F.lit(0)).alias(f"{measure}_{label}")
 
-    after = spend("after", timedelta(0), period).select("change_seq", "orders_after", "spend_after")
-    return (
-        spend("before", -period, -MICROSECOND)
-        .join(after, "change_seq")
-        .select("change_seq", "customer_id", "tier", "orders_before", "orders_after", "spend_before", "spend_after")
+    return parts.groupBy("change_seq", "customer_id", "tier").agg(
+        *(total(measure, *half) for measure in ("orders", "spend") for half in (("before", -1), ("after", 0)))
     )
 
 

@@ -82,36 +82,24 @@ def window_vs_table_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse chains of window matches into episodes, in which each order's amount counts once.
 
-    A change matches an unbroken span of its customer's orders, and two changes are linked exactly
+    An order matches an unbroken span of its customer's changes, and two orders are linked exactly
     if their spans overlap. The episodes are thus the merged spans, found in one pass without
     iterating over a graph.
     """
     data = Dataset(spark, data_dir)
-    orders = data.orders("amount")
-    changes = _near(data.tier_changes(), orders, pairs=count_of(), at=min_of("created_ts"), until=max_of("created_ts"))
-    spans = changes.where(F.isnotnull("pairs")).select(
-        "customer_id",
-        "at",
-        F.lit(False).alias("is_order"),
-        F.col("change_seq").alias("seq"),
-        F.col("changed_ts").alias("ts"),
-        "until",
-        "pairs",
-    )
-    points = orders.matchable(["customer_id"]).select(
-        "customer_id",
-        F.col("created_ts").alias("at"),
-        F.lit(True).alias("is_order"),
-        F.col("order_seq").alias("seq"),
-        F.col("created_ts").alias("ts"),
-        "amount",
+    changes = data.tier_changes()
+    orders = _near(data.orders("amount"), changes, pairs=count_of(), at=min_of("changed_ts"), to=max_of("changed_ts"))
+    spans = stage(orders.where(F.isnotnull("pairs")).withColumnsRenamed({"order_seq": "seq", "created_ts": "ts"}))
+    points = changes.matchable(["customer_id"]).select("customer_id", "change_seq", "changed_ts", "changed_ts")
+    merged = spans.withColumn("is_change", F.lit(False)).unionByName(
+        points.toDF("customer_id", "seq", "ts", "at").withColumn("is_change", F.lit(True)), allowMissingColumns=True
     )
-    is_order = F.col("is_order")
-    covered = F.coalesce(F.col("covered_until") >= F.col("at"), F.lit(False))
+    is_order = ~F.col("is_change")
+    covered = F.coalesce(F.col("covered_to") >= F.col("at"), F.lit(False))
     members = (
-        Timeline.of(stage(spans).unionByName(points, allowMissingColumns=True), ["customer_id"], ["at", "is_order", "seq"])
-        .with_running(covered_until=max_of("until").before())
-        .where(covered | ~is_order)
+        Timeline.of(merged, ["customer_id"], ["at", "is_change", "seq"])
+        .with_running(covered_to=max_of("to").before())
+        .where(covered | is_order)
         .with_running(episode=max_of(F.when(~covered, F.col("at"))))
     )
     return (

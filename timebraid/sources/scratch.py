@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timebraid.sources.folder import Folder
 
+# Scratch tables are read a few times and thrown away. Dictionaries cost them a third of the write
+# for little gain, and small row groups let a few large files be read by many tasks.
+SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.block.size": str(4 << 20)}
+
 _made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -55,4 +59,4 @@ def scratch_scope() -> Iterator[None]:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage; later passes read only the columns they need."""
-    return (scratch_folder(rows.sparkSession, "stage") / "rows").write(rows)
+    return (scratch_folder(rows.sparkSession, "stage") / "rows").write(rows, **SCRATCH_OPTIONS)

@@ -110,7 +110,7 @@ class VersionedTable:
         stored = reduce(DataFrame.unionByName, layers) if layers else _no_rows(self.folder, self.schema)
         if only:
             stored = only(stored)
-        if len(versions) > 1:
+        if self.key and len(versions) > 1:
             stored = keep_latest(stored, self.key, ["_version"])
         return stored.drop("_version")
 
@@ -119,9 +119,10 @@ class VersionedTable:
         self._write(rows, version, "snapshot")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert or overwrite ``rows``, one per key, unless the table has reached ``version``."""
-        if not self.key:
-            raise ValueError("a table without a key cannot take upserts")
+        """Insert or overwrite ``rows``, one per key, unless the table has reached ``version``.
+
+        A table without a key inserts them all.
+        """
         layers = len(self._current())
         if 0 < layers <= self.MAX_UPSERTS:
             self._write(rows, version, "upsert")
@@ -129,7 +130,7 @@ class VersionedTable:
         if layers:
             old = self.read().withColumn("_is_new", F.lit(False))
             new = rows.select(*self.schema.names, F.lit(True).alias("_is_new"))
-            rows = keep_latest(old.unionByName(new), self.key, ["_is_new"])
+            rows = keep_latest(old.union(new), self.key, ["_is_new"]) if self.key else old.union(new)
         self.replace(rows, version)
 
     def _versions(self) -> list[_Version]:

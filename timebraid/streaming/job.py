@@ -15,9 +15,9 @@ from timebraid.functions.clock import micros
 from timebraid.joins import output_topic
 from timebraid.model import CUSTOMERS_TOPIC, ORDERS_TOPIC
 from timebraid.operators.decoding import stop_on_invalid, valid
-from timebraid.session import configured
+from timebraid.session import configured, side_by_side
 from timebraid.sources.folder import Folder
-from timebraid.sources.logs import PAYLOAD_COLUMNS, Logs, Quarantine, trimmed
+from timebraid.sources.logs import PAYLOAD_COLUMNS, Logs, Quarantine, separate, trimmed
 from timebraid.sources.scratch import scratch_scope, stage
 from timebraid.sources.topics import Topic, Topics
 
@@ -165,8 +165,12 @@ class RecordJob(StreamingJob):
         return trimmed(self.decoded_inputs(), *self.columns)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        records = self.quarantine.screen(batch, part_name(batch_id), *self.columns)
-        self.process(self.deployment.topics.interleave(records), batch_id)
+        records, rejects = separate(batch, *self.columns)
+        side_by_side(
+            self.spark,
+            lambda: self.process(self.deployment.topics.interleave(records), batch_id),
+            lambda: self.quarantine.keep(rejects, part_name(batch_id)),
+        )
 
 
 class AggregatingJob(StreamingJob):

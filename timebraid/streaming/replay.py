@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timebraid.sources.logs import Logs, spread, union
-from timebraid.sources.scratch import scratch_folder
+from timebraid.sources.scratch import SCRATCH_OPTIONS, scratch_folder
 from timebraid.sources.topics import FolderTopics
 from timebraid.streaming.job import Deployment, StreamingJob
 
@@ -35,7 +35,8 @@ class Replay:
         starts = [F.lit(cut) for cut in cuts] or _even_cuts(records, clock, deliveries, cores)
         delivery = F.size(F.filter(F.array(*starts).cast("array<timestamp>"), lambda cut: cut <= F.col(clock)))
         dealt = union(spread(log).withColumn("to", F.lit(topic)) for topic, log in logs.by_topic.items())
-        dealt.withColumn("delivery", delivery).write.partitionBy("delivery", "to").parquet(self._waiting.path)
+        writer = dealt.withColumn("delivery", delivery).write.options(**SCRATCH_OPTIONS)
+        writer.partitionBy("delivery", "to").parquet(self._waiting.path)
         self._deliveries = len(starts) + 1
 
     def deliver(self) -> Iterator[int]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timebraid.functions.clock import BEFORE_ALL
 from timebraid.joins import TABLE_INNER, TABLE_LEFT, Join
 from timebraid.model import POSITION
 from timebraid.operators.latest import keep_latest
@@ -23,7 +24,6 @@ CUSTOMER_RECORD = (
     "arrival_ts timestamp, log_partition bigint, log_offset bigint"
 )
 _ROSTER_VERSION = 0
-_ALWAYS = -(2**63)
 
 
 class TableJoinJob(JoinJob):
@@ -53,7 +53,7 @@ class TableJoinJob(JoinJob):
         orders, changes = sides(records, self.clock)
         stored = self.customers.read(before=version, only=of_customers_in(orders.rows))
         known = changes.rows.withColumn("known_since", changes.time_us).unionByName(
-            stored.withColumn("known_since", F.lit(_ALWAYS))
+            stored.withColumn("known_since", F.lit(BEFORE_ALL))
         )
         table = Side(known, changes.name, "known_since", changes.sequence)
         latest = keep_latest(changes.rows, "customer_id", [changes.time, *changes.sequence])

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from timebraid.functions.clock import micros
 from timebraid.joins import Join
-from timebraid.model import POSITION
 from timebraid.operators.bitemporal import bitemporal_join
 from timebraid.session import side_by_side
 from timebraid.sources.dataset import Dataset
@@ -31,7 +30,7 @@ class VersionedJoinJob(JoinJob):
         super().__init__(deployment, VERSIONED)
         self.wait = wait
         self.waiting = VersionedTable(self.home / "waiting", RECORD)
-        self.versions = VersionedTable(self.home / "versions", RECORD, key=POSITION)
+        self.versions = VersionedTable(self.home / "versions", RECORD)
 
     def process(self, records: DataFrame, batch_id: int) -> None:
         is_order = F.col("is_order")
