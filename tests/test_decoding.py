@@ -130,7 +130,8 @@ def test_encoding_and_decoding_is_an_exact_round_trip(spark):
     amounts = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -12345678.9, 1e-7, 2e23]
     instants = [at(0), at(0.000001), EPOCH, EPOCH + timedelta(microseconds=1)]
     rows = [(text, text + "}", "0E-9}", amounts[n % 6], instants[n % 4]) for n, text in enumerate(ODD_TEXTS)]
-    orders = frame(spark, rows, "order_id string, customer_id string, product_id string, amount double, payload_ts timestamp")
+    schema = "order_id string, customer_id string, product_id string, amount double, payload_ts timestamp"
+    orders = frame(spark, rows, schema)
     values = [value for (value,) in rows_of(orders.select(wire.encode(F.struct("*"), ORDER)))]
     assert all(re.search(r',"timestamp":\d+\.\d{9}}$', value) for value in values)
     assert decoded(spark, values, *ORDER.columns, "payload_ts") == rows
@@ -163,7 +164,9 @@ def _decode_order(text: str) -> str | tuple:
         return Decimal(digits) if len(digits.lower().partition("e")[2]) < 5 else Decimal(float(digits))
 
     try:
-        members = json.loads(text, object_pairs_hook=distinct, parse_constant=refuse, parse_int=number, parse_float=number)
+        members = json.loads(
+            text, object_pairs_hook=distinct, parse_constant=refuse, parse_int=number, parse_float=number
+        )
     except ValueError:
         return "bad_json"
     if not isinstance(members, dict):

@@ -92,7 +92,8 @@ def test_the_tier_model_beats_the_amount_band_on_later_orders(spark, sample_dir)
             held_out[seq] = (tier, band)
         elif tier in TIERS and band is not None:
             bands[band][tier] += 1
-    baseline = sum(band in bands and max(TIERS, key=bands[band].__getitem__) == tier for tier, band in held_out.values())
+    commonest = {band: max(TIERS, key=counts.__getitem__) for band, counts in bands.items()}
+    baseline = sum(commonest.get(band) == tier for tier, band in held_out.values())
 
     guesses = rows_of(learn_missing_tiers(spark, sample_dir))
     expected = [(seq, "test", tier) for seq, (tier, _) in held_out.items()]

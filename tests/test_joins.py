@@ -59,7 +59,8 @@ def events() -> tuple[list[Event], list[Event]]:
 
 @pytest.fixture(scope="module")
 def sides(spark, events) -> tuple[Side, Side]:
-    return tuple(Side(frame(spark, rows, SCHEMA), name, "time", ["id"]) for name, rows in zip(("left", "right"), events))
+    lefts, rights = (frame(spark, rows, SCHEMA) for rows in events)
+    return Side(lefts, "left", "time", ["id"]), Side(rights, "right", "time", ["id"])
 
 
 def partners(event: Event, others: list[Event], start=timedelta.min, end=timedelta.max) -> list[Event]:
@@ -110,7 +111,8 @@ def test_table_join(sides, events):
 
 def test_bitemporal_join(sides, events):
     lefts, rights = events
-    expected = [(a.id, latest_id([b for b in partners(a, rights, end=0 * SECOND) if b.known <= a.known])) for a in lefts]
+    visible = {a.id: [b for b in partners(a, rights, end=0 * SECOND) if b.known <= a.known] for a in lefts}
+    expected = [(number, latest_id(candidates)) for number, candidates in visible.items()]
     assert_same_rows(ids(bitemporal_join(*sides, ON, known_by="known", known_at="known")), expected)
 
 
@@ -135,7 +137,8 @@ def test_window_aggregate(sides, events, start, end):
 
 
 def test_a_huge_amount_outside_the_range_does_not_blur_a_sum(spark):
-    amounts = frame(spark, [(1, at(0), 1e300), (1, at(2), 0.25), (1, at(9), -1e300)], "key int, time timestamp, x double")
+    rows = [(1, at(0), 1e300), (1, at(2), 0.25), (1, at(9), -1e300)]
+    amounts = frame(spark, rows, "key int, time timestamp, x double")
     probe = Side(frame(spark, [(1, at(3))], "key int, time timestamp"), "left", "time")
     found = window_aggregate(probe, Side(amounts, "right", "time"), "key", -2 * SECOND, 5 * SECOND, total=sum_of("x"))
     assert rows_of(found.select("total")) == [(0.25,)]

@@ -54,8 +54,8 @@ def test_a_backfill_replaces_the_earlier_one(spark, data, home):
     backfill.backfill(data.logs(), home, [WINDOW_OUTER.name])
     backfill.backfill(logs_of(spark, envelopes([customer("C", "GOLD", 0)])), home, [WINDOW_OUTER.name])
     [(key, value)] = rows_of(backfill.backfilled_log(home, WINDOW_OUTER.name).read().select("msg_key", "msg_value"))
-    assert key == "C"
-    assert json.loads(value) == {"order": None, "customer": {"customerId": "C", "tier": "GOLD", "timestamp": 1704067200}}
+    record = {"customerId": "C", "tier": "GOLD", "timestamp": 1704067200}
+    assert (key, json.loads(value)) == ("C", {"order": None, "customer": record})
     assert home.names() == ["customer-orders-stream-stream-outer-topic", "rejects"]
 
 

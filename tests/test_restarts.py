@@ -85,6 +85,11 @@ def test_window_joins(jobs, defined):
     assert_same_rows(jobs["outer"].results("msg_key"), defined("stream_window_join_outer"))
 
 
+def test_late_records(jobs, defined):
+    columns = [*POSITION, "customer_id", "record_ts"]
+    assert_same_rows(jobs["inner"].late.read().select(*columns), defined("late_records").select(columns))
+
+
 def test_window_join_with_grace(jobs, defined):
     expected = defined("window_join_with_grace").select(range(4))
     assert_same_rows(jobs["grace"].output.read().select(*expected.column_names).dropna(), expected)

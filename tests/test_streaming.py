@@ -1,14 +1,15 @@
 """Streaming jobs: when they write, what they keep, and how they start and stop."""
 
-import json
+import threading
 import time
 from datetime import timedelta
+from hashlib import sha256
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import Sent, at, customer, envelopes, frame, order
+from tests.builders import Sent, at, customer, envelopes, frame, order, payload
 from tests.compare import assert_same_rows, rows_of
 from timebraid import Side, window_join
 from timebraid.joins import TABLE_LEFT, WINDOW_LEFT, WINDOW_OUTER
@@ -18,7 +19,7 @@ from timebraid.sources.dataset import SCHEMAS
 from timebraid.sources.tables import AppendTable
 from timebraid.sources.topics import FolderTopics
 from timebraid.streaming.idle_input import WatermarkJoinJob
-from timebraid.streaming.job import Deployment
+from timebraid.streaming.job import Deployment, of_customers_in
 from timebraid.streaming.table_joins import TableJoinJob
 from timebraid.streaming.window_joins import WindowJoinJob
 
@@ -63,6 +64,41 @@ def test_a_pair_is_written_at_once_and_a_miss_when_its_window_closes(deployment,
     job.catch_up()
     assert tiers(job) == [("missed", "Unknown"), ("paired", "GOLD"), ("saved", "SILVER")]
     assert_same_rows(job.buffer.read().select("customer_id"), [("C",), ("C",), ("D",)])
+    assert_same_rows(job.late.read().select("tier"), [("too late",)])
+
+
+def test_an_order_whose_partner_is_forgotten_is_not_reported_as_unmatched(deployment, send):
+    job = WindowJoinJob(deployment, WINDOW_LEFT)
+    send(customer("A", "GOLD", 0), order("1", "A", 10), customer("B", "GOLD", 21))
+    job.catch_up()
+    job.finish()
+    assert tiers(job) == [("1", "GOLD")]
+
+
+def test_a_job_that_is_stopped_inside_a_micro_batch_resumes_it(deployment, send):
+    send(customer("A", "GOLD", 0), order("1", "A", 1))
+    job, reached = TableJoinJob(deployment), threading.Event()
+    emit = job.emit
+    job.emit = lambda *arguments: (reached.set(), emit(*arguments))
+    query = job.start()
+    try:
+        assert reached.wait(120)
+    finally:
+        query.stop()
+
+    send(order("2", "A", 2))
+    TableJoinJob(deployment).catch_up()
+    assert tiers(job) == [("1", "GOLD"), ("2", "GOLD")]
+
+
+def test_a_small_micro_batch_takes_only_its_customers_from_a_large_table(spark, deployment, send):
+    job = TableJoinJob(deployment)
+    tier = F.sha2(F.col("id").cast("string"), 256).alias("tier")
+    job.bootstrap(spark.range(20_000).select(F.hex("id").alias("customer_id"), tier, F.lit(at(0)).alias("updated_ts")))
+    send(order("1", "7", 0), order("2", "nobody", 0))
+    job.catch_up()
+    assert tiers(job) == [("1", sha256(b"7").hexdigest()), ("2", "Unknown")]
+    assert job.customers.read(only=of_customers_in(job.results())).count() == 1
 
 
 def test_a_finished_job_cannot_be_started_again(deployment, send):
@@ -99,7 +135,7 @@ def test_a_running_job_picks_up_new_records_and_stops_cleanly(deployment, send):
 
     [(key, value)] = rows_of(job.output.read().select("msg_key", "msg_value"))
     members = {"orderId": "O1", "customerId": "A", "customerTier": "GOLD", "productId": "P", "amount": 42.5}
-    assert (key, value) == ("O1", json.dumps(members, separators=(",", ":"))[:-1] + ',"timestamp":1704067202.500000000}')
+    assert (key, value) == ("O1", payload(members, 2.5))
     assert rows_of(job.trace.read()) == [("[consumer join][1704067202] customerId: A, orderId: O1, tier: GOLD",)]
     assert f"{TABLE_LEFT.name}-topic" in deployment.topics.root.names()
     assert deployment.state.names() == [TABLE_LEFT.name]

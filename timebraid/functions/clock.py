@@ -46,6 +46,11 @@ def elapsed_us(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+def shifted(instant: Column | str, by: timedelta) -> Column:
+    """The instant that much later. Adding an interval would count days by the session's calendar."""
+    return F.timestamp_micros(F.unix_micros(instant) + micros(by))
+
+
 def utc_hour(instant: Column | str) -> Column:
     """The start of the UTC hour in which ``instant`` falls."""
     return F.timestamp_micros(floor_to(F.unix_micros(instant), HOUR_US))

@@ -79,31 +79,35 @@ def _bucket_join(
     """An inner or left join: left records stay in their bucket, right ones visit those they reach."""
     reach = micros(within)
     lefts = left.rows.select(
-        *keys,
-        _bucket(left.time_us, reach).alias("_bucket"),
-        F.timestamp_micros(left.time_us).alias("_at"),
-        left.record.alias("_left"),
+        *keys, _bucket(left.time_us, reach).alias("_bucket"), left.time_us.alias("_at"), left.record.alias("_left")
     )
     rights = right.matchable(keys).select(
         *_other_keys(keys),
         _each_bucket(right.time_us - reach, right.time_us + reach, reach).alias("_other_bucket"),
-        F.timestamp_micros(right.time_us).alias("_other_at"),
+        right.time_us.alias("_other_at"),
         right.record.alias("_right"),
     )
+    distance = reach
     if lefts.isStreaming:
-        # A record exactly at the watermark is dropped, so the delay is one millisecond longer.
-        delay = f"{micros(within + grace) // 1000 + 1} milliseconds"
-        lefts, rights = lefts.withWatermark("_at", delay), rights.withWatermark("_other_at", delay)
+        # Spark works out what it may evict only from a condition on timestamps and an interval.
+        lefts, rights = _watermarked(lefts, "_at", within + grace), _watermarked(rights, "_other_at", within + grace)
+        distance = within
     matches = [
         F.col("_bucket") == F.col("_other_bucket"),
         *_same_key(keys),
-        F.col("_other_at").between(F.col("_at") - within, F.col("_at") + within),
+        F.col("_other_at").between(F.col("_at") - distance, F.col("_at") + distance),
     ]
     return lefts.join(rights, matches, how).select(
         F.col("_left").alias(left.name), F.col("_right").alias(right.name)
     )
 
 
+def _watermarked(rows: DataFrame, time_us: str, lateness: timedelta) -> DataFrame:
+    # A record exactly at the watermark is dropped, so the delay is one millisecond longer.
+    delay = f"{micros(lateness) // 1000 + 1} milliseconds"
+    return rows.withColumn(time_us, F.timestamp_micros(time_us)).withWatermark(time_us, delay)
+
+
 def _bucket(time_us: Column, reach: int) -> Column:
     return floor_to(time_us, 2 * reach + 1)
 

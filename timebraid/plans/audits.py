@@ -113,9 +113,9 @@ def clock_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate daily quantiles of delivery delay per topic, to within 0.01% in rank."""
+    """Estimate daily quantiles of delivery delay per topic, to within 0.04% in rank."""
     delay = elapsed_us("record_ts", "arrival_ts")
-    quantiles = F.percentile_approx(delay, [permille / 1000 for permille in DELAY_PERMILLES], 10_000)
+    quantiles = F.percentile_approx(delay, [permille / 1000 for permille in DELAY_PERMILLES], 2_500)
     daily = (
         Dataset(spark, data_dir)
         .logs()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timebraid.functions.shop import revenue, tier_or_unknown
-from timebraid.joins import DEFAULT_JOIN, JOINS, RESULT, Join, output_topic
+from timebraid.joins import DEFAULT_JOIN, JOINS, RESULT, WINDOW_LEFT, WINDOW_OUTER, Join, output_topic
 from timebraid.model import JOIN_WINDOW, POSITION
 from timebraid.operators.latest import keep_latest
 from timebraid.operators.lookup import table_join, window_aggregate
@@ -16,7 +16,7 @@ from timebraid.operators.window_join import window_join
 from timebraid.session import side_by_side
 from timebraid.sources.dataset import Dataset
 from timebraid.sources.folder import Folder
-from timebraid.sources.logs import PAYLOAD_COLUMNS, REJECT, Logs, separate, sides, union
+from timebraid.sources.logs import PAYLOAD_COLUMNS, REJECT, Logs, pair_positions, separate, sides, union
 from timebraid.sources.scratch import scratch_folder, scratch_scope, stage
 from timebraid.sources.tables import VersionedTable
 
@@ -46,6 +46,25 @@ def join_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return (scratch_folder(spark, "trace") / "lines").write(trace)
 
 
+def outer_join_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the readable trace line, with the kind of match, for each result of the outer join."""
+    orders, customers = sides(Dataset(spark, data_dir).logs().records("payload_ts"), "record_ts")
+    trace = window_join(orders, customers, "customer_id", how=WINDOW_OUTER.how).select(
+        *pair_positions(), WINDOW_OUTER.trace_line().alias("line")
+    )
+    return (scratch_folder(spark, "trace") / "lines").write(trace)
+
+
+def encode_customer_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the left window join, and show its flat JSON messages as their readers get them."""
+    return _backfilled_messages(Dataset(spark, data_dir), WINDOW_LEFT)
+
+
+def encode_outer_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the outer window join, and show its nested JSON messages as their readers get them."""
+    return _backfilled_messages(Dataset(spark, data_dir), WINDOW_OUTER)
+
+
 def enriched_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the left window join's results into a stored table with one row per order id."""
     table = VersionedTable(scratch_folder(spark, "enriched-orders"), ENRICHED_ORDERS, key=["order_id"])
@@ -114,6 +133,12 @@ def upsert_enriched_orders(logs: Logs, table: VersionedTable) -> None:
         table.upsert(keep_latest(enriched, "order_id", arrival, results=F.sum(F.coalesce("matches", F.lit(1)))))
 
 
+def _backfilled_messages(data: Dataset, join: Join) -> DataFrame:
+    out = scratch_folder(data.spark, "backfill")
+    backfill(data.logs(), out, [join.name])
+    return backfilled_log(out, join.name).read().drop("tier_record_ts", "batch_id")
+
+
 def _write_outputs(records: DataFrame, joins: list[Join], out: Folder) -> None:
     """Run the widest of several joins of one kind once, and write each one's share of it."""
     widest = min((join.how for join in joins), key=lambda how: len(_REQUIRED_SIDES[how]))

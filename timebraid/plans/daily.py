@@ -10,7 +10,7 @@ from datetime import date, datetime, time, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timebraid.functions.clock import utc_day
+from timebraid.functions.clock import shifted, utc_day
 from timebraid.functions.shop import tier_or_unknown
 from timebraid.model import JOIN_WINDOW, POSITION
 from timebraid.operators.decoding import valid
@@ -80,8 +80,8 @@ class DailyWindowJoin(DailyJob):
         return self.pairs.has(str(day))
 
     def update(self, known: DataFrame, day: date) -> None:
-        is_new, is_order, record_ts = F.col("arrival_day") == day, F.col("is_order"), F.col("record_ts")
-        reach = F.sequence(utc_day(record_ts - self.within), utc_day(record_ts + self.within))
+        is_new, is_order = F.col("arrival_day") == day, F.col("is_order")
+        reach = F.sequence(utc_day(shifted("record_ts", -self.within)), utc_day(shifted("record_ts", self.within)))
         reached = [row[0] for row in known.where(is_new).select(F.explode(reach)).distinct().collect()]
         nearby = known.where(F.col("record_day").isin(reached))
 

@@ -88,30 +88,32 @@ def take_over(join: Join, logs: Logs, inherited: DataFrame, topics: Topics, own:
     if join.windowed:
         raise ValueError("only a table join can be rebuilt from committed offsets")
     commits = inherited.unionByName(own.read())
-    last_id, last_ts = commits.agg(F.max("commit_id"), F.max(F.unix_micros("commit_ts"))).first()
+    last_id, last_us = commits.agg(F.max("commit_id"), F.max(F.unix_micros("commit_ts"))).first()
     first_id = (last_id or 0) + 1
     part = f"takeover-{first_id}"
-    starts = last_commits(commits).where((F.col("job_name") == join.name) & (F.col("topic") == ORDERS_TOPIC))
 
     with scratch_scope():
-        order_log = logs.by_topic[ORDERS_TOPIC]
-        marked = order_log.join(broadcast_if_small(starts.select("log_partition", "next_offset")), "log_partition", "left")
-        owed = marked.where(F.isnull("next_offset") | (F.col("log_offset") >= F.col("next_offset")))
-        records = Logs({**logs.by_topic, ORDERS_TOPIC: stage(owed.select(*order_log.columns))}).records(*PAYLOAD_COLUMNS)
+        owed = stage(_unread(logs.by_topic[ORDERS_TOPIC], commits.where(F.col("job_name") == join.name)))
+        records = Logs({**logs.by_topic, ORDERS_TOPIC: owed}).records(*PAYLOAD_COLUMNS)
         results = table_join(*sides(records, "arrival_ts"), "customer_id", join.how)
         topics.open(output_topic(join.name), RESULT).append(join.messages(results), part)
+    own.append(_commits_at_end(logs, join.name, first_id, not_before_us=last_us or 0), part)
 
+
+def _unread(log: DataFrame, commits: DataFrame) -> DataFrame:
+    """The records at or past one job's last commits; a partition without a commit is wholly unread."""
+    starts = broadcast_if_small(last_commits(commits).drop("job_name"))
+    marked = log.join(starts, list(PARTITION), "left")
+    return marked.where(F.isnull("next_offset") | (F.col("log_offset") >= F.col("next_offset"))).select(*log.columns)
+
+
+def _commits_at_end(logs: Logs, job_name: str, first_id: int, not_before_us: int) -> DataFrame:
+    """A commit past the last record of each partition, dated and numbered to supersede all others."""
     ends = logs.envelopes().groupBy(*PARTITION).agg((F.max("log_offset") + 1).alias("next_offset"))
-    numbered = ends.agg(F.sort_array(F.collect_list(F.struct(*ends.columns))).alias("ends")).select(
-        F.posexplode("ends").alias("index", "end")
-    )
-    committed_at = F.greatest(F.current_timestamp(), F.timestamp_micros(F.lit(last_ts or 0)))
-    own.append(
-        numbered.select(
-            (F.col("index").cast("bigint") + first_id).alias("commit_id"),
-            F.lit(join.name).alias("job_name"),
-            "end.*",
-            committed_at.alias("commit_ts"),
-        ),
-        part,
+    listed = ends.agg(F.sort_array(F.collect_list(F.struct(*ends.columns))).alias("ends"))
+    return listed.select(F.posexplode("ends").alias("index", "end")).select(
+        (F.col("index").cast("bigint") + first_id).alias("commit_id"),
+        F.lit(job_name).alias("job_name"),
+        "end.*",
+        F.greatest(F.current_timestamp(), F.timestamp_micros(F.lit(not_before_us))).alias("commit_ts"),
     )

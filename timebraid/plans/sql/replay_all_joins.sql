@@ -6,7 +6,8 @@ WITH windowed AS (
 messages AS (
     SELECT 'stream-stream-outer' AS job, customer_id AS msg_key, tier, amount FROM windowed
     UNION ALL SELECT 'stream-stream-left', order_id, tier, amount FROM windowed WHERE order_id IS NOT NULL
-    UNION ALL SELECT 'stream-stream-inner', order_id, tier, amount FROM windowed WHERE order_id IS NOT NULL AND tier IS NOT NULL
+    UNION ALL SELECT 'stream-stream-inner', order_id, tier, amount FROM windowed
+        WHERE order_id IS NOT NULL AND tier IS NOT NULL
     UNION ALL SELECT 'stream-table-left', order_id, tier, amount FROM dated_orders
     UNION ALL SELECT 'stream-table-inner', order_id, tier, amount FROM dated_orders WHERE tier IS NOT NULL
 )

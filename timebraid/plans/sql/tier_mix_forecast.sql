@@ -15,6 +15,9 @@ mix AS (
     FROM tier_steps
     GROUP BY from_tier
     UNION ALL
-    SELECT step + 1, to_tier, sum(share * chance) FROM mix JOIN chances ON tier = from_tier WHERE step < 20 GROUP BY 1, 2
+    SELECT step + 1, to_tier, sum(share * chance)
+    FROM mix JOIN chances ON tier = from_tier
+    WHERE step < 20
+    GROUP BY 1, 2
 )
 SELECT * FROM mix

@@ -2,7 +2,8 @@ WITH on_time AS (SELECT * FROM valid_records WHERE lag_us <= 10000000),
 unmatched AS (
     SELECT * FROM on_time r
     ANTI JOIN on_time p
-        ON r.customer_id = p.customer_id AND r.is_order = (NOT p.is_order) AND abs(r.record_us - p.record_us) <= 10000000
+        ON r.customer_id = p.customer_id AND r.is_order = (NOT p.is_order)
+        AND abs(r.record_us - p.record_us) <= 10000000
 ),
 first_from AS (
     SELECT DISTINCT record_us, min(arrival_ts) OVER (ORDER BY record_us DESC) AS released_ts FROM valid_records

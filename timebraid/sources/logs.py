@@ -66,15 +66,10 @@ class Quarantine(AppendTable):
     def __init__(self, folder: Folder):
         super().__init__(folder, REJECT)
 
-    def keep(self, rejects: DataFrame, part: str) -> None:
-        """Add staged rejects as ``part``, if there are any."""
-        if not rejects.isEmpty():
-            self.append(rejects, part)
-
     def screen(self, decoded: DataFrame, part: str, *columns: str) -> DataFrame:
         """Keep the invalid records as ``part``, and return the others as ``Logs.records`` does."""
         records, rejects = separate(decoded, *columns)
-        self.keep(rejects, part)
+        self.append_if_any(rejects, part)
         return records
 
 

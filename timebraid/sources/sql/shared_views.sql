@@ -97,7 +97,8 @@ windowed_orders AS (
 ),
 -- Each tier change with its customer's next one.
 tier_steps AS (
-    SELECT customer_id, tier AS from_tier, lead(tier) OVER turns AS to_tier, lead(changed_us) OVER turns - changed_us AS gap_us
+    SELECT customer_id, tier AS from_tier, lead(tier) OVER turns AS to_tier,
+        lead(changed_us) OVER turns - changed_us AS gap_us
     FROM outbox_changes
     WHERE customer_id IS NOT NULL
     WINDOW turns AS (PARTITION BY customer_id ORDER BY changed_us, change_seq)

@@ -40,6 +40,11 @@ class AppendTable:
             stored = [name for name in self.schema.names if name not in self.partition_by[:1]]
             _commit(rows.select(*stored), self.folder, self._folder_name(part), self.partition_by[1:])
 
+    def append_if_any(self, rows: DataFrame, part: str) -> None:
+        """As ``append``, for staged rows that are usually none and should then leave no empty part."""
+        if not rows.isEmpty():
+            self.append(rows, part)
+
     def read(self) -> DataFrame:
         """All rows added so far."""
         if not self.folder.exists():

@@ -5,10 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timebraid.functions.clock import shifted
 from timebraid.model import NO_GRACE, ORDERS_TOPIC, POSITION
 from timebraid.operators.anchored import anchored_windows
 from timebraid.session import side_by_side
 from timebraid.sources.dataset import Dataset
+from timebraid.sources.logs import union
 from timebraid.sources.scratch import stage
 from timebraid.sources.tables import VersionedTable
 from timebraid.streaming.job import Deployment, RecordJob, of_customers_in
@@ -26,6 +28,8 @@ class BurstsJob(RecordJob):
 
     inputs = (ORDERS_TOPIC,)
     columns = ("amount",)
+    SCHEMA = f"customer_id string, {_SUMMARY}"
+    STATE = f"customer_id string, windows array<struct<{_SUMMARY}>>"
 
     def __init__(
         self,
@@ -36,18 +40,20 @@ class BurstsJob(RecordJob):
     ):
         super().__init__(deployment, name)
         self.size, self.grace = size, grace
-        self.table = VersionedTable(self.home / "table", f"customer_id string, {_SUMMARY}", ["customer_id", "anchor_ts"])
-        self.open_windows = VersionedTable(
-            self.home / "open", f"customer_id string, windows array<struct<{_SUMMARY}>>", ["customer_id"]
-        )
+        self.table = VersionedTable(self.home / "table", self.SCHEMA, key=["customer_id", "anchor_ts"])
+        self.open_windows = VersionedTable(self.home / "open", self.STATE, key=["customer_id"])
 
     def process(self, records: DataFrame, batch_id: int) -> None:
-        orders = records.withColumn("orders", F.lit(1)).unionByName(self._reopened(records, batch_id), True)
+        orders = union([records.withColumn("orders", F.lit(1)), self._reopened(records, batch_id)])
         placed = anchored_windows(orders, "customer_id", "record_ts", ["arrival_ts", *POSITION], self.size, self.grace)
         windows = stage(
             placed.where(F.isnotnull("anchor_ts"))
             .groupBy("customer_id", "anchor_ts")
-            .agg(F.sum("orders").alias("orders"), F.max("record_ts").alias("last_ts"), F.sum("amount").alias("total_amount"))
+            .agg(
+                F.sum("orders").alias("orders"),
+                F.max("record_ts").alias("last_ts"),
+                F.sum("amount").alias("total_amount"),
+            )
         )
         side_by_side(
             self.spark,
@@ -71,7 +77,7 @@ class BurstsJob(RecordJob):
         stream_times = windows.groupBy("customer_id").agg(F.max("last_ts").alias("stream_ts"))
         return (
             windows.join(stream_times, "customer_id")
-            .where(F.col("stream_ts") <= F.col("anchor_ts") + self.size + self.grace)
+            .where(F.col("stream_ts") <= shifted("anchor_ts", self.size + self.grace))
             .groupBy("customer_id")
             .agg(F.collect_list(F.struct(*windows.drop("customer_id").columns)).alias("windows"))
         )

@@ -65,5 +65,6 @@ def stream_idle_input_release(spark: SparkSession, data_dir: str) -> DataFrame:
     job = WatermarkJoinJob(replay.deployment)
     replay.run(job)
     kept = ("order_partition", "order_offset", "customer_partition", "customer_offset", "batch_id")
-    results = WATERMARKED_LEFT.decode(job.output.read(), *kept)
-    return results.select(*kept, "order_id", "customer_id", "customer_tier", F.isnotnull("customer_offset").alias("matched"))
+    return WATERMARKED_LEFT.decode(job.output.read(), *kept).select(
+        *kept, "order_id", "customer_id", "customer_tier", F.isnotnull("customer_offset").alias("matched")
+    )

@@ -15,6 +15,7 @@ from timebraid.functions.clock import micros
 from timebraid.joins import output_topic
 from timebraid.model import CUSTOMERS_TOPIC, ORDERS_TOPIC
 from timebraid.operators.decoding import stop_on_invalid, valid
+from timebraid.operators.sizing import broadcast_if_small, estimated_bytes
 from timebraid.session import configured, side_by_side
 from timebraid.sources.folder import Folder
 from timebraid.sources.logs import PAYLOAD_COLUMNS, Logs, Quarantine, separate, trimmed
@@ -29,6 +30,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_NARROWING_RATIO = 16
 
 
 @dataclass(frozen=True)
@@ -169,7 +171,7 @@ class RecordJob(StreamingJob):
         side_by_side(
             self.spark,
             lambda: self.process(self.deployment.topics.interleave(records), batch_id),
-            lambda: self.quarantine.keep(rejects, part_name(batch_id)),
+            lambda: self.quarantine.append_if_any(rejects, part_name(batch_id)),
         )
 
 
@@ -199,7 +201,7 @@ class AggregatingJob(StreamingJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         is_update = F.isnotnull("update")
-        self.quarantine.keep(batch.where(F.isnotnull("reason")), part_name(batch_id))
+        self.quarantine.append_if_any(batch.where(F.isnotnull("reason")), part_name(batch_id))
         self.apply(valid(batch.where(~is_update)).drop("update"), batch.where(is_update).select("update.*"), batch_id)
 
 
@@ -209,6 +211,15 @@ def part_name(batch_id: int) -> str:
 
 
 def of_customers_in(records: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A filter that narrows a stored table to the customers who occur in ``records``."""
-    customers = records.select(F.col("customer_id").alias("wanted")).distinct()
-    return lambda stored: stored.join(customers, F.col("customer_id") == F.col("wanted"), "left_semi")
+    """A filter for stored tables that keeps at least the customers who occur in ``records``.
+
+    It spares a small micro-batch the shuffle of a large table, and passes a smaller table whole.
+    """
+    customers = records.select("customer_id").distinct()
+
+    def narrow(stored: DataFrame) -> DataFrame:
+        if estimated_bytes(stored) <= _NARROWING_RATIO * estimated_bytes(customers):
+            return stored
+        return stored.join(broadcast_if_small(customers), "customer_id", "left_semi")
+
+    return narrow

@@ -1,4 +1,5 @@
-SELECT o.log_partition, o.log_offset, order_id, coalesce(tier, 'Unknown') AS customer_tier, c.record_ts AS tier_record_ts
+SELECT o.log_partition, o.log_offset, order_id, coalesce(tier, 'Unknown') AS customer_tier,
+    c.record_ts AS tier_record_ts
 FROM log_orders o
 LEFT JOIN log_customers c
     ON o.customer_id = c.customer_id AND c.record_us <= o.record_us

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timebraid.functions.clock import micros
+from timebraid.functions.clock import micros, shifted
 from timebraid.joins import Join
 from timebraid.operators.bitemporal import bitemporal_join
 from timebraid.session import side_by_side
@@ -51,7 +51,7 @@ class VersionedJoinJob(JoinJob):
         self._answer(orders, self.versions.read(only=of_customers_in(orders)), self.waiting.last_version + 1)
 
     def _answer(self, due: DataFrame, versions: DataFrame, batch_id: int) -> None:
-        records = due.unionByName(versions).withColumn("deadline", F.col("arrival_ts") + self.wait)
+        records = due.unionByName(versions).withColumn("deadline", shifted("arrival_ts", self.wait))
         joined = bitemporal_join(*sides(records, "record_ts"), "customer_id", "deadline", "arrival_ts")
         self.emit(joined, batch_id)
 

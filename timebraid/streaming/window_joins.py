@@ -10,7 +10,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timebraid.functions.clock import micros
+from timebraid.functions.clock import micros, shifted
 from timebraid.functions.shop import match_kind
 from timebraid.joins import WINDOW_INNER, WINDOW_LEFT, WINDOW_OUTER, Join
 from timebraid.model import ARRIVAL_ORDER, JOIN_WINDOW, NO_GRACE
@@ -20,8 +20,8 @@ from timebraid.session import side_by_side
 from timebraid.sources.dataset import Dataset
 from timebraid.sources.logs import RECORD, sides
 from timebraid.sources.scratch import stage
-from timebraid.sources.tables import VersionedTable
-from timebraid.streaming.job import Deployment
+from timebraid.sources.tables import AppendTable, VersionedTable
+from timebraid.streaming.job import Deployment, part_name
 from timebraid.streaming.join_job import JoinJob
 from timebraid.streaming.replay import Replay
 
@@ -29,9 +29,9 @@ from timebraid.streaming.replay import Replay
 class WindowJoinJob(JoinJob):
     """Pairs orders and customer records that are at most ``within`` apart in record time.
 
-    A record is dropped if stream time is more than ``within + grace`` past it on arrival. A pair is
-    written as soon as its second record arrives. A record's window closes when no admissible
-    partner can come any more; if it never matched, it is then written as unmatched, and forgotten.
+    A record is set aside in the table ``late`` if stream time is more than ``within + grace`` past it
+    on arrival. A pair is written as soon as its second record arrives. A record's window closes when
+    no admissible partner can come any more; it is then written if it never matched, and forgotten.
 
     ``in_time_order`` declares that each micro-batch is to be taken by record time, not by arrival.
     """
@@ -49,20 +49,24 @@ class WindowJoinJob(JoinJob):
         self.open_for = 2 * within + grace
         # The open records. One is ``settled`` if it had a partner that has been forgotten since.
         self.buffer = VersionedTable(self.home / "buffer", f"{RECORD}, settled boolean")
+        self.late = AppendTable(self.home / "late", RECORD)
 
     def process(self, records: DataFrame, batch_id: int) -> None:
         held = self.buffer.read(before=batch_id)
         before, after = _stream_times(held, records)
-        admitted = records.where(~_behind(before, self.within + self.grace))
-        if not self.in_time_order:
-            timed = with_stream_time(admitted, "record_ts", ARRIVAL_ORDER)
-            admitted = stage(timed.where(~is_late(self.within, self.grace)).select(*records.columns))
-
-        known = _together(held, admitted)
+        late = _behind(before, self.within + self.grace)
+        if self.in_time_order:
+            judged = records.withColumn("late", late)
+        else:
+            timed = with_stream_time(records, "record_ts", ARRIVAL_ORDER)
+            judged = stage(timed.select(*records.columns, (late | is_late(self.within, self.grace)).alias("late")))
+
+        known = _together(held, judged.where(~F.col("late")).drop("late"))
         side_by_side(
             self.spark,
             lambda: self._emit_news(known, _behind(after, self.open_for), batch_id),
             lambda: self.buffer.replace(self._still_open(known, after), batch_id),
+            lambda: self.late.append_if_any(judged.where("late"), part_name(batch_id)),
         )
 
     def release(self) -> None:
@@ -85,7 +89,7 @@ class WindowJoinJob(JoinJob):
         last_partners = (
             known.where(closed & ~_behind(stream_us, self.open_for + self.within))
             .groupBy("customer_id", (~F.col("is_order")).alias("is_order"))
-            .agg((F.max("record_ts") + self.within).alias("reach"))
+            .agg(shifted(F.max("record_ts"), self.within).alias("reach"))
         )
         had_partner = F.coalesce(F.col("record_ts") <= F.col("reach"), F.lit(False))
         marked = known.where(~closed).join(last_partners, ["customer_id", "is_order"], "left")
