@@ -76,6 +76,20 @@ def test_batch_commands_write_their_tables(spark, home, data, capsys):
     assert_same_rows(CustomerTable(home).table.read().select("customer_id", "tier"), [("A", "GOLD"), ("B", "BRONZE")])
 
 
+@pytest.mark.parametrize(
+    "command, folder, rows",
+    [
+        (["recode", ORDERS_TOPIC], "log", 2),
+        (["rekey", "--partitions", "2"], "log", 3),
+        (["split-late", "--grace", "1"], "timing=on_time", 3),
+        (["upsert-orders"], "*.snapshot", 2),
+    ],
+)
+def test_logs_are_rewritten(spark, home, data, command, folder, rows):
+    main([*command, *data, "--out", home.path], spark)
+    assert spark.read.parquet((home / folder).path).count() == rows
+
+
 def test_every_listed_job_is_described_and_can_be_saved(spark, home, data, capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()

@@ -59,6 +59,9 @@ def test_each_reject_gets_the_first_reason_that_applies(spark):
                     "2024-01-01T00:00:00",
                     "2024-01-01 00:00:00Z",
                     "2024-02-30T00:00:00Z",
+                    "2023-02-29T00:00:00Z",
+                    "2024-01-01T24:00:00Z",
+                    "2024-01-01T00:00:60Z",
                     "2024-01-01T00:00:00.1234567891Z",
                     "2024-01-01T00:00:00+0100",
                     "2024-01-01T00:00:00Z\\n",
@@ -86,6 +89,7 @@ def test_instants_are_cut_to_microseconds_and_never_rounded(spark):
         "253402300799.999999999": datetime.max.replace(tzinfo=timezone.utc),
         '"2024-01-01T00:00:00Z"': at(0),
         '"2024-01-01T05:30:00.999999999+05:30"': at(0.999999),
+        '"2024-02-29T00:00:00.1Z"': at(59 * 86_400 + 0.1),
         '"2023-12-31T20:30:01.5-03:30"': at(1.5),
     }
     actual = decoded(spark, map(order_with, cases), "payload_ts", "time_defaulted", "reason")
@@ -102,15 +106,16 @@ def test_the_time_member_is_found_under_an_escaped_name_but_not_inside_text(spar
 
 def test_an_absent_time_defaults_to_the_record_time(spark):
     columns = ("customer_id", "tier", "payload_ts", "time_defaulted")
-    actual = decoded(spark, ['{"tier":"","customerId":" C "}'], *columns, record_format=CUSTOMER)
-    assert actual == [(" C ", "", RECORD_TS, True)]
+    values = ['{"tier":"","customerId":" C "}', '{"customerId":"a,","tier":"timestamp"}']
+    actual = decoded(spark, values, *columns, record_format=CUSTOMER)
+    assert actual == [(" C ", "", RECORD_TS, True), ("a,", "timestamp", RECORD_TS, True)]
 
 
 def test_mutated_payloads_agree_with_a_plain_python_decoder(spark):
     draw, pieces = random.Random(3), [*'{}[]",:.-+eE\\ \n019x', "null", '"a":1,', "\\u0041", ""]
     values = []
     for _ in range(4_000):
-        text = order_with("1704067200.123456789", "63.07101063877088")
+        text = order_with(draw.choice(["1704067200.123456789", "1704067200"]), draw.choice(["63.07101063877088", "-7"]))
         for _edit in range(draw.choice([1, 1, 2])):
             place = draw.randrange(len(text) + 1)
             text = text[:place] + draw.choice(pieces) + text[place + draw.choice([0, 0, 1, 3]) :]

@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from timebraid import Side, window_join
 from timebraid.catalog import reports
 from timebraid.model import ORDERS_TOPIC
 from timebraid.operators.decoding import valid
@@ -50,6 +52,23 @@ def test_window_joins_are_equi_joins_on_a_time_bucket(job_plan):
     assert [(kind, "_other_bucket" in details) for kind, details in joins] == [("SortMergeJoin", True)] * 2
 
 
+def test_a_burst_inside_one_time_bucket_is_split_between_tasks(spark, plan_of):
+    is_burst = F.col("id") % 3 == 0
+    orders = spark.range(60_000).select("id", F.when(is_burst, 0).otherwise(F.col("id") % 999).alias("key"))
+    changes = spark.range(999).select(F.col("id").alias("key"))
+    left, right = (rows.withColumn("time", F.timestamp_seconds("key")) for rows in (orders, changes))
+    joined = window_join(Side(left, "left", "time"), Side(right, "right", "time"), "key", how="left")
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    }
+    with configured(spark, scaled_down):
+        assert joined.toArrow().num_rows == 60_000
+    assert "SortMergeJoin(skew=true)" in plan_of(joined)
+
+
 def test_unused_columns_are_not_read_and_filters_reach_the_scan(job_plan):
     plan = job_plan("table_join_with_expiry")
     assert "product_id" not in plan and "amount" not in plan

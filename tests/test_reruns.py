@@ -17,7 +17,7 @@ from timebraid.plans.daily import DailyEnrichment, DailyWindowJoin
 from timebraid.plans.offsets import last_commits, take_over
 from timebraid.sources.dataset import COMMIT, Dataset
 from timebraid.sources.logs import Logs, Quarantine
-from timebraid.sources.tables import AppendTable, VersionedTable
+from timebraid.sources.tables import AppendTable
 from timebraid.sources.topics import FolderTopics
 
 
@@ -60,9 +60,8 @@ def test_a_backfill_replaces_the_earlier_one(spark, data, home):
 
 
 def test_upserting_the_same_results_again_changes_nothing(data, home):
-    table = VersionedTable(home, backfill.ENRICHED_ORDERS, key=["order_id"])
     for _ in range(2):
-        backfill.upsert_enriched_orders(data.logs(), table)
+        table = backfill.upsert_enriched_orders(data.logs(), home)
     assert_same_rows(table.read(), run_sql(sql_definition("enriched_orders_upsert"), data.path))
 
 

@@ -124,7 +124,7 @@ def test_bursts_with_several_open_windows(spark, rough_dir, jobs):
 
 
 def test_mirror(spark, rough_dir, jobs):
-    assert_same_rows(jobs["mirror"].copy.read(), Dataset(spark, rough_dir).table("order_log"))
+    assert_same_rows(jobs["mirror"].output.read(), Dataset(spark, rough_dir).table("order_log"))
 
 
 def test_quarantines(jobs, defined):

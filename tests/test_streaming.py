@@ -111,6 +111,13 @@ def test_a_finished_job_cannot_be_started_again(deployment, send):
         WindowJoinJob(deployment, WINDOW_LEFT).start()
 
 
+def test_a_job_that_lost_its_progress_does_not_write_behind_its_old_output(deployment, send):
+    send(order("1", "A", 0))
+    TableJoinJob(deployment).catch_up()
+    with pytest.raises(RuntimeError, match="no saved progress"):
+        TableJoinJob(Deployment(deployment.topics, deployment.state / "elsewhere")).catch_up()
+
+
 def test_the_roster_never_overrides_the_log_after_a_restart(spark, deployment, send):
     roster = frame(spark, [("A", "GOLD", at(99)), ("B", None, at(0))], SCHEMAS["customer_roster"])
     for records in ([order("1", "A", 0), customer("A", "SILVER", -50)], [order("2", "A", 1), order("3", "B", 1)]):

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from timebraid import catalog
 from timebraid.joins import DEFAULT_JOIN, JOINS
 from timebraid.model import CUSTOMERS_TOPIC, INPUT_FORMATS, JOIN_WINDOW, NO_GRACE
-from timebraid.plans import backfill, customers, daily, ingest, offsets, publishing
+from timebraid.plans import backfill, customers, daily, ingest, lateness, offsets, publishing
 from timebraid.session import build_session
 from timebraid.sources.broker import BrokerTopics
 from timebraid.sources.dataset import COMMIT, Dataset
@@ -63,7 +63,9 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         _topics(spark, options), Folder(spark, options.state), options.interval, options.strict, options.trace
     )
     join = JOINS.get(options.job)
-    if join is None:
+    if options.job == "watermarked-join":
+        job = WatermarkJoinJob(deployment, options.within, options.grace)
+    elif join is None:
         job = OTHER_STREAMING_JOBS[options.job](deployment)
     elif join.windowed:
         job = WindowJoinJob(deployment, join, options.within, options.grace)
@@ -104,6 +106,27 @@ def _decode(spark: SparkSession, options: Namespace) -> None:
     ingest.write_typed_table(source, options.topic, Folder(spark, options.out), options.strict)
 
 
+def _recode(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite an input log in the standard wire format."""
+    source = _logs(spark, options).by_topic[options.topic]
+    ingest.write_standard_log(source, INPUT_FORMATS[options.topic], Folder(spark, options.out))
+
+
+def _rekey(spark: SparkSession, options: Namespace) -> None:
+    """Merge the input logs into one that is partitioned by customer."""
+    ingest.write_rekeyed_log(_logs(spark, options), Folder(spark, options.out), options.partitions)
+
+
+def _split_late(spark: SparkSession, options: Namespace) -> None:
+    """Write the records that a window join would find late apart from the others."""
+    lateness.write_by_lateness(_logs(spark, options), Folder(spark, options.out), options.within, options.grace)
+
+
+def _upsert_orders(spark: SparkSession, options: Namespace) -> None:
+    """Upsert each order id's last window join result into a stored table."""
+    backfill.upsert_enriched_orders(_logs(spark, options), Folder(spark, options.out))
+
+
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Rebuild joins' output logs in batch, and print their control totals."""
     out, names = Folder(spark, options.out), list(JOINS) if options.job == "all" else [options.job]
@@ -185,14 +208,12 @@ def _parser() -> ArgumentParser:
             add_options(subparser)
         return subparser.add_argument
 
-    add = command("stream", _stream, _topic_options, _streaming_options)
+    add = command("stream", _stream, _topic_options, _streaming_options, _window_options)
     add("job", nargs="?", default=DEFAULT_JOIN.name, choices=[*JOINS, *OTHER_STREAMING_JOBS])
     add("--finish", action="store_true", help="as --once, then release held results and end the job for good")
     add("--strict", action="store_true", help="stop at an invalid record instead of quarantining it")
     add("--trace", action="store_true", help="write a readable line per join result")
     add("--interval", type=seconds, default=Deployment.interval, help="seconds between micro-batches")
-    add("--within", type=seconds, default=JOIN_WINDOW, help="window of the stream-stream joins, in seconds")
-    add("--grace", type=seconds, default=NO_GRACE, help="their grace period, in seconds")
     add("--roster-from", metavar="DIR", help="dataset whose roster a new table join starts from")
 
     command("mirror", _mirror, _data_option, _topic_options, _streaming_options)
@@ -208,6 +229,15 @@ def _parser() -> ArgumentParser:
     add("topic", choices=list(INPUT_FORMATS))
     add("--strict", action="store_true", help="fail at an invalid record")
 
+    add = command("recode", _recode, _log_options, _out_option)
+    add("topic", choices=list(INPUT_FORMATS))
+
+    add = command("rekey", _rekey, _log_options, _out_option)
+    add("--partitions", type=int, default=ingest.REKEYED_PARTITIONS)
+
+    command("split-late", _split_late, _log_options, _out_option, _window_options)
+    command("upsert-orders", _upsert_orders, _log_options, _out_option)
+
     add = command("backfill", _backfill, _log_options, _out_option)
     add("job", nargs="?", default="all", choices=["all", *JOINS])
 
@@ -254,6 +284,11 @@ def _topic_options(parser: ArgumentParser) -> None:
     )
 
 
+def _window_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--within", type=seconds, default=JOIN_WINDOW, help="a window join's reach, in seconds")
+    parser.add_argument("--grace", type=seconds, default=NO_GRACE, help="its grace period, in seconds")
+
+
 def _streaming_options(parser: ArgumentParser) -> None:
     parser.add_argument("--state", required=True, metavar="DIR", help="root of the jobs' progress and state")
     parser.add_argument("--once", action="store_true", help="handle what the inputs hold now, then stop")

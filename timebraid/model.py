@@ -20,7 +20,9 @@ ENVELOPE_COLUMNS = tuple(field.split()[0] for field in ENVELOPE.split(","))
 PARTITION = ("topic", "log_partition")
 POSITION = ("log_partition", "log_offset")
 
-# Of records that arrive together, customer records come first, so that orders see them.
+# The order of arrival within one log, and across both. Of records that arrive together, customer
+# records come first, so that orders see them.
+LOG_ARRIVAL_ORDER = ("arrival_ts", *POSITION)
 ARRIVAL_ORDER = ("arrival_ts", "is_order", *POSITION)
 
 

@@ -1,6 +1,6 @@
 """Strict decoding of JSON log records, entirely in built-in expressions.
 
-``from_json`` forgives too much for a wire contract: it accepts unknown, missing and repeated
+``from_json`` forgives too much for a wire format: it accepts unknown, missing and repeated
 members, turns numbers into strings and ignores trailing text. Parsing to a variant keeps each
 member's JSON type, so every rule can be checked and every reject given a reason.
 
@@ -28,7 +28,11 @@ _STANDARD_VALUE = {
     "string": r'"[^"\\\x00-\x1f]*+"',
     "double": r"-?(?:0|[1-9]\d{0,19}+)(?:\.\d{1,20}+)?",
 }
-_STANDARD_INSTANT = r"[1-9]\d{0,10}+\.\d{9}"
+_STANDARD_SECONDS = r"[1-9]\d{0,10}+(?:\.\d{1,9}+)?"
+_STANDARD_ISO = (
+    r'"2\d{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])'
+    r'T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,9}+)?(?:Z|[+-](?:0\d|1[0-4]):[0-5]\d)"'
+)
 
 
 def decode(log: DataFrame, record_format: RecordFormat) -> DataFrame:
@@ -89,25 +93,38 @@ def _expressions(
 
 
 def _standard_layout(record_format: RecordFormat) -> str:
-    members = "".join(
-        rf'"\Q{member.name}\E":{_STANDARD_VALUE[member.type]},' for member in record_format.members
-    )
-    return rf'\A\{{{members}"\Q{record_format.time_member}\E":{_STANDARD_INSTANT}\}}\z'
+    members = ",".join(rf'"\Q{member.name}\E":{_STANDARD_VALUE[member.type]}' for member in record_format.members)
+    time = rf',"\Q{record_format.time_member}\E":(?:{_STANDARD_SECONDS}|{_STANDARD_ISO})'
+    return rf"\A\{{{members}(?:{time})?\}}\z"
 
 
 def _cut_standard(record_format: RecordFormat) -> dict[str, Column]:
     """The decoded columns of a payload in the standard layout, where no value holds a quote."""
+    payload = F.col("msg_value")
+
+    def up_to_quote(number: int) -> Column:
+        return F.substring_index(payload, '"', number)
+
+    def last_number(text: Column) -> Column:
+        return F.substring_index(F.substring_index(F.substring_index(text, ":", -1), ",", 1), "}", 1)
+
     columns, quotes = {}, 0
     for member in record_format.members:
-        is_text = member.type == "string"
-        quotes += 4 if is_text else 2
-        through = F.substring_index("msg_value", '"', quotes if is_text else quotes + 1)
-        piece = F.substring_index(through, '"', -1)
-        columns[member.column] = piece if is_text else F.trim(piece, F.lit(":,")).try_cast("double")
-    nanoseconds = F.replace(F.substring_index("msg_value", ":", -1), F.lit("."))
-    microseconds = F.left(nanoseconds, F.octet_length(nanoseconds) - len("789}"))
-    columns["payload_ts"] = F.timestamp_micros(microseconds.try_cast("bigint"))
-    columns["time_defaulted"] = F.lit(False)
+        if member.type == "string":
+            quotes += 4
+            columns[member.column] = F.substring_index(up_to_quote(quotes), '"', -1)
+        else:
+            quotes += 2
+            columns[member.column] = last_number(up_to_quote(quotes + 1)).try_cast("double")
+
+    timeless = ~payload.contains(f',"{record_format.time_member}":')
+    iso = F.substring_index(F.substring_index(payload, '"', -2), '"', 1)
+    columns["payload_ts"] = (
+        F.when(timeless, F.col("record_ts"))
+        .when(payload.endswith('"}'), iso.try_cast("timestamp"))
+        .otherwise(instant_from_seconds(last_number(payload).try_cast("decimal(20,9)")))
+    )
+    columns["time_defaulted"] = timeless
     return columns
 
 

@@ -49,6 +49,8 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     at least several thousand. ``order`` names time or integer columns; rows that are equal in all
     of them stay together.
     """
+    if rows.isStreaming:
+        raise ValueError("a stream cannot be put in order as a whole; apply the operator to each micro-batch")
     key_hash = key_part(F.xxhash64(*keys)) if keys else F.lit(0).cast("bigint")
     point = [key_hash, *(ordinal(rows, name) for name in order)]
     cuts = _cuts(_sample(rows, point))
@@ -83,7 +85,8 @@ def _sample(rows: DataFrame, point: list[Column]) -> list[list[int]]:
     every = int(settings.get(SAMPLE_EVERY_SETTING, str(_SAMPLE_EVERY)))
     if estimated_bytes(rows) < every * _UNSAMPLED_BYTES_PER_STEP:
         return []
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    initial_partitions = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial_partitions or settings.get("spark.sql.shuffle.partitions"))
     slots = _SAMPLES_PER_SLICE * min(_SLICES_PER_PARTITION * partitions, MAX_SLICES)
 
     names = [f"_{index}" for index in range(len(point))]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from timebraid.functions.shop import revenue, tier_or_unknown
 from timebraid.joins import DEFAULT_JOIN, JOINS, RESULT, WINDOW_LEFT, WINDOW_OUTER, Join, output_topic
-from timebraid.model import JOIN_WINDOW, POSITION
+from timebraid.model import JOIN_WINDOW, LOG_ARRIVAL_ORDER
 from timebraid.operators.latest import keep_latest
 from timebraid.operators.lookup import table_join, window_aggregate
 from timebraid.operators.timeline import count_of, max_of
@@ -67,9 +67,7 @@ def encode_outer_result(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the left window join's results into a stored table with one row per order id."""
-    table = VersionedTable(scratch_folder(spark, "enriched-orders"), ENRICHED_ORDERS, key=["order_id"])
-    upsert_enriched_orders(Dataset(spark, data_dir).logs(), table)
-    return table.read()
+    return upsert_enriched_orders(Dataset(spark, data_dir).logs(), scratch_folder(spark, "enriched-orders")).read()
 
 
 def backfill(logs: Logs, out: Folder, job_names: Sequence[str] = tuple(JOINS)) -> None:
@@ -109,13 +107,13 @@ def control_totals(out: Folder, job_names: Sequence[str] = tuple(JOINS)) -> Data
     )
 
 
-def upsert_enriched_orders(logs: Logs, table: VersionedTable) -> None:
+def upsert_enriched_orders(logs: Logs, out: Folder) -> VersionedTable:
     """Store, per order id in ``logs``, its last result of the left window join and their number.
 
     The last result is that of the last order record to arrive and, among its matches, of the last
     customer record to arrive. Both are found without forming the results one by one.
     """
-    arrival = ("arrival_ts", *POSITION)
+    table = VersionedTable(out, ENRICHED_ORDERS, key=["order_id"])
     with scratch_scope():
         orders, customers = sides(logs.records(*PAYLOAD_COLUMNS), "record_ts")
         matched = window_aggregate(
@@ -125,12 +123,14 @@ def upsert_enriched_orders(logs: Logs, table: VersionedTable) -> None:
             -JOIN_WINDOW,
             JOIN_WINDOW,
             matches=count_of(),
-            last_match=max_of(F.struct(*arrival, "tier")),
+            last_match=max_of(F.struct(*LOG_ARRIVAL_ORDER, "tier")),
         )
         enriched = matched.withColumns(
             {"customer_tier": tier_or_unknown("last_match.tier"), "order_ts": F.col("payload_ts")}
         ).drop("last_match", "payload_ts", "record_ts")
-        table.upsert(keep_latest(enriched, "order_id", arrival, results=F.sum(F.coalesce("matches", F.lit(1)))))
+        results = F.sum(F.coalesce("matches", F.lit(1)))
+        table.upsert(keep_latest(enriched, "order_id", LOG_ARRIVAL_ORDER, results=results))
+    return table
 
 
 def _backfilled_messages(data: Dataset, join: Join) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from timebraid.functions.clock import SECOND_US, elapsed_us, utc_day
 from timebraid.functions.shop import next_tier
-from timebraid.model import CUSTOMERS_TOPIC, POSITION
+from timebraid.model import CUSTOMERS_TOPIC, LOG_ARRIVAL_ORDER
 from timebraid.operators.decoding import valid
 from timebraid.operators.latest import keep_latest
 from timebraid.operators.timeline import Timeline, closest, count_of
@@ -15,8 +15,6 @@ from timebraid.sources.logs import Logs, Quarantine
 from timebraid.sources.scratch import scratch_folder, scratch_scope
 from timebraid.sources.tables import VersionedTable
 
-_ARRIVAL = ("arrival_ts", *POSITION)
-
 
 class CustomerTable:
     """A stored table of customers, in which ``action`` tells what the last merge did to each."""
@@ -35,7 +33,7 @@ class CustomerTable:
         """Overwrite or insert each customer of the log with their last arrival; delete nobody."""
         with scratch_scope():
             records = self.quarantine.screen(log.decoded(), part, "tier", "payload_ts")
-            latest = keep_latest(records, "customer_id", _ARRIVAL).select(
+            latest = keep_latest(records, "customer_id", LOG_ARRIVAL_ORDER).select(
                 "customer_id", F.col("tier").alias("new_tier"), "payload_ts"
             )
             action = (
@@ -66,9 +64,9 @@ def customer_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the customer log into a table, last arrival winning, and flag overwritten newer records."""
     records = valid(Dataset(spark, data_dir).logs(CUSTOMERS_TOPIC).decoded())
-    narrow = records.select("customer_id", "tier", "payload_ts", "record_ts", *_ARRIVAL)
-    newest = F.max(F.struct("record_ts", *_ARRIVAL, "tier"))
-    return keep_latest(narrow, "customer_id", _ARRIVAL, newest=newest).select(
+    narrow = records.select("customer_id", "tier", "payload_ts", "record_ts", *LOG_ARRIVAL_ORDER)
+    newest = F.max(F.struct("record_ts", *LOG_ARRIVAL_ORDER, "tier"))
+    return keep_latest(narrow, "customer_id", LOG_ARRIVAL_ORDER, newest=newest).select(
         "customer_id",
         "tier",
         F.col("payload_ts").alias("customer_ts"),

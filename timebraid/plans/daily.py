@@ -39,7 +39,7 @@ class DailyJob(ABC):
     def catch_up(self, logs: Logs, through: date | None = None) -> None:
         """Run, in order, every day up to ``through`` on which records arrived. The days must be over."""
         days = logs.envelopes().select(utc_day("arrival_ts")).distinct().collect()
-        records = valid(logs.decoded())
+        records = valid(logs.decoded(pieces=len(days)))
         for (day,) in sorted(days):
             if through is None or day <= through:
                 self.run(records, day)
@@ -111,10 +111,10 @@ class DailyEnrichment(DailyJob):
 
     def update(self, known: DataFrame, day: date) -> None:
         is_new = F.col("arrival_day") == day
-        # Today's records cannot affect an order from before the earliest of them.
-        earliest = known.where(is_new).agg(F.min("record_day")).first()[0] or date.max
         orders, history = sides(known, "record_ts")
-        recent = orders.with_rows(orders.rows.where(F.col("record_day") >= earliest))
+        # Today's tier records cannot affect a stored order from before the earliest of them.
+        earliest = history.rows.where(is_new).agg(F.min("record_day")).first()[0] or date.max
+        recent = orders.with_rows(orders.rows.where(is_new | (F.col("record_day") >= earliest)))
         found = look_up(recent, history, "customer_id", found=closest(F.struct("tier", is_new.alias("is_new"))))
         affected = found.where(is_new | F.col("found.is_new")).withColumn("tier", tier_or_unknown("found.tier"))
 

@@ -25,6 +25,7 @@ from timebraid.sources.scratch import scratch_folder, scratch_scope, stage
 from timebraid.sources.topics import place_in_log
 
 REKEYED_TOPIC = "by-customer-topic"
+REKEYED_PARTITIONS = 12
 
 
 def decode_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +116,7 @@ def write_standard_log(log: DataFrame, record_format: RecordFormat, out: Folder)
         return (out / "log").write(staged.where(kept).drop("reason"))
 
 
-def write_rekeyed_log(logs: Logs, out: Folder, partitions: int = 12) -> DataFrame:
+def write_rekeyed_log(logs: Logs, out: Folder, partitions: int = REKEYED_PARTITIONS) -> DataFrame:
     """Write valid records to ``out/log`` under their customer, noting each one's ``source``."""
     with scratch_scope():
         records = Quarantine(out / "rejects").screen(logs.decoded(), "rekeyed", "topic", "msg_key", "msg_value")

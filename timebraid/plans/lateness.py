@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from timebraid.functions.clock import SECOND_US, elapsed_us, floor_to, micros
 from timebraid.functions.shop import match_kind, tier_or_unknown
-from timebraid.model import ARRIVAL_ORDER, JOIN_WINDOW, NO_GRACE, ORDERS_TOPIC, PARTITION, POSITION
+from timebraid.model import ARRIVAL_ORDER, JOIN_WINDOW, LOG_ARRIVAL_ORDER, NO_GRACE, ORDERS_TOPIC, PARTITION, POSITION
 from timebraid.operators import anchored
 from timebraid.operators.lookup import look_up
 from timebraid.operators.match_counts import Trial, match_counts
@@ -168,7 +168,7 @@ def anchored_windows(
 ) -> DataFrame:
     """Group each customer's orders into windows opened by a first order, with grace for stragglers."""
     orders = Dataset(spark, data_dir).logs(ORDERS_TOPIC).records().drop("is_order")
-    windowed = anchored.anchored_windows(orders, "customer_id", "record_ts", ["arrival_ts", *POSITION], size, grace)
+    windowed = anchored.anchored_windows(orders, "customer_id", "record_ts", LOG_ARRIVAL_ORDER, size, grace)
     return windowed.select(*POSITION, "customer_id", "record_ts", "status", "anchor_ts")
 
 

@@ -14,7 +14,7 @@ from timebraid.model import JOIN_WINDOW, POSITION
 from timebraid.operators.lookup import window_aggregate
 from timebraid.operators.match_counts import Trial, match_counts
 from timebraid.operators.side import Side
-from timebraid.operators.timeline import Running, Timeline, closest, count_of, max_of, min_of, sum_of
+from timebraid.operators.timeline import Running, Timeline, count_of, max_of, min_of, sum_of
 from timebraid.operators.window_join import window_join
 from timebraid.plans.enrichment import orders_with_tier
 from timebraid.sources.dataset import Dataset

@@ -41,6 +41,9 @@ class BrokerTopic:
         reader = self.spark.readStream.format(CONNECTOR).options(**self._subscription)
         return self._from_broker(reader.load())
 
+    def has(self, part: str) -> bool:
+        return False
+
     def append(self, rows: DataFrame, part: str) -> None:
         carried = F.to_json(F.struct(*self._carried.names), _HEADER_JSON).cast("binary")
         records = rows.select(

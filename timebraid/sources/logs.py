@@ -7,7 +7,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timebraid.model import ARRIVAL_ORDER, ENVELOPE, ENVELOPE_COLUMNS, INPUT_FORMATS, ORDERS_TOPIC, POSITION
+from timebraid.model import (
+    ARRIVAL_ORDER,
+    ENVELOPE,
+    ENVELOPE_COLUMNS,
+    INPUT_FORMATS,
+    LOG_ARRIVAL_ORDER,
+    ORDERS_TOPIC,
+    POSITION,
+)
 from timebraid.operators.decoding import decode, valid
 from timebraid.operators.side import Side
 from timebraid.sources.folder import Folder
@@ -28,11 +36,7 @@ RECORD = (
 )
 
 # What orders the records of one instant, on each of the clocks that a join can follow.
-_TIE_BREAKS = {
-    "arrival_ts": POSITION,
-    "record_ts": ("arrival_ts", *POSITION),
-    "payload_ts": ("arrival_ts", *POSITION),
-}
+_TIE_BREAKS = {"arrival_ts": POSITION, "record_ts": LOG_ARRIVAL_ORDER, "payload_ts": LOG_ARRIVAL_ORDER}
 
 
 @dataclass(frozen=True)
@@ -45,10 +49,13 @@ class Logs:
         """All records, valid or not, without decoding them."""
         return union(self.by_topic.values())
 
-    def decoded(self) -> DataFrame:
-        """All records with ``is_order``, their payload columns and any ``reason`` to reject them."""
+    def decoded(self, pieces: int = 1) -> DataFrame:
+        """All records with ``is_order``, their payload columns and any ``reason`` to reject them.
+
+        A caller that will read them in several ``pieces``, such as days, says so to keep all cores busy.
+        """
         return union(
-            decode(spread(log), INPUT_FORMATS[topic]).withColumn("is_order", F.lit(topic == ORDERS_TOPIC))
+            decode(spread(log, pieces), INPUT_FORMATS[topic]).withColumn("is_order", F.lit(topic == ORDERS_TOPIC))
             for topic, log in self.by_topic.items()
         )
 
@@ -118,10 +125,10 @@ def union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
-def spread(log: DataFrame) -> DataFrame:
+def spread(log: DataFrame, pieces: int = 1) -> DataFrame:
     """Deal out a log whose scan would leave most cores idle, since decoding costs more than reading."""
     cores = log.sparkSession.sparkContext.defaultParallelism
-    if log.isStreaming or 2 * log.rdd.getNumPartitions() > cores:
+    if log.isStreaming or 2 * log.rdd.getNumPartitions() > cores * pieces:
         return log
     return log.repartition(cores, *POSITION)
 

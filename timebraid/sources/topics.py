@@ -22,6 +22,9 @@ class Topic(Protocol):
     def read_stream(self) -> DataFrame:
         """The log as a stream, from its earliest record."""
 
+    def has(self, part: str) -> bool:
+        """Whether the topic is known to hold the part already."""
+
     def append(self, rows: DataFrame, part: str) -> None:
         """Add rows; ``part`` names the write, so that a repeat of it can be recognised."""
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timebraid.functions.clock import shifted
-from timebraid.model import NO_GRACE, ORDERS_TOPIC, POSITION
+from timebraid.model import LOG_ARRIVAL_ORDER, NO_GRACE, ORDERS_TOPIC
 from timebraid.operators.anchored import anchored_windows
 from timebraid.session import side_by_side
 from timebraid.sources.dataset import Dataset
@@ -45,7 +45,7 @@ class BurstsJob(RecordJob):
 
     def process(self, records: DataFrame, batch_id: int) -> None:
         orders = union([records.withColumn("orders", F.lit(1)), self._reopened(records, batch_id)])
-        placed = anchored_windows(orders, "customer_id", "record_ts", ["arrival_ts", *POSITION], self.size, self.grace)
+        placed = anchored_windows(orders, "customer_id", "record_ts", LOG_ARRIVAL_ORDER, self.size, self.grace)
         windows = stage(
             placed.where(F.isnotnull("anchor_ts"))
             .groupBy("customer_id", "anchor_ts")

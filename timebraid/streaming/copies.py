@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timebraid.model import ENVELOPE, ENVELOPE_COLUMNS, INPUT_FORMATS, ORDER, ORDERS_TOPIC, POSITION
+from timebraid.model import ENVELOPE, ENVELOPE_COLUMNS, INPUT_FORMATS, LOG_ARRIVAL_ORDER, ORDER, ORDERS_TOPIC, POSITION
 from timebraid.operators.decoding import decode
 from timebraid.session import side_by_side
 from timebraid.sources.dataset import Dataset
@@ -20,13 +20,13 @@ class MirrorJob(StreamingJob):
     def __init__(self, deployment: Deployment, topic: str, source: DataFrame):
         super().__init__(deployment, f"mirror-{topic}")
         self.source = source
-        self.copy = deployment.topics.open(topic)
+        self.output = deployment.topics.open(topic)
 
     def stream(self) -> DataFrame:
         return self.source
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.copy.append(batch, f"mirrored-{part_name(batch_id)}")
+        self.output.append(batch, part_name(batch_id))
 
 
 class CleanOrdersJob(AggregatingJob):
@@ -45,7 +45,7 @@ class CleanOrdersJob(AggregatingJob):
         self.output = self.open_output(ENVELOPE)
 
     def aggregate(self, records: DataFrame) -> DataFrame:
-        firsts = records.groupBy(fingerprint()).agg(F.min(F.struct("arrival_ts", *POSITION)).alias("first"))
+        firsts = records.groupBy(fingerprint()).agg(F.min(F.struct(*LOG_ARRIVAL_ORDER)).alias("first"))
         return firsts.select(*(f"first.{name}" for name in POSITION))
 
     def apply(self, records: DataFrame, updates: DataFrame, batch_id: int) -> None:
@@ -58,7 +58,7 @@ def topic_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     deployment = Deployment(FolderTopics(home / "topics"), home / "state")
     jobs = [MirrorJob(deployment, topic, data.log_stream(topic)) for topic in INPUT_FORMATS]
     side_by_side(spark, *(job.catch_up for job in jobs))
-    return union(job.copy.read() for job in jobs)
+    return union(job.output.read() for job in jobs)
 
 
 def stream_drop_resent_orders(spark: SparkSession, data_dir: str) -> DataFrame:

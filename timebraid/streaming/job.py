@@ -30,6 +30,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+
+# Narrowing a stored table takes two small jobs, which pay off if it is this much larger than the batch.
 _NARROWING_RATIO = 16
 
 
@@ -72,6 +74,7 @@ class StreamingJob(ABC):
         self.home = deployment.state / name
         self.spark = self.home.spark
         self.quarantine = Quarantine(self.home / "rejects")
+        self.output: Topic | None = None
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -145,6 +148,8 @@ class StreamingJob(ABC):
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         if self.finished:
             raise RuntimeError(f"{self.name} has finished; more input would contradict its last results")
+        if self.output and self.output.has(part_name(0)) and not (self.home / "progress").exists():
+            raise RuntimeError(f"{self.name} has output but no saved progress; new results would pass for repeats")
         with configured(self.spark, self.settings()):
             return writer.start()
 

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from timebraid.sources.folder import Folder
 from timebraid.sources.logs import Logs, spread, union
 from timebraid.sources.scratch import SCRATCH_OPTIONS, scratch_folder
 from timebraid.sources.topics import FolderTopics
@@ -34,26 +35,31 @@ class Replay:
 
         starts = [F.lit(cut) for cut in cuts] or _even_cuts(records, clock, deliveries, cores)
         delivery = F.size(F.filter(F.array(*starts).cast("array<timestamp>"), lambda cut: cut <= F.col(clock)))
+        self._deliveries = len(starts) + 1
+        self._delivered: list[Folder] = []
         dealt = union(spread(log).withColumn("to", F.lit(topic)) for topic, log in logs.by_topic.items())
         writer = dealt.withColumn("delivery", delivery).write.options(**SCRATCH_OPTIONS)
         writer.partitionBy("delivery", "to").parquet(self._waiting.path)
-        self._deliveries = len(starts) + 1
 
     def deliver(self) -> Iterator[int]:
         """Append one delivery after another to the input topics, pausing after each."""
         for number in range(self._deliveries):
             delivery = self._waiting / f"delivery={number}"
             for name in delivery.names():
-                (delivery / name).move_to(self._topics / name.removeprefix("to=") / f"delivery-{number:06d}")
+                part = self._topics / name.removeprefix("to=") / f"delivery-{number:06d}"
+                (delivery / name).move_to(part)
+                self._delivered.append(part)
             yield number
 
     def run(self, job: StreamingJob, *downstream: StreamingJob) -> None:
-        """Take a job through the whole input to its end, and then the jobs that read its output."""
+        """Take a job to the end of the input, then the jobs that read its output, and drop the deliveries."""
         for _ in self.deliver():
             job.catch_up()
         job.finish()
         for reader in downstream:
             reader.catch_up()
+        for part in self._delivered:
+            part.file_system.delete(part.hadoop_path, True)
 
 
 def _even_cuts(records: DataFrame, clock: str, at_least: int, cores: int) -> list[Column]:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timebraid.functions import wire
-from timebraid.model import CUSTOMERS_TOPIC, POSITION, Member, RecordFormat
+from timebraid.model import CUSTOMERS_TOPIC, LOG_ARRIVAL_ORDER, POSITION, Member, RecordFormat
 from timebraid.operators.latest import keep_latest
 from timebraid.operators.timeline import Timeline, closest
 from timebraid.session import side_by_side
 from timebraid.sources.dataset import Dataset
+from timebraid.sources.logs import union
 from timebraid.sources.tables import VersionedTable
 from timebraid.streaming.job import AggregatingJob, Deployment, RecordJob, of_customers_in, part_name
 from timebraid.streaming.replay import Replay
@@ -17,7 +18,6 @@ TIER_CHANGE = RecordFormat(
     members=(Member("customerId", "customer_id"), Member("oldTier", "old_tier"), Member("newTier", "new_tier")),
     key_column="customer_id",
 )
-_ARRIVAL = ("arrival_ts", *POSITION)
 
 
 class CurrentTiersJob(AggregatingJob):
@@ -31,8 +31,9 @@ class CurrentTiersJob(AggregatingJob):
         self.table = VersionedTable(self.home / "table", self.SCHEMA, key=["customer_id"])
 
     def aggregate(self, records: DataFrame) -> DataFrame:
-        narrow = records.select("customer_id", "tier", F.col("payload_ts").alias("customer_ts"), "record_ts", *_ARRIVAL)
-        return keep_latest(narrow, "customer_id", _ARRIVAL, versions=F.count("*"))
+        narrow = records.select("customer_id", "tier", "payload_ts", "record_ts", *LOG_ARRIVAL_ORDER)
+        latest = keep_latest(narrow, "customer_id", LOG_ARRIVAL_ORDER, versions=F.count("*"))
+        return latest.withColumnRenamed("payload_ts", "customer_ts")
 
     def apply(self, records: DataFrame, updates: DataFrame, batch_id: int) -> None:
         self.table.upsert(updates, batch_id)
@@ -54,7 +55,7 @@ class TierChangesJob(RecordJob):
         side_by_side(
             self.spark,
             lambda: self.output.append(self._changes(records, batch_id), part_name(batch_id)),
-            lambda: self.tiers.upsert(keep_latest(records, "customer_id", _ARRIVAL), batch_id),
+            lambda: self.tiers.upsert(keep_latest(records, "customer_id", LOG_ARRIVAL_ORDER), batch_id),
         )
 
     def results(self) -> DataFrame:
@@ -70,7 +71,7 @@ class TierChangesJob(RecordJob):
     def _changes(self, records: DataFrame, batch_id: int) -> DataFrame:
         stored = self.tiers.read(before=batch_id, only=of_customers_in(records))
         # A stored tier has no arrival time, and so comes before its customer's new records.
-        timeline = Timeline.of(records.unionByName(stored, allowMissingColumns=True), ["customer_id"], _ARRIVAL)
+        timeline = Timeline.of(union([records, stored]), ["customer_id"], LOG_ARRIVAL_ORDER)
         steps = timeline.with_running(old_tier=closest("tier").before()).rows.withColumnRenamed("tier", "new_tier")
         return steps.where(F.isnotnull("arrival_ts") & ~F.equal_null("old_tier", "new_tier")).select(
             F.col(TIER_CHANGE.key_column).alias("msg_key"),

@@ -1,4 +1,4 @@
-"""Continuous window joins that judge lateness record by record.
+"""Continuous window joins that decide lateness record by record.
 
 A watermark moves only between micro-batches, so what it drops depends on where the batches happen
 to be cut. These joins compare each record with the stream time at its own arrival. Their results
@@ -56,17 +56,17 @@ class WindowJoinJob(JoinJob):
         before, after = _stream_times(held, records)
         late = _behind(before, self.within + self.grace)
         if self.in_time_order:
-            judged = records.withColumn("late", late)
+            vetted = records.withColumn("late", late)
         else:
             timed = with_stream_time(records, "record_ts", ARRIVAL_ORDER)
-            judged = stage(timed.select(*records.columns, (late | is_late(self.within, self.grace)).alias("late")))
+            vetted = stage(timed.select(*records.columns, (late | is_late(self.within, self.grace)).alias("late")))
 
-        known = _together(held, judged.where(~F.col("late")).drop("late"))
+        known = _together(held, vetted.where(~F.col("late")).drop("late"))
         side_by_side(
             self.spark,
             lambda: self._emit_news(known, _behind(after, self.open_for), batch_id),
             lambda: self.buffer.replace(self._still_open(known, after), batch_id),
-            lambda: self.late.append_if_any(judged.where("late"), part_name(batch_id)),
+            lambda: self.late.append_if_any(vetted.where("late"), part_name(batch_id)),
         )
 
     def release(self) -> None:
