@@ -120,11 +120,16 @@ class RoughShop:
 
     def tables(self) -> dict[str, list[tuple]]:
         order_log, customer_log = self.log(ORDERS_TOPIC, 420), self.log(CUSTOMERS_TOPIC, 200)
+        # A few rows date from just before the epoch, where division and JSON numbers behave differently.
+        ancient = at(-START_S - 0.25)
+        customer_log.append((CUSTOMERS_TOPIC, 0, -1, "C2", '{"customerId":"C2","tier":"GOLD"}', ancient, at(DAY_S)))
+        orders = [*map(self.outbox_order, range(99_000, 101_500, 5)), (-5, "C2", "P1", 1.0, ancient)]
+        changes = [*map(self.outbox_change, range(7, 500, 3)), (-5, "C2", "GOLD", ancient)]
         return {
             "order_log": order_log,
             "customer_log": customer_log,
-            "order_outbox": self.with_repeats([self.outbox_order(seq) for seq in range(99_000, 101_500, 5)]),
-            "tier_outbox": self.with_repeats([self.outbox_change(seq) for seq in range(7, 500, 3)]),
+            "order_outbox": self.with_repeats(orders),
+            "tier_outbox": self.with_repeats(changes),
             "customer_roster": [
                 (name, self.or_null(self.pick(*TIERS), 0.2), at(self.time())) for name in [*ODD_TEXTS, "C2", "LONER"]
             ],

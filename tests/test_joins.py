@@ -94,13 +94,13 @@ def test_table_join_of_the_example(example):
     assert_same_rows(ids(table_join(*example, "customer", "left")), [*inner, ("o2", None)])
 
 
-@pytest.mark.parametrize("within", [0 * SECOND, 2 * SECOND, 45 * SECOND])
-def test_outer_window_join(sides, events, within):
+@pytest.mark.parametrize("within, salts", [(0 * SECOND, 1), (2 * SECOND, 1), (45 * SECOND, 1), (2 * SECOND, 4)])
+def test_outer_window_join(sides, events, within, salts):
     lefts, rights = events
     expected = [(a.id, b.id) for a in lefts for b in partners(a, rights, -within, within)]
     expected += [(a.id, None) for a in lefts if not partners(a, rights, -within, within)]
     expected += [(None, b.id) for b in rights if not partners(b, lefts, -within, within)]
-    assert_same_rows(ids(window_join(*sides, ON, within, "outer")), expected)
+    assert_same_rows(ids(window_join(*sides, ON, within, "outer", salts=salts)), expected)
 
 
 def test_table_join(sides, events):

@@ -15,15 +15,18 @@ from timebraid import Side, window_join
 from timebraid.joins import TABLE_LEFT, WINDOW_LEFT, WINDOW_OUTER
 from timebraid.model import ENVELOPE, ORDERS_TOPIC
 from timebraid.session import configured
-from timebraid.sources.dataset import SCHEMAS
+from timebraid.sources.dataset import SCHEMAS, Dataset
+from timebraid.sources.logs import pair_positions, sides
 from timebraid.sources.tables import AppendTable
 from timebraid.sources.topics import FolderTopics
-from timebraid.streaming.idle_input import WatermarkJoinJob
+from timebraid.streaming.idle_input import WatermarkJoinJob, stream_idle_input_release
 from timebraid.streaming.job import Deployment, of_customers_in
+from timebraid.streaming.replay import Replay
 from timebraid.streaming.table_joins import TableJoinJob
 from timebraid.streaming.window_joins import WindowJoinJob
 
-SECOND = timedelta(seconds=1)
+# How far the watermarked join's unmatched output trails the newest record: a window plus its delay.
+HELD = timedelta(seconds=20, milliseconds=1)
 
 
 class Sender:
@@ -186,6 +189,25 @@ def test_a_silent_input_holds_orders_back_unless_its_delayed_records_are_given_u
     assert rows_of(job.output.read().select("msg_key", "customer_offset")) == [("1", outcome)]
 
 
+def test_the_watermarked_join_writes_all_of_a_log_in_time_order_but_its_last_misses(spark, rough_dir):
+    logs = Dataset(spark, rough_dir).logs()
+    replay = Replay(logs, clock="record_ts")
+    job = WatermarkJoinJob(replay.deployment, salts=3)
+    replay.run(job)
+
+    records = logs.records()
+    still_held = F.isnull("customer") & (F.col("order.record_ts") >= records.agg(F.max("record_ts")).scalar() - HELD)
+    expected = window_join(*sides(records, "record_ts"), "customer_id", how="left").where(~still_held)
+    assert_same_rows(job.output.read().select(*job.output.schema.names[3:7]), expected.select(*pair_positions()))
+    assert job.quarantine.read().count() == logs.envelopes().count() - records.count()
+
+
+def test_replaying_with_idle_release_never_calls_a_matched_order_unmatched(spark, sample_dir):
+    results = rows_of(stream_idle_input_release(spark, sample_dir))
+    matched, unmatched = ([row[:2] for row in results if row[-1] is wanted] for wanted in (True, False))
+    assert matched and len(unmatched) == len(set(unmatched) - set(matched)) > 0
+
+
 def test_the_window_join_operator_gives_streams_the_batch_result(spark, home):
     schema = "id int, key string, time timestamp"
     tables = [AppendTable(home / name, schema) for name in ("left", "right")]
@@ -193,8 +215,8 @@ def test_the_window_join_operator_gives_streams_the_batch_result(spark, home):
     rights = [(n, "aabc"[n % 4] if n % 7 else None, at(n * 11 + 3)) for n in range(20)]
 
     def joined(left, right):
-        sides = Side(left, "left", "time"), Side(right, "right", "time")
-        return window_join(*sides, "key", how="outer").select(F.col("left.id").alias("a"), F.col("right.id").alias("b"))
+        pairs = window_join(Side(left, "left", "time"), Side(right, "right", "time"), "key", how="outer")
+        return pairs.select(F.col("left.id").alias("left"), F.col("right.id").alias("right"))
 
     stream = joined(*(table.read_stream() for table in tables))
     writer = stream.writeStream.option("checkpointLocation", (home / "progress").path).trigger(availableNow=True)

@@ -64,7 +64,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     )
     join = JOINS.get(options.job)
     if options.job == "watermarked-join":
-        job = WatermarkJoinJob(deployment, options.within, options.grace)
+        job = WatermarkJoinJob(deployment, options.within, options.grace, salts=options.salts)
     elif join is None:
         job = OTHER_STREAMING_JOBS[options.job](deployment)
     elif join.windowed:
@@ -214,6 +214,7 @@ def _parser() -> ArgumentParser:
     add("--strict", action="store_true", help="stop at an invalid record instead of quarantining it")
     add("--trace", action="store_true", help="write a readable line per join result")
     add("--interval", type=seconds, default=Deployment.interval, help="seconds between micro-batches")
+    add("--salts", type=int, default=1, help="tasks over which the watermarked join spreads each customer")
     add("--roster-from", metavar="DIR", help="dataset whose roster a new table join starts from")
 
     command("mirror", _mirror, _data_option, _topic_options, _streaming_options)

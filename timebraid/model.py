@@ -36,11 +36,16 @@ class Member(NamedTuple):
 
 @dataclass(frozen=True)
 class RecordFormat:
-    """A flat JSON object of required members followed by an optional instant."""
+    """A flat JSON object of required members, and an optional instant from ``first_year`` to 9999."""
 
     members: tuple[Member, ...]
     key_column: str
     time_member: str = "timestamp"
+    first_year: int = 1970
+
+    def __post_init__(self) -> None:
+        if self.first_year > 1970:
+            raise ValueError("first_year can only be moved back from 1970")
 
     @property
     def columns(self) -> list[str]:

@@ -19,8 +19,7 @@ from timebraid.functions.shop import finite
 from timebraid.functions.wire import instant_from_iso, instant_from_seconds, number_text
 from timebraid.model import Member, RecordFormat
 
-# The last microsecond of the year 9999; payload times lie between the epoch and this.
-_LAST_INSTANT_US = 253_402_300_799_999_999
+_LAST_INSTANT = "9999-12-31T23:59:59.999999Z"
 _EXACT_SECONDS = "decimal(38,26)"
 
 # Values that are valid on sight: unescaped text, a finite number and an instant in range.
@@ -75,7 +74,8 @@ def _expressions(
     Building these takes longer than decoding a small batch, so they are kept while their JVM lives.
     """
     standard, members, time_member = F.col("_standard"), F.col("_members"), record_format.time_member
-    in_range = F.unix_micros("_instant").between(0, _LAST_INSTANT_US)
+    bounds = (f"{record_format.first_year:04d}-01-01T00:00:00Z", _LAST_INSTANT)
+    in_range = F.col("_instant").between(*(F.lit(bound).cast("timestamp") for bound in bounds))
     steps = [
         {"_standard": F.coalesce(F.col("msg_value").rlike(_standard_layout(record_format)), F.lit(False))},
         *_parse(needed=~standard),

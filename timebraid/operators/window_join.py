@@ -6,6 +6,7 @@ spread over its buckets, and adaptive execution can split a bucket that is still
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ def window_join(
     within: timedelta = JOIN_WINDOW,
     how: str = "inner",
     grace: timedelta = NO_GRACE,
+    salts: int = 1,
 ) -> DataFrame:
     """One row per two records of a key that are at most ``within`` apart, either way.
 
@@ -30,22 +32,27 @@ def window_join(
 
     Batch inputs are joined whole. Streaming inputs get a watermark that accepts records up to
     ``within + grace`` behind; unmatched records appear once the watermark has passed their window.
+    Streams have no adaptive execution, and a short micro-batch lies in one bucket. There, ``salts``
+    spreads a key's left records over that many tasks, at the price of copying each right record to all.
     """
     require_join_type(how, "inner", "left", "outer")
     if within < timedelta(0) or grace < timedelta(0):
         raise ValueError("within and grace must not be negative")
+    if salts < 1:
+        raise ValueError("salts must be at least 1")
     if left.rows.isStreaming != right.rows.isStreaming:
         raise ValueError("both sides must be batch or both must be streaming")
     keys = key_list(on)
 
-    joined = _bucket_join(left, right, keys, within, grace, "inner" if how == "inner" else "left")
+    bucket_join = partial(_bucket_join, keys=keys, within=within, grace=grace, salts=salts)
+    joined = bucket_join(left, right, "inner" if how == "inner" else "left")
     if how != "outer":
         return joined
 
     # A right record sits in two buckets, so a full outer join would report a miss for each.
     if right.rows.isStreaming:
         left_times = left.with_rows(left.rows.select(*keys, left.time))
-        mirrored = _bucket_join(right, left_times, keys, within, grace, "left")
+        mirrored = bucket_join(right, left_times, "left")
         alone = mirrored.where(F.isnull(left.name)).select(right.name)
     else:
         alone = without_partner(right, left, keys, within).select(right.record.alias(right.name))
@@ -74,7 +81,7 @@ def without_partner(side: Side, other: Side, on: Keys, within: timedelta) -> Dat
 
 
 def _bucket_join(
-    left: Side, right: Side, keys: list[str], within: timedelta, grace: timedelta, how: str
+    left: Side, right: Side, how: str, keys: list[str], within: timedelta, grace: timedelta, salts: int
 ) -> DataFrame:
     """An inner or left join: left records stay in their bucket, right ones visit those they reach."""
     reach = micros(within)
@@ -97,6 +104,11 @@ def _bucket_join(
         *_same_key(keys),
         F.col("_other_at").between(F.col("_at") - distance, F.col("_at") + distance),
     ]
+    if salts > 1:
+        identity = [F.col("_left")[name] for name in (left.time, *left.sequence)]
+        lefts = lefts.withColumn("_salt", F.pmod(F.hash(*identity), F.lit(salts)))
+        rights = rights.withColumn("_other_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        matches.append(F.col("_salt") == F.col("_other_salt"))
     return lefts.join(rights, matches, how).select(
         F.col("_left").alias(left.name), F.col("_right").alias(right.name)
     )

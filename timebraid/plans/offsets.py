@@ -94,7 +94,7 @@ def take_over(join: Join, logs: Logs, inherited: DataFrame, topics: Topics, own:
 
     with scratch_scope():
         owed = stage(_unread(logs.by_topic[ORDERS_TOPIC], commits.where(F.col("job_name") == join.name)))
-        records = Logs({**logs.by_topic, ORDERS_TOPIC: owed}).records(*PAYLOAD_COLUMNS)
+        records = Logs({**logs.by_topic, ORDERS_TOPIC: owed}, logs.formats).records(*PAYLOAD_COLUMNS)
         results = table_join(*sides(records, "arrival_ts"), "customer_id", join.how)
         topics.open(output_topic(join.name), RESULT).append(join.messages(results), part)
     own.append(_commits_at_end(logs, join.name, first_id, not_before_us=last_us or 0), part)

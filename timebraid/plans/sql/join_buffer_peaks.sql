@@ -1,4 +1,4 @@
-SELECT record_ts - to_microseconds(record_us % 3600000000) AS hour_start, count(*) AS records,
+SELECT record_hour AS hour_start, count(*) AS records,
     max(overall) AS peak_load, max(own) AS peak_customer_load
 FROM (
     SELECT *,

@@ -1,4 +1,4 @@
 SELECT log_partition, log_offset,
     printf('[consumer join][%d] customerId: %s, orderId: %s, tier: %s',
-        payload_us // 1000000, customer_id, order_id, coalesce(tier, 'Unknown')) AS line
+        floor(payload_s)::BIGINT, customer_id, order_id, coalesce(tier, 'Unknown')) AS line
 FROM live_orders

@@ -1,7 +1,7 @@
 """The input logs as one table of decoded records, and that table as the sides of a join."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from timebraid.model import (
     LOG_ARRIVAL_ORDER,
     ORDERS_TOPIC,
     POSITION,
+    RecordFormat,
 )
 from timebraid.operators.decoding import decode, valid
 from timebraid.operators.side import Side
@@ -41,9 +42,10 @@ _TIE_BREAKS = {"arrival_ts": POSITION, "record_ts": LOG_ARRIVAL_ORDER, "payload_
 
 @dataclass(frozen=True)
 class Logs:
-    """Batch or streaming logs in the standard envelope, by input topic."""
+    """Batch or streaming logs in the standard envelope, and their payloads' formats, by input topic."""
 
     by_topic: Mapping[str, DataFrame]
+    formats: Mapping[str, RecordFormat] = field(default_factory=INPUT_FORMATS.copy)
 
     def envelopes(self) -> DataFrame:
         """All records, valid or not, without decoding them."""
@@ -55,7 +57,7 @@ class Logs:
         A caller that will read them in several ``pieces``, such as days, says so to keep all cores busy.
         """
         return union(
-            decode(spread(log, pieces), INPUT_FORMATS[topic]).withColumn("is_order", F.lit(topic == ORDERS_TOPIC))
+            decode(spread(log, pieces), self.formats[topic]).withColumn("is_order", F.lit(topic == ORDERS_TOPIC))
             for topic, log in self.by_topic.items()
         )
 

@@ -35,6 +35,8 @@ decoded AS (
     SELECT * EXCLUDE (texts, required, doc, names, time_type),
         epoch_us(record_ts) AS record_us,
         record_ts + to_microseconds(payload_us - epoch_us(record_ts)) AS payload_ts,
+        payload_us * 0.000001000 AS payload_s,
+        record_ts - to_microseconds((record_us % 3600000000 + 3600000000) % 3600000000) AS record_hour,
         CASE
             WHEN msg_value IS NULL THEN 'null_value'
             WHEN doc IS NULL OR len(names) > list_unique(names) THEN 'bad_json'
@@ -43,7 +45,7 @@ decoded AS (
                 THEN 'missing_field'
             WHEN len([name FOR name IN texts IF json_type(doc, '$.' || name) <> 'VARCHAR']) > 0
                 OR (is_order AND NOT coalesce(isfinite(amount), false))
-                OR NOT coalesce(payload_us BETWEEN 0 AND 253402300799999999, false)
+                OR NOT coalesce(time_defaulted OR payload_us BETWEEN 0 AND 253402300799999999, false)
                 THEN 'bad_value'
         END AS reason
     FROM json_members

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timebraid.joins import RESULT, Join
-from timebraid.model import CUSTOMERS_TOPIC, JOIN_WINDOW, NO_GRACE, ORDERS_TOPIC
+from timebraid.model import CUSTOMERS_TOPIC, JOIN_WINDOW, NO_GRACE, ORDERS_TOPIC, POSITION
 from timebraid.operators.decoding import valid
 from timebraid.operators.side import Side
 from timebraid.operators.window_join import window_join
 from timebraid.sources.dataset import Dataset
+from timebraid.sources.logs import union
 from timebraid.streaming.job import Deployment, StreamingJob, part_name
 from timebraid.streaming.replay import Replay
 
 WATERMARKED_LEFT = Join("customer-orders-watermarked-left", windowed=True, how="left")
-_KEPT = ("customer_id", "record_ts", "log_partition", "log_offset")
+_KEPT = ("customer_id", "record_ts", *POSITION)
 
 
 class WatermarkJoinJob(StreamingJob):
@@ -23,7 +24,9 @@ class WatermarkJoinJob(StreamingJob):
 
     By default Spark follows the slower input, so a silent customer topic holds back every unmatched
     order. With ``release_when_idle`` it follows the faster one. The price is that the records which
-    the silent input delivers afterwards are dropped as late. Invalid records are skipped.
+    the silent input delivers afterwards are dropped as late.
+
+    ``salts`` spreads each customer's orders over that many tasks, and is fixed at the first start.
     """
 
     uses_state_store = True
@@ -34,9 +37,10 @@ class WatermarkJoinJob(StreamingJob):
         within: timedelta = JOIN_WINDOW,
         grace: timedelta = NO_GRACE,
         release_when_idle: bool = True,
+        salts: int = 1,
     ):
         super().__init__(deployment, WATERMARKED_LEFT.name)
-        self.within, self.grace, self.release_when_idle = within, grace, release_when_idle
+        self.within, self.grace, self.release_when_idle, self.salts = within, grace, release_when_idle, salts
         self.output = self.open_output(RESULT)
 
     def settings(self) -> dict[str, str]:
@@ -45,14 +49,16 @@ class WatermarkJoinJob(StreamingJob):
 
     def stream(self) -> DataFrame:
         def side(topic: str, name: str, *payload: str) -> Side:
-            return Side(valid(self.decoded_inputs(topic)).select(*_KEPT, *payload), name, "record_ts")
+            return Side(valid(self.decoded_inputs(topic)).select(*_KEPT, *payload), name, "record_ts", POSITION)
 
         orders = side(ORDERS_TOPIC, "order", "order_id", "product_id", "amount", "payload_ts")
         customers = side(CUSTOMERS_TOPIC, "customer", "tier")
-        return window_join(orders, customers, "customer_id", self.within, WATERMARKED_LEFT.how, self.grace)
+        joined = window_join(orders, customers, "customer_id", self.within, "left", self.grace, self.salts)
+        return union([joined, self.decoded_inputs().where(F.isnotnull("reason")).select(*self.quarantine.schema.names)])
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.output.append(WATERMARKED_LEFT.messages(batch, batch_id), part_name(batch_id))
+        self.quarantine.append_if_any(batch.where(F.isnotnull("reason")), part_name(batch_id))
+        self.output.append(WATERMARKED_LEFT.messages(valid(batch), batch_id), part_name(batch_id))
 
 
 def stream_idle_input_release(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """What all streaming jobs share: a name that places their output and state, and a life cycle."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import timedelta
 from functools import cached_property
 from zlib import crc32
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from timebraid.functions.clock import micros
 from timebraid.joins import output_topic
-from timebraid.model import CUSTOMERS_TOPIC, ORDERS_TOPIC
+from timebraid.model import CUSTOMERS_TOPIC, INPUT_FORMATS, ORDERS_TOPIC, RecordFormat
 from timebraid.operators.decoding import stop_on_invalid, valid
 from timebraid.operators.sizing import broadcast_if_small, estimated_bytes
 from timebraid.session import configured, side_by_side
@@ -47,6 +47,7 @@ class Deployment:
         trace: Have the joins write a readable line per result to ``state/<name>/trace``.
         state_partitions: Partitions of Spark's state store, fixed at a job's first start. The
             default is the session's number of shuffle partitions.
+        formats: What counts as a valid payload in each input topic.
     """
 
     topics: Topics
@@ -55,6 +56,7 @@ class Deployment:
     strict: bool = False
     trace: bool = False
     state_partitions: int | None = None
+    formats: Mapping[str, RecordFormat] = field(default_factory=INPUT_FORMATS.copy)
 
 
 class StreamingJob(ABC):
@@ -124,8 +126,9 @@ class StreamingJob(ABC):
 
     def decoded_inputs(self, *topics: str) -> DataFrame:
         """Input topics as one stream of decoded records, each with any ``reason`` to reject it."""
-        logs = Logs({topic: self.deployment.topics.open(topic).read_stream() for topic in topics or self.inputs})
-        return stop_on_invalid(logs.decoded()) if self.deployment.strict else logs.decoded()
+        streams = {topic: self.deployment.topics.open(topic).read_stream() for topic in topics or self.inputs}
+        decoded = Logs(streams, self.deployment.formats).decoded()
+        return stop_on_invalid(decoded) if self.deployment.strict else decoded
 
     @cached_property
     def _writer(self) -> DataStreamWriter:

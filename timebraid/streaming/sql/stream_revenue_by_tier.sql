@@ -1,4 +1,4 @@
-SELECT record_ts - to_microseconds(record_us % 3600000000) AS hour_start, coalesce(tier, 'Unknown') AS tier,
+SELECT record_hour AS hour_start, coalesce(tier, 'Unknown') AS tier,
     count(*) AS orders, sum(amount) AS revenue
 FROM live_orders
 GROUP BY 1, 2

@@ -1,11 +1,13 @@
 """Continuous enrichment of orders from a customer table that the customer log keeps current."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timebraid.functions.clock import BEFORE_ALL
 from timebraid.joins import TABLE_INNER, TABLE_LEFT, Join
-from timebraid.model import POSITION
+from timebraid.model import INPUT_FORMATS, POSITION
 from timebraid.operators.latest import keep_latest
 from timebraid.operators.lookup import table_join
 from timebraid.operators.side import Side
@@ -99,7 +101,10 @@ def publish_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: publisher.orders(data.table("order_outbox"), "outbox"),
         lambda: publisher.tier_changes(data.table("tier_outbox"), "outbox"),
     )
-    job = TableJoinJob(Deployment(publisher.topics, scratch_folder(spark, "state")), in_time_order=True)
+    # Whatever was published must come through, even a row that is backdated to before the epoch.
+    formats = {topic: replace(each, first_year=1) for topic, each in INPUT_FORMATS.items()}
+    deployment = Deployment(publisher.topics, scratch_folder(spark, "state"), formats=formats)
+    job = TableJoinJob(deployment, in_time_order=True)
     job.catch_up()
     return job.results("msg_key")
 
