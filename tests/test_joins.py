@@ -94,9 +94,10 @@ def test_table_join_of_the_example(example):
     assert_same_rows(ids(table_join(*example, "customer", "left")), [*inner, ("o2", None)])
 
 
-@pytest.mark.parametrize("within, salts", [(0 * SECOND, 1), (2 * SECOND, 1), (45 * SECOND, 1), (2 * SECOND, 4)])
-def test_outer_window_join(sides, events, within, salts):
-    lefts, rights = events
+@pytest.mark.parametrize("seconds, salts", [(0, 1), (2, 1), (45, 1), (150, 1), (2, 4)])
+def test_outer_window_join(sides, events, seconds, salts):
+    """In the wide windows the hot key overfills its buckets, first on the left and then on both sides."""
+    (lefts, rights), within = events, seconds * SECOND
     expected = [(a.id, b.id) for a in lefts for b in partners(a, rights, -within, within)]
     expected += [(a.id, None) for a in lefts if not partners(a, rights, -within, within)]
     expected += [(None, b.id) for b in rights if not partners(b, lefts, -within, within)]

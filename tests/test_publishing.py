@@ -3,6 +3,7 @@
 import json
 import math
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ def publisher(home) -> Publisher:
 
 
 def wire_time(instant) -> str:
-    return f"{int(instant.replace(microsecond=0).timestamp())}.{instant.microsecond:06d}000"
+    return f"{int(instant.replace(microsecond=0).timestamp()) + Decimal(instant.microsecond) / 10**6:.9f}"
 
 
 def numbered(keys: list[str], partition_of: dict[str, int]) -> list[tuple[int, int, int]]:

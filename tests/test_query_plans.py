@@ -1,10 +1,12 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import rows_of
 from timebraid import Side, window_join
 from timebraid.catalog import reports
 from timebraid.model import ORDERS_TOPIC
@@ -52,21 +54,25 @@ def test_window_joins_are_equi_joins_on_a_time_bucket(job_plan):
     assert [(kind, "_other_bucket" in details) for kind, details in joins] == [("SortMergeJoin", True)] * 2
 
 
-def test_a_burst_inside_one_time_bucket_is_split_between_tasks(spark, plan_of):
+@pytest.mark.parametrize("burst_on", ["left", "right"])
+def test_a_burst_inside_one_time_bucket_is_split_between_tasks(spark, burst_on):
     is_burst = F.col("id") % 3 == 0
-    orders = spark.range(60_000).select("id", F.when(is_burst, 0).otherwise(F.col("id") % 999).alias("key"))
-    changes = spark.range(999).select(F.col("id").alias("key"))
-    left, right = (rows.withColumn("time", F.timestamp_seconds("key")) for rows in (orders, changes))
-    joined = window_join(Side(left, "left", "time"), Side(right, "right", "time"), "key", how="left")
-    scaled_down = {
+    many = spark.range(60_000).select("id", F.when(is_burst, 0).otherwise(F.col("id") % 1_000).alias("key"))
+    few = spark.range(1_000).withColumn("key", F.col("id").cast("int"))
+    left, right = (
+        Side((many if name == burst_on else few).withColumn("time", F.timestamp_seconds("key")), name, "time", ["id"])
+        for name in ("left", "right")
+    )
+    without_help = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.enabled": "false",
     }
-    with configured(spark, scaled_down):
-        assert joined.toArrow().num_rows == 60_000
-    assert "SortMergeJoin(skew=true)" in plan_of(joined)
+    with configured(spark, without_help):
+        joined = window_join(left, right, "key", how="left")
+        tasks = Counter(rows_of(joined.select(F.spark_partition_id())))
+    assert tasks.total() == 60_000
+    assert max(tasks.values()) < 60_000 / 10
 
 
 def test_unused_columns_are_not_read_and_filters_reach_the_scan(job_plan):

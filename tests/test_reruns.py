@@ -6,11 +6,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import DAY_S, customer, envelopes, logs_of, order
+from tests.builders import DAY_S, at, customer, envelopes, frame, logs_of, order
 from tests.compare import assert_same_rows, rows_of, run_sql
 from timebraid.definitions import sql_definition
 from timebraid.joins import RESULT, TABLE_LEFT, WINDOW_OUTER, output_topic
-from timebraid.model import CUSTOMER, CUSTOMERS_TOPIC, ORDERS_TOPIC, POSITION
+from timebraid.model import CUSTOMER, CUSTOMERS_TOPIC, ENVELOPE, ORDERS_TOPIC, POSITION
 from timebraid.plans import backfill, ingest
 from timebraid.plans.customers import CustomerTable
 from timebraid.plans.daily import DailyEnrichment, DailyWindowJoin
@@ -50,6 +50,13 @@ def test_recoding_a_recoded_log_changes_nothing(data, home):
     assert once.count() + Quarantine(home / "once" / "rejects").read().count() == data.table("customer_log").count()
 
 
+def test_recoding_rejects_a_stated_time_before_the_epoch(spark, home):
+    value = '{"customerId":"C","tier":"GOLD","timestamp":-0.0000001}'
+    log = frame(spark, [(CUSTOMERS_TOPIC, 0, 0, "C", value, at(0), at(0))], ENVELOPE)
+    assert ingest.write_standard_log(log, CUSTOMER, home).isEmpty()
+    assert rows_of(Quarantine(home / "rejects").read().select("msg_value", "reason")) == [(value, "bad_value")]
+
+
 def test_a_backfill_replaces_the_earlier_one(spark, data, home):
     backfill.backfill(data.logs(), home, [WINDOW_OUTER.name])
     backfill.backfill(logs_of(spark, envelopes([customer("C", "GOLD", 0)])), home, [WINDOW_OUTER.name])

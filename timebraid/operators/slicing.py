@@ -9,6 +9,7 @@ The sample only decides how evenly work is spread. No result depends on it.
 """
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 from itertools import groupby
 from operator import itemgetter
@@ -51,18 +52,29 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """
     if rows.isStreaming:
         raise ValueError("a stream cannot be put in order as a whole; apply the operator to each micro-batch")
-    key_hash = key_part(F.xxhash64(*keys)) if keys else F.lit(0).cast("bigint")
-    point = [key_hash, *(ordinal(rows, name) for name in order)]
+    hashed = key_hash(keys)
+    point = [hashed, *(ordinal(rows, name) for name in order)]
     cuts = _cuts(_sample(rows, point))
     if keys and not cuts:
-        return Sliced(rows.withColumn(SLICE, key_hash), F.lit(False), 0)
+        return Sliced(rows.withColumn(SLICE, hashed), F.lit(False), 0)
 
     hot_hashes = sorted({cut[0] for cut in cuts}) or [0]
-    is_hot = key_hash.isin(hot_hashes)
+    is_hot = hashed.isin(hot_hashes)
     # A bare hash sorts before all points of its key, and so starts that key's first slice.
     starts = sorted(cuts + [[hot_hash] for hot_hash in hot_hashes])
     numbered = _count_starts(rows, starts, F.when(is_hot, F.array(*point)))
-    return Sliced(numbered.withColumn(SLICE, key_hash + F.col(SLICE)), is_hot, len(starts))
+    return Sliced(numbered.withColumn(SLICE, hashed + F.col(SLICE)), is_hot, len(starts))
+
+
+def slices_needed(rows: DataFrame, hashed: Column, order: Sequence[str]) -> dict[int, int]:
+    """The values of a key hash that are hot, each with the number of slices that its rows would fill."""
+    cuts = _cuts(_sample(rows, [hashed, *(ordinal(rows, name) for name in order)]))
+    return {hot_hash: count + 1 for hot_hash, count in Counter(cut[0] for cut in cuts).items()}
+
+
+def key_hash(keys: Sequence[Column | str]) -> Column:
+    """A hash of the key whose low bits are zero."""
+    return key_part(F.xxhash64(*keys)) if keys else F.lit(0).cast("bigint")
 
 
 def key_part(slice_id: Column) -> Column:

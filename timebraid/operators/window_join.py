@@ -1,12 +1,13 @@
 """Join records of one key that lie within a time distance of each other.
 
 Joining on the key alone would compare all of a key's records with each other in one task. The
-join key here is the key and a time bucket, so a record only meets its neighbours, a hot key is
-spread over its buckets, and adaptive execution can split a bucket that is still too large.
+join key here is the key and a time bucket, so a record only meets its neighbours, and a hot key is
+spread over its buckets. A burst that overfills a single bucket is found by sampling, and salted.
 """
 
+from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from timebraid.functions.clock import floor_to, micros
 from timebraid.model import JOIN_WINDOW, NO_GRACE
 from timebraid.operators.side import Keys, Side, key_list, require_join_type
+from timebraid.operators.slicing import key_hash, slices_needed
 
 
 def window_join(
@@ -32,8 +34,8 @@ def window_join(
 
     Batch inputs are joined whole. Streaming inputs get a watermark that accepts records up to
     ``within + grace`` behind; unmatched records appear once the watermark has passed their window.
-    Streams have no adaptive execution, and a short micro-batch lies in one bucket. There, ``salts``
-    spreads a key's left records over that many tasks, at the price of copying each right record to all.
+    A stream cannot be sampled for bursts. Instead, ``salts`` spreads every key's left records over that
+    many tasks, at the price of copying each right record to all of them.
     """
     require_join_type(how, "inner", "left", "outer")
     if within < timedelta(0) or grace < timedelta(0):
@@ -42,96 +44,129 @@ def window_join(
         raise ValueError("salts must be at least 1")
     if left.rows.isStreaming != right.rows.isStreaming:
         raise ValueError("both sides must be batch or both must be streaming")
-    keys = key_list(on)
+    buckets = _Buckets(key_list(on), within, grace)
+    is_sampled = salts == 1 and not left.rows.isStreaming
+    left_salt, right_salt = buckets.find_bursts(left, right) if is_sampled else (_Salt(salts), _Salt())
 
-    bucket_join = partial(_bucket_join, keys=keys, within=within, grace=grace, salts=salts)
-    joined = bucket_join(left, right, "inner" if how == "inner" else "left")
-    if how != "outer":
-        return joined
+    def with_unmatched(joined: DataFrame, side: Side, other: Side, salt: _Salt) -> DataFrame:
+        alone = buckets.unmatched(side, other, salt).select(side.record.alias(side.name))
+        return joined.unionByName(alone, allowMissingColumns=True)
 
-    # A right record sits in two buckets, so a full outer join would report a miss for each.
-    if right.rows.isStreaming:
-        left_times = left.with_rows(left.rows.select(*keys, left.time))
-        mirrored = bucket_join(right, left_times, "left")
-        alone = mirrored.where(F.isnull(left.name)).select(right.name)
-    else:
-        alone = without_partner(right, left, keys, within).select(right.record.alias(right.name))
-    return joined.unionByName(alone, allowMissingColumns=True)
+    # A record that is copied, to a second bucket or for the other side's salt, would be reported as
+    # unmatched once per copy. Such a side's misses are found separately.
+    is_plain_left = how != "inner" and right_salt.ways == 1
+    joined = buckets.join(left, right, "left" if is_plain_left else "inner", left_salt, right_salt)
+    if how != "inner" and not is_plain_left:
+        joined = with_unmatched(joined, left, right, left_salt)
+    return with_unmatched(joined, right, left, right_salt) if how == "outer" else joined
 
 
 def without_partner(side: Side, other: Side, on: Keys, within: timedelta) -> DataFrame:
-    """The rows of a batch ``side`` that no row of ``other`` matches, found without forming pairs.
-
-    The rows of ``other`` in one bucket reach one unbroken span of time between them. They are
-    reduced to that span first, so each row of ``side`` is compared with three spans at most.
-    """
-    keys, reach = key_list(on), micros(within)
-    spans = (
-        other.matchable(keys)
-        .groupBy(*_other_keys(keys), _bucket(other.time_us, reach).alias("_home"))
-        .agg((F.min(other.time_us) - reach).alias("_from"), (F.max(other.time_us) + reach).alias("_to"))
-        .withColumn("_other_bucket", _each_bucket(F.col("_from"), F.col("_to"), reach))
-    )
-    covered = [
-        _bucket(side.time_us, reach) == F.col("_other_bucket"),
-        *_same_key(keys),
-        side.time_us.between(F.col("_from"), F.col("_to")),
-    ]
-    return side.rows.join(spans, covered, "left_anti")
-
-
-def _bucket_join(
-    left: Side, right: Side, how: str, keys: list[str], within: timedelta, grace: timedelta, salts: int
-) -> DataFrame:
-    """An inner or left join: left records stay in their bucket, right ones visit those they reach."""
-    reach = micros(within)
-    lefts = left.rows.select(
-        *keys, _bucket(left.time_us, reach).alias("_bucket"), left.time_us.alias("_at"), left.record.alias("_left")
-    )
-    rights = right.matchable(keys).select(
-        *_other_keys(keys),
-        _each_bucket(right.time_us - reach, right.time_us + reach, reach).alias("_other_bucket"),
-        right.time_us.alias("_other_at"),
-        right.record.alias("_right"),
-    )
-    distance = reach
-    if lefts.isStreaming:
-        # Spark works out what it may evict only from a condition on timestamps and an interval.
-        lefts, rights = _watermarked(lefts, "_at", within + grace), _watermarked(rights, "_other_at", within + grace)
-        distance = within
-    matches = [
-        F.col("_bucket") == F.col("_other_bucket"),
-        *_same_key(keys),
-        F.col("_other_at").between(F.col("_at") - distance, F.col("_at") + distance),
-    ]
-    if salts > 1:
-        identity = [F.col("_left")[name] for name in (left.time, *left.sequence)]
-        lefts = lefts.withColumn("_salt", F.pmod(F.hash(*identity), F.lit(salts)))
-        rights = rights.withColumn("_other_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        matches.append(F.col("_salt") == F.col("_other_salt"))
-    return lefts.join(rights, matches, how).select(
-        F.col("_left").alias(left.name), F.col("_right").alias(right.name)
-    )
-
-
-def _watermarked(rows: DataFrame, time_us: str, lateness: timedelta) -> DataFrame:
-    # A record exactly at the watermark is dropped, so the delay is one millisecond longer.
-    delay = f"{micros(lateness) // 1000 + 1} milliseconds"
-    return rows.withColumn(time_us, F.timestamp_micros(time_us)).withWatermark(time_us, delay)
-
-
-def _bucket(time_us: Column, reach: int) -> Column:
-    return floor_to(time_us, 2 * reach + 1)
-
-
-def _each_bucket(first_us: Column, last_us: Column, reach: int) -> Column:
-    width = F.lit(2 * reach + 1).cast("bigint")
-    return F.explode(F.sequence(_bucket(first_us, reach), _bucket(last_us, reach), width))
-
-
-def _other_keys(keys: list[str]) -> list[Column]:
-    return [F.col(key).alias(f"_other_key_{key}") for key in keys]
-
-
-def _same_key(keys: list[str]) -> list[Column]:
-    return [F.col(key) == F.col(f"_other_key_{key}") for key in keys]
+    """The rows of a batch ``side`` that no row of ``other`` matches, found without forming pairs."""
+    buckets = _Buckets(key_list(on), within)
+    return buckets.unmatched(side, other, *buckets.find_bursts(side))
+
+
+@dataclass(frozen=True)
+class _Salt:
+    """In how many ways a side's records are spread: those in the hashed ``cells``, or else all."""
+
+    ways: int = 1
+    cells: tuple[int, ...] = ()
+
+
+@dataclass(frozen=True)
+class _Buckets:
+    """Buckets just over two windows wide, so that a record's window touches two of them at most."""
+
+    keys: list[str]
+    within: timedelta
+    grace: timedelta = NO_GRACE
+
+    def find_bursts(self, *sides: Side) -> list[_Salt]:
+        """The salts of one or two sides, from one sample. The free lowest bit of a hash tells the side."""
+        points = [
+            side.matchable(self.keys).select(
+                (self._cell(side, side.time_us) + number).alias("cell"), F.hash(side.time, *side.sequence).alias("row")
+            )
+            for number, side in enumerate(sides)
+        ]
+        needed = slices_needed(reduce(DataFrame.union, points), F.col("cell"), ["row"])
+        per_side = [{cell - n: ways for cell, ways in needed.items() if cell % 2 == n} for n in range(len(sides))]
+        return [_Salt(max(bursts.values(), default=1), tuple(bursts)) for bursts in per_side]
+
+    def join(self, left: Side, right: Side, how: str, left_salt: _Salt, right_salt: _Salt) -> DataFrame:
+        """An inner or left join: left records stay in their bucket, right ones visit those they reach."""
+        reach = micros(self.within)
+        lefts = left.rows.withColumns({"_left": left.record, "_at": left.time_us, "_bucket": self._of(left.time_us)})
+        rights = right.matchable(self.keys).withColumns({"_right": right.record, "_other_at": right.time_us})
+        rights = rights.withColumn("_bucket", self._each(right.time_us - reach, right.time_us + reach))
+        lefts, rights = self._salted(left, lefts, rights, left_salt, "_left_salt")
+        rights, lefts = self._salted(right, rights, lefts, right_salt, "_right_salt")
+
+        distance = reach
+        if lefts.isStreaming:
+            # Spark works out what it may evict only from a condition on timestamps and an interval.
+            lefts, rights = self._watermarked(lefts, "_at"), self._watermarked(rights, "_other_at")
+            distance = self.within
+        near = F.col("_other_at").between(F.col("_at") - distance, F.col("_at") + distance)
+        joined = self._in_cells(lefts, rights, ["_right", "_other_at"], near, how)
+        return joined.select(F.col("_left").alias(left.name), F.col("_right").alias(right.name))
+
+    def unmatched(self, side: Side, other: Side, salt: _Salt) -> DataFrame:
+        """The rows of ``side`` without a match.
+
+        The rows of ``other`` in one bucket reach one unbroken span of time between them. In batch they
+        are reduced to that span first, so each row of ``side`` is compared with three spans at most.
+        """
+        if side.rows.isStreaming:
+            times = other.with_rows(other.rows.select(*self.keys, other.time))
+            return self.join(side, times, "left", salt, _Salt()).where(F.isnull(other.name)).select(f"{side.name}.*")
+        reach = micros(self.within)
+        spans = (
+            other.matchable(self.keys)
+            .groupBy(*self.keys, self._of(other.time_us).alias("_home"))
+            .agg((F.min(other.time_us) - reach).alias("_from"), (F.max(other.time_us) + reach).alias("_to"))
+            .withColumn("_bucket", self._each(F.col("_from"), F.col("_to")))
+        )
+        rows = side.rows.withColumn("_bucket", self._of(side.time_us))
+        rows, spans = self._salted(side, rows, spans, salt, "_left_salt")
+        covered = side.time_us.between(F.col("_from"), F.col("_to"))
+        return self._in_cells(rows, spans, ["_from", "_to"], covered, "left_anti").select(*side.rows.columns)
+
+    def _of(self, time_us: Column) -> Column:
+        return floor_to(time_us, 2 * micros(self.within) + 1)
+
+    def _each(self, first_us: Column, last_us: Column) -> Column:
+        width = F.lit(2 * micros(self.within) + 1).cast("bigint")
+        return F.explode(F.sequence(self._of(first_us), self._of(last_us), width))
+
+    def _cell(self, side: Side, time_us: Column) -> Column:
+        """A hash of key and bucket. The key takes the side's types, so that both sides hash it alike."""
+        keys = [F.col(key).try_cast(side.rows.schema[key].dataType) for key in self.keys]
+        return key_hash([*keys, self._of(time_us)])
+
+    def _salted(
+        self, side: Side, own: DataFrame, others: DataFrame, salt: _Salt, name: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """Give each of the side's ``own`` rows in a burst one salt, and the ``others`` there every salt."""
+        if salt.ways == 1:
+            return own, others
+        in_burst = self._cell(side, F.col("_bucket")).isin(*salt.cells) if salt.cells else F.lit(True)
+        ways = F.when(in_burst, salt.ways).otherwise(1)
+        return (
+            own.withColumn(name, F.pmod(F.hash(side.time, *side.sequence), ways)),
+            others.withColumn(name, F.explode(F.sequence(F.lit(0), ways - 1))),
+        )
+
+    def _in_cells(self, lefts: DataFrame, rights: DataFrame, kept: list[str], near: Column, how: str) -> DataFrame:
+        """Join on bucket, key and any salts. With the bucket first, the sort mostly compares integers."""
+        shared = {"_bucket": "_other_bucket"} | {key: f"_other_key_{key}" for key in self.keys}
+        shared |= {name: f"_other{name}" for name in ("_left_salt", "_right_salt") if name in lefts.columns}
+        renamed = rights.select(*kept, *(F.col(name).alias(other) for name, other in shared.items()))
+        return lefts.join(renamed, [*(F.col(name) == F.col(other) for name, other in shared.items()), near], how)
+
+    def _watermarked(self, rows: DataFrame, time_us: str) -> DataFrame:
+        # A record exactly at the watermark is dropped, so the delay is one millisecond longer.
+        delay = f"{micros(self.within + self.grace) // 1000 + 1} milliseconds"
+        return rows.withColumn(time_us, F.timestamp_micros(time_us)).withWatermark(time_us, delay)

@@ -14,6 +14,7 @@ from timebraid.functions.clock import micros, shifted
 from timebraid.functions.shop import match_kind
 from timebraid.joins import WINDOW_INNER, WINDOW_LEFT, WINDOW_OUTER, Join
 from timebraid.model import ARRIVAL_ORDER, JOIN_WINDOW, NO_GRACE
+from timebraid.operators.sizing import broadcast_if_small
 from timebraid.operators.stream_time import is_late, with_stream_time
 from timebraid.operators.window_join import window_join
 from timebraid.session import side_by_side
@@ -86,7 +87,7 @@ class WindowJoinJob(JoinJob):
         closed = _behind(stream_us, self.open_for)
         if self.join.how == "inner":
             return known.where(~closed)
-        last_partners = (
+        last_partners = broadcast_if_small(
             known.where(closed & ~_behind(stream_us, self.open_for + self.within))
             .groupBy("customer_id", (~F.col("is_order")).alias("is_order"))
             .agg(shifted(F.max("record_ts"), self.within).alias("reach"))
