@@ -19,8 +19,8 @@ from timebraid.llm.columns import let, text_of
 from timebraid.operators.sizing import broadcast_if_small, measured_bytes
 from timebraid.sources.scratch import stage
 
-# Runs of ASCII digits and letters, and of characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# ASCII characters other than digits and letters. Java looks listed characters up in a table, but tests ranges in turn.
+_SEPARATORS = "[" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 _SHINGLE_WORDS = 3
 
 
@@ -58,7 +58,7 @@ def find_contamination(
 
     n_hit = F.coalesce(hits["n_hit"], F.lit(0)).cast("bigint")
     findings = {
-        "n_words": F.coalesce(F.regexp_count(docs[text_column], F.lit(_WORD)), F.lit(0)).cast("bigint"),
+        "n_words": F.size(_split(F.coalesce(docs[text_column], F.lit("")))).cast("bigint"),
         "n_hit": n_hit,
         "item_ids": F.coalesce(hits["item_ids"], F.array()),
         "contaminated": n_hit > 0,
@@ -69,8 +69,12 @@ def find_contamination(
     )
 
 
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, _SEPARATORS), "")
+
+
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(_WORD), 0)
+    return _split(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def _shingle(words: str, start: str) -> Column:
