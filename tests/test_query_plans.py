@@ -12,6 +12,7 @@ from timebraid.catalog import reports
 from timebraid.model import ORDERS_TOPIC
 from timebraid.operators.decoding import valid
 from timebraid.operators.sizing import broadcast_if_small
+from timebraid.operators.window_join import _Salt
 from timebraid.session import configured
 from timebraid.sources.dataset import Dataset
 
@@ -37,10 +38,9 @@ def job_plan(spark, sample_dir, plan_of):
 @pytest.mark.parametrize(
     "job", ["table_join_left", "window_join_nearest", "window_size_sweep", "spend_around_tier_change", "stream_time"]
 )
-def test_lookups_run_in_slices_and_join_nothing_but_their_summaries(job_plan, job):
+def test_lookups_run_in_slices_and_neither_join_nor_broadcast(job_plan, job):
     plan = job_plan(job)
-    joins = re.findall(r"(\w+Join|CartesianProduct) (\S+)", plan)
-    assert joins and all(kind == "BroadcastHashJoin" and "_slice" in keys for kind, keys in joins)
+    assert not re.search("Join|CartesianProduct|Broadcast", plan)
     assert "hashpartitioning(_slice" in plan
     assert "Python" not in plan
 
@@ -75,6 +75,11 @@ def test_a_burst_inside_one_time_bucket_is_split_between_tasks(spark, burst_on):
     assert max(tasks.values()) < 60_000 / 10
 
 
+def test_a_huge_burst_does_not_multiply_the_copies_made_for_a_small_one(spark):
+    ways = spark.range(3).select(_Salt(bursts={0: 100, 1: 2}).ways_in(F.col("id")))
+    assert rows_of(ways) == [(128,), (2,), (1,)]
+
+
 def test_unused_columns_are_not_read_and_filters_reach_the_scan(job_plan):
     plan = job_plan("table_join_with_expiry")
     assert "product_id" not in plan and "amount" not in plan

@@ -75,14 +75,13 @@ def _chain(links: DataFrame, keys: list[str], span: int, last_block: int) -> Dat
     upper_block = F.ceil(block / FAN_IN).cast("int") if upper_last else F.lit(0)
     upper = shortcuts.withColumns({"_block": upper_block, "_entered": block})
 
-    # The chain enters a block at most once, so there are no more entries than slices.
+    # The chain enters a block at most once, so there are no more entries than slices. Hot keys have
+    # blocks of their own, bar a collision, so a hash can stand for the key and an entry is three numbers.
+    key_hash = F.xxhash64(*keys, F.lit("entry"))
     entries = _chain(upper, keys, span, upper_last).select(
-        *(F.col(key).alias(f"_entry_key_{key}") for key in keys),
-        F.col("_entered").alias("_entry_block"),
-        F.col("_time_us").alias("_entry_us"),
+        key_hash.alias("_entry_key"), F.col("_entered").alias("_entry_block"), F.col("_time_us").alias("_entry_us")
     )
-    same_block = [block == F.col("_entry_block")]
-    same_block += [F.col(key) == F.col(f"_entry_key_{key}") for key in keys]
+    same_block = [block == F.col("_entry_block"), key_hash == F.col("_entry_key")]
     entered = links.join(F.broadcast(entries), same_block, "left").where(
         (block == 0) | (F.col("_time_us") >= F.col("_entry_us"))
     )

@@ -29,7 +29,7 @@ def look_up(left: Side, right: Side, on: Keys, **columns: Running) -> DataFrame:
     facts = right.matchable(keys).select(
         *keys,
         *(column.alias(name) for name, column in _position(right, depth, is_probe=False).items()),
-        *(_column(running.value).alias(f"_fact_{name}") for name, running in columns.items()),
+        *(running.column.alias(f"_fact_{name}") for name, running in columns.items()),
     )
     merged = probes.unionByName(facts, allowMissingColumns=True)
     timeline = Timeline.of(merged, keys, list(left_position)).with_running(
@@ -99,7 +99,7 @@ def window_aggregate(
             {
                 "_block": floor_to(right.time_us, length) - shift,
                 "_phase": F.pmod(right.time_us, F.lit(length)),
-                **{f"_{part}_{name}": _column(running.value) for name, running in columns.items()},
+                **{f"_{part}_{name}": running.column for name, running in columns.items()},
             }
         )
 
@@ -148,7 +148,3 @@ def _position(side: Side, depth: int, is_probe: bool) -> dict[str, Column]:
         "_is_probe": F.lit(is_probe),
         **{f"_sequence{index}": column for index, column in enumerate(sequence)},
     }
-
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value

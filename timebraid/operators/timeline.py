@@ -2,7 +2,8 @@
 
 ``Window.partitionBy(key)`` sorts a key in a single task, and a window without a key sorts the
 whole table in one. A ``Timeline`` runs the window inside each slice of a key instead. Every slice
-of a hot key is also reduced to one row, and these rows tell each slice what lies outside it.
+of a hot key is also reduced to one row, and these rows tell each slice what lies outside it:
+they are sorted in before its first row and after its last. Nothing is joined or broadcast.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from timebraid.operators.slicing import SLICE, key_part, slice_hot_keys, slice_number
 
+_EDGE = "_slice_edge"
+
 
 @dataclass(frozen=True, eq=False)
 class Running:
@@ -29,6 +32,11 @@ class Running:
     inclusive: bool = True
     ahead: bool = False
 
+    @property
+    def column(self) -> Column:
+        """The value as an expression."""
+        return F.col(self.value) if isinstance(self.value, str) else self.value
+
     def before(self) -> Running:
         """The same aggregate over the rows strictly before the current one."""
         return replace(self, inclusive=False, ahead=False)
@@ -99,7 +107,7 @@ def closest(value: Column | str) -> Running:
 
 @dataclass(frozen=True, eq=False)
 class Timeline:
-    """Rows ordered within each key. Chained steps share one sample and one shuffle."""
+    """Rows ordered within each key. Chained steps share one sample."""
 
     sliced: DataFrame
     is_hot: Column
@@ -131,37 +139,27 @@ class Timeline:
 
     def with_running(self, **columns: Running) -> Timeline:
         """Add running aggregates as new columns."""
+        order = [_EDGE, *self.order]
+        rows = self.sliced.withColumns({_EDGE: F.lit(0)} | {name: each.column for name, each in columns.items()})
+        if self.hot_slices > 1:
+            rows = rows.unionByName(self._edges(columns), allowMissingColumns=True)
         # With the slice id in front, the sort mostly compares integers instead of keys.
         scope = (SLICE, *self.keys)
-        inside = self.sliced.withColumns(
-            {name: running.over(scope, self.order) for name, running in columns.items()}
-        )
-        if self.hot_slices <= 1:
-            return replace(self, sliced=inside)
-
-        # One row per slice of a hot key, of which the sample allows twice MAX_SLICES at most.
-        outside = F.broadcast(self._outside_slices(columns))
-        same_slice = [F.col(name).eqNullSafe(F.col(f"_outside_{name}")) for name in scope]
-        merged = inside.join(outside, same_slice, "left").withColumns(
-            {
-                name: running.merge(F.col(name), F.col(f"_outside_{name}"))
-                for name, running in columns.items()
-            }
-        )
-        return replace(self, sliced=merged.drop(*outside.columns))
+        totals = rows.withColumns({name: running.of(name).over(scope, order) for name, running in columns.items()})
+        return replace(self, sliced=totals.where(F.col(_EDGE) == 0).drop(_EDGE))
 
-    def _outside_slices(self, columns: dict[str, Running]) -> DataFrame:
-        """For each slice, the aggregates over its key's earlier slices (later ones, if ahead)."""
+    def _edges(self, columns: dict[str, Running]) -> DataFrame:
+        """Two rows per slice of a hot key. The first stands for all earlier slices, the last for all later ones."""
         summaries = (
             self.sliced.where(self.is_hot)
             .groupBy(SLICE, *self.keys)
             .agg(*(running.whole(self.order).alias(name) for name, running in columns.items()))
         )
         same_key = (key_part(F.col(SLICE)), *self.keys)
-        return summaries.select(
-            *(F.col(name).alias(f"_outside_{name}") for name in (SLICE, *self.keys)),
-            *(
-                replace(running, value=name, inclusive=False).over(same_key, [SLICE]).alias(f"_outside_{name}")
-                for name, running in columns.items()
-            ),
+        outside = summaries.withColumns(
+            {name: replace(each, value=name, inclusive=False).over(same_key, [SLICE]) for name, each in columns.items()}
+        )
+        edge = F.col(_EDGE)
+        return outside.withColumn(_EDGE, F.explode(F.lit([-1, 1]))).withColumns(
+            {name: F.when(edge == (1 if running.ahead else -1), F.col(name)) for name, running in columns.items()}
         )

@@ -5,11 +5,13 @@ join key here is the key and a time bucket, so a record only meets its neighbour
 spread over its buckets. A burst that overfills a single bucket is found by sampling, and salted.
 """
 
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timebraid.functions.clock import floor_to, micros
@@ -54,13 +56,18 @@ def window_join(
 
     # A record that is copied, to a second bucket or for the other side's salt, would be reported as
     # unmatched once per copy. Such a side's misses are found separately.
-    is_plain_left = how != "inner" and right_salt.ways == 1
+    is_plain_left = how != "inner" and not right_salt
     joined = buckets.join(left, right, "left" if is_plain_left else "inner", left_salt, right_salt)
     if how != "inner" and not is_plain_left:
         joined = with_unmatched(joined, left, right, left_salt)
     return with_unmatched(joined, right, left, right_salt) if how == "outer" else joined
 
 
+def held_left_records(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The left records that a stopped stream's inner or left ``window_join`` still holds in its state."""
+    return spark.read.format("statestore").option("joinSide", "left").load(checkpoint).select("value._left.*")
+
+
 def without_partner(side: Side, other: Side, on: Keys, within: timedelta) -> DataFrame:
     """The rows of a batch ``side`` that no row of ``other`` matches, found without forming pairs."""
     buckets = _Buckets(key_list(on), within)
@@ -69,10 +76,20 @@ def without_partner(side: Side, other: Side, on: Keys, within: timedelta) -> Dat
 
 @dataclass(frozen=True)
 class _Salt:
-    """In how many ways a side's records are spread: those in the hashed ``cells``, or else all."""
+    """In how many ways a side's records are spread: by hashed cell where ``bursts`` has it, and else ``ways``."""
 
     ways: int = 1
-    cells: tuple[int, ...] = ()
+    bursts: Mapping[int, int] = field(default_factory=dict)
+
+    def __bool__(self) -> bool:
+        return self.ways > 1 or bool(self.bursts)
+
+    def ways_in(self, cell: Column) -> Column:
+        """Counts are rounded up to powers of two, so that a few set lookups cover any number of bursts."""
+        cells_by_ways = defaultdict(list)
+        for burst, needed in self.bursts.items():
+            cells_by_ways[1 << (needed - 1).bit_length()].append(burst)
+        return F.coalesce(*(F.when(cell.isin(cells), ways) for ways, cells in cells_by_ways.items()), F.lit(self.ways))
 
 
 @dataclass(frozen=True)
@@ -93,7 +110,7 @@ class _Buckets:
         ]
         needed = slices_needed(reduce(DataFrame.union, points), F.col("cell"), ["row"])
         per_side = [{cell - n: ways for cell, ways in needed.items() if cell % 2 == n} for n in range(len(sides))]
-        return [_Salt(max(bursts.values(), default=1), tuple(bursts)) for bursts in per_side]
+        return [_Salt(bursts=bursts) for bursts in per_side]
 
     def join(self, left: Side, right: Side, how: str, left_salt: _Salt, right_salt: _Salt) -> DataFrame:
         """An inner or left join: left records stay in their bucket, right ones visit those they reach."""
@@ -150,10 +167,9 @@ class _Buckets:
         self, side: Side, own: DataFrame, others: DataFrame, salt: _Salt, name: str
     ) -> tuple[DataFrame, DataFrame]:
         """Give each of the side's ``own`` rows in a burst one salt, and the ``others`` there every salt."""
-        if salt.ways == 1:
+        if not salt:
             return own, others
-        in_burst = self._cell(side, F.col("_bucket")).isin(*salt.cells) if salt.cells else F.lit(True)
-        ways = F.when(in_burst, salt.ways).otherwise(1)
+        ways = salt.ways_in(self._cell(side, F.col("_bucket")))
         return (
             own.withColumn(name, F.pmod(F.hash(side.time, *side.sequence), ways)),
             others.withColumn(name, F.explode(F.sequence(F.lit(0), ways - 1))),
