@@ -71,10 +71,9 @@ def test_delay_quantiles_are_real_delays_of_the_right_rank(request, spark, datas
         assert sum(delay <= estimate for delay in actual) >= (permille - 1) / 1000 * records - 1
 
 
-@pytest.mark.parametrize("limit_bytes", [0, 1 << 20])
-def test_the_forecast_is_the_same_in_memory_and_by_joins(spark, limit_bytes):
+def test_the_forecast_follows_the_observed_moves(spark):
     moves = [("a", "a", 1), ("a", "end", 3), ("gone", "a", 2), ("a", None, 4), ("end", None, 1)]
-    shares = project_shares(frame(spark, moves, "from_tier string, to_tier string, count bigint"), 2, limit_bytes)
+    shares = project_shares(frame(spark, moves, "from_tier string, to_tier string, count bigint"), 2)
     expected = [
         (step, tier, share)
         for step, staying in enumerate([0.8, 0.2, 0.05])
@@ -83,7 +82,7 @@ def test_the_forecast_is_the_same_in_memory_and_by_joins(spark, limit_bytes):
     assert_same_rows(shares, expected)
 
 
-def test_the_tier_model_beats_the_amount_band_on_later_orders(spark, sample_dir):
+def test_the_tier_model_beats_the_amount_band_on_later_orders(spark, sample_dir, home):
     orders, cutoff = enriched_orders(sample_dir), at(5 * 86_400)
     bands, held_out = defaultdict(Counter), {}
     for seq, _, _, tier, _, amount, created in orders:
@@ -95,12 +94,14 @@ def test_the_tier_model_beats_the_amount_band_on_later_orders(spark, sample_dir)
     commonest = {band: max(TIERS, key=counts.__getitem__) for band, counts in bands.items()}
     baseline = sum(commonest.get(band) == tier for tier, band in held_out.values())
 
-    guesses = rows_of(learn_missing_tiers(spark, sample_dir))
+    guesses = rows_of(learn_missing_tiers(spark, sample_dir, accuracy_table=home))
     expected = [(seq, "test", tier) for seq, (tier, _) in held_out.items()]
     expected += [(seq, "missing", None) for seq, change_seq, *_ in orders if change_seq is None]
     assert_same_rows([row[:3] for row in guesses], expected)
     assert all(predicted in TIERS and 1 / 3 <= confidence <= 1 for *_, predicted, confidence in guesses)
-    assert sum(actual == predicted for _, _, actual, predicted, _ in guesses) > baseline
+    right = sum(actual == predicted for _, _, actual, predicted, _ in guesses)
+    assert right > baseline
+    assert_same_rows(spark.read.parquet(home.path), [(len(held_out), right / len(held_out), baseline / len(held_out))])
 
 
 def test_later_orders_are_kept_out_of_training(spark, tmp_path):

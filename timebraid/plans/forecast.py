@@ -1,20 +1,13 @@
 """Project the mix of tiers as a Markov chain over the observed moves between them."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timebraid.operators.sizing import measured_bytes
 from timebraid.plans.customers import customer_changes, tier_moves
 from timebraid.sources.dataset import Dataset
 from timebraid.sources.logs import union
 from timebraid.sources.scratch import stage
 
-# Tiers are free text, so nothing bounds their number. A table of move counts up to this size is
-# iterated in memory; a larger one is iterated by joins.
-IN_MEMORY_LIMIT_BYTES = 1 << 20
-
 
 def tier_mix_forecast(spark: SparkSession, data_dir: str, steps: int = 20) -> DataFrame:
     """Project each tier's share of customers over the next twenty updates of every customer."""
@@ -22,45 +15,14 @@ def tier_mix_forecast(spark: SparkSession, data_dir: str, steps: int = 20) -> Da
     return project_shares(moves.groupBy("from_tier", "to_tier").count(), steps)
 
 
-def project_shares(move_counts: DataFrame, steps: int, limit_bytes: int = IN_MEMORY_LIMIT_BYTES) -> DataFrame:
+def project_shares(move_counts: DataFrame, steps: int) -> DataFrame:
     """The ``share`` of each ``tier`` at each ``step`` from 0.
 
     ``move_counts`` has ``from_tier``, ``to_tier`` and ``count``, where a null ``to_tier`` counts the
     customers who are in ``from_tier`` now. A tier that nobody has ever left keeps its share.
+    Tiers are free text, so nothing bounds their number, and every step is a join.
     """
     counts = stage(move_counts)
-    project = _project_in_memory if measured_bytes(counts) <= limit_bytes else _project_by_joins
-    return project(counts, steps)
-
-
-def _project_in_memory(counts: DataFrame, steps: int) -> DataFrame:
-    rows = counts.collect()
-    tiers = sorted({from_tier for from_tier, _, _ in rows})
-    index = {tier: number for number, tier in enumerate(tiers)}
-    source, target, weight = (
-        np.array([[index[a], index.get(b, -1), count] for a, b, count in rows], np.int64).reshape(-1, 3).T
-    )
-
-    def per_tier(tier_numbers: np.ndarray, values: np.ndarray) -> np.ndarray:
-        return np.bincount(tier_numbers, values, minlength=len(tiers))
-
-    is_move = target >= 0
-    shares = [per_tier(source[~is_move], weight[~is_move] / weight[~is_move].sum())]
-    source, target, weight = source[is_move], target[is_move], weight[is_move]
-    leaving = per_tier(source, weight)
-    for _ in range(steps):
-        moved = per_tier(target, shares[-1][source] * weight / leaving[source])
-        shares.append(moved + shares[-1] * (leaving == 0))
-
-    projection = {
-        "step": pa.array(np.repeat(np.arange(steps + 1), len(tiers)), pa.int32()),
-        "tier": pa.array(tiers * (steps + 1), pa.string()),
-        "share": pa.array(np.concatenate(shares), pa.float64()),
-    }
-    return counts.sparkSession.createDataFrame(pa.table(projection))
-
-
-def _project_by_joins(counts: DataFrame, steps: int) -> DataFrame:
     current, moves = counts.where(F.isnull("to_tier")), counts.where(F.isnotnull("to_tier"))
     leaving = moves.groupBy("from_tier").agg(F.sum("count").alias("leaving"))
     chances = stage(

@@ -10,14 +10,15 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timebraid.functions.shop import finite
 from timebraid.operators.sizing import broadcast_if_small
 from timebraid.plans.enrichment import orders_with_tier
 from timebraid.sources.dataset import Dataset
-from timebraid.sources.scratch import stage
+from timebraid.sources.folder import Folder
+from timebraid.sources.scratch import scratch_folder, stage
 
 log = logging.getLogger(__name__)
 
@@ -80,15 +81,22 @@ class TierModel:
 
 
 def learn_missing_tiers(
-    spark: SparkSession, data_dir: str, train_before: datetime = datetime(2024, 1, 6, tzinfo=timezone.utc)
+    spark: SparkSession,
+    data_dir: str,
+    train_before: datetime = datetime(2024, 1, 6, tzinfo=timezone.utc),
+    accuracy_table: Folder | None = None,
 ) -> DataFrame:
-    """Learn tiers from earlier orders, test on later ones, and guess those that are missing."""
+    """Learn tiers from earlier orders, test on later ones, and guess those that are missing.
+
+    The test accuracy and the baseline's are written to ``accuracy_table``, by default in scratch space.
+    """
     orders = stage(orders_with_tier(Dataset(spark, data_dir), "product_id", "amount").drop("customer_id"))
     labelled, early = F.col("tier").isin(*TIERS), F.col("created_ts") < train_before
     model = TierModel.train(orders.where(labelled & early))
 
-    score = accuracy(model.predict(orders.where(labelled & ~early)))
-    log.info("Tier model on %d test orders: accuracy %s, baseline %s", *score)
+    table = accuracy_table or scratch_folder(spark, "tier-model") / "accuracy"
+    score = table.write(accuracy(model.predict(orders.where(labelled & ~early)))).first()
+    log.info("Tier model on %d test orders: accuracy %s, baseline %s; see %s", *score, table.path)
 
     return model.predict(orders.where((labelled & ~early) | F.isnull("tier"))).select(
         "order_seq",
@@ -99,8 +107,8 @@ def learn_missing_tiers(
     )
 
 
-def accuracy(predictions: DataFrame) -> Row:
-    """The number of labelled ``orders``, and the shares that the ``model`` and ``baseline`` got right."""
+def accuracy(predictions: DataFrame) -> DataFrame:
+    """One row: the number of labelled ``orders``, and the shares that the ``model`` and ``baseline`` got right."""
 
     def share_right(guess: str) -> Column:
         return F.avg(F.col(guess).eqNullSafe(F.col("tier")).cast("int"))
@@ -109,7 +117,7 @@ def accuracy(predictions: DataFrame) -> Row:
         F.count("*").alias("orders"),
         share_right("predicted_tier").alias("model"),
         share_right("baseline_tier").alias("baseline"),
-    ).first()
+    )
 
 
 def _band() -> Column:
