@@ -1,14 +1,17 @@
 """One Spark session for all tests, set up to bring out mistakes that small data would hide."""
 
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.builders import RoughShop, write_dataset
+from tests.builders import RoughShop, Sender, write_dataset
 from timebraid.operators.slicing import SAMPLE_EVERY_SETTING
 from timebraid.sources.folder import Folder
+from timebraid.sources.topics import FolderTopics
+from timebraid.streaming.job import Deployment
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +26,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Hundreds of tiny state stores would each reserve tens of megabytes on disk.
+        .config("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
         # Days and hours must come out in UTC whatever the session's zone is.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         # With every row sampled, a key of a few dozen rows is already cut into slices.
@@ -38,6 +43,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the sample datasets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample datasets")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
@@ -57,3 +64,19 @@ def empty_dir(spark, tmp_path_factory) -> str:
 def home(spark, tmp_path) -> Folder:
     """An empty folder; the blank in its name checks that paths are not mistaken for URIs."""
     return Folder(spark, str(tmp_path / "job home"))
+
+
+@pytest.fixture
+def deployment(home) -> Deployment:
+    return Deployment(FolderTopics(home / "topics"), home / "state", state_partitions=2)
+
+
+@pytest.fixture
+def send(deployment) -> Sender:
+    return Sender(deployment)
+
+
+@pytest.fixture
+def scannable(spark, deployment, tmp_path) -> Deployment:
+    """The deployment with its state under a path without blanks, which Spark's reader of whole stores requires."""
+    return replace(deployment, state=Folder(spark, str(tmp_path / "state")))

@@ -3,13 +3,15 @@
 import pytest
 
 from tests.builders import at, customer, envelopes, order, write_dataset
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from timebraid import catalog
 from timebraid.cli import main
+from timebraid.definitions import sql_definition
 from timebraid.joins import RESULT, TABLE_LEFT, WINDOW_LEFT, output_topic
 from timebraid.model import ORDERS_TOPIC
 from timebraid.plans.customers import CustomerTable
 from timebraid.plans.daily import DailyEnrichment
+from timebraid.sources.tables import AppendTable
 from timebraid.sources.topics import FolderTopics
 
 
@@ -50,6 +52,24 @@ def test_publish_and_run_the_default_job(spark, home, data, topics, state):
     assert_same_rows(written_tiers(home, TABLE_LEFT), [("ORD000001", "GOLD"), ("ORD000002", "SILVER")])
 
 
+def test_streaming_published_logs_in_time_order_gives_the_tiers_of_the_time(spark, home, sample_dir, topics, state):
+    common = ["--data", sample_dir, *topics, "--quarantine", (home / "incomplete").path, "--part", "w1"]
+    for what in ("orders", "customers"):
+        main(["publish", what, *common], spark)
+    main(["stream", *topics, *state, "--in-time-order", "--step-records", "2000", "--once"], spark)
+    expected = run_sql(sql_definition("publish_and_enrich"), sample_dir).select(["order_id", "customer_tier"])
+    assert_same_rows(written_tiers(home, TABLE_LEFT), expected)
+
+
+def test_options_reach_their_job_or_are_refused(spark, scannable, data, topics):
+    state = ["--state", scannable.state.path]
+    main(["stream", "order-bursts", *data, *topics, *state, "--size", "45", "--grace", "1", "--finish"], spark)
+    assert_same_rows(AppendTable(scannable.state / "order-bursts" / "table", "orders bigint").read(), [(2,)])
+    for job, *option in map(str.split, ("order-bursts --within 5", "tier-changes --wait 5", "clean-orders --compact")):
+        with pytest.raises(SystemExit, match=f"{option[0]} does not apply to {job}"):
+            main(["stream", job, *topics, *state, "--once", *option], spark)
+
+
 def test_mirror_and_finish_a_window_join(spark, home, data, topics, state):
     main(["mirror", *data, *topics, *state, "--once"], spark)
     for _ in range(2):

@@ -4,15 +4,22 @@ import json
 import math
 from collections import defaultdict
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame
+from tests.builders import DAY_S, at, frame
 from tests.compare import assert_same_rows, rows_of
-from timebraid.model import ARRIVAL_ORDER, CUSTOMERS_TOPIC, ORDERS_TOPIC
+from timebraid.model import ARRIVAL_ORDER, CUSTOMERS_TOPIC, ENVELOPE, ORDERS_TOPIC
 from timebraid.plans.ingest import rekey_by_customer, write_rekeyed_log
-from timebraid.plans.publishing import Publisher, PublishError, publish_customers, publish_orders
+from timebraid.plans.publishing import (
+    Publisher,
+    PublishError,
+    publish_customers,
+    publish_orders,
+    seed_and_update_customers,
+)
 from timebraid.sources.dataset import SCHEMAS, Dataset
 from timebraid.sources.logs import Quarantine
 from timebraid.sources.tables import AppendTable
@@ -75,10 +82,46 @@ def test_a_later_part_continues_the_offsets_and_a_repeated_one_is_ignored(spark,
     assert list(json.loads(log[0][4])) == ["orderId", "customerId", "productId", "amount", "timestamp"]
 
 
+def test_sources_may_share_a_part_name_and_a_repeat_is_reported(spark, publisher, caplog):
+    roster = frame(spark, [("A", "GOLD", at(0)), ("B", None, at(0))], SCHEMAS["customer_roster"])
+    written = [publisher.roster(roster, "w1"), publisher.rotation(roster, at(1), "w1"), publisher.roster(roster, "w1")]
+    assert written == [1, 2, None]
+    assert "Skipped part roster-w1" in caplog.text
+    with pytest.raises(PublishError, match="has 8 partitions"):
+        publisher.roster(roster, "w2", partitions=3)
+
+
+def test_a_publish_reads_only_the_old_records_that_were_copied_in(spark, publisher):
+    roster = frame(spark, [("A", "GOLD", at(0))], SCHEMAS["customer_roster"])
+    topic = publisher.topics.open(CUSTOMERS_TOPIC)
+    topic.append(frame(spark, [(CUSTOMERS_TOPIC, 0, 40, "A", None, at(0), at(0))], ENVELOPE), "mirrored")
+    publisher.roster(roster, "a", partitions=1)
+    for file in Path(topic.part("roster-a").path).glob("*.parquet"):
+        # The damage is made up for the test: reading the part would now fail.
+        file.write_bytes(b"unreadable")
+    publisher.roster(roster, "b", partitions=1)
+    assert rows_of(topic.part("roster-b").read("log_offset bigint")) == [(42,)]
+
+
+def test_seed_changes_and_rotation_follow_each_other_in_one_log(spark, rough_dir):
+    roster, outbox = (rows_of(Dataset(spark, rough_dir).table(name)) for name in ("customer_roster", "tier_outbox"))
+    following = {"BRONZE": "SILVER", "SILVER": "GOLD"}
+    sent = [(1, *row) for row in roster if None not in row]
+    sent += [(2, *row[1:]) for row in sorted({row for row in outbox if None not in row})]
+    sent += [(3, key, following.get(tier, "BRONZE"), at(7 * DAY_S)) for key, tier, _ in roster]
+
+    log = sorted(rows_of(seed_and_update_customers(spark, rough_dir)), key=lambda row: (row[2], row[4]))
+    partition_of = {row[0]: row[3] for row in log}
+    places = numbered([row[1] for row in sent], partition_of)
+    expected = [(key, place[0], number, tier, time) for (number, key, tier, time), place in zip(sent, places)]
+    assert_same_rows([(*row[:3], *row[5:]) for row in log], expected)
+    assert [(row[1], *row[3:5]) for row in log] == numbered([row[0] for row in log], partition_of)
+
+
 def test_incomplete_rows_are_quarantined(spark, publisher):
     incomplete = [(1, None, "GOLD", at(0)), (2, "C", None, at(0))]
     publisher.tier_changes(frame(spark, [*incomplete * 2, (3, "", "", at(0))], SCHEMAS["tier_outbox"]), "a")
-    assert_same_rows(AppendTable(publisher.quarantine / CUSTOMERS_TOPIC, SCHEMAS["tier_outbox"]).read(), incomplete)
+    assert_same_rows(AppendTable(publisher.quarantine / "changes", SCHEMAS["tier_outbox"]).read(), incomplete)
     assert publisher.topics.open(CUSTOMERS_TOPIC).read().count() == 1
 
 

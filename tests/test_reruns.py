@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import DAY_S, at, customer, envelopes, frame, logs_of, order
+from tests.builders import DAY_S, START_S, at, customer, envelopes, frame, logs_of, order
 from tests.compare import assert_same_rows, rows_of, run_sql
 from timebraid.definitions import sql_definition
 from timebraid.joins import RESULT, TABLE_LEFT, WINDOW_OUTER, output_topic
@@ -44,15 +44,23 @@ def test_strict_decoding_fails_and_writes_nothing(spark, data, home):
         ingest.decode_strict_stop(spark, data.path, fail=True)
 
 
-def test_recoding_a_recoded_log_changes_nothing(data, home):
+def test_recoding_a_recoded_log_changes_nothing_since_the_epoch(data, home):
     once = ingest.write_standard_log(data.table("customer_log"), CUSTOMER, home / "once")
-    assert_same_rows(ingest.write_standard_log(once, CUSTOMER, home / "twice"), once)
+    twice = ingest.write_standard_log(once, CUSTOMER, home / "twice")
+    assert_same_rows(twice, once.where("unix_micros(record_ts) >= 0"))
     assert once.count() + Quarantine(home / "once" / "rejects").read().count() == data.table("customer_log").count()
 
 
-def test_recoding_rejects_a_stated_time_before_the_epoch(spark, home):
-    value = '{"customerId":"C","tier":"GOLD","timestamp":-0.0000001}'
-    log = frame(spark, [(CUSTOMERS_TOPIC, 0, 0, "C", value, at(0), at(0))], ENVELOPE)
+def test_recoding_sets_aside_just_what_validation_rejects(spark, data, home):
+    ingest.write_standard_log(data.table("customer_log"), CUSTOMER, home)
+    rejects = ingest.decode_rejects(spark, data.path).where(f"topic = '{CUSTOMERS_TOPIC}' and msg_value is not null")
+    assert_same_rows(Quarantine(home / "rejects").read().select(*rejects.columns), rejects)
+
+
+@pytest.mark.parametrize("stated, record_time", [("-0.0000001", at(0)), ("-5", at(-START_S - 5))])
+def test_recoding_rejects_a_stated_time_before_the_epoch(spark, home, stated, record_time):
+    value = f'{{"customerId":"C","tier":"GOLD","timestamp":{stated}}}'
+    log = frame(spark, [(CUSTOMERS_TOPIC, 0, 0, "C", value, record_time, at(0))], ENVELOPE)
     assert ingest.write_standard_log(log, CUSTOMER, home).isEmpty()
     assert rows_of(Quarantine(home / "rejects").read().select("msg_value", "reason")) == [(value, "bad_value")]
 
@@ -129,3 +137,25 @@ def test_a_delayed_tier_corrects_only_the_orders_that_it_precedes(spark, home):
         job.catch_up(logs, through)
         actual = job.orders.read().select("order_id", "first_tier", "tier")
         assert_same_rows(actual, [*unchanged, ("between", "BRONZE", tier)])
+
+
+def test_a_very_late_tier_joins_only_the_later_orders_of_its_own_customer_again(spark, home):
+    records = [order(f"{buyer}{day}", buyer, day * DAY_S, arrival=day * DAY_S) for day in range(3) for buyer in "AB"]
+    records += [customer("A", "GOLD", 5, arrival=9 * DAY_S), order("new", "C", 9 * DAY_S, arrival=9 * DAY_S)]
+    job = DailyEnrichment(home)
+    job.catch_up(logs_of(spark, envelopes(records)))
+    joined = job.orders_to_join(job.records.read(), date(2024, 1, 10))
+    assert_same_rows(joined.select("order_id"), [("A1",), ("A2",), ("new",)])
+
+
+def test_catching_up_over_many_days_reads_the_logs_once(spark, data, home):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    logs = Logs({topic: log.mapInArrow(counted, log.schema) for topic, log in data.logs().by_topic.items()})
+    DailyWindowJoin(home).catch_up(logs)
+    assert read.value == data.logs().envelopes().count()

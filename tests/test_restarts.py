@@ -1,5 +1,6 @@
 """All streaming jobs on one input that is cut inside its bursts, with a restart at each cut and a crash."""
 
+from collections import Counter
 from datetime import timedelta
 from functools import partial
 
@@ -19,7 +20,7 @@ from timebraid.sources.topics import FolderTopics
 from timebraid.streaming.bursts import BurstsJob
 from timebraid.streaming.copies import CleanOrdersJob, MirrorJob
 from timebraid.streaming.job import Deployment, StreamingJob
-from timebraid.streaming.monitors import RevenueJob
+from timebraid.streaming.monitors import MatchRateJob, RevenueJob
 from timebraid.streaming.replay import Replay
 from timebraid.streaming.table_joins import TableJoinJob
 from timebraid.streaming.tiers import CurrentTiersJob, TierChangesJob
@@ -53,13 +54,14 @@ def jobs(spark, rough_dir) -> dict[str, StreamingJob]:
         "outer": lambda: WindowJoinJob(deployment, WINDOW_OUTER),
         "grace": lambda: WindowJoinJob(deployment, WINDOW_LEFT, grace=5 * SECOND),
         "table": lambda: TableJoinJob(deployment),
-        "versioned": lambda: VersionedJoinJob(deployment),
+        "versioned": lambda: VersionedJoinJob(deployment, recent_versions=3),
         "current": lambda: CurrentTiersJob(deployment),
         "changes": lambda: TierChangesJob(deployment),
         "clean": lambda: CleanOrdersJob(deployment),
         "bursts": lambda: BurstsJob(deployment, size=3 * SECOND, grace=12 * SECOND),
         "mirror": lambda: MirrorJob(elsewhere, ORDERS_TOPIC, deployment.topics.open(ORDERS_TOPIC).read_stream()),
     }
+    monitors = {"revenue": lambda: RevenueJob(deployment), "match rate": lambda: MatchRateJob(deployment)}
 
     def run(factory, crash: bool) -> None:
         if crash:
@@ -68,11 +70,12 @@ def jobs(spark, rough_dir) -> dict[str, StreamingJob]:
 
     for number in replay.deliver():
         side_by_side(spark, *(partial(run, each, number == 2) for each in factories.values()))
-        run(lambda: RevenueJob(deployment), number == 2)
-    jobs = {name: factory() for name, factory in factories.items()} | {"revenue": RevenueJob(deployment)}
+        side_by_side(spark, *(partial(run, each, number == 2) for each in monitors.values()))
+    jobs = {name: factory() for name, factory in factories.items()}
     for _ in range(2):
         side_by_side(spark, *(job.finish for job in jobs.values()))
-    return jobs
+    run(monitors["match rate"], crash=False)
+    return jobs | {name: factory() for name, factory in monitors.items()}
 
 
 @pytest.fixture
@@ -100,6 +103,16 @@ def test_table_join_and_its_revenue(jobs, defined):
     assert_same_rows(jobs["revenue"].table.read(), defined("stream_revenue_by_tier"))
 
 
+def test_match_rate(jobs):
+    results = rows_of(jobs["outer"].output.read().select("record_ts", "order_offset", "customer_offset"))
+    kinds = {(False, False): "BOTH", (False, True): "ORDER_ONLY", (True, False): "CUSTOMER_ONLY"}
+    counts = Counter(
+        (time.replace(minute=0, second=0, microsecond=0), kinds[order is None, customer is None])
+        for time, order, customer in results
+    )
+    assert_same_rows(jobs["match rate"].table.read(), [(*key, count) for key, count in counts.items()])
+
+
 def test_versioned_join(jobs, defined):
     columns = ("order_partition", "order_offset", "order_id", "customer_tier", "tier_record_ts")
     actual = jobs["versioned"].results(*columns[:2], "tier_record_ts").select(*columns)

@@ -2,56 +2,27 @@
 
 import threading
 import time
-from datetime import timedelta
-from hashlib import sha256
+from collections import defaultdict
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import Sent, at, customer, envelopes, frame, order, payload
+from tests.builders import DAY_S, at, customer, frame, order, payload
 from tests.compare import assert_same_rows, rows_of
 from timebraid import Side, window_join
 from timebraid.joins import TABLE_LEFT, WINDOW_LEFT, WINDOW_OUTER
-from timebraid.model import ENVELOPE, ORDERS_TOPIC
+from timebraid.model import ENVELOPE, ORDERS_TOPIC, POSITION
 from timebraid.session import configured
 from timebraid.sources.dataset import SCHEMAS, Dataset
 from timebraid.sources.logs import pair_positions, sides
 from timebraid.sources.tables import AppendTable
-from timebraid.sources.topics import FolderTopics
 from timebraid.streaming.idle_input import WatermarkJoinJob, stream_idle_input_release
-from timebraid.streaming.job import Deployment, of_customers_in
+from timebraid.streaming.job import Deployment
 from timebraid.streaming.replay import Replay
 from timebraid.streaming.table_joins import TableJoinJob
 from timebraid.streaming.window_joins import WindowJoinJob
 
-# How far the watermarked join's unmatched output trails the newest record: a window plus its delay.
-HELD = timedelta(seconds=20, milliseconds=1)
-
-
-class Sender:
-    """Appends records to a deployment's input topics, continuing their offsets and arrival times."""
-
-    def __init__(self, deployment: Deployment):
-        self.deployment, self.sent = deployment, []
-
-    def __call__(self, *records: Sent) -> None:
-        self.sent += records
-        rows = envelopes(self.sent)[-len(records) :]
-        for topic in sorted({row[0] for row in rows}):
-            log = frame(self.deployment.state.spark, [row for row in rows if row[0] == topic], ENVELOPE)
-            self.deployment.topics.open(topic).append(log.coalesce(1), f"up-to-{len(self.sent)}")
-
-
-@pytest.fixture
-def deployment(home) -> Deployment:
-    return Deployment(FolderTopics(home / "topics"), home / "state", state_partitions=2)
-
-
-@pytest.fixture
-def send(deployment) -> Sender:
-    return Sender(deployment)
-
 
 def tiers(job) -> list[tuple]:
     return sorted(rows_of(job.results().select("order_id", "customer_tier")))
@@ -83,27 +54,14 @@ def test_a_job_that_is_stopped_inside_a_micro_batch_resumes_it(deployment, send)
     job, reached = TableJoinJob(deployment), threading.Event()
     emit = job.emit
     job.emit = lambda *arguments: (reached.set(), emit(*arguments))
-    query = job.start()
-    try:
+    with job.running():
         assert reached.wait(120)
-    finally:
-        query.stop()
 
     send(order("2", "A", 2))
     TableJoinJob(deployment).catch_up()
     assert tiers(job) == [("1", "GOLD"), ("2", "GOLD")]
 
 
-def test_a_small_micro_batch_takes_only_its_customers_from_a_large_table(spark, deployment, send):
-    job = TableJoinJob(deployment)
-    tier = F.sha2(F.col("id").cast("string"), 256).alias("tier")
-    job.bootstrap(spark.range(20_000).select(F.hex("id").alias("customer_id"), tier, F.lit(at(0)).alias("updated_ts")))
-    send(order("1", "7", 0), order("2", "nobody", 0))
-    job.catch_up()
-    assert tiers(job) == [("1", sha256(b"7").hexdigest()), ("2", "Unknown")]
-    assert job.customers.read(only=of_customers_in(job.results())).count() == 1
-
-
 def test_a_finished_job_cannot_be_started_again(deployment, send):
     job = WindowJoinJob(deployment, WINDOW_LEFT)
     send(order("last", "A", 0))
@@ -111,7 +69,7 @@ def test_a_finished_job_cannot_be_started_again(deployment, send):
     job.finish()
     assert tiers(job) == [("last", "Unknown")]
     with pytest.raises(RuntimeError, match="has finished"):
-        WindowJoinJob(deployment, WINDOW_LEFT).start()
+        WindowJoinJob(deployment, WINDOW_LEFT).catch_up()
 
 
 def test_a_job_that_lost_its_progress_does_not_write_behind_its_old_output(deployment, send):
@@ -133,14 +91,11 @@ def test_the_roster_never_overrides_the_log_after_a_restart(spark, deployment, s
 
 def test_a_running_job_picks_up_new_records_and_stops_cleanly(deployment, send):
     job = TableJoinJob(Deployment(deployment.topics, deployment.state, trace=True))
-    query = job.start()
-    try:
+    with job.running() as query:
         send(customer("A", "GOLD", 0), order("O1", "A", 2.5, amount=42.5))
         deadline = time.monotonic() + 120
         while job.output.read().isEmpty() and time.monotonic() < deadline:
             query.awaitTermination(1)
-    finally:
-        query.stop()
     assert query.exception() is None
 
     [(key, value)] = rows_of(job.output.read().select("msg_key", "msg_value"))
@@ -177,9 +132,9 @@ def test_a_strict_job_stops_at_an_invalid_record_until_it_is_run_leniently(spark
 
 @pytest.mark.parametrize("release_when_idle, while_silent, outcome", [(True, ["1"], None), (False, [], 3)])
 def test_a_silent_input_holds_orders_back_unless_its_delayed_records_are_given_up(
-    deployment, send, release_when_idle, while_silent, outcome
+    scannable, send, release_when_idle, while_silent, outcome
 ):
-    job = WatermarkJoinJob(deployment, release_when_idle=release_when_idle)
+    job = WatermarkJoinJob(scannable, release_when_idle=release_when_idle)
     send(customer("other", "GOLD", 0), order("1", "A", 5), order("2", "A", 100))
     job.catch_up()
     assert [key for (key,) in rows_of(job.output.read().select("msg_key"))] == while_silent
@@ -187,25 +142,41 @@ def test_a_silent_input_holds_orders_back_unless_its_delayed_records_are_given_u
     send(customer("A", "GOLD", 6))
     job.catch_up()
     assert rows_of(job.output.read().select("msg_key", "customer_offset")) == [("1", outcome)]
+    assert rows_of(job.late.read().select("log_offset")) == ([(3,)] if release_when_idle else [])
+
+    job.finish()
+    assert_same_rows(job.output.read().select("msg_key", "customer_offset"), [("1", outcome), ("2", None)])
 
 
-def test_the_watermarked_join_writes_all_of_a_log_in_time_order_but_its_last_misses(spark, rough_dir):
+def test_the_watermarked_join_writes_all_of_a_log_in_time_order(spark, rough_dir):
     logs = Dataset(spark, rough_dir).logs()
     replay = Replay(logs, clock="record_ts")
     job = WatermarkJoinJob(replay.deployment, salts=3)
     replay.run(job)
 
     records = logs.records()
-    still_held = F.isnull("customer") & (F.col("order.record_ts") >= records.agg(F.max("record_ts")).scalar() - HELD)
-    expected = window_join(*sides(records, "record_ts"), "customer_id", how="left").where(~still_held)
+    expected = window_join(*sides(records, "record_ts"), "customer_id", how="left")
     assert_same_rows(job.output.read().select(*job.output.schema.names[3:7]), expected.select(*pair_positions()))
     assert job.quarantine.read().count() == logs.envelopes().count() - records.count()
 
 
-def test_replaying_with_idle_release_never_calls_a_matched_order_unmatched(spark, sample_dir):
-    results = rows_of(stream_idle_input_release(spark, sample_dir))
-    matched, unmatched = ([row[:2] for row in results if row[-1] is wanted] for wanted in (True, False))
-    assert matched and len(unmatched) == len(set(unmatched) - set(matched)) > 0
+@pytest.mark.parametrize(
+    "dataset, release_when_idle", [("sample_dir", True), ("sample_dir", False), ("rough_dir", True)]
+)
+def test_a_replayed_outage_accounts_for_every_order(request, spark, dataset, release_when_idle):
+    data = Dataset(spark, request.getfixturevalue(dataset))
+    outcomes = defaultdict(list)
+    for row in stream_idle_input_release(spark, data.path, release_when_idle=release_when_idle).collect():
+        outcomes[row[:2]].append((row.outcome, row.batch_id))
+    arrivals = {row[:2]: row[2] for row in rows_of(data.logs(ORDERS_TOPIC).records().select(*POSITION, "arrival_ts"))}
+    assert outcomes.keys() == arrivals.keys()
+    assert all(len(own) == 1 or {outcome for outcome, _ in own} == {"matched"} for own in outcomes.values())
+
+    # The customer topic is silent from the second day to the fifth. Matches of later orders show that it is back.
+    results = [(arrivals[position], *result) for position, own in outcomes.items() for result in own]
+    back = min(batch for arrival, outcome, batch in results if outcome == "matched" and arrival >= at(5 * DAY_S))
+    silent = [batch for arrival, outcome, batch in results if outcome == "unmatched" and arrival >= at(DAY_S)]
+    assert (min(silent) < back) == release_when_idle
 
 
 def test_the_window_join_operator_gives_streams_the_batch_result(spark, home):

@@ -25,6 +25,7 @@ def test_a_part_is_added_once_and_only_whole(spark, home):
     with pytest.raises(Exception, match="lost executor"):
         table.append(failing(spark), "first")
     assert_same_rows(table.read(), [])
+    assert (home / "_pending").names() == []
     for part, value in (("first", 1), ("second", 2), ("first", 3)):
         table.append(frame(spark, [("a", value)], SCHEMA), part)
     assert_same_rows(table.read(), [("a", 1), ("a", 2)])
@@ -55,14 +56,17 @@ def test_a_failed_write_leaves_the_earlier_version(spark, home):
     assert_same_rows(table.read(), [("a", 1)])
 
 
-def test_upserts_are_merged_and_only_own_superseded_versions_are_removed(spark, home, monkeypatch):
-    monkeypatch.setattr(VersionedTable, "MAX_UPSERTS", 1)
+def test_upserts_store_only_their_rows_until_the_table_is_compacted(spark, home):
     VersionedTable(home, SCHEMA, key=["key"]).upsert(frame(spark, [("first", 0), (None, 0)], SCHEMA))
     table = VersionedTable(home, SCHEMA, key=["key"])
     for number in range(1, 9):
         table.upsert(frame(spark, [(f"k{number % 2}", number), (None, number)], SCHEMA))
+        if number % 3 == 0:
+            table.compact()
     assert_same_rows(table.read(), [("first", 0), ("k0", 8), ("k1", 7), (None, 8)])
-    assert [int(name.partition(".")[0]) for name in home.names()] == [0, 4, 5, 6, 7, 8]
+    # Of the superseded versions, the one that another writer made is left.
+    stored = [(int(name.partition(".")[0]), (home / name).read(SCHEMA).count()) for name in home.names()]
+    assert stored == [(0, 2), (3, 4), (4, 2), (5, 2), (6, 4), (6, 2), (7, 2), (8, 2)]
 
 
 def test_a_scope_removes_the_scratch_made_in_it_and_nothing_else(spark):

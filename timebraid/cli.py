@@ -5,7 +5,10 @@ import signal
 import threading
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from datetime import date, datetime, timedelta, timezone
+from functools import partial
+from inspect import signature
 
 from pyspark.sql import SparkSession
 
@@ -24,7 +27,7 @@ from timebraid.streaming.bursts import BurstsJob
 from timebraid.streaming.copies import CleanOrdersJob, MirrorJob
 from timebraid.streaming.idle_input import WatermarkJoinJob
 from timebraid.streaming.job import Deployment, StreamingJob
-from timebraid.streaming.monitors import MatchRateJob, RevenueJob
+from timebraid.streaming.monitors import MatchRateJob, MonitorJob, RevenueJob
 from timebraid.streaming.table_joins import TableJoinJob
 from timebraid.streaming.tiers import CurrentTiersJob, TierChangesJob
 from timebraid.streaming.versioned_join import VersionedJoinJob
@@ -32,7 +35,8 @@ from timebraid.streaming.window_joins import WindowJoinJob
 
 log = logging.getLogger(__name__)
 
-OTHER_STREAMING_JOBS = {
+STREAMING_JOBS: dict[str, Callable[..., StreamingJob]] = {
+    **{name: partial(WindowJoinJob if join.windowed else TableJoinJob, join=join) for name, join in JOINS.items()},
     "versioned-join": VersionedJoinJob,
     "watermarked-join": WatermarkJoinJob,
     "current-tiers": CurrentTiersJob,
@@ -42,6 +46,8 @@ OTHER_STREAMING_JOBS = {
     "revenue": RevenueJob,
     "match-rate": MatchRateJob,
 }
+# The options of ``stream`` that are passed on to a job's parameters of the same names.
+JOB_OPTIONS = ("within", "grace", "size", "wait", "salts", "in_time_order")
 DAILY_JOBS = {"window-join": daily.DailyWindowJoin, "enrichment": daily.DailyEnrichment}
 
 
@@ -60,24 +66,35 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job until it is interrupted; it resumes where it last stopped."""
     deployment = Deployment(
-        _topics(spark, options), Folder(spark, options.state), options.interval, options.strict, options.trace
+        _topics(spark, options),
+        Folder(spark, options.state),
+        options.interval,
+        options.strict,
+        options.trace,
+        step_records=options.step_records,
+        source=Dataset(spark, options.data).log_stream if options.data else None,
     )
-    join = JOINS.get(options.job)
-    if options.job == "watermarked-join":
-        job = WatermarkJoinJob(deployment, options.within, options.grace, salts=options.salts)
-    elif join is None:
-        job = OTHER_STREAMING_JOBS[options.job](deployment)
-    elif join.windowed:
-        job = WindowJoinJob(deployment, join, options.within, options.grace)
-    else:
-        job = TableJoinJob(deployment, join)
-        if options.roster_from:
-            job.bootstrap(Dataset(spark, options.roster_from).table("customer_roster"))
+    make_job = STREAMING_JOBS[options.job]
+    given = {name: value for name in JOB_OPTIONS if (value := getattr(options, name)) is not None}
+    for name in given:
+        _require_option(options, name, name in signature(make_job).parameters)
+    job = make_job(deployment, **given)
+    _require_option(options, "roster_from", isinstance(job, TableJoinJob))
+    _require_option(options, "compact", isinstance(job, CurrentTiersJob | MonitorJob))
 
+    if options.roster_from:
+        job.bootstrap(Dataset(spark, options.roster_from).table("customer_roster"))
     if not (options.finish and job.finished):
         _run_jobs([job], once=options.once or options.finish)
     if options.finish:
         job.finish()
+    if options.compact:
+        job.table.compact()
+
+
+def _require_option(options: Namespace, name: str, applies: bool) -> None:
+    if getattr(options, name) is not None and not applies:
+        raise SystemExit(f"--{name.replace('_', '-')} does not apply to {options.job}")
 
 
 def _mirror(spark: SparkSession, options: Namespace) -> None:
@@ -87,7 +104,7 @@ def _mirror(spark: SparkSession, options: Namespace) -> None:
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
-    """Publish a dataset's order outbox, its tier outbox, or the next tier of its roster."""
+    """Publish a dataset's order outbox, its tier outbox, its roster, or the roster's next tiers."""
     data = Dataset(spark, options.data)
     publisher = publishing.Publisher(_topics(spark, options), Folder(spark, options.quarantine))
     target = {name: value for name in ("topic", "partitions") if (value := getattr(options, name)) is not None}
@@ -96,6 +113,8 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
             publisher.orders(data.table("order_outbox"), options.part, **target)
         case "customers":
             publisher.tier_changes(data.table("tier_outbox"), options.part, **target)
+        case "roster":
+            publisher.roster(data.table("customer_roster"), options.part, **target)
         case "rotation":
             publisher.rotation(data.table("customer_roster"), options.at, options.part, **target)
 
@@ -171,15 +190,12 @@ def _run_jobs(jobs: Sequence[StreamingJob], once: bool) -> None:
     interrupted = threading.Event()
     for number in (signal.SIGINT, signal.SIGTERM):
         signal.signal(number, lambda *_: interrupted.set())
-    queries = [job.start() for job in jobs]
-    log.info("Started %s", ", ".join(job.name for job in jobs))
-    try:
+    with ExitStack() as stack:
+        queries = [stack.enter_context(job.running()) for job in jobs]
+        log.info("Started %s", ", ".join(job.name for job in jobs))
         while not interrupted.is_set() and not any(query.awaitTermination(1) for query in queries):
             pass
-    finally:
-        for query in queries:
-            query.stop()
-        log.info("Stopped")
+    log.info("Stopped")
 
 
 def _topics(spark: SparkSession, options: Namespace) -> Topics:
@@ -208,19 +224,27 @@ def _parser() -> ArgumentParser:
             add_options(subparser)
         return subparser.add_argument
 
-    add = command("stream", _stream, _topic_options, _streaming_options, _window_options)
-    add("job", nargs="?", default=DEFAULT_JOIN.name, choices=[*JOINS, *OTHER_STREAMING_JOBS])
+    add = command("stream", _stream, _topic_options, _streaming_options)
+    add("job", nargs="?", default=DEFAULT_JOIN.name, choices=list(STREAMING_JOBS))
     add("--finish", action="store_true", help="as --once, then release held results and end the job for good")
     add("--strict", action="store_true", help="stop at an invalid record instead of quarantining it")
     add("--trace", action="store_true", help="write a readable line per join result")
     add("--interval", type=seconds, default=Deployment.interval, help="seconds between micro-batches")
-    add("--salts", type=int, default=1, help="tasks over which the watermarked join spreads each customer")
+    add("--data", metavar="DIR", help="read a dataset's retained logs instead of the input topics")
+    add("--step-records", type=int, help="work off waiting input in saved steps of at most so many records")
+    add("--in-time-order", action="store_true", default=None, help="join waiting records by record time, not arrival")
+    add("--within", type=seconds, help="a window join's reach, in seconds")
+    add("--grace", type=seconds, help="the grace period of a window join or of order-bursts, in seconds")
+    add("--size", type=seconds, help="the length of the windows of order-bursts, in seconds")
+    add("--wait", type=seconds, help="how long an order of versioned-join waits, in seconds")
+    add("--compact", action="store_true", default=None, help="merge the upserts of the job's table after it stops")
+    add("--salts", type=int, help="tasks over which the watermarked join spreads each customer")
     add("--roster-from", metavar="DIR", help="dataset whose roster a new table join starts from")
 
     command("mirror", _mirror, _data_option, _topic_options, _streaming_options)
 
     add = command("publish", _publish, _data_option, _topic_options, _part_option)
-    add("what", choices=["orders", "customers", "rotation"])
+    add("what", choices=["orders", "customers", "roster", "rotation"])
     add("--quarantine", required=True, metavar="DIR", help="where incomplete rows go")
     add("--topic", help="instead of the standard input topic")
     add("--partitions", type=int, help="number of partitions of a folder topic")

@@ -75,7 +75,7 @@ def backfill(logs: Logs, out: Folder, job_names: Sequence[str] = tuple(JOINS)) -
     joins = [JOINS[name] for name in dict.fromkeys(job_names)]
     kinds = [[join for join in joins if join.windowed == windowed] for windowed in (True, False)]
     with scratch_scope():
-        records, rejects = separate(logs.decoded(), *PAYLOAD_COLUMNS)
+        records, rejects, _ = separate(logs.decoded(), *PAYLOAD_COLUMNS)
         side_by_side(
             out.spark,
             partial(VersionedTable(out / "rejects", REJECT).replace, rejects),

@@ -15,12 +15,13 @@ from timebraid.functions.shop import tier_or_unknown
 from timebraid.model import JOIN_WINDOW, POSITION
 from timebraid.operators.decoding import valid
 from timebraid.operators.lookup import look_up
+from timebraid.operators.sizing import broadcast_if_small
 from timebraid.operators.timeline import closest
 from timebraid.operators.window_join import window_join
 from timebraid.sources.dataset import Dataset
 from timebraid.sources.folder import Folder
 from timebraid.sources.logs import Logs, pair_positions, sides
-from timebraid.sources.scratch import scratch_folder, scratch_scope
+from timebraid.sources.scratch import scratch_folder, scratch_scope, stage
 from timebraid.sources.tables import AppendTable, VersionedTable
 
 
@@ -37,22 +38,24 @@ class DailyJob(ABC):
         self.records = AppendTable(home / "records", self.RECORDS, partition_by=["arrival_day", "record_day"])
 
     def catch_up(self, logs: Logs, through: date | None = None) -> None:
-        """Run, in order, every day up to ``through`` on which records arrived. The days must be over."""
-        days = logs.envelopes().select(utc_day("arrival_ts")).distinct().collect()
-        records = valid(logs.decoded(pieces=len(days)))
-        for (day,) in sorted(days):
-            if through is None or day <= through:
-                self.run(records, day)
-
-    def run(self, records: DataFrame, day: date) -> None:
-        """Take in those of the decoded ``records`` that arrived on ``day``, unless that day is done."""
-        if self.is_done(day):
-            return
-        start = datetime.combine(day, time(), timezone.utc)
-        arrived = (F.col("arrival_ts") >= start) & (F.col("arrival_ts") < start + timedelta(days=1))
-        self.records.append(records.where(arrived).withColumn("record_day", utc_day("record_ts")), str(day))
-        with scratch_scope():
-            self.update(self.records.read().where(F.col("arrival_day") <= day), day)
+        """Run, in order, every day up to ``through`` on which records arrived. The days must be over.
+
+        The logs are read once, and only from the end of the last stored day.
+        """
+        arrival, stored = F.col("arrival_ts"), self.records.parts()
+        new = valid(logs.decoded())
+        if stored:
+            new = new.where(arrival >= _end_of(date.fromisoformat(stored[-1])))
+        if through:
+            new = new.where(arrival < _end_of(through))
+        days = {"arrival_day": utc_day(arrival), "record_day": utc_day("record_ts")}
+        self.records.append_parts(new.withColumns(days))
+
+        records = self.records.read()
+        for day in map(date.fromisoformat, self.records.parts()):
+            if day <= (through or date.max) and not self.is_done(day):
+                with scratch_scope():
+                    self.update(records.where(F.col("arrival_day") <= day), day)
 
     @abstractmethod
     def is_done(self, day: date) -> bool:
@@ -112,18 +115,32 @@ class DailyEnrichment(DailyJob):
     def update(self, known: DataFrame, day: date) -> None:
         is_new = F.col("arrival_day") == day
         orders, history = sides(known, "record_ts")
-        # Today's tier records cannot affect a stored order from before the earliest of them.
         earliest = history.rows.where(is_new).agg(F.min("record_day")).first()[0] or date.max
-        recent = orders.with_rows(orders.rows.where(is_new | (F.col("record_day") >= earliest)))
-        found = look_up(recent, history, "customer_id", found=closest(F.struct("tier", is_new.alias("is_new"))))
-        affected = found.where(is_new | F.col("found.is_new")).withColumn("tier", tier_or_unknown("found.tier"))
-
-        stored = self.orders.read(only=lambda rows: rows.where(F.col("record_day") >= earliest))
-        rows = affected.join(stored.select(*POSITION, "first_tier"), list(POSITION), "left").withColumns(
+        asking = stage(self.orders_to_join(known.where(is_new | (F.col("record_day") >= earliest)), day))
+        customers = broadcast_if_small(asking.select("customer_id").distinct())
+        theirs = stage(history.rows.join(customers, "customer_id", "left_semi"))
+        latest = closest(F.struct("tier", is_new.alias("is_new")))
+        found = look_up(orders.with_rows(asking), history.with_rows(theirs), "customer_id", found=latest)
+        affected = stage(found.where(is_new | F.col("found.is_new")).withColumn("tier", tier_or_unknown("found.tier")))
+
+        def restated(rows: DataFrame) -> DataFrame:
+            positions = broadcast_if_small(affected.where(~is_new).select(*POSITION))
+            return rows.where(F.col("record_day") >= earliest).join(positions, list(POSITION), "left_semi")
+
+        first_tiers = self.orders.read(only=restated).select(*POSITION, "first_tier")
+        rows = affected.join(first_tiers, list(POSITION), "left").withColumns(
             {"first_day": F.col("arrival_day"), "first_tier": F.coalesce("first_tier", "tier")}
         )
         self.orders.upsert(rows, day.toordinal())
 
+    @staticmethod
+    def orders_to_join(known: DataFrame, day: date) -> DataFrame:
+        """The day's orders, and the earlier ones that a tier record of the day, of their own customer, precedes."""
+        is_new, is_order = F.col("arrival_day") == day, F.col("is_order")
+        reach = known.where(is_new & ~is_order).groupBy("customer_id").agg(F.min("record_ts").alias("since"))
+        earlier = known.where(is_order & ~is_new).join(broadcast_if_small(reach), "customer_id")
+        return known.where(is_order & is_new).unionByName(earlier.where("record_ts >= since").drop("since"))
+
 
 def incremental_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ten-second join day by day, finding each pair once even if its sides arrive days apart."""
@@ -144,3 +161,7 @@ def incremental_tier_restatement(spark: SparkSession, data_dir: str) -> DataFram
         F.col("tier").alias("final_tier"),
         (F.col("tier") != F.col("first_tier")).alias("restated"),
     )
+
+
+def _end_of(day: date) -> datetime:
+    return datetime.combine(day, time(), timezone.utc) + timedelta(days=1)

@@ -1,11 +1,8 @@
 """Turn the raw logs into typed tables and tidy logs, setting aside what cannot be decoded."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timebraid.functions.clock import utc_day
 from timebraid.functions.wire import encode
 from timebraid.model import (
     ARRIVAL_ORDER,
@@ -108,16 +105,16 @@ def write_typed_table(log: DataFrame, topic: str, out: Folder, strict: bool = Fa
 
 
 def write_standard_log(log: DataFrame, record_format: RecordFormat, out: Folder) -> DataFrame:
-    """Rewrite a log's values into ``out/log``; invalid ones other than null go to ``out/rejects``."""
+    """Rewrite a log's values into ``out/log``; invalid ones other than null go to ``out/rejects``.
+
+    Rewriting the result changes nothing, with one exception: a missing time that was filled in from
+    a record time before 1970 is not valid as a stated time, and would be set aside.
+    """
     standard = encode(F.struct(*record_format.columns, "payload_ts"), record_format)
     value = F.when(F.isnull("reason"), standard).otherwise(F.col("msg_value"))
     kept = F.isnull("reason") | F.isnull("msg_value")
-    # An earlier rewrite may have filled in the record time, which must pass however old it is.
-    too_early = (F.year(utc_day("payload_ts")) < record_format.first_year) & (F.col("payload_ts") != F.col("record_ts"))
-    reason = F.coalesce("reason", F.when(too_early, "bad_value"))
     with scratch_scope():
-        decoded = decode(spread(log), replace(record_format, first_year=1))
-        recoded = decoded.withColumn("reason", reason).withColumn("msg_value", value)
+        recoded = decode(spread(log), record_format).withColumn("msg_value", value)
         staged = stage(recoded.select(*ENVELOPE_COLUMNS, "reason"))
         Quarantine(out / "rejects").append(staged.where(~kept), "recoded")
         return (out / "log").write(staged.where(kept).drop("reason"))

@@ -2,15 +2,18 @@
 
 import logging
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timebraid.functions import shop, wire
-from timebraid.model import CUSTOMER, CUSTOMERS_TOPIC, ORDER, ORDERS_TOPIC, POSITION, RecordFormat
+from timebraid.model import CUSTOMER, CUSTOMERS_TOPIC, ENVELOPE, ORDER, ORDERS_TOPIC, POSITION, RecordFormat
 from timebraid.operators.timeline import Timeline, count_of
+from timebraid.session import side_by_side
 from timebraid.sources.dataset import Dataset
 from timebraid.sources.folder import Folder
+from timebraid.sources.logs import union
 from timebraid.sources.scratch import scratch_folder, scratch_scope, stage
 from timebraid.sources.tables import AppendTable
 from timebraid.sources.topics import FolderTopics, Topics
@@ -19,6 +22,28 @@ log = logging.getLogger(__name__)
 
 ORDER_PARTITIONS = 12
 CUSTOMER_PARTITIONS = 8
+ROTATION_TIME = datetime(2024, 1, 8, tzinfo=timezone.utc)
+
+
+class _Source(NamedTuple):
+    """A table to publish: which rows are ``complete``, the message ``fields`` to derive, and their ``turn``."""
+
+    name: str
+    rows: DataFrame
+    record_format: RecordFormat
+    complete: Column
+    fields: dict[str, Column]
+    turn: Column
+
+    def messages(self) -> DataFrame:
+        members = [*self.record_format.columns, "payload_ts"]
+        rows = self.rows.where(self.complete).distinct().withColumns(self.fields)
+        return stage(rows.select(*members, self.turn.alias("turn"))).select(
+            F.col(self.record_format.key_column).alias("msg_key"),
+            wire.encode(F.struct(*members), self.record_format).alias("msg_value"),
+            F.col("payload_ts").alias("record_ts"),
+            "turn",
+        )
 
 
 class PublishError(RuntimeError):
@@ -26,9 +51,10 @@ class PublishError(RuntimeError):
 
 
 class Publisher:
-    """Writes tables to topics, and their incomplete rows to ``quarantine/<topic>``.
+    """Writes tables to topics, and their incomplete rows to ``quarantine/<source>``.
 
-    Every call names a ``part``. Folder topics take each part once, however often it is published.
+    Every call names a ``part``, and returns the number of messages that it wrote. Folder topics take
+    each part of a source once: a repeat writes nothing, is logged as a warning, and returns None.
     """
 
     def __init__(self, topics: Topics, quarantine: Folder):
@@ -37,21 +63,28 @@ class Publisher:
 
     def orders(
         self, outbox: DataFrame, part: str, topic: str = ORDERS_TOPIC, partitions: int = ORDER_PARTITIONS
-    ) -> None:
+    ) -> int | None:
         """Publish each complete order once, keyed by its order id, in the order of its counter."""
         complete = _filled("customer_id", "product_id") & shop.finite("amount").isNotNull()
-        orders = self._complete_rows(outbox, complete, topic, part).withColumns(
-            {"order_id": shop.order_id(F.col("order_seq")), "payload_ts": F.col("created_ts")}
-        )
-        self._send(orders, ORDER, "order_seq", topic, partitions, part)
+        fields = {"order_id": shop.order_id(F.col("order_seq")), "payload_ts": F.col("created_ts")}
+        source = _Source("orders", outbox, ORDER, complete, fields, F.col("order_seq"))
+        return self._send(source, part, topic, partitions)
 
     def tier_changes(
         self, outbox: DataFrame, part: str, topic: str = CUSTOMERS_TOPIC, partitions: int = CUSTOMER_PARTITIONS
-    ) -> None:
+    ) -> int | None:
         """Publish each complete tier change once, keyed by customer, in the order of its counter."""
-        changes = self._complete_rows(outbox, _filled("customer_id", "tier"), topic, part)
-        dated = changes.withColumnRenamed("changed_ts", "payload_ts")
-        self._send(dated, CUSTOMER, "change_seq", topic, partitions, part)
+        fields = {"payload_ts": F.col("changed_ts")}
+        source = _Source("changes", outbox, CUSTOMER, _filled("customer_id", "tier"), fields, F.col("change_seq"))
+        return self._send(source, part, topic, partitions)
+
+    def roster(
+        self, roster: DataFrame, part: str, topic: str = CUSTOMERS_TOPIC, partitions: int = CUSTOMER_PARTITIONS
+    ) -> int | None:
+        """Publish the tier of every roster customer who has one, dated by the roster's last edit."""
+        fields = {"payload_ts": F.col("updated_ts")}
+        source = _Source("roster", roster, CUSTOMER, _filled("customer_id", "tier"), fields, F.xxhash64("customer_id"))
+        return self._send(source, part, topic, partitions)
 
     def rotation(
         self,
@@ -60,37 +93,37 @@ class Publisher:
         part: str,
         topic: str = CUSTOMERS_TOPIC,
         partitions: int = CUSTOMER_PARTITIONS,
-    ) -> None:
+    ) -> int | None:
         """Publish a change to the next tier for every roster customer, dated ``at``."""
-        changes = roster.select(
-            "customer_id",
-            shop.next_tier(F.col("tier")).alias("tier"),
-            F.lit(at).alias("payload_ts"),
-            F.xxhash64("customer_id").alias("turn"),
-        )
-        self._send(changes, CUSTOMER, "turn", topic, partitions, part)
+        fields = {"tier": shop.next_tier(F.col("tier")), "payload_ts": F.lit(at)}
+        source = _Source("rotation", roster, CUSTOMER, F.isnotnull("customer_id"), fields, F.xxhash64("customer_id"))
+        return self._send(source, part, topic, partitions)
 
-    def _complete_rows(self, outbox: DataFrame, complete: Column, topic: str, part: str) -> DataFrame:
-        AppendTable(self.quarantine / topic, outbox.schema).append(outbox.where(~complete).distinct(), part)
-        return outbox.where(complete).distinct()
+    def _send(self, source: _Source, part: str, topic: str, partitions: int) -> int | None:
+        name = source_part(source.name, part)
+        if self.topics.open(topic).has(name):
+            log.warning("Skipped part %s: %s holds it already", name, topic)
+            return None
 
-    def _send(
-        self, rows: DataFrame, record_format: RecordFormat, sequence: str, topic: str, partitions: int, part: str
-    ) -> None:
-        fields = [*record_format.columns, "payload_ts"]
+        incomplete = AppendTable(self.quarantine / source.name, source.rows.schema)
         try:
             with scratch_scope():
-                messages = stage(rows.select(*fields, sequence)).select(
-                    F.col(record_format.key_column).alias("msg_key"),
-                    wire.encode(F.struct(*fields), record_format).alias("msg_value"),
-                    F.col("payload_ts").alias("record_ts"),
-                    sequence,
+                messages, _ = side_by_side(
+                    source.rows.sparkSession,
+                    source.messages,
+                    lambda: incomplete.append(source.rows.where(~source.complete).distinct(), part),
                 )
-                self.topics.publish(topic, messages, [sequence], partitions, part)
+                written = self.topics.publish(topic, messages, ["turn"], partitions, name)
         except Exception as error:
-            log.error("Publishing part %s to %s failed", part, topic)
-            raise PublishError(f"could not publish part {part} to {topic}") from error
-        log.info("Published part %s to %s", part, topic)
+            log.error("Publishing part %s to %s failed", name, topic)
+            raise PublishError(f"could not publish part {name} to {topic}: {error}") from error
+        log.info("Published part %s to %s: %s messages", name, topic, written)
+        return written
+
+
+def source_part(source: str, part: str) -> str:
+    """The name of a part in its topic. Several sources write to one topic, and may use the same part names."""
+    return f"{source}-{part}"
 
 
 def publish_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,9 +143,7 @@ def publish_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select("msg_key", "key_position", "topic", *POSITION, *CUSTOMER.columns, "wire_time")
 
 
-def tier_rotation(
-    spark: SparkSession, data_dir: str, at: datetime = datetime(2024, 1, 8, tzinfo=timezone.utc)
-) -> DataFrame:
+def tier_rotation(spark: SparkSession, data_dir: str, at: datetime = ROTATION_TIME) -> DataFrame:
     """Move every roster customer to the next tier, and show the published changes."""
     roster = Dataset(spark, data_dir).table("customer_roster")
     publisher = scratch_publisher(spark)
@@ -123,6 +154,22 @@ def tier_rotation(
     )
 
 
+def seed_and_update_customers(spark: SparkSession, data_dir: str, at: datetime = ROTATION_TIME) -> DataFrame:
+    """Seed one customer log from the roster, append the tier outbox and a rotation, and read it back."""
+    data, publisher = Dataset(spark, data_dir), scratch_publisher(spark)
+    publisher.roster(data.table("customer_roster"), "all")
+    publisher.tier_changes(data.table("tier_outbox"), "all")
+    publisher.rotation(data.table("customer_roster"), at, "all")
+
+    topic = publisher.topics.open(CUSTOMERS_TOPIC)
+    parts = (topic.part(source_part(source, "all")).read(ENVELOPE) for source in ("roster", "changes", "rotation"))
+    messages = union(_parsed(part, CUSTOMER).withColumn("publish_no", F.lit(n)) for n, part in enumerate(parts, 1))
+    numbered = Timeline.of(messages, ["msg_key"], ["log_offset"]).with_running(key_position=count_of()).rows
+    return numbered.select(
+        "msg_key", "key_position", "publish_no", *POSITION, "tier", F.col("payload_ts").alias("customer_ts")
+    )
+
+
 def scratch_publisher(spark: SparkSession) -> Publisher:
     """A publisher whose topics last only as long as the application."""
     home = scratch_folder(spark, "published")
@@ -134,7 +181,11 @@ def _filled(first: str, second: str) -> Column:
 
 
 def _read_back(topics: Topics, topic: str, record_format: RecordFormat) -> DataFrame:
-    parsed = topics.open(topic).read().withColumn("message", F.from_json("msg_value", wire.wire_type(record_format)))
+    return _parsed(topics.open(topic).read(), record_format)
+
+
+def _parsed(records: DataFrame, record_format: RecordFormat) -> DataFrame:
+    parsed = records.withColumn("message", F.from_json("msg_value", wire.wire_type(record_format)))
     return parsed.select(
         "msg_key",
         "topic",

@@ -92,9 +92,10 @@ class BrokerTopics:
 
     def publish(
         self, topic: str, messages: DataFrame, sequence: Sequence[str], partitions: int, part: str
-    ) -> None:
+    ) -> int:
         """The broker assigns partitions and offsets; it keeps a key's order only within one sender."""
         self.open(topic).append(messages.repartition("msg_key").sortWithinPartitions(*sequence), part)
+        return messages.count()
 
     def interleave(self, records: DataFrame) -> DataFrame:
         """Merge the partitions as a consumer would: by record time, but each in offset order.

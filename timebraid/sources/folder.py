@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -53,6 +54,26 @@ class Folder:
         if target.exists() or not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def remove(self) -> None:
+        """Delete the folder. This is only for folders that the caller has made itself, in this run."""
+        self.file_system.delete(self.hadoop_path, True)
+
+    def read_text(self) -> str:
+        """The content of a small text file at the path."""
+        with closing(self.file_system.open(self.hadoop_path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small new file at the path."""
+        with closing(self.file_system.create(self.hadoop_path, False)) as stream:
+            stream.write(content)
+
+    def read_stream(self, schema: Schema) -> DataFrame:
+        """The Parquet files in and below the folder as a stream, from the first."""
+        # A file may be renamed into place long after it was written, so none is too old.
+        reader = self.spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+        return reader.parquet(self.create().path)
+
     def read(self, schema: Schema) -> DataFrame:
         """The Parquet files in the folder, under a declared schema."""
         return self.spark.read.schema(schema).parquet(self.path)

@@ -20,7 +20,7 @@ from timebraid.model import (
 from timebraid.operators.decoding import decode, valid
 from timebraid.operators.side import Side
 from timebraid.sources.folder import Folder
-from timebraid.sources.scratch import stage
+from timebraid.sources.scratch import stage, stage_observed
 from timebraid.sources.tables import AppendTable
 
 REJECT = f"{ENVELOPE}, reason string"
@@ -51,13 +51,10 @@ class Logs:
         """All records, valid or not, without decoding them."""
         return union(self.by_topic.values())
 
-    def decoded(self, pieces: int = 1) -> DataFrame:
-        """All records with ``is_order``, their payload columns and any ``reason`` to reject them.
-
-        A caller that will read them in several ``pieces``, such as days, says so to keep all cores busy.
-        """
+    def decoded(self) -> DataFrame:
+        """All records with ``is_order``, their payload columns and any ``reason`` to reject them."""
         return union(
-            decode(spread(log, pieces), self.formats[topic]).withColumn("is_order", F.lit(topic == ORDERS_TOPIC))
+            decode(spread(log), self.formats[topic]).withColumn("is_order", F.lit(topic == ORDERS_TOPIC))
             for topic, log in self.by_topic.items()
         )
 
@@ -77,8 +74,9 @@ class Quarantine(AppendTable):
 
     def screen(self, decoded: DataFrame, part: str, *columns: str) -> DataFrame:
         """Keep the invalid records as ``part``, and return the others as ``Logs.records`` does."""
-        records, rejects = separate(decoded, *columns)
-        self.append_if_any(rejects, part)
+        records, rejects, rejected = separate(decoded, *columns)
+        if rejected:
+            self.append(rejects, part)
         return records
 
 
@@ -90,11 +88,11 @@ def trimmed(decoded: DataFrame, *columns: str) -> DataFrame:
     return decoded.select(*kept, *evidence, "reason")
 
 
-def separate(decoded: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
-    """From one decoding pass: valid records as ``Logs.records`` gives them, and whole rejects."""
-    staged = stage(trimmed(decoded, *columns))
+def separate(decoded: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame, int]:
+    """From one decoding pass: valid records as ``Logs.records`` gives them, whole rejects, and their number."""
+    staged, seen = stage_observed(trimmed(decoded, *columns), rejects=F.count("reason"))
     rejects = staged.where(F.isnotnull("reason")).select(*ENVELOPE_COLUMNS, "reason")
-    return valid(staged).select(*_record_columns(columns)), rejects
+    return valid(staged).select(*_record_columns(columns)), rejects, seen["rejects"]
 
 
 def sides(records: DataFrame, clock: str) -> tuple[Side, Side]:
@@ -127,10 +125,10 @@ def union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
-def spread(log: DataFrame, pieces: int = 1) -> DataFrame:
+def spread(log: DataFrame) -> DataFrame:
     """Deal out a log whose scan would leave most cores idle, since decoding costs more than reading."""
     cores = log.sparkSession.sparkContext.defaultParallelism
-    if log.isStreaming or 2 * log.rdd.getNumPartitions() > cores * pieces:
+    if log.isStreaming or 2 * log.rdd.getNumPartitions() > cores:
         return log
     return log.repartition(cores, *POSITION)
 

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from timebraid.sources.folder import Folder
 
@@ -54,9 +54,16 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            folder.file_system.delete(folder.hadoop_path, True)
+            folder.remove()
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage; later passes read only the columns they need."""
     return (scratch_folder(rows.sparkSession, "stage") / "rows").write(rows, **SCRATCH_OPTIONS)
+
+
+def stage_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """As ``stage``, with aggregates of the rows that are taken during the write and cost no job."""
+    observation = Observation()
+    staged = stage(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return staged, observation.get

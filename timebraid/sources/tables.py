@@ -8,16 +8,17 @@ system must rename atomically, and a table has one writer at a time.
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from timebraid.operators.latest import keep_latest
 from timebraid.sources.folder import Folder, Schema
 
+_VERSION = StructField("_version", LongType())
+
 
 class AppendTable:
     """A table that grows by named parts, each of which is added once.
@@ -30,40 +31,55 @@ class AppendTable:
         self.schema = _struct(schema)
         self.partition_by = list(partition_by)
 
+    def part(self, name: str) -> Folder:
+        """The folder of a part."""
+        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
+            raise ValueError(f"a part's name must be letters and digits, joined by '.', '-' or '_': {name!r}")
+        return self.folder / (f"{self.partition_by[0]}={name}" if self.partition_by else name)
+
+    def parts(self) -> list[str]:
+        """The sorted names of the parts that have been added."""
+        return [name.rpartition("=")[2] for name in self.folder.names()]
+
     def has(self, part: str) -> bool:
         """Whether the part has been added."""
-        return (self.folder / self._folder_name(part)).exists()
+        return self.part(part).exists()
 
-    def append(self, rows: DataFrame, part: str) -> None:
-        """Add ``rows``, unless the part is already there."""
-        if not self.has(part):
-            stored = [name for name in self.schema.names if name not in self.partition_by[:1]]
-            _commit(rows.select(*stored), self.folder, self._folder_name(part), self.partition_by[1:])
+    def append(self, rows: DataFrame, part: str) -> bool:
+        """Add ``rows``, unless the part is already there, and say whether they were added."""
+        is_new = not self.has(part)
+        if is_new:
+            self.prepare(rows).move_to(self.part(part))
+        return is_new
 
     def append_if_any(self, rows: DataFrame, part: str) -> None:
         """As ``append``, for staged rows that are usually none and should then leave no empty part."""
         if not rows.isEmpty():
             self.append(rows, part)
 
+    def append_parts(self, rows: DataFrame) -> None:
+        """Add the rows of several parts of a partitioned table in one pass; in order, and without those it has."""
+        pending = _write_hidden(rows.select(*self.schema.names), self.folder, self.partition_by)
+        for name in pending.names():
+            if not (self.folder / name).exists():
+                (pending / name).move_to(self.folder / name)
+        pending.remove()
+
+    def prepare(self, rows: DataFrame) -> Folder:
+        """Write the rows of a part where readers do not see them yet."""
+        stored = [name for name in self.schema.names if name not in self.partition_by[:1]]
+        return _write_hidden(rows.select(*stored), self.folder, self.partition_by[1:])
+
     def read(self) -> DataFrame:
         """All rows added so far."""
         if not self.folder.exists():
-            return _no_rows(self.folder, self.schema)
+            return no_rows(self.folder.spark, self.schema)
         reader = self.folder.spark.read.schema(self.schema).option("recursiveFileLookup", not self.partition_by)
         return reader.parquet(self.folder.path).select(*self.schema.names)
 
     def read_stream(self) -> DataFrame:
         """The table as a stream, from its beginning. Micro-batches hold whole parts."""
-        reader = self.folder.spark.readStream.schema(self.schema)
-        # A part may be renamed into place long after it was written, so no file is too old.
-        return reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(
-            self.folder.create().path
-        )
-
-    def _folder_name(self, part: str) -> str:
-        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", part):
-            raise ValueError(f"a part's name must be letters and digits, joined by '.', '-' or '_': {part!r}")
-        return f"{self.partition_by[0]}={part}" if self.partition_by else part
+        return self.folder.read_stream(self.schema)
 
 
 class _Version(NamedTuple):
@@ -81,12 +97,11 @@ class VersionedTable:
     A job numbers versions by its own unit of work, such as a micro-batch or a day, and reads the
     table as it was before that number. Repeating the unit then sees and writes the same rows.
 
-    An upsert stores only the changed rows; after ``MAX_UPSERTS`` of them the next one stores the
-    merged table. Superseded versions are removed if this object wrote them, and otherwise left.
+    An upsert stores only the changed rows, and a reader merges them. ``compact`` spares readers that
+    work. Superseded versions are removed if this object wrote them, and otherwise left.
     """
 
-    MAX_UPSERTS = 16
-    KEPT_SNAPSHOTS = 3
+    KEPT_SNAPSHOTS = 2
 
     def __init__(self, folder: Folder, schema: Schema, key: Sequence[str] = ()):
         self.folder = folder
@@ -99,44 +114,37 @@ class VersionedTable:
         """The number of the newest version, or -1 if the table has never been written."""
         return max((version.number for version in self._versions()), default=-1)
 
-    def read(
-        self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
+    def read(self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The rows as of the newest version, or the newest one below ``before``.
 
         ``only`` narrows the stored rows before they are merged, which spares a shuffle of the
         whole table. It must keep or drop all rows of a key alike.
         """
-        versions = self._current(before)
-        layers = [
-            (self.folder / version.name).read(self.schema).withColumn("_version", F.lit(version.number))
-            for version in versions
-        ]
-        stored = reduce(DataFrame.unionByName, layers) if layers else _no_rows(self.folder, self.schema)
+        paths = [(self.folder / version.name).path for version in self._current(before)]
+        if not paths:
+            return no_rows(self.folder.spark, self.schema)
+        stored = self.folder.spark.read.schema(StructType([*self.schema, _VERSION])).parquet(*paths)
         if only:
             stored = only(stored)
-        if self.key and len(versions) > 1:
-            stored = keep_latest(stored, self.key, ["_version"])
-        return stored.drop("_version")
+        if len(paths) > 1:
+            stored = keep_latest(stored, self.key, [_VERSION.name])
+        return stored.select(*self.schema.names)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table, unless it has already reached ``version``."""
         self._write(rows, version, "snapshot")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert or overwrite ``rows``, one per key, unless the table has reached ``version``.
+        """Insert or overwrite ``rows``, one per key, unless the table has reached ``version``."""
+        if not self.key:
+            raise ValueError("a table without a key can only be replaced")
+        self._write(rows, version, "upsert" if self._versions() else "snapshot")
 
-        A table without a key inserts them all.
-        """
-        layers = len(self._current())
-        if 0 < layers <= self.MAX_UPSERTS:
-            self._write(rows, version, "upsert")
-            return
-        if layers:
-            old = self.read().withColumn("_is_new", F.lit(False))
-            new = rows.select(*self.schema.names, F.lit(True).alias("_is_new"))
-            rows = keep_latest(old.union(new), self.key, ["_is_new"]) if self.key else old.union(new)
-        self.replace(rows, version)
+    def compact(self) -> None:
+        """Store the merged rows as the newest version. This rewrites the table, so no job does it by itself."""
+        versions = self._current()
+        if len(versions) > 1:
+            self._commit(self.read(), _Version(versions[-1].number, "snapshot"))
 
     def _versions(self) -> list[_Version]:
         parts = (name.partition(".") for name in self.folder.names())
@@ -145,34 +153,38 @@ class VersionedTable:
     def _current(self, before: int | None = None) -> list[_Version]:
         """The newest snapshot below ``before``, and the upserts on top of it."""
         versions = [v for v in self._versions() if before is None or v.number < before]
-        start = max((v.number for v in versions if v.kind == "snapshot"), default=0)
-        return [version for version in versions if version.number >= start]
+        start = max((v for v in versions if v.kind == "snapshot"), default=None)
+        return [start, *(v for v in versions if v.number > start.number)] if start else []
 
     def _write(self, rows: DataFrame, number: int | None, kind: str) -> None:
         last = self.last_version
-        version = _Version(last + 1 if number is None else number, kind)
-        if version.number <= last:
-            return
-        _commit(rows.select(*self.schema.names), self.folder, version.name)
+        if number is None or number > last:
+            self._commit(rows, _Version(last + 1 if number is None else number, kind))
+
+    def _commit(self, rows: DataFrame, version: _Version) -> None:
+        numbered = rows.select(*self.schema.names, F.lit(version.number).cast("bigint").alias(_VERSION.name))
+        _write_hidden(numbered, self.folder).move_to(self.folder / version.name)
         self._written.append(version)
 
-        snapshots = [own.number for own in self._written if own.kind == "snapshot"]
-        if len(snapshots) >= self.KEPT_SNAPSHOTS:
-            while self._written[0].number < snapshots[-self.KEPT_SNAPSHOTS]:
-                superseded = self.folder / self._written.pop(0).name
-                superseded.file_system.delete(superseded.hadoop_path, True)
+        snapshots = [own for own in self._written if own.kind == "snapshot"]
+        while len(snapshots) >= self.KEPT_SNAPSHOTS and self._written[0] != snapshots[-self.KEPT_SNAPSHOTS]:
+            (self.folder / self._written.pop(0).name).remove()
+
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
-def _commit(rows: DataFrame, table: Folder, name: str, partition_by: Sequence[str] = ()) -> None:
+
+def _write_hidden(rows: DataFrame, table: Folder, partition_by: Sequence[str] = ()) -> Folder:
     pending = table / "_pending" / uuid.uuid4().hex
-    rows.write.partitionBy(*partition_by).parquet(pending.path)
-    pending.move_to(table / name)
+    try:
+        rows.write.partitionBy(*partition_by).parquet(pending.path)
+    except Exception:
+        pending.remove()
+        raise
+    return pending
 
 
 def _struct(schema: Schema) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-
-def _no_rows(folder: Folder, schema: StructType) -> DataFrame:
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return folder.spark.range(0).select(*nulls).limit(0)

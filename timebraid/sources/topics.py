@@ -1,5 +1,7 @@
 """Named logs of keyed messages, and their home on a file system."""
 
+import json
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -12,6 +14,8 @@ from timebraid.operators.timeline import Timeline, count_of, max_of
 from timebraid.sources.folder import Folder
 from timebraid.sources.tables import AppendTable
 
+_ENDS = "_next_offsets.json"
+
 
 class Topic(Protocol):
     """A log whose rows have at least ``msg_key``, ``msg_value`` and ``record_ts``."""
@@ -37,8 +41,11 @@ class Topics(Protocol):
 
     def publish(
         self, topic: str, messages: DataFrame, sequence: Sequence[str], partitions: int, part: str
-    ) -> None:
-        """Append new messages to an input topic, keeping each key's messages in ``sequence``."""
+    ) -> int | None:
+        """Append new messages to an input topic, keeping each key's messages in ``sequence``.
+
+        Returns their number, or None if the topic holds the part already.
+        """
 
     def interleave(self, records: DataFrame) -> DataFrame:
         """A batch of decoded records, with ``arrival_ts`` telling in which order to take them."""
@@ -55,12 +62,17 @@ class FolderTopics:
 
     def publish(
         self, topic: str, messages: DataFrame, sequence: Sequence[str], partitions: int, part: str
-    ) -> None:
+    ) -> int | None:
+        """Each part notes where the partitions end after it, so that the next one reads no records."""
         log = self.open(topic)
         if log.has(part):
-            return
-        records = place_in_log(messages, sequence, partitions, _next_offsets(log.read()))
-        log.append(records.withColumn("topic", F.lit(topic)), part)
+            return None
+        before = _stored_ends(log, partitions)
+        written = log.prepare(place_in_log(messages, sequence, partitions, before).withColumn("topic", F.lit(topic)))
+        after = before | _next_offsets(written.read(ENVELOPE))
+        (written / _ENDS).write_bytes(json.dumps([after[partition] for partition in range(partitions)]).encode())
+        written.move_to(log.part(part))
+        return after.total() - before.total()
 
     def interleave(self, records: DataFrame) -> DataFrame:
         return records
@@ -90,6 +102,19 @@ def place_in_log(
     return numbered.withColumn("log_offset", start + F.col("_number") - 1).drop("_number")
 
 
-def _next_offsets(log: DataFrame) -> dict[int, int]:
-    """Where each of the log's partitions continues."""
-    return dict(log.groupBy("log_partition").agg(F.max("log_offset") + 1).collect())
+def _stored_ends(log: AppendTable, partitions: int) -> Counter[int]:
+    """Where each partition continues. Only parts that were copied in, not published, have to be read for that."""
+    ends, copied = Counter(), []
+    for part in map(log.part, log.parts()):
+        if not (part / _ENDS).exists():
+            copied.append(part.path)
+            continue
+        noted = json.loads((part / _ENDS).read_text())
+        if len(noted) != partitions:
+            raise ValueError(f"the topic has {len(noted)} partitions; with {partitions} its keys would move")
+        ends |= Counter(dict(enumerate(noted)))
+    return ends | _next_offsets(log.folder.spark.read.schema(ENVELOPE).parquet(*copied)) if copied else ends
+
+
+def _next_offsets(records: DataFrame) -> Counter[int]:
+    return Counter(dict(records.groupBy("log_partition").agg(F.max("log_offset") + 1).collect()))

@@ -8,22 +8,24 @@ from pyspark.sql import functions as F
 from timebraid.functions.clock import shifted
 from timebraid.model import LOG_ARRIVAL_ORDER, NO_GRACE, ORDERS_TOPIC
 from timebraid.operators.anchored import anchored_windows
+from timebraid.operators.sizing import broadcast_if_small
 from timebraid.session import side_by_side
 from timebraid.sources.dataset import Dataset
 from timebraid.sources.logs import union
 from timebraid.sources.scratch import stage
-from timebraid.sources.tables import VersionedTable
-from timebraid.streaming.job import Deployment, RecordJob, of_customers_in
+from timebraid.sources.tables import AppendTable
+from timebraid.streaming.job import Deployment, RecordJob, part_name
+from timebraid.streaming.keyed_state import KeyedState
 from timebraid.streaming.replay import Replay
 
 _SUMMARY = "anchor_ts timestamp, orders bigint, last_ts timestamp, total_amount double"
 
 
 class BurstsJob(RecordJob):
-    """Upserts a row per anchored window into a stored table, from the moment that it opens.
+    """Appends a row per anchored window to a stored table, once, when the window has closed.
 
-    The state holds, per customer, the windows that can still take orders. There are at most
-    ``grace / size + 2`` of those.
+    A customer's stream time moves only with their own orders. The state holds, per customer, the
+    windows that can still take orders, ``grace / size + 2`` at most. They are written when the job finishes.
     """
 
     inputs = (ORDERS_TOPIC,)
@@ -40,8 +42,8 @@ class BurstsJob(RecordJob):
     ):
         super().__init__(deployment, name)
         self.size, self.grace = size, grace
-        self.table = VersionedTable(self.home / "table", self.SCHEMA, key=["customer_id", "anchor_ts"])
-        self.open_windows = VersionedTable(self.home / "open", self.STATE, key=["customer_id"])
+        self.table = AppendTable(self.home / "table", self.SCHEMA)
+        self.state = KeyedState(self.home / "open", self.STATE)
 
     def process(self, records: DataFrame, batch_id: int) -> None:
         orders = union([records.withColumn("orders", F.lit(1)), self._reopened(records, batch_id)])
@@ -55,15 +57,25 @@ class BurstsJob(RecordJob):
                 F.sum("amount").alias("total_amount"),
             )
         )
+        stream_times = windows.groupBy("customer_id").agg(F.max("last_ts").alias("stream_ts"))
+        timed = windows.join(broadcast_if_small(stream_times), "customer_id")
+        is_open = F.col("stream_ts") <= shifted("anchor_ts", self.size + self.grace)
+        summaries = F.collect_list(F.struct(*windows.drop("customer_id").columns)).alias("windows")
         side_by_side(
             self.spark,
-            lambda: self.table.upsert(windows, batch_id),
-            lambda: self.open_windows.upsert(self._still_open(windows), batch_id),
+            lambda: self.table.append(timed.where(~is_open), part_name(batch_id)),
+            lambda: self.state.put(timed.where(is_open).groupBy("customer_id").agg(summaries), batch_id),
         )
 
+    def release(self) -> None:
+        batch_id = self.next_batch_id
+        with self.state_open():
+            held = self.state.everything(batch_id)
+        self.table.append(held.select("customer_id", F.inline("windows")), part_name(batch_id))
+
     def _reopened(self, records: DataFrame, batch_id: int) -> DataFrame:
         """Two rows per open window that restore it and its stream time; they precede all arrivals."""
-        stored = self.open_windows.read(before=batch_id, only=of_customers_in(records))
+        stored = self.state.get(records, batch_id)
         first_and_last = F.stack(
             F.lit(2), "anchor_ts", "orders", "total_amount", "last_ts", F.lit(0).cast("bigint"), F.lit(0.0)
         )
@@ -73,15 +85,6 @@ class BurstsJob(RecordJob):
             .withColumn("log_offset", F.unix_micros("record_ts"))
         )
 
-    def _still_open(self, windows: DataFrame) -> DataFrame:
-        stream_times = windows.groupBy("customer_id").agg(F.max("last_ts").alias("stream_ts"))
-        return (
-            windows.join(stream_times, "customer_id")
-            .where(F.col("stream_ts") <= shifted("anchor_ts", self.size + self.grace))
-            .groupBy("customer_id")
-            .agg(F.collect_list(F.struct(*windows.drop("customer_id").columns)).alias("windows"))
-        )
-
 
 def stream_anchored_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order log into a table of each customer's five-second bursts of orders."""

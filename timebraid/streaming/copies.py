@@ -8,15 +8,18 @@ from timebraid.operators.decoding import decode
 from timebraid.session import side_by_side
 from timebraid.sources.dataset import Dataset
 from timebraid.sources.logs import fingerprint, union
-from timebraid.sources.scratch import scratch_folder
+from timebraid.sources.scratch import scratch_folder, stage
 from timebraid.sources.topics import FolderTopics
-from timebraid.streaming.job import AggregatingJob, Deployment, StreamingJob, part_name
+from timebraid.streaming.job import Deployment, RecordJob, StreamingJob, part_name
+from timebraid.streaming.keyed_state import KeyedState
 from timebraid.streaming.replay import Replay
 
 
 class MirrorJob(StreamingJob):
     """Appends every record of a streaming log, untouched, to the deployment's topic of that name."""
 
+    inputs = ()
+
     def __init__(self, deployment: Deployment, topic: str, source: DataFrame):
         super().__init__(deployment, f"mirror-{topic}")
         self.source = source
@@ -29,7 +32,7 @@ class MirrorJob(StreamingJob):
         self.output.append(batch, part_name(batch_id))
 
 
-class CleanOrdersJob(AggregatingJob):
+class CleanOrdersJob(RecordJob):
     """Passes on only the first arrival among valid orders with the same key, value and record time.
 
     ``dropDuplicates`` would keep an arbitrary copy within a micro-batch, and send a storm of retries
@@ -43,13 +46,18 @@ class CleanOrdersJob(AggregatingJob):
     def __init__(self, deployment: Deployment, name: str = "clean-orders"):
         super().__init__(deployment, name)
         self.output = self.open_output(ENVELOPE)
-
-    def aggregate(self, records: DataFrame) -> DataFrame:
-        firsts = records.groupBy(fingerprint()).agg(F.min(F.struct(*LOG_ARRIVAL_ORDER)).alias("first"))
-        return firsts.select(*(f"first.{name}" for name in POSITION))
-
-    def apply(self, records: DataFrame, updates: DataFrame, batch_id: int) -> None:
-        self.output.append(records.join(updates, list(POSITION), "left_semi"), part_name(batch_id))
+        passed = "fingerprint binary, log_partition bigint, log_offset bigint"
+        self.state = KeyedState(self.home / "passed", passed, key="fingerprint")
+
+    def process(self, records: DataFrame, batch_id: int) -> None:
+        first = F.min_by(F.struct(*ENVELOPE_COLUMNS), F.struct(*LOG_ARRIVAL_ORDER))
+        firsts = stage(records.groupBy(fingerprint()).agg(first.alias("first")).select("fingerprint", "first.*"))
+        unseen = firsts.join(self.state.get(firsts, batch_id), "fingerprint", "left_anti")
+        side_by_side(
+            self.spark,
+            lambda: self.output.append(unseen, part_name(batch_id)),
+            lambda: self.state.put(unseen, batch_id),
+        )
 
 
 def topic_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """A left window join on Spark's own watermarks, which keeps going while one input is silent."""
 
+import json
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,17 @@ from timebraid.joins import RESULT, Join
 from timebraid.model import CUSTOMERS_TOPIC, JOIN_WINDOW, NO_GRACE, ORDERS_TOPIC, POSITION
 from timebraid.operators.decoding import valid
 from timebraid.operators.side import Side
-from timebraid.operators.window_join import window_join
+from timebraid.operators.window_join import held_left_records, window_join
+from timebraid.session import configured, side_by_side
 from timebraid.sources.dataset import Dataset
-from timebraid.sources.logs import union
+from timebraid.sources.logs import PAYLOAD_COLUMNS, RECORD, trimmed, union
+from timebraid.sources.tables import AppendTable
 from timebraid.streaming.job import Deployment, StreamingJob, part_name
 from timebraid.streaming.replay import Replay
 
 WATERMARKED_LEFT = Join("customer-orders-watermarked-left", windowed=True, how="left")
+DEFAULT_SALTS = 8
+
 _KEPT = ("customer_id", "record_ts", *POSITION)
 
 
@@ -24,7 +29,7 @@ class WatermarkJoinJob(StreamingJob):
 
     By default Spark follows the slower input, so a silent customer topic holds back every unmatched
     order. With ``release_when_idle`` it follows the faster one. The price is that the records which
-    the silent input delivers afterwards are dropped as late.
+    the silent input delivers afterwards are too late for the join. They go to the table ``late``.
 
     ``salts`` spreads each customer's orders over that many tasks, and is fixed at the first start.
     """
@@ -37,11 +42,12 @@ class WatermarkJoinJob(StreamingJob):
         within: timedelta = JOIN_WINDOW,
         grace: timedelta = NO_GRACE,
         release_when_idle: bool = True,
-        salts: int = 1,
+        salts: int = DEFAULT_SALTS,
     ):
         super().__init__(deployment, WATERMARKED_LEFT.name)
         self.within, self.grace, self.release_when_idle, self.salts = within, grace, release_when_idle, salts
         self.output = self.open_output(RESULT)
+        self.late = AppendTable(self.home / "late", f"{RECORD}, batch_id bigint")
 
     def settings(self) -> dict[str, str]:
         policy = "max" if self.release_when_idle else "min"
@@ -54,23 +60,54 @@ class WatermarkJoinJob(StreamingJob):
         orders = side(ORDERS_TOPIC, "order", "order_id", "product_id", "amount", "payload_ts")
         customers = side(CUSTOMERS_TOPIC, "customer", "tier")
         joined = window_join(orders, customers, "customer_id", self.within, "left", self.grace, self.salts)
-        return union([joined, self.decoded_inputs().where(F.isnotnull("reason")).select(*self.quarantine.schema.names)])
+        # The join has no output for what it drops, so all records travel beside it, at the price of a second decoding.
+        return union([joined, trimmed(self.decoded_inputs(), *PAYLOAD_COLUMNS)])
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.append_if_any(batch.where(F.isnotnull("reason")), part_name(batch_id))
-        self.output.append(WATERMARKED_LEFT.messages(valid(batch), batch_id), part_name(batch_id))
-
-
-def stream_idle_input_release(spark: SparkSession, data_dir: str) -> DataFrame:
+        part, results = part_name(batch_id), batch.where(F.isnotnull("order"))
+        dropped = valid(batch).where(F.unix_micros("record_ts") <= self._late_limit_us(batch_id))
+        side_by_side(
+            self.spark,
+            lambda: self.quarantine.append_if_any(batch.where(F.isnotnull("reason")), part),
+            lambda: self.late.append_if_any(dropped.withColumn("batch_id", F.lit(batch_id).cast("bigint")), part),
+            lambda: self.output.append(WATERMARKED_LEFT.messages(results, batch_id), part),
+        )
+
+    def release(self) -> None:
+        batch_id = self.next_batch_id
+        if batch_id == 0:
+            return
+        with configured(self.spark, self.settings()):
+            held = held_left_records(self.spark, self.progress.path).select(F.struct("*").alias("order"), *POSITION)
+            written = self.output.read().select("order_partition", "order_offset").toDF(*POSITION)
+            nobody = F.lit(None).cast(self._stream.schema["customer"].dataType)
+            unmatched = held.join(written, list(POSITION), "left_anti").withColumn("customer", nobody)
+            self.output.append(WATERMARKED_LEFT.messages(unmatched, batch_id), part_name(batch_id))
+
+    def _late_limit_us(self, batch_id: int) -> int:
+        """Spark drops a record at or before the watermark of the previous micro-batch, as its checkpoint states it."""
+        if batch_id == 0:
+            return 0
+        _version, metadata, *_ = (self.progress / "offsets" / str(batch_id - 1)).read_text().splitlines()
+        return 1_000 * json.loads(metadata)["batchWatermarkMs"]
+
+
+def stream_idle_input_release(
+    spark: SparkSession, data_dir: str, every: timedelta = timedelta(days=4), release_when_idle: bool = True
+) -> DataFrame:
     """Stream both logs through the left join that does not wait for a silent input.
 
-    The result is what the job has written when the input falls quiet, with the micro-batch that
-    wrote it. Unmatched orders of the last twenty seconds are still held.
+    The logs are delivered in periods of ``every`` by arrival time, and the customer topic is silent
+    during the second. The result has every valid order, with the micro-batch that wrote it and its
+    ``outcome``: once per partner if it ``matched``, or else once as ``unmatched`` or ``late``.
     """
-    replay = Replay(Dataset(spark, data_dir).logs())
-    job = WatermarkJoinJob(replay.deployment)
-    replay.run(job)
+    replay = Replay(Dataset(spark, data_dir).logs(), every=every)
+    job = WatermarkJoinJob(replay.deployment, release_when_idle=release_when_idle)
+    replay.run(job, interrupted=[CUSTOMERS_TOPIC])
+
     kept = ("order_partition", "order_offset", "customer_partition", "customer_offset", "batch_id")
-    return WATERMARKED_LEFT.decode(job.output.read(), *kept).select(
-        *kept, "order_id", "customer_id", "customer_tier", F.isnotnull("customer_offset").alias("matched")
-    )
+    outcome = F.when(F.isnotnull("customer_offset"), "matched").otherwise("unmatched").alias("outcome")
+    written = WATERMARKED_LEFT.decode(job.output.read(), *kept).select("*", outcome)
+    late = job.late.read().where("is_order").withColumnsRenamed(dict(zip(POSITION, kept)))
+    orders = union([written, late.withColumn("outcome", F.lit("late"))])
+    return orders.select(*kept, "order_id", "customer_id", "customer_tier", "outcome")

@@ -1,7 +1,8 @@
 """What all streaming jobs share: a name that places their output and state, and a life cycle."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass, field
 from datetime import timedelta
 from functools import cached_property
@@ -14,13 +15,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from timebraid.functions.clock import micros
 from timebraid.joins import output_topic
 from timebraid.model import CUSTOMERS_TOPIC, INPUT_FORMATS, ORDERS_TOPIC, RecordFormat
-from timebraid.operators.decoding import stop_on_invalid, valid
-from timebraid.operators.sizing import broadcast_if_small, estimated_bytes
+from timebraid.operators.decoding import stop_on_invalid
 from timebraid.session import configured, side_by_side
 from timebraid.sources.folder import Folder
-from timebraid.sources.logs import PAYLOAD_COLUMNS, Logs, Quarantine, separate, trimmed
+from timebraid.sources.logs import PAYLOAD_COLUMNS, Logs, Quarantine, separate, trimmed, union
 from timebraid.sources.scratch import scratch_scope, stage
 from timebraid.sources.topics import Topic, Topics
+from timebraid.streaming.backlog import Backlog
+from timebraid.streaming.inbox import Inbox
+from timebraid.streaming.keyed_state import KeyedState
 
 # Spark's own state is kept off the heap, and a checkpoint stores only what changed in it.
 STATE_SETTINGS = {
@@ -31,8 +34,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Narrowing a stored table takes two small jobs, which pay off if it is this much larger than the batch.
-_NARROWING_RATIO = 16
+_UNTIL_CAUGHT_UP = {"availableNow": True}
+_WITHOUT_PAUSE = {"processingTime": "0 seconds"}
 
 
 @dataclass(frozen=True)
@@ -48,6 +51,9 @@ class Deployment:
         state_partitions: Partitions of Spark's state store, fixed at a job's first start. The
             default is the session's number of shuffle partitions.
         formats: What counts as a valid payload in each input topic.
+        step_records: The most records, of all input topics together, that a micro-batch may take.
+            The number may change between runs, but whether there is one is fixed at the first start.
+        source: Gives the stream of an input topic, if that is not to be read from ``topics``.
     """
 
     topics: Topics
@@ -57,6 +63,17 @@ class Deployment:
     trace: bool = False
     state_partitions: int | None = None
     formats: Mapping[str, RecordFormat] = field(default_factory=INPUT_FORMATS.copy)
+    step_records: int | None = None
+    source: Callable[[str], DataFrame] | None = None
+
+    def input_stream(self, topic: str) -> DataFrame:
+        """An input topic as a stream, from its earliest record."""
+        return self.source(topic) if self.source else self.topics.open(topic).read_stream()
+
+    def state_settings(self) -> dict[str, str]:
+        """Session settings for a query that uses Spark's state store."""
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        return STATE_SETTINGS | partitions
 
 
 class StreamingJob(ABC):
@@ -70,13 +87,16 @@ class StreamingJob(ABC):
     output_mode = "append"
     uses_state_store = False
 
-    def __init__(self, deployment: Deployment, name: str):
+    def __init__(self, deployment: Deployment, name: str, clock: str = "arrival_ts"):
         self.deployment = deployment
-        self.name = name
+        self.name, self.clock = name, clock
         self.home = deployment.state / name
         self.spark = self.home.spark
         self.quarantine = Quarantine(self.home / "rejects")
         self.output: Topic | None = None
+        self.state: KeyedState | None = None
+        takes_steps = deployment.step_records is not None and self.inputs
+        self.backlog = Backlog(self.home / "backlog", deployment.step_records, clock) if takes_steps else None
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -91,23 +111,18 @@ class StreamingJob(ABC):
 
     def settings(self) -> dict[str, str]:
         """Session settings that apply to this job's query only."""
-        if not self.uses_state_store:
-            return {}
-        partitions = self.deployment.state_partitions
-        return STATE_SETTINGS | ({"spark.sql.shuffle.partitions": str(partitions)} if partitions else {})
+        return self.deployment.state_settings() if self.uses_state_store else {}
 
-    def start(self) -> StreamingQuery:
-        """Run until the returned query is stopped."""
-        interval = f"{micros(self.deployment.interval)} microseconds"
-        return self._start(self._writer.trigger(processingTime=interval))
+    @contextmanager
+    def running(self) -> Iterator[StreamingQuery]:
+        """Run inside the block, and stop cleanly after it. The query that is given fails if the job does."""
+        with self._run({"processingTime": f"{micros(self.deployment.interval)} microseconds"}) as query:
+            yield query
 
     def catch_up(self) -> None:
         """Handle everything that the inputs hold now, then stop."""
-        query = self._start(self._writer.trigger(availableNow=True))
-        try:
+        with self._run(_UNTIL_CAUGHT_UP) as query:
             query.awaitTermination()
-        finally:
-            query.stop()
 
     def finish(self) -> None:
         """Declare that the input of a caught-up job has ended for good, and release what it holds."""
@@ -115,46 +130,107 @@ class StreamingJob(ABC):
         with scratch_scope():
             self.release()
 
+    @contextmanager
+    def state_open(self) -> Iterator[None]:
+        """Keep the job's keyed state loaded inside the block, however often the job starts and stops there."""
+        if self.state is None or self.state.query:
+            yield
+            return
+        self.state.open(self.deployment.state_settings())
+        try:
+            yield
+            if not self.finished:
+                self.state.flush(self.next_batch_id)
+        finally:
+            self.state.close()
+
     @property
     def finished(self) -> bool:
         """Whether the end of the input has been declared."""
         return (self.home / "finished").exists()
 
+    @property
+    def progress(self) -> Folder:
+        """Spark's checkpoint of the job."""
+        return self.home / "progress"
+
+    @property
+    def next_batch_id(self) -> int:
+        """The number of the first micro-batch that has not been committed."""
+        return max(map(int, (self.progress / "commits").names()), default=-1) + 1
+
     def open_output(self, schema: str) -> Topic:
         """The job's own topic."""
         return self.deployment.topics.open(output_topic(self.name), schema)
 
     def decoded_inputs(self, *topics: str) -> DataFrame:
         """Input topics as one stream of decoded records, each with any ``reason`` to reject it."""
-        streams = {topic: self.deployment.topics.open(topic).read_stream() for topic in topics or self.inputs}
+        streams = {topic: self._input_streams[topic] for topic in topics or self.inputs}
         decoded = Logs(streams, self.deployment.formats).decoded()
         return stop_on_invalid(decoded) if self.deployment.strict else decoded
 
     @cached_property
-    def _writer(self) -> DataStreamWriter:
+    def _input_streams(self) -> dict[str, DataFrame]:
+        if not self.backlog:
+            return {topic: self.deployment.input_stream(topic) for topic in self.inputs}
+        steps = self.backlog.inbox.stream()
+        return {topic: steps.where(F.col("topic") == topic) for topic in self.inputs}
+
+    @cached_property
+    def _stream(self) -> DataFrame:
+        return self.stream()
+
+    @contextmanager
+    def _run(self, trigger: dict) -> Iterator[StreamingQuery]:
+        """Start the job's queries, and give the one that reads the input topics on the trigger."""
+        self._require_startable()
+        with self.state_open(), ExitStack() as stack:
+            if not self.backlog:
+                yield stack.enter_context(self._handling(trigger))
+                return
+            stack.callback(self.backlog.inbox.sweep)
+            steps = stack.enter_context(self._handling(_WITHOUT_PAUSE))
+            yield stack.enter_context(self._cutting(steps, trigger))
+
+    def _handling(self, trigger: dict) -> AbstractContextManager[StreamingQuery]:
         def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
+            if self.backlog:
+                self.backlog.inbox.sweep()
             with scratch_scope():
                 # Spark's state advances as a batch is read, so it must be read exactly once, and
                 # also when its writes turn out to have been done before.
                 self.handle(stage(batch) if self.uses_state_store else batch, batch_id)
 
+        writer = self._stream.writeStream.outputMode(self.output_mode).foreachBatch(handle_in_scope)
+        return self._started(writer.trigger(**trigger), self.progress, self.settings() | Inbox.SETTINGS)
+
+    def _cutting(self, steps: StreamingQuery, trigger: dict) -> AbstractContextManager[StreamingQuery]:
+        def work_off(batch: DataFrame, number: int) -> None:
+            records = batch.withColumn("is_order", F.col("topic") == ORDERS_TOPIC)
+            self.backlog.work_off(self.deployment.topics.interleave(records), number, steps)
+
+        inputs = union(self.deployment.input_stream(topic).withColumn("topic", F.lit(topic)) for topic in self.inputs)
+        writer = inputs.writeStream.foreachBatch(work_off)
+        return self._started(writer.trigger(**trigger), self.backlog.folder / "progress", {})
+
+    @contextmanager
+    def _started(self, writer: DataStreamWriter, checkpoint: Folder, settings: dict) -> Iterator[StreamingQuery]:
         # The suffix lets several deployments of one job run in the same session.
-        query_name = f"{self.name}@{crc32(self.home.path.encode()):08x}"
-        return (
-            self.stream()
-            .writeStream.queryName(query_name)
-            .outputMode(self.output_mode)
-            .option("checkpointLocation", (self.home / "progress").path)
-            .foreachBatch(handle_in_scope)
-        )
-
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        name = f"{self.name}@{crc32(checkpoint.path.encode()):08x}"
+        with configured(self.spark, settings):
+            query = writer.queryName(name).option("checkpointLocation", checkpoint.path).start()
+        try:
+            yield query
+        finally:
+            query.stop()
+
+    def _require_startable(self) -> None:
         if self.finished:
             raise RuntimeError(f"{self.name} has finished; more input would contradict its last results")
-        if self.output and self.output.has(part_name(0)) and not (self.home / "progress").exists():
+        if self.output and self.output.has(part_name(0)) and not self.progress.exists():
             raise RuntimeError(f"{self.name} has output but no saved progress; new results would pass for repeats")
-        with configured(self.spark, self.settings()):
-            return writer.start()
+        if self.progress.exists() and bool(self.backlog) != (self.home / "backlog").exists():
+            raise RuntimeError(f"{self.name} cannot begin or cease to take steps; it would read its input again")
 
 
 class RecordJob(StreamingJob):
@@ -162,7 +238,7 @@ class RecordJob(StreamingJob):
 
     Spark's stateful operators see a micro-batch as an unordered set, or hand all of a key's rows
     to one task. These jobs run the batch operators on each micro-batch instead, which keep the
-    order and split hot keys, and store the little that the next micro-batch needs as a table.
+    order and split hot keys, and look up what earlier micro-batches left for its keys.
     """
 
     columns: tuple[str, ...] = PAYLOAD_COLUMNS
@@ -175,59 +251,17 @@ class RecordJob(StreamingJob):
         return trimmed(self.decoded_inputs(), *self.columns)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        records, rejects = separate(batch, *self.columns)
-        side_by_side(
-            self.spark,
-            lambda: self.process(self.deployment.topics.interleave(records), batch_id),
-            lambda: self.quarantine.append_if_any(rejects, part_name(batch_id)),
-        )
-
-
-class AggregatingJob(StreamingJob):
-    """A job that keeps an aggregate of the valid input records in Spark's state store.
-
-    The records travel beside the aggregate's updates in one query, so that a single checkpoint
-    covers the results and the quarantine.
-    """
+        records, rejects, rejected = separate(batch, *self.columns)
+        actions = [lambda: self.process(self.in_arrival_order(records), batch_id)]
+        if rejected:
+            actions.append(lambda: self.quarantine.append(rejects, part_name(batch_id)))
+        side_by_side(self.spark, *actions)
 
-    output_mode = "update"
-    uses_state_store = True
-    columns: tuple[str, ...] = ()
-
-    @abstractmethod
-    def aggregate(self, records: DataFrame) -> DataFrame:
-        """The streaming aggregation."""
-
-    @abstractmethod
-    def apply(self, records: DataFrame, updates: DataFrame, batch_id: int) -> None:
-        """Write what follows from a micro-batch's valid records and the groups that they touched."""
-
-    def stream(self) -> DataFrame:
-        decoded = self.decoded_inputs()
-        updates = self.aggregate(valid(decoded)).select(F.struct("*").alias("update"))
-        return trimmed(decoded, *self.columns).unionByName(updates, allowMissingColumns=True)
-
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        is_update = F.isnotnull("update")
-        self.quarantine.append_if_any(batch.where(F.isnotnull("reason")), part_name(batch_id))
-        self.apply(valid(batch.where(~is_update)).drop("update"), batch.where(is_update).select("update.*"), batch_id)
+    def in_arrival_order(self, records: DataFrame) -> DataFrame:
+        """The records with the ``arrival_ts`` by which they are taken; those of a step have it already."""
+        return records if self.backlog else self.deployment.topics.interleave(records)
 
 
 def part_name(batch_id: int) -> str:
     """The name under which a micro-batch appends to a log."""
     return f"batch-{batch_id:012d}"
-
-
-def of_customers_in(records: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A filter for stored tables that keeps at least the customers who occur in ``records``.
-
-    It spares a small micro-batch the shuffle of a large table, and passes a smaller table whole.
-    """
-    customers = records.select("customer_id").distinct()
-
-    def narrow(stored: DataFrame) -> DataFrame:
-        if estimated_bytes(stored) <= _NARROWING_RATIO * estimated_bytes(customers):
-            return stored
-        return stored.join(broadcast_if_small(customers), "customer_id", "left_semi")
-
-    return narrow

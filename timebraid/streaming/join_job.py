@@ -9,10 +9,13 @@ from timebraid.streaming.job import Deployment, RecordJob, part_name
 
 
 class JoinJob(RecordJob):
-    """A job that reads both input topics and appends a join's messages to its output topic."""
+    """A job that reads both input topics and appends a join's messages to its output topic.
 
-    def __init__(self, deployment: Deployment, join: Join):
-        super().__init__(deployment, join.name)
+    With ``in_time_order``, the records that are waiting are taken by record time, not by arrival.
+    """
+
+    def __init__(self, deployment: Deployment, join: Join, in_time_order: bool = False):
+        super().__init__(deployment, join.name, "record_ts" if in_time_order else "arrival_ts")
         self.join = join
         self.output = self.open_output(RESULT)
         self.trace = AppendTable(self.home / "trace", "line string")

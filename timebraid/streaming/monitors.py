@@ -23,6 +23,7 @@ class MonitorJob(StreamingJob):
     only a row per hour and group.
     """
 
+    inputs = ()
     output_mode = "update"
     uses_state_store = True
 

@@ -1,71 +1,76 @@
 """Feed retained logs to streaming jobs, piece by piece, as if they were arriving now."""
 
-from collections.abc import Iterator, Sequence
-from datetime import datetime
+from collections.abc import Collection, Iterator, Sequence
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from timebraid.functions.clock import floor_to, micros
 from timebraid.sources.folder import Folder
 from timebraid.sources.logs import Logs, spread, union
 from timebraid.sources.scratch import SCRATCH_OPTIONS, scratch_folder
 from timebraid.sources.topics import FolderTopics
 from timebraid.streaming.job import Deployment, StreamingJob
 
-# A delivery gives each core about this many records, which bounds the work that a failure undoes.
-RECORDS_PER_CORE = 2_000_000
-
 
 class Replay:
     """A scratch deployment whose input topics fill up from retained logs, in the order of a clock.
 
     Files of a retained log are in no particular order, so the records are first dealt into
-    deliveries. These end at the given ``cuts``, or else are of equal size and at least ``deliveries``
-    in number. The jobs stop after every delivery and resume from their checkpoints for the next.
+    deliveries. These end at the given ``cuts``, or else at the multiples of ``every`` since the epoch.
+    Neither the amount of data nor the cluster has a say in them. The jobs stop after every delivery
+    and resume from their checkpoints for the next.
     """
 
     def __init__(
-        self, logs: Logs, clock: str = "arrival_ts", cuts: Sequence[datetime] = (), deliveries: int = 2
+        self,
+        logs: Logs,
+        clock: str = "arrival_ts",
+        cuts: Sequence[datetime] = (),
+        every: timedelta = timedelta(weeks=1),
     ):
-        records = logs.envelopes()
+        records = union(spread(log).withColumn("to", F.lit(topic)) for topic, log in logs.by_topic.items())
         home = scratch_folder(records.sparkSession, "replay")
         cores = home.spark.sparkContext.defaultParallelism
         self._topics, self._waiting = home / "topics", home / "waiting"
         self.deployment = Deployment(FolderTopics(self._topics), home / "state", state_partitions=cores)
 
-        starts = [F.lit(cut) for cut in cuts] or _even_cuts(records, clock, deliveries, cores)
-        delivery = F.size(F.filter(F.array(*starts).cast("array<timestamp>"), lambda cut: cut <= F.col(clock)))
-        self._deliveries = len(starts) + 1
-        self._delivered: list[Folder] = []
-        dealt = union(spread(log).withColumn("to", F.lit(topic)) for topic, log in logs.by_topic.items())
-        writer = dealt.withColumn("delivery", delivery).write.options(**SCRATCH_OPTIONS)
+        if cuts:
+            delivery = sum((F.col(clock) >= cut).cast("int") for cut in cuts)
+        else:
+            delivery = floor_to(F.unix_micros(clock), micros(every))
+        writer = records.withColumn("delivery", delivery).write.options(**SCRATCH_OPTIONS)
         writer.partitionBy("delivery", "to").parquet(self._waiting.path)
+        written = sorted(int(name.removeprefix("delivery=")) for name in self._waiting.names())
+        self._deliveries = [self._waiting / f"delivery={key}" for key in (range(len(cuts) + 1) if cuts else written)]
+        self._delivered: list[Folder] = []
 
-    def deliver(self) -> Iterator[int]:
-        """Append one delivery after another to the input topics, pausing after each."""
-        for number in range(self._deliveries):
-            delivery = self._waiting / f"delivery={number}"
+    def deliver(self, interrupted: Collection[str] = ()) -> Iterator[int]:
+        """Append one delivery after another to the input topics, pausing after each.
+
+        The ``interrupted`` topics are silent during the second delivery, and make up for it with the next.
+        """
+        due: dict[int, list[tuple[Folder, Folder]]] = {number: [] for number in range(len(self._deliveries))}
+        for number, delivery in enumerate(self._deliveries):
             for name in delivery.names():
-                part = self._topics / name.removeprefix("to=") / f"delivery-{number:06d}"
-                (delivery / name).move_to(part)
+                topic = name.removeprefix("to=")
+                delay = 1 if number == 1 and topic in interrupted else 0
+                part = self._topics / topic / f"delivery-{number:06d}"
+                due.setdefault(number + delay, []).append((delivery / name, part))
+        for number, moves in sorted(due.items()):
+            for waiting, part in moves:
+                waiting.move_to(part)
                 self._delivered.append(part)
             yield number
 
-    def run(self, job: StreamingJob, *downstream: StreamingJob) -> None:
-        """Take a job to the end of the input, then the jobs that read its output, and drop the deliveries."""
-        for _ in self.deliver():
-            job.catch_up()
-        job.finish()
+    def run(self, job: StreamingJob, *downstream: StreamingJob, interrupted: Collection[str] = ()) -> None:
+        """Take a job to the end of the input, followed by the jobs that read its output, and drop the deliveries."""
+        with job.state_open():
+            for _ in self.deliver(interrupted):
+                for each in (job, *downstream):
+                    each.catch_up()
+            job.finish()
         for reader in downstream:
             reader.catch_up()
         for part in self._delivered:
-            part.file_system.delete(part.hadoop_path, True)
-
-
-def _even_cuts(records: DataFrame, clock: str, at_least: int, cores: int) -> list[Column]:
-    deliveries = max(at_least, -(-records.count() // (cores * RECORDS_PER_CORE)))
-    shares = [number / deliveries for number in range(1, deliveries)]
-    if not shares:
-        return []
-    instants = records.agg(F.percentile_approx(F.unix_micros(clock), shares, 20 * deliveries)).first()[0]
-    return [F.timestamp_micros(F.lit(instant)) for instant in instants or []]
+            part.remove()

@@ -14,56 +14,53 @@ from timebraid.operators.side import Side
 from timebraid.plans.publishing import scratch_publisher
 from timebraid.session import side_by_side
 from timebraid.sources.dataset import Dataset
+from timebraid.sources.folder import Folder
 from timebraid.sources.logs import sides
 from timebraid.sources.scratch import scratch_folder
-from timebraid.sources.tables import VersionedTable
-from timebraid.streaming.job import Deployment, of_customers_in
+from timebraid.sources.topics import FolderTopics, Topics
+from timebraid.streaming.job import Deployment
 from timebraid.streaming.join_job import JoinJob
+from timebraid.streaming.keyed_state import KeyedState
 from timebraid.streaming.replay import Replay
 
 CUSTOMER_RECORD = (
     "customer_id string, tier string, payload_ts timestamp, record_ts timestamp, "
     "arrival_ts timestamp, log_partition bigint, log_offset bigint"
 )
-_ROSTER_VERSION = 0
 
 
 class TableJoinJob(JoinJob):
     """Gives each order its customer's last record to arrive before it, however old.
 
     The table has one record per customer, without expiry or deletes. Only orders cause output: a
-    later tier never revises a result, and a miss is never retried.
-
-    ``in_time_order`` declares that each micro-batch is to be taken by record time, not by arrival.
+    later tier never revises a result, and a miss is never retried. The table lives in Spark's state
+    store, and a micro-batch touches only the customers that occur in it.
     """
 
     def __init__(self, deployment: Deployment, join: Join = TABLE_LEFT, in_time_order: bool = False):
-        super().__init__(deployment, join)
-        self.clock = "record_ts" if in_time_order else "arrival_ts"
-        self.customers = VersionedTable(self.home / "customers", CUSTOMER_RECORD, key=["customer_id"])
+        super().__init__(deployment, join, in_time_order)
+        self.state = KeyedState(self.home / "customers", CUSTOMER_RECORD)
 
     def bootstrap(self, roster: DataFrame) -> None:
-        """Start the table from a roster's known tiers. Once the table exists, this does nothing."""
+        """Start the table from a roster's known tiers. Once the job has been started, this does nothing."""
         rows = roster.where(F.isnotnull("tier")).withColumns(
             {name: F.col("updated_ts") for name in ("payload_ts", "record_ts", "arrival_ts")}
             | {name: F.lit(None).cast("bigint") for name in POSITION}
         )
-        self.customers.replace(rows, _ROSTER_VERSION)
+        if not self.progress.exists():
+            self.state.start_with(rows)
 
     def process(self, records: DataFrame, batch_id: int) -> None:
-        version = _ROSTER_VERSION + 1 + batch_id
         orders, changes = sides(records, self.clock)
-        stored = self.customers.read(before=version, only=of_customers_in(orders.rows))
-        known = changes.rows.withColumn("known_since", changes.time_us).unionByName(
-            stored.withColumn("known_since", F.lit(BEFORE_ALL))
-        )
-        table = Side(known, changes.name, "known_since", changes.sequence)
+
+        def enrich() -> None:
+            stored = self.state.get(orders.rows, batch_id).withColumn("known_since", F.lit(BEFORE_ALL))
+            known = changes.rows.withColumn("known_since", changes.time_us).unionByName(stored)
+            table = Side(known, changes.name, "known_since", changes.sequence)
+            self.emit(table_join(orders, table, "customer_id", self.join.how), batch_id)
+
         latest = keep_latest(changes.rows, "customer_id", [changes.time, *changes.sequence])
-        side_by_side(
-            self.spark,
-            lambda: self.emit(table_join(orders, table, "customer_id", self.join.how), batch_id),
-            lambda: self.customers.upsert(latest, version),
-        )
+        side_by_side(self.spark, enrich, lambda: self.state.put(latest, batch_id))
 
 
 def stream_table_join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,22 +90,47 @@ def stream_table_join_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def publish_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole flow: publish both outboxes, enrich the orders as a stream, read the output."""
+def stream_backlog_catchup(spark: SparkSession, data_dir: str, step_records: int | None = None) -> DataFrame:
+    """Work off the retained logs in saved steps, by default five, and show which step enriched each order."""
+    data, home = Dataset(spark, data_dir), scratch_folder(spark, "catch-up")
+    limit = step_records or _step_size(data.logs().envelopes().count(), 5)
+    job = TableJoinJob(_in_steps(FolderTopics(home / "topics"), home, limit, source=data.log_stream))
+    job.catch_up()
+    return job.results("order_partition", "order_offset", "batch_id").select(
+        F.col("order_partition").alias("log_partition"),
+        F.col("order_offset").alias("log_offset"),
+        "order_id",
+        "customer_id",
+        "customer_tier",
+        (F.col("batch_id") + 1).alias("step_no"),
+    )
+
+
+def publish_and_enrich(spark: SparkSession, data_dir: str, steps: int = 3) -> DataFrame:
+    """Run the whole flow: publish both outboxes, enrich the orders in steps of record time, read the output."""
     data, publisher = Dataset(spark, data_dir), scratch_publisher(spark)
-    side_by_side(
+    published = side_by_side(
         spark,
         lambda: publisher.orders(data.table("order_outbox"), "outbox"),
         lambda: publisher.tier_changes(data.table("tier_outbox"), "outbox"),
     )
     # Whatever was published must come through, even a row that is backdated to before the epoch.
     formats = {topic: replace(each, first_year=1) for topic, each in INPUT_FORMATS.items()}
-    deployment = Deployment(publisher.topics, scratch_folder(spark, "state"), formats=formats)
-    job = TableJoinJob(deployment, in_time_order=True)
+    home, limit = scratch_folder(spark, "enrichment"), _step_size(sum(published), steps)
+    job = TableJoinJob(_in_steps(publisher.topics, home, limit, formats=formats), in_time_order=True)
     job.catch_up()
     return job.results("msg_key")
 
 
+def _step_size(records: int, steps: int) -> int:
+    return max(1, -(-records // steps))
+
+
+def _in_steps(topics: Topics, home: Folder, step_records: int, **options) -> Deployment:
+    cores = home.spark.sparkContext.defaultParallelism
+    return Deployment(topics, home / "state", state_partitions=cores, step_records=step_records, **options)
+
+
 def _replayed(data: Dataset, join: Join, roster: DataFrame | None = None) -> TableJoinJob:
     replay = Replay(data.logs())
     job = TableJoinJob(replay.deployment, join)

@@ -10,8 +10,10 @@ from timebraid.operators.timeline import Timeline, closest
 from timebraid.session import side_by_side
 from timebraid.sources.dataset import Dataset
 from timebraid.sources.logs import union
+from timebraid.sources.scratch import stage
 from timebraid.sources.tables import VersionedTable
-from timebraid.streaming.job import AggregatingJob, Deployment, RecordJob, of_customers_in, part_name
+from timebraid.streaming.job import Deployment, RecordJob, part_name
+from timebraid.streaming.keyed_state import KeyedState
 from timebraid.streaming.replay import Replay
 
 TIER_CHANGE = RecordFormat(
@@ -20,23 +22,26 @@ TIER_CHANGE = RecordFormat(
 )
 
 
-class CurrentTiersJob(AggregatingJob):
+class CurrentTiersJob(RecordJob):
     """Keeps a stored table of each customer's last record to arrive, and counts their records."""
 
     inputs = (CUSTOMERS_TOPIC,)
+    columns = ("tier", "payload_ts")
     SCHEMA = "customer_id string, tier string, customer_ts timestamp, record_ts timestamp, versions bigint"
 
     def __init__(self, deployment: Deployment, name: str = "current-tiers"):
         super().__init__(deployment, name)
         self.table = VersionedTable(self.home / "table", self.SCHEMA, key=["customer_id"])
+        self.state = KeyedState(self.home / "counts", "customer_id string, versions bigint")
 
-    def aggregate(self, records: DataFrame) -> DataFrame:
-        narrow = records.select("customer_id", "tier", "payload_ts", "record_ts", *LOG_ARRIVAL_ORDER)
-        latest = keep_latest(narrow, "customer_id", LOG_ARRIVAL_ORDER, versions=F.count("*"))
-        return latest.withColumnRenamed("payload_ts", "customer_ts")
-
-    def apply(self, records: DataFrame, updates: DataFrame, batch_id: int) -> None:
-        self.table.upsert(updates, batch_id)
+    def process(self, records: DataFrame, batch_id: int) -> None:
+        latest = keep_latest(records, "customer_id", LOG_ARRIVAL_ORDER, new=F.count("*"))
+        counted = latest.join(self.state.get(records, batch_id), "customer_id", "left")
+        versions = F.col("new") + F.coalesce("versions", F.lit(0))
+        updates = stage(counted.withColumns({"versions": versions, "customer_ts": F.col("payload_ts")}))
+        side_by_side(
+            self.spark, lambda: self.table.upsert(updates, batch_id), lambda: self.state.put(updates, batch_id)
+        )
 
 
 class TierChangesJob(RecordJob):
@@ -49,13 +54,13 @@ class TierChangesJob(RecordJob):
     def __init__(self, deployment: Deployment, name: str = "tier-changes"):
         super().__init__(deployment, name)
         self.output = self.open_output(self.OUTPUT)
-        self.tiers = VersionedTable(self.home / "tiers", "customer_id string, tier string", key=["customer_id"])
+        self.state = KeyedState(self.home / "tiers", "customer_id string, tier string")
 
     def process(self, records: DataFrame, batch_id: int) -> None:
         side_by_side(
             self.spark,
             lambda: self.output.append(self._changes(records, batch_id), part_name(batch_id)),
-            lambda: self.tiers.upsert(keep_latest(records, "customer_id", LOG_ARRIVAL_ORDER), batch_id),
+            lambda: self.state.put(keep_latest(records, "customer_id", LOG_ARRIVAL_ORDER), batch_id),
         )
 
     def results(self) -> DataFrame:
@@ -69,7 +74,7 @@ class TierChangesJob(RecordJob):
         ).select(*POSITION, "customer_id", "record_ts", "old_tier", "new_tier")
 
     def _changes(self, records: DataFrame, batch_id: int) -> DataFrame:
-        stored = self.tiers.read(before=batch_id, only=of_customers_in(records))
+        stored = self.state.get(records, batch_id)
         # A stored tier has no arrival time, and so comes before its customer's new records.
         timeline = Timeline.of(union([records, stored]), ["customer_id"], LOG_ARRIVAL_ORDER)
         steps = timeline.with_running(old_tier=closest("tier").before()).rows.withColumnRenamed("tier", "new_tier")

@@ -2,58 +2,87 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timebraid.functions.clock import micros, shifted
 from timebraid.joins import Join
+from timebraid.model import LOG_ARRIVAL_ORDER
 from timebraid.operators.bitemporal import bitemporal_join
+from timebraid.operators.sizing import broadcast_if_small
 from timebraid.session import side_by_side
 from timebraid.sources.dataset import Dataset
-from timebraid.sources.logs import RECORD, sides
-from timebraid.sources.tables import VersionedTable
-from timebraid.streaming.job import Deployment, of_customers_in
+from timebraid.sources.logs import RECORD, sides, union
+from timebraid.sources.tables import AppendTable, VersionedTable
+from timebraid.streaming.job import Deployment, part_name
 from timebraid.streaming.join_job import JoinJob
+from timebraid.streaming.keyed_state import KeyedState
 from timebraid.streaming.replay import Replay
 
 VERSIONED = Join("customer-orders-versioned", windowed=False, how="left")
 
+_VERSION = "tier string, record_ts timestamp, arrival_ts timestamp, log_partition bigint, log_offset bigint"
+
 
 class VersionedJoinJob(JoinJob):
     """Gives each order the tier of its own record time, as known ``wait`` after the order arrived.
 
-    An order is held until something has arrived later than that. All tier versions are kept, so
-    that even a very late order gets the tier of its time.
+    A record is held until something has arrived more than ``wait`` after it. An order is then answered,
+    and a tier version is appended to the history. A customer's ``recent_versions`` newest are also
+    kept in the state store. The history is read only for an order that is older than all of those.
     """
 
-    def __init__(self, deployment: Deployment, wait: timedelta = timedelta(seconds=60)):
+    def __init__(self, deployment: Deployment, wait: timedelta = timedelta(seconds=60), recent_versions: int = 32):
         super().__init__(deployment, VERSIONED)
-        self.wait = wait
+        self.wait, self.recent_versions = wait, recent_versions
         self.waiting = VersionedTable(self.home / "waiting", RECORD)
-        self.versions = VersionedTable(self.home / "versions", RECORD)
+        self.history = AppendTable(self.home / "history", f"customer_id string, {_VERSION}")
+        recent = f"customer_id string, versions array<struct<{_VERSION}>>, covered_from timestamp"
+        self.state = KeyedState(self.home / "recent", recent)
 
     def process(self, records: DataFrame, batch_id: int) -> None:
-        is_order = F.col("is_order")
         now = records.agg(F.max(F.unix_micros("arrival_ts"))).first()[0]
         is_due = F.coalesce(F.unix_micros("arrival_ts") + micros(self.wait) < now, F.lit(False))
-        orders = records.where(is_order).unionByName(self.waiting.read(before=batch_id))
-        due, versions = orders.where(is_due), records.where(~is_order)
-        stored = self.versions.read(before=batch_id, only=of_customers_in(due))
+        known = records.unionByName(self.waiting.read(before=batch_id))
+        recent = self.state.get(known.where(is_due), batch_id)
+        settled = known.where(is_due & ~F.col("is_order")).select(*self.history.schema.names)
         side_by_side(
             self.spark,
-            lambda: self._answer(due, versions.unionByName(stored), batch_id),
-            lambda: self.waiting.replace(orders.where(~is_due), batch_id),
-            lambda: self.versions.upsert(versions, batch_id),
+            lambda: self._answer(known.where(is_due | ~F.col("is_order")), recent, batch_id),
+            lambda: self.waiting.replace(known.where(~is_due), batch_id),
+            lambda: self.history.append_if_any(settled, part_name(batch_id)),
+            lambda: self.state.put(self._newest(settled, recent), batch_id),
         )
 
     def release(self) -> None:
-        orders = self.waiting.read()
-        self._answer(orders, self.versions.read(only=of_customers_in(orders)), self.waiting.last_version + 1)
+        known, batch_id = self.waiting.read(), self.next_batch_id
+        with self.state_open():
+            self._answer(known, self.state.get(known, batch_id), batch_id)
+
+    def _answer(self, known: DataFrame, recent: DataFrame, batch_id: int) -> None:
+        """Answer the orders among ``known``. A version that is met twice does no harm."""
+        versions = recent.select("customer_id", F.inline("versions"))
+        incomplete = recent.where(F.isnotnull("covered_from")).select("customer_id", "covered_from")
+        oldest_orders = known.where("is_order").groupBy("customer_id").agg(F.min("record_ts").alias("oldest"))
+        uncovered = broadcast_if_small(oldest_orders.join(incomplete, "customer_id").where("oldest < covered_from"))
+        if not uncovered.isEmpty():
+            versions = versions.unionByName(self.history.read().join(uncovered, "customer_id", "left_semi"))
+        records = union([known, versions.withColumn("is_order", F.lit(False))])
+        timed = records.withColumn("deadline", shifted("arrival_ts", self.wait))
+        self.emit(bitemporal_join(*sides(timed, "record_ts"), "customer_id", "deadline", "arrival_ts"), batch_id)
 
-    def _answer(self, due: DataFrame, versions: DataFrame, batch_id: int) -> None:
-        records = due.unionByName(versions).withColumn("deadline", shifted("arrival_ts", self.wait))
-        joined = bitemporal_join(*sides(records, "record_ts"), "customer_id", "deadline", "arrival_ts")
-        self.emit(joined, batch_id)
+    def _newest(self, settled: DataFrame, recent: DataFrame) -> DataFrame:
+        """The state of the customers with settled versions. ``covered_from`` is null while it holds all of them."""
+        earlier = recent.join(settled, "customer_id", "left_semi")
+        versions = union([settled, earlier.select("customer_id", "covered_from", F.inline("versions"))])
+        newest_first = Window.partitionBy("customer_id").orderBy(*map(F.desc, ("record_ts", *LOG_ARRIVAL_ORDER)))
+        rank = F.col("rank")
+        kept = versions.withColumn("rank", F.row_number().over(newest_first)).where(rank <= self.recent_versions)
+        oldest_if_full = F.when(rank == self.recent_versions, F.col("record_ts"))
+        return kept.groupBy("customer_id").agg(
+            F.collect_list(F.struct(*settled.drop("customer_id").columns)).alias("versions"),
+            F.max(F.greatest("covered_from", oldest_if_full)).alias("covered_from"),
+        )
 
 
 def stream_table_join_versioned(spark: SparkSession, data_dir: str) -> DataFrame:

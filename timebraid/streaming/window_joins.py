@@ -14,13 +14,12 @@ from timebraid.functions.clock import micros, shifted
 from timebraid.functions.shop import match_kind
 from timebraid.joins import WINDOW_INNER, WINDOW_LEFT, WINDOW_OUTER, Join
 from timebraid.model import ARRIVAL_ORDER, JOIN_WINDOW, NO_GRACE
-from timebraid.operators.sizing import broadcast_if_small
 from timebraid.operators.stream_time import is_late, with_stream_time
 from timebraid.operators.window_join import window_join
 from timebraid.session import side_by_side
 from timebraid.sources.dataset import Dataset
 from timebraid.sources.logs import RECORD, sides
-from timebraid.sources.scratch import stage
+from timebraid.sources.scratch import stage_observed
 from timebraid.sources.tables import AppendTable, VersionedTable
 from timebraid.streaming.job import Deployment, part_name
 from timebraid.streaming.join_job import JoinJob
@@ -33,8 +32,6 @@ class WindowJoinJob(JoinJob):
     A record is set aside in the table ``late`` if stream time is more than ``within + grace`` past it
     on arrival. A pair is written as soon as its second record arrives. A record's window closes when
     no admissible partner can come any more; it is then written if it never matched, and forgotten.
-
-    ``in_time_order`` declares that each micro-batch is to be taken by record time, not by arrival.
     """
 
     def __init__(
@@ -45,35 +42,36 @@ class WindowJoinJob(JoinJob):
         grace: timedelta = NO_GRACE,
         in_time_order: bool = False,
     ):
-        super().__init__(deployment, join)
-        self.within, self.grace, self.in_time_order = within, grace, in_time_order
+        super().__init__(deployment, join, in_time_order)
+        self.within, self.grace = within, grace
         self.open_for = 2 * within + grace
         # The open records. One is ``settled`` if it had a partner that has been forgotten since.
         self.buffer = VersionedTable(self.home / "buffer", f"{RECORD}, settled boolean")
         self.late = AppendTable(self.home / "late", RECORD)
 
     def process(self, records: DataFrame, batch_id: int) -> None:
-        held = self.buffer.read(before=batch_id)
-        before, after = _stream_times(held, records)
-        late = _behind(before, self.within + self.grace)
-        if self.in_time_order:
-            vetted = records.withColumn("late", late)
-        else:
-            timed = with_stream_time(records, "record_ts", ARRIVAL_ORDER)
-            vetted = stage(timed.select(*records.columns, (late | is_late(self.within, self.grace)).alias("late")))
-
-        known = _together(held, vetted.where(~F.col("late")).drop("late"))
-        side_by_side(
-            self.spark,
-            lambda: self._emit_news(known, _behind(after, self.open_for), batch_id),
-            lambda: self.buffer.replace(self._still_open(known, after), batch_id),
-            lambda: self.late.append_if_any(vetted.where("late"), part_name(batch_id)),
+        held = self.buffer.read(before=batch_id).withColumn("is_new", F.lit(False))
+        both = records.withColumns({"settled": F.lit(False), "is_new": F.lit(True)}).unionByName(held)
+        # The record that set stream time is always still held, so taking the held ones first restores it.
+        timed = with_stream_time(both, "record_ts", list(dict.fromkeys(["is_new", self.clock, *ARRIVAL_ORDER])))
+        vetted, seen = stage_observed(
+            timed.select(*both.columns, (F.col("is_new") & is_late(self.within, self.grace)).alias("late")),
+            stream_us=F.max(F.unix_micros("record_ts")),
+            late=F.count_if("late"),
         )
+        known = vetted.where(~F.col("late")).drop("late")
+        actions = [
+            lambda: self._emit_news(known, _behind(seen["stream_us"], self.open_for), batch_id),
+            lambda: self.buffer.replace(self._still_open(known, seen["stream_us"]), batch_id),
+        ]
+        if seen["late"]:
+            actions.append(lambda: self.late.append(vetted.where("late"), part_name(batch_id)))
+        side_by_side(self.spark, *actions)
 
     def release(self) -> None:
         if self.join.how != "inner":
             held = self.buffer.read().withColumn("is_new", F.lit(False))
-            self._emit_news(held, F.lit(True), self.buffer.last_version + 1)
+            self._emit_news(held, F.lit(True), self.next_batch_id)
 
     def _emit_news(self, known: DataFrame, closes: Column, batch_id: int) -> None:
         """Write the pairs that have a new record, and the records that close without ever matching."""
@@ -87,7 +85,7 @@ class WindowJoinJob(JoinJob):
         closed = _behind(stream_us, self.open_for)
         if self.join.how == "inner":
             return known.where(~closed)
-        last_partners = broadcast_if_small(
+        last_partners = (
             known.where(closed & ~_behind(stream_us, self.open_for + self.within))
             .groupBy("customer_id", (~F.col("is_order")).alias("is_order"))
             .agg(shifted(F.max("record_ts"), self.within).alias("reach"))
@@ -141,17 +139,6 @@ def _replayed(spark: SparkSession, data_dir: str, join: Join) -> DataFrame:
     return job.results("msg_key")
 
 
-def _together(held: DataFrame, new: DataFrame) -> DataFrame:
-    arrivals = new.withColumns({"settled": F.lit(False), "is_new": F.lit(True)})
-    return arrivals.unionByName(held.withColumn("is_new", F.lit(False)))
-
-
-def _stream_times(held: DataFrame, new: DataFrame) -> tuple[int | None, int | None]:
-    """Stream time before and after the new records. The record that set it is always still held."""
-    time_us = F.unix_micros("record_ts")
-    return tuple(_together(held, new).agg(F.max(F.when(~F.col("is_new"), time_us)), F.max(time_us)).first())
-
-
 def _behind(stream_us: int | None, distance: timedelta) -> Column:
     """Whether stream time is more than ``distance`` past a record; never, before the first record."""
     if stream_us is None:
