@@ -84,11 +84,8 @@ def overlaps(texts: list[str | None], items: list[tuple[object, str | None]]) ->
 
 def generic_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """Each expression run over the whole text."""
-    kinds = [
-        ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-        ("access", "AKIA[A-Z0-9]+", 0, 20),
-        ("hex", "[0-9a-f]+", 0, 24),
-    ]
+    assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    kinds = [("assign", assignment, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
         (kind, *match.span())
         for kind, pattern, group, least in kinds

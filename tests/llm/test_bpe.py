@@ -40,7 +40,8 @@ def test_joining_any_split_gives_the_whole_even_where_merges_cascade(seed):
     while len(tokens) < 40:
         tokens = list(dict.fromkeys([*tokens, choose.choice(tokens) + choose.choice(tokens)]))
     ranks = {token: rank for rank, token in enumerate([*(bytes([byte]) for byte in range(256)), *tokens[2:]])}
-    codec, library = BytePairCodec(ranks), tiktoken.Encoding("ab", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+    codec = BytePairCodec(ranks)
+    library = tiktoken.Encoding("ab", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
     for text in ("a" * 151, "ab" * 75, "".join(choose.choices("ab", k=150))):
         for cut in range(len(text) + 1):
             joined = codec.join(codec.reduce(text[:cut].encode()), codec.reduce(text[cut:].encode()))

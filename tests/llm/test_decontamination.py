@@ -28,7 +28,8 @@ def test_windows_ignore_ascii_case_and_punctuation_only(spark):
         (None, "Éa b"),
         (6, None),
     ]
-    expected = [(1, 12, 11, ["10", "9"]), (2, 9, 0, []), (3, 4, 2, ["3"]), (3, 2, 2, []), (None, 2, 2, ["3"]), (6, 0, 0, [])]
+    expected = [(1, 12, 11, ["10", "9"]), (2, 9, 0, []), (3, 4, 2, ["3"]), (3, 2, 2, [])]
+    expected += [(None, 2, 2, ["3"]), (6, 0, 0, [])]
     assert_same_rows(findings(spark, docs + docs[:1], items), expected + expected[:1])
 
 

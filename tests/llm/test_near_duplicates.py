@@ -45,7 +45,7 @@ def test_pairs_right_at_the_threshold_are_found_and_those_just_below_never(spark
     docs = []
     for number in range(0, 1_500, 3):
         prefix = f"p{number}x"
-        docs += [(number, words(prefix, 0, 46)), (number + 1, words(prefix, 5, 51)), (number + 2, words(prefix, -6, 41))]
+        docs += enumerate([words(prefix, 0, 46), words(prefix, 5, 51), words(prefix, -6, 41)], number)
     groups = near_duplicate_groups(frame(spark, docs, plain.DOCUMENTS), ChosenPaths(shingle_words=2))
     assert set(rows_of(groups.select(F.col("doc_id") % 3, F.col("component_id") % 3))) == {(0, 0), (1, 0), (2, 2)}
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import plain
-from timebraid.llm import DecisionList, SubwordClassifier, Training, apply_quality_rules, fit_classifier, score_documents
+from timebraid.llm.classifier import SubwordClassifier, Training, fit_classifier, score_documents
 from timebraid.llm.corpus import corpus_table, is_held_out
-from timebraid.llm.quality_rules import FEATURES, Threshold
+from timebraid.llm.quality_rules import FEATURES, DecisionList, Threshold, apply_quality_rules
 from timebraid.llm.reports import quality_scores, quality_verdicts
 from timebraid.llm.samples import labelled_sample
 from timebraid.llm.text_statistics import STATISTICS, with_text_statistics

@@ -8,7 +8,6 @@ from hashlib import sha256
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.builders import arrow_table
@@ -64,7 +63,7 @@ def test_token_digests(spark, sample_dir, sample_rows):
     assert rows_of(reports.stored_token_digests(spark, sample_dir).orderBy("doc_id").drop("doc_id")) == stored
 
     encoded = [(*row, plain.library_encoding().encode_ordinary(row[1])) for row in sample_rows]
-    expected = [(doc_id, len(ids), digest(np.array(ids, "<u4").tobytes()), digest(text)) for doc_id, text, ids in encoded]
+    expected = [(key, len(ids), digest(np.array(ids, "<u4").tobytes()), digest(text)) for key, text, ids in encoded]
     assert_same_rows(reports.bpe_digests(spark, sample_dir), expected)
 
 
@@ -89,7 +88,8 @@ def test_secret_findings(spark, sample_dir, sample_rows):
 def test_page_texts(spark, sample_dir):
     def expected(page: str) -> tuple[str, int]:
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        text = "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", each)).split()) for each in blocks)))
+        decoded = (html.unescape(re.sub("<.*?>", "", block)) for block in blocks)
+        text = "\n\n".join(" ".join(block.split()) for block in decoded if block.strip())
         return text, len(text)
 
     pages = rows_of(corpus_table(spark, sample_dir, "pages"))
@@ -127,7 +127,8 @@ def test_each_stage_of_the_pipeline_acts_on_its_own_cases(spark, tmp_path):
         return " ".join(np.random.default_rng(seed).choice("the of and water stone river light".split(), 120))
 
     # The password is made up for the test.
-    texts = [prose(0), "12345 ???", None, prose(0) + " again", f"{prose(1)} {prose(9)[:99]}", prose(2) + " password=hunter22"]
+    texts = [prose(0), "12345 ???", None, f"{prose(0)} again", f"{prose(1)} {prose(9)[:99]}"]
+    texts.append(f"{prose(2)} password=hunter22")
     documents = [(doc_id, text, "en", text and len(text)) for doc_id, text in enumerate(texts)]
     folder = write_corpus(tmp_path, documents=documents, benchmark=[(1, prose(9))])
 
@@ -139,4 +140,4 @@ def test_each_stage_of_the_pipeline_acts_on_its_own_cases(spark, tmp_path):
     final = [(0, prose(0)), (5, prose(2) + " password=[SECRET]")]
     assert_same_rows(docs.select("doc_id", "text", "n_chars"), [(*row, len(row[1])) for row in final])
     encoded = corpus_pipeline.encode_tokens(spark, docs, folder).drop("n_tokens")
-    assert_same_rows(encoded, [(doc_id, plain.library_encoding().encode_ordinary(text), True) for doc_id, text in final])
+    assert_same_rows(encoded, [(key, plain.library_encoding().encode_ordinary(text), True) for key, text in final])

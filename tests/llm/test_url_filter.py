@@ -1,6 +1,7 @@
 """Dated lists, held against replaying them for every capture. All hosts are made up."""
 
 import random
+from collections import namedtuple
 
 from tests.builders import at, frame
 from tests.compare import assert_same_rows, rows_of
@@ -8,6 +9,9 @@ from timebraid.llm import filter_captures, validity_intervals
 
 ENTRIES = "list_name string, pattern string, action string, effective_at timestamp, expires_at timestamp"
 CAPTURES = "url string, fetched_at timestamp"
+ACTIONS = ["remove", "allow", "block"]
+
+Entry = namedtuple("Entry", "list_name host path start strength end")
 
 
 def judged(spark, captures: list[tuple], entries: list[tuple]):
@@ -40,25 +44,28 @@ def test_hosts_and_paths_match_at_their_boundaries_and_intervals_exclude_their_e
 
 
 def test_a_hot_host_with_a_long_history_gives_the_replayed_verdicts(spark):
-    choose = random.Random(4)
+    choose = random.Random(4).choice
     hosts, paths = ["hot.test"] * 4 + ["a.hot.test", "b.a.hot.test", "cold.test"], ["", "", "/p", "/p/q"]
-    actions = ["remove", "allow", "block"]
     entries = [
-        (choose.choice("xy"), choose.choice(hosts), choose.choice(paths), start, choose.randrange(3), start + choose.randrange(60))
-        for start in choose.choices(range(500), k=150)
+        Entry(choose("xy"), choose(hosts), choose(paths), start, choose(range(3)), start + choose(range(60)))
+        for start in (choose(range(500)) for _ in range(150))
     ]
-    captures = [(choose.choice(hosts), f"{choose.choice(paths)}/{n}", choose.randrange(560)) for n in range(900)]
+    captures = [(choose(hosts), f"{choose(paths)}/{number}", choose(range(560))) for number in range(900)]
 
     def replay(host: str, path: str, time: int) -> tuple:
-        matching = [e for e in entries if f".{host}".endswith(f".{e[1]}") and path.startswith(f"{e[2]}/") and e[3] <= time]
-        current = {entry[:3]: entry for entry in sorted(matching)}.values()
-        active = [(len(e[1]), len(e[2]), actions[e[4]], e[0], e[1] + e[2]) for e in current if e[4] and time < e[5]]
+        current = {entry[:3]: entry for entry in sorted(entries) if entry.start <= time}
+        active = [
+            (len(entry.host), len(entry.path), ACTIONS[entry.strength], entry.list_name, entry.host + entry.path)
+            for entry in current.values()
+            if f".{host}".endswith(f".{entry.host}") and path.startswith(f"{entry.path}/")
+            if entry.strength and time < entry.end
+        ]
         return max(active)[2:] if active else (None, None, None)
 
     result = judged(
         spark,
         [(f"http://{host}{path}", at(time)) for host, path, time in captures],
-        [(name, host + path, actions[action], at(start), at(end)) for name, host, path, start, action, end in entries],
+        [(name, host + path, ACTIONS[action], at(start), at(end)) for name, host, path, start, action, end in entries],
     )
     expected = [(f"http://{host}{path}", *replay(host, path, time)) for host, path, time in captures]
     assert_same_rows(result.select("url", "action", "list_name", "pattern"), expected)

@@ -78,11 +78,7 @@ def ship_package(spark: SparkSession) -> None:
         for source in _PACKAGE.rglob("*.py"):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
     target = shared_folder(spark) / f"timebraid-{uuid.uuid4().hex}.zip"
-    stream = target.file_system.create(target.hadoop_path)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
+    target.write_bytes(content.getvalue())
     target.file_system.deleteOnExit(target.hadoop_path)
     context.addPyFile(target.path)
     _shipped_to.add(context)

@@ -1,8 +1,8 @@
 """Byte-level BPE as a tree reduction over a monoid.
 
 The encodings of byte strings form a monoid: ``join(encode(a), encode(b)) == encode(a + b)``. A
-piece of text is therefore halved recursively, and the halves' encodings are joined. A long piece
-costs time in proportion to its length, where the plain merge loop is quadratic.
+piece of text is therefore halved recursively, and the halves' encodings are joined. Short halves and
+seams recur far more often than whole words do, and are remembered.
 
 The join rests on this fact: tokens are the encoding of their bytes exactly if every two neighbours
 are the encoding of theirs. It encodes a window around the seam afresh. If the window's outermost
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from timebraid.llm.batches import bounds_of, with_computed
 from timebraid.llm.columns import text_of
 from timebraid.llm.token_ids import ID_LISTS, TokenIds, WordMemory, binary_array, id_type, read_vocabulary
-from timebraid.llm.words import as_list
 
 # The pieces that are encoded separately: contractions, letters, numbers, other signs and white space.
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")

@@ -26,6 +26,9 @@ _LONGEST_NGRAM = 4
 _EXAMPLES_PER_SHARD = 1_000
 # All pairs of a word with itself share one row, so that stuttering is recognised in unseen words too.
 _ECHO = 0
+# A row gets only its share of a document's gradient, about a hundredth, while the output layer gets all of it.
+_EMBEDDING_PACE = 4.0
+_OUTPUT_PACE = 0.01
 
 
 @dataclass(frozen=True)
@@ -86,11 +89,6 @@ class SubwordClassifier:
         return replace(self, embeddings=embeddings, output=output, bias=bias)
 
 
-# A row gets only its share of a document's gradient, about a hundredth, while the output layer gets all of it.
-_EMBEDDING_PACE = 4.0
-_OUTPUT_PACE = 0.01
-
-
 def fit_classifier(
     docs: DataFrame,
     labels: DataFrame,

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from timebraid.llm.columns import let, text_of
+from timebraid.llm.columns import columns_except, let, text_of
 from timebraid.operators.sizing import broadcast_if_small, measured_bytes
 from timebraid.sources.scratch import stage
 
@@ -63,9 +63,8 @@ def find_contamination(
         "item_ids": F.coalesce(hits["item_ids"], F.array()),
         "contaminated": n_hit > 0,
     }
-    carried = [docs[f"`{name}`"] for name in docs.columns if name.lower() not in findings]
     return docs.join(hits, key == hits["key"], "left").select(
-        *carried, *(value.alias(name) for name, value in findings.items())
+        *columns_except(docs, findings), *(value.alias(name) for name, value in findings.items())
     )
 
 
@@ -128,10 +127,11 @@ def _candidates(document_shingles: DataFrame, windows: DataFrame) -> DataFrame:
         .drop("rarity", "count")
     )
     start = F.col("position") - F.col("offset")
+    stretch = F.slice("words", start + 1, F.size("window"))
     return (
         document_shingles.join(F.broadcast(stage(prefixes)), "shingle")
         .where((start >= 0) & (start + F.size("window") <= F.size("words")))
-        .select("key", start.alias("start"), F.slice("words", start + 1, F.size("window")).alias("stretch"), *windows.columns)
+        .select("key", start.alias("start"), stretch.alias("stretch"), *windows.columns)
     )
 
 
@@ -144,6 +144,7 @@ def _verified_hits(candidates: DataFrame) -> DataFrame:
     # As a filter, this lambda would be moved into the join and keep that stage from being compiled.
     occurs = F.size(F.filter(F.sequence(F.lit(1), "shingles"), is_shared)) >= F.col("needed")
     positions = F.sequence("start", F.col("start") + F.size("window") - 1)
-    hit_words, items = (F.array_distinct(F.flatten(F.collect_set(F.when(occurs, each)))) for each in (positions, F.col("items")))
+    hit_words = F.array_distinct(F.flatten(F.collect_set(F.when(occurs, positions))))
+    items = F.array_distinct(F.flatten(F.collect_set(F.when(occurs, F.col("items")))))
     gathered = candidates.groupBy("key").agg(F.size(hit_words).alias("n_hit"), F.array_sort(items).alias("item_ids"))
     return gathered.where(F.col("n_hit") > 0)

@@ -36,7 +36,7 @@ def infer_wrappers(
     without a host or without markup teach nothing, and copies of a page count once.
     """
     ship_package(pages.sparkSession)
-    rows = pages.select(url_host(url_column).alias("host"), uniform(url_column).alias("draw"), text_of(html_column).alias("html"))
+    rows = pages.select(url_host(url_column), uniform(url_column), text_of(html_column)).toDF("host", "draw", "html")
     rows = rows.where(F.col("host") != "")
     rate = _OVERSAMPLING * pages_per_host / F.approx_count_distinct("draw", 0.2)
     rates = rows.groupBy("host").agg(rate.alias("rate")).where("rate < 1").orderBy("rate", "host").limit(_THINNED_HOSTS)

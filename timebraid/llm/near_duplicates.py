@@ -146,7 +146,8 @@ def _roots(texts: DataFrame, sketches: DataFrame, search: ChosenPaths) -> DataFr
     sets = _full_sets(texts, members, search)
 
     roots = smallest_reachable(equal_sets.union(_compare(_pivot_rosters(members), sets, search)))
-    grouped = members.join(roots, "doc", "left").select("node", "doc", "weight", F.coalesce("root", "doc").alias("group"))
+    group = F.coalesce("root", "doc").alias("group")
+    grouped = members.join(roots, "doc", "left").select("node", "doc", "weight", group)
     rosters = _leaf_rosters(grouped, distinct.select("doc", "tokens"), search)
     return merge_roots(roots, _compare(rosters, sets, search))
 
@@ -213,7 +214,8 @@ def _compare(rosters: DataFrame, sets: DataFrame, search: ChosenPaths) -> DataFr
 
     def link(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("doc")
-        found = linking_pairs(cell["shingles"].combine_chunks(), cell["group"].to_numpy(), cell["probe"].to_numpy(), threshold)
+        groups, probes = cell["group"].to_numpy(), cell["probe"].to_numpy()
+        found = linking_pairs(cell["shingles"].combine_chunks(), groups, probes, threshold)
         return pa.table(list(np.array(list(found), np.int64).reshape(-1, 2).T), names=["one", "other"])
 
     seats = broadcast_if_small(_cells(stage(rosters.distinct()), search.block_shingles))

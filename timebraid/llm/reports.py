@@ -55,7 +55,10 @@ def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of the ids and of the bytes that they decode to."""
     encoded = bpe_round_trip(corpus_table(spark, data_dir, "documents"), BYTE_RANKS, packed=True)
     return encoded.select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -93,7 +93,7 @@ RULES = (
 )
 
 _RULE_ORDER = {rule.kind: number for number, rule in enumerate(RULES)}
-_FINDINGS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "secret_start": pa.int32()}))
+_FINDINGS = pa.list_(pa.struct({name: pa.string() if name == "kind" else pa.int32() for name in Finding._fields}))
 _FINDINGS_COLUMN = "secrets array<struct<kind: string, start: int, end: int, secret_start: int>>"
 
 

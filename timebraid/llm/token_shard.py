@@ -71,7 +71,8 @@ class Shard:
         if offset != file.size():
             raise ValueError(f"a token shard of {offset} bytes has {file.size()}")
         self._doc_ids, self._has_id, self._ends, self._alphabet, *rest = arrays
-        self._levels = [Level(*rest[start : start + len(LEVEL_TYPES)]) for start in range(0, len(rest), len(LEVEL_TYPES))]
+        step = len(LEVEL_TYPES)
+        self._levels = [Level(*rest[start : start + step]) for start in range(0, len(rest), step)]
 
     def doc_ids(self) -> pa.Array:
         """The ids of the documents, in order."""

@@ -115,7 +115,7 @@ def write_token_store(
 
 
 class _Encoder:
-    """A tokenizer sees each distinct word once if a probe shows that it encodes words on their own; else whole texts."""
+    """Gives a tokenizer each distinct word once, if a probe shows that to be safe, and else whole texts."""
 
     def __init__(self, definition: bytes):
         self._tokenizer = Tokenizer.from_buffer(definition)
@@ -170,7 +170,8 @@ def _encoded_slices(
     for batch in batches:
         for part in slices(batch["text"]):
             values, bounds = _load_encoder(definition).encode_all(batch["text"][part])
-            yield batch["doc_id"][part], TokenIds(np.insert(values, bounds[1:], end_id), bounds + np.arange(len(bounds)))
+            ended = TokenIds(np.insert(values, bounds[1:], end_id), bounds + np.arange(len(bounds)))
+            yield batch["doc_id"][part], ended
 
 
 def _fill_shards(parts: Iterator[tuple[pa.Array, TokenIds]], shard_tokens: int) -> Iterator[list]:
