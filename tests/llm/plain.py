@@ -8,11 +8,13 @@ from functools import cache
 from itertools import combinations
 
 import tiktoken
+from tokenizers import Tokenizer
 
-from timebraid.llm.corpus import BYTE_RANKS
+from timebraid.llm.corpus import BYTE_RANKS, WORD_TOKENIZER
 from timebraid.llm.token_ids import read_vocabulary
 
 DOCUMENTS = "doc_id bigint, text string"
+END = 2
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -100,3 +102,8 @@ def library_encoding(ranks_file: str = BYTE_RANKS) -> tiktoken.Encoding:
     lines = (line.split() for line in read_vocabulary(ranks_file).splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     return tiktoken.Encoding("plain", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
+def library_ids(texts: list[str | None], file: str = WORD_TOKENIZER) -> list[list[int]]:
+    tokenizer = Tokenizer.from_buffer(read_vocabulary(file))
+    return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, END] for text in texts]

@@ -3,13 +3,17 @@
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.builders import frame
 from tests.compare import assert_same_rows
 from timebraid.llm import extract_main_text, infer_wrappers
 from timebraid.llm.extraction import learn_wrapper, main_text
-from timebraid.llm.wrappers import from_json, to_json
+from timebraid.llm.markup import Text, tokenize
+from timebraid.llm.wrappers import Term, blocks_of, from_json, generalize, read_page, to_json
 
+SOUP = "x|y|<p>x|</p>|<h2>y</h2>|<div>|</div>|<div class=k>z|<li>x|<ul>|</ul>|<td>|<a href>|<!--|-->|<|&".split("|")
 LAYOUTS = {
     "semantic": (
         "<header><h1>Site</h1><nav>{menu}</nav></header><main><article><header><h1>{title}</h1></header>{body}"
@@ -88,6 +92,7 @@ def test_copies_of_one_article_are_not_taken_for_the_template():
         ("<p>a <span class=ad>b<span>c</span>d</span> <button>e</button>f<p hidden>g</div></p><p", "a f"),
         ("<article><p>See <a href=x>this</a> for more.<p><a href=y>link</a></article>", "See this for more.\n\nlink"),
         ("<div>" * 5_000 + "deep", "deep"),
+        ("<article>" + "<h2>a</h2><section>b</section><h2>a</h2><section>" * 500, "\n\n".join("aba" * 500)),
         ("<p>&#" + "9" * 9_000 + ";", "�"),
         ("<article>" + "<h2>a</h2><p>b<p>c" * 9_000, "\n\n".join("abc" * 9_000)),
     ],
@@ -98,6 +103,17 @@ def test_broken_and_extreme_markup(page, text):
     assert main_text(page, from_json(to_json(learn_wrapper([page])))) == text
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(SOUP), max_size=60).map("".join), min_size=2, max_size=4))
+def test_aligning_any_tag_soup_keeps_every_block_of_the_page_once(pages):
+    def blocks(term: Term) -> list[tuple[int, str]]:
+        return [*blocks_of(term), *(block for part in term.parts for block in blocks(part))]
+
+    tokens = list(tokenize(pages[0]))
+    aligned = generalize(learn_wrapper(pages[1:]), read_page(tokens))
+    assert sorted(blocks(aligned)) == [(n, token.content) for n, token in enumerate(tokens) if isinstance(token, Text)]
+
+
 def test_every_page_gets_the_wrapper_of_its_host(spark):
     rows = [(f"https://{layout}.test/{n}", *page_and_text(layout, n)) for layout in LAYOUTS for n in range(20)]
     rows += [(f"http://CRYPTIC.test/more/{n}", *page_and_text("cryptic", n)) for n in range(20, 300)]

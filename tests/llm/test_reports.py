@@ -5,6 +5,7 @@ import re
 import zlib
 from hashlib import sha256
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -13,9 +14,9 @@ import corpus_pipeline
 from tests.builders import arrow_table
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import plain
-from tests.llm.test_token_store import library_ids
 from timebraid.llm import reports
 from timebraid.llm.corpus import corpus_table
+from timebraid.llm.definitions import sql_definition
 from timebraid.session import side_by_side
 from timebraid.sources.scratch import stage
 
@@ -57,7 +58,7 @@ def write_corpus(folder, **tables: list[tuple]) -> str:
 
 
 def test_token_digests(spark, sample_dir, sample_rows):
-    sequences = library_ids([text for _, text in sample_rows])
+    sequences = plain.library_ids([text for _, text in sample_rows])
     starts = np.cumsum([0, *map(len, sequences)]).tolist()
     stored = [(start, len(ids), zlib.crc32(np.array(ids, "<u4"))) for start, ids in zip(starts, sequences)]
     assert rows_of(reports.stored_token_digests(spark, sample_dir).orderBy("doc_id").drop("doc_id")) == stored
@@ -67,14 +68,16 @@ def test_token_digests(spark, sample_dir, sample_rows):
     assert_same_rows(reports.bpe_digests(spark, sample_dir), expected)
 
 
-def test_benchmark_overlaps(spark, sample_dir, sample_rows):
-    found = plain.overlaps([text for _, text in sample_rows], rows_of(corpus_table(spark, sample_dir, "benchmark")))
-    expected = [
-        (doc_id, words, hit, len(items), digest(",".join(items)), hit > 0)
-        for (doc_id, _), (words, hit, items) in zip(sample_rows, found)
-    ]
-    assert any(row[-1] for row in expected)
-    assert_same_rows(reports.benchmark_overlaps(spark, sample_dir), expected)
+@pytest.mark.parametrize("report", [reports.benchmark_overlaps, reports.near_duplicate_classes])
+def test_a_report_matches_its_sql_definition(spark, sample_dir, report):
+    with duckdb.connect() as database:
+        for name in SCHEMAS:
+            database.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
+        defined = database.sql(sql_definition(report.__name__))
+        columns, expected = defined.columns, defined.fetchall()
+    actual = report(spark, sample_dir)
+    assert actual.columns == columns and {row[-1] for row in expected} == {True, False}
+    assert_same_rows(actual, expected)
 
 
 def test_secret_findings(spark, sample_dir, sample_rows):

@@ -5,25 +5,17 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
 
 from tests.builders import frame
 from tests.compare import assert_same_rows
-from tests.llm.plain import DOCUMENTS
+from tests.llm.plain import DOCUMENTS, END, library_ids
 from timebraid.llm import write_token_store
 from timebraid.llm.addressable_codes import encode_levels, numbers_at, numbers_between
 from timebraid.llm.corpus import WORD_TOKENIZER
-from timebraid.llm.token_ids import TokenIds, read_vocabulary
+from timebraid.llm.token_ids import TokenIds
 from timebraid.llm.token_shard import Shard, write_shard
 from timebraid.session import configured
 
-END = 2
-
-
-def library_ids(texts: list[str | None], file: str = WORD_TOKENIZER) -> list[list[int]]:
-    tokenizer = Tokenizer.from_buffer(read_vocabulary(file))
-    return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, END] for text in texts]
-
 
 def shard_bytes(values: np.ndarray) -> bytes:
     file = pa.BufferOutputStream()

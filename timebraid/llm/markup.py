@@ -7,7 +7,7 @@ from enum import Enum
 from functools import lru_cache
 from typing import NamedTuple
 
-MAX_DEPTH = 100
+MAX_DEPTH = 64
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Element names by what HTML makes of them.

@@ -140,15 +140,17 @@ def _align(ones: Sequence[Term], others: Sequence[Term]) -> Iterator[Term]:
         skips = ((skip, total - skip) for total in range(_LOOK_AHEAD) for skip in range(total + 1))
         meetings = ((a, b, met) for a, b in skips if (met := _meet(ones, left + a, others, right + b)))
         skip_left, skip_right, met = next(meetings, (1, 1, None))
-        for skipped in (*ones[left : left + skip_left], *others[right : right + skip_right]):
-            yield skipped._replace(optional=True)
+        yield from map(_optional, (*ones[left : left + skip_left], *others[right : right + skip_right]))
         left, right = left + skip_left, right + skip_right
         if met:
             merged, taken_left, taken_right = met
             left, right = left + taken_left, right + taken_right
             yield merged
-    for rest in (*ones[left:], *others[right:]):
-        yield rest._replace(optional=True)
+    yield from map(_optional, (*ones[left:], *others[right:]))
+
+
+def _optional(term: Term) -> Term:
+    return term if term.optional else term._replace(optional=True)
 
 
 def _meet(ones: Sequence[Term], left: int, others: Sequence[Term], right: int) -> tuple[Term, int, int] | None:
