@@ -3,6 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from timebraid.llm import (
     redact_secrets,
 )
 from timebraid.llm.corpus import BYTE_RANKS, corpus_table
+from timebraid.session import build_session
 from timebraid.sources.scratch import stage
 
 
@@ -75,3 +78,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _enclosed(docs: DataFrame) -> DataFrame:
     """Id and text beside the whole row, so that an operator's columns cannot replace the document's own."""
     return docs.select("doc_id", "text", F.struct("*").alias("document"))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, metavar="DIR", help="folder of the tables documents and benchmark")
+    parser.add_argument("--out", required=True, metavar="DIR", help="new Parquet table for the token ids")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
