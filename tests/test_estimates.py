@@ -117,4 +117,4 @@ def test_null_unseen_and_extreme_features_still_get_a_guess(spark):
     odd = [(None, None, "GOLD"), ("new", float("nan"), "GOLD"), ("P", 1e300, "GOLD"), ("Q", 99.0, "SILVER")]
     predictions = model.predict(frame(spark, odd, schema))
     assert predictions.where(F.col("confidence").between(1 / 3, 1)).count() == 4
-    assert tuple(accuracy(predictions)) == (4, 1.0, 0.25)
+    assert rows_of(accuracy(predictions)) == [(4, 1.0, 0.25)]
