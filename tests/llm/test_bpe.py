@@ -13,16 +13,16 @@ from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.plain import library_encoding
 from timebraid.llm import bpe_decode, bpe_encode
-from timebraid.llm.bpe import BytePairCodec, load_codec
+from timebraid.llm.bpe import BytePairCodec
 from timebraid.llm.corpus import BYTE_RANKS
-from timebraid.llm.token_ids import ID_LISTS, TokenIds, WordMemory, read_vocabulary
+from timebraid.llm.token_ids import ID_LISTS, TokenIds, WordMemory
 
 TRICKY = st.text(" \t\n\r\x0b\x1c\x85  　'stdlrevmTA1٣.,!é́語\U0001f600", max_size=40)
 
 
 @pytest.fixture(scope="module")
 def codec() -> BytePairCodec:
-    return load_codec(read_vocabulary(BYTE_RANKS))
+    return BytePairCodec.load(BYTE_RANKS)
 
 
 @settings(max_examples=300, deadline=None, database=None)

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from timebraid.llm.columns import with_fields
 from timebraid.sources.scratch import shared_folder
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _shipped_to: WeakSet[SparkContext] = WeakSet()
@@ -39,6 +39,8 @@ def with_computed(rows: DataFrame, source: Column, compute: Callable[[pa.Array],
         for batch in batches:
             for part in slices(batch):
                 yield pa.StructArray.from_arrays(list(compute(batch[part])), names)
+                # Arrow's allocator would hold on to its peak, also in a worker that then sits idle.
+                pa.default_memory_pool().release_unused()
 
     return with_fields(rows, computed(source), names)
 

@@ -36,7 +36,10 @@ Tokens = tuple[int, ...]
 
 
 class BytePairCodec:
-    """Encodes and decodes by a table of ranks, in which a token's rank is also its id."""
+    """Encodes and decodes by a table of ranks, in which a token's rank is also its id.
+
+    It is sent to tasks as its ranks alone, so what it remembers is freed when a task ends.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
@@ -44,9 +47,18 @@ class BytePairCodec:
         self._ranks = ranks
         self._bytes = {rank: token for token, rank in ranks.items()}
         self._byte_table = pa.array([self._bytes.get(rank) for rank in range(max(self._bytes) + 1)], pa.binary())
-        self._merge_short = lru_cache(1 << 18)(self._merge)
+        self._merge_short = lru_cache(1 << 17)(self._merge)
         self._memory = WordMemory(lambda words: pa.array(map(self.encode, words), ID_LISTS, size=len(words)))
 
+    def __reduce__(self) -> tuple:
+        return BytePairCodec, (self._ranks,)
+
+    @classmethod
+    def load(cls, ranks_file: str) -> "BytePairCodec":
+        """The codec for a ``.tiktoken`` file, whose lines hold a token in base64 and its rank."""
+        entries = (line.split() for line in read_vocabulary(ranks_file).splitlines() if line.strip())
+        return cls({base64.b64decode(token): int(rank) for token, rank in entries})
+
     def encode(self, text: str) -> list[int]:
         """The ids of one text. A piece that is a token is that token, even if no merges lead to it."""
         ids: list[int] = []
@@ -118,10 +130,10 @@ def bpe_encode(docs: DataFrame, ranks_file: str, packed: bool = False, text_colu
     A null text has no tokens, and there are no special tokens. ``packed`` gives the ids as
     little-endian 32-bit integers in a binary column. Nothing is shuffled.
     """
-    vocabulary = read_vocabulary(ranks_file)
+    codec = BytePairCodec.load(ranks_file)
 
     def encode(texts: pa.Array) -> list:
-        ids = load_codec(vocabulary).encode_all(texts)
+        ids = codec.encode_all(texts)
         return [ids.to_column(packed), np.diff(ids.bounds)]
 
     return with_computed(docs, text_of(text_column), encode, f"token_ids {id_type(packed)}, n_tokens bigint")
@@ -129,29 +141,21 @@ def bpe_encode(docs: DataFrame, ranks_file: str, packed: bool = False, text_colu
 
 def bpe_decode(encoded: DataFrame, ranks_file: str, ids_column: str = "token_ids") -> DataFrame:
     """Add or replace ``decoded``, the bytes of ids in either form. Null gives none; an unknown id is an error."""
-    vocabulary = read_vocabulary(ranks_file)
+    codec = BytePairCodec.load(ranks_file)
 
     def decode(ids: pa.Array) -> list:
-        return [load_codec(vocabulary).decode_all(TokenIds.of(ids))]
+        return [codec.decode_all(TokenIds.of(ids))]
 
     return with_computed(encoded, F.col(ids_column), decode, "decoded binary")
 
 
 def bpe_round_trip(docs: DataFrame, ranks_file: str, packed: bool = False, text_column: str = "text") -> DataFrame:
     """``bpe_encode`` and then ``bpe_decode``, in one Python worker instead of two."""
-    vocabulary = read_vocabulary(ranks_file)
+    codec = BytePairCodec.load(ranks_file)
 
     def encode_and_decode(texts: pa.Array) -> list:
-        codec = load_codec(vocabulary)
         ids = codec.encode_all(texts)
         return [ids.to_column(packed), np.diff(ids.bounds), codec.decode_all(ids)]
 
     schema = f"token_ids {id_type(packed)}, n_tokens bigint, decoded binary"
     return with_computed(docs, text_of(text_column), encode_and_decode, schema)
-
-
-@lru_cache(maxsize=1)
-def load_codec(vocabulary: bytes) -> BytePairCodec:
-    """The codec for lines of a base64 token and its rank. A worker keeps it from task to task."""
-    entries = (line.split() for line in vocabulary.splitlines() if line.strip())
-    return BytePairCodec({base64.b64decode(token): int(rank) for token, rank in entries})
