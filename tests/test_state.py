@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import Sender, at, customer, order
+from tests.builders import Sender, at, customer, frame, order
 from tests.compare import assert_same_rows, rows_of, run_sql
 from timebraid.definitions import sql_definition
-from timebraid.model import ARRIVAL_ORDER, POSITION
+from timebraid.joins import WINDOW_LEFT
+from timebraid.model import ARRIVAL_ORDER, ENVELOPE, ORDERS_TOPIC, POSITION
 from timebraid.session import side_by_side
 from timebraid.sources.dataset import Dataset
 from timebraid.sources.topics import FolderTopics
@@ -19,6 +20,7 @@ from timebraid.streaming.bursts import BurstsJob
 from timebraid.streaming.job import Deployment
 from timebraid.streaming.table_joins import TableJoinJob, publish_and_enrich, stream_backlog_catchup
 from timebraid.streaming.versioned_join import VersionedJoinJob
+from timebraid.streaming.window_joins import WindowJoinJob
 
 
 def test_a_micro_batch_touches_the_same_rows_in_a_table_a_hundred_times_larger(spark, home):
@@ -77,6 +79,34 @@ def test_the_tier_history_is_read_only_for_an_order_older_than_the_recent_versio
     assert_same_rows(job.results().select("order_id", "customer_tier"), [("recent", "T10"), ("old", "T0")])
 
 
+def test_a_micro_batch_without_a_valid_record_loses_nothing(spark, scannable, send):
+    jobs = [TableJoinJob(scannable), WindowJoinJob(scannable, WINDOW_LEFT), VersionedJoinJob(scannable)]
+    valueless = frame(spark, [(ORDERS_TOPIC, 9, 0, None, None, at(0), at(0))], ENVELOPE)
+    deliveries = (
+        lambda: send(customer("A", "GOLD", 0)),
+        lambda: scannable.topics.open(ORDERS_TOPIC).append(valueless, "invalid"),
+        lambda: send(order("1", "A", 1)),
+    )
+    for deliver in deliveries:
+        deliver()
+        side_by_side(spark, *(job.catch_up for job in jobs))
+    for job in jobs:
+        job.finish()
+        assert rows_of(job.results().select("order_id", "customer_tier")) == [("1", "GOLD")]
+
+
+def test_a_running_job_goes_on_in_steps_after_its_backlog(deployment, send):
+    job = TableJoinJob(replace(deployment, step_records=1))
+    send(customer("A", "GOLD", 0), order("1", "A", 1))
+    with job.running() as query:
+        query.processAllAvailable()
+        send(order("2", "A", 2))
+        query.processAllAvailable()
+    results = job.results("batch_id").select("order_id", "customer_tier", "batch_id")
+    assert_same_rows(results, [("1", "GOLD", 1), ("2", "GOLD", 2)])
+    assert list(Path(job.home.path).rglob("*.parquet")) == []
+
+
 def test_steps_take_the_next_records_of_both_logs_up_to_the_limit(spark, rough_dir):
     logs = Dataset(spark, rough_dir).logs()
     records = sorted(rows_of(logs.decoded().select(*ARRIVAL_ORDER, F.col("is_order") & F.isnull("reason"))))

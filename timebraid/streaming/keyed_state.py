@@ -65,8 +65,10 @@ class KeyedState:
             self._request(keys.select(self.key, F.lit(batch_id).cast("bigint").alias("asked_by")), batch_id)
         finally:
             self._answers = None
-        rows = (answers / answers.names()[-1]).read(f"{self.schema.toDDL()}, asked_by bigint")
-        return rows.where(F.col("asked_by") == batch_id).drop("asked_by")
+        updates = AppendTable(answers, f"{self.schema.toDDL()}, asked_by bigint")
+        rows = updates.read().where(F.col("asked_by") == batch_id).drop("asked_by")
+        # A request that an interrupted attempt left behind is answered too, with the same rows.
+        return rows if len(updates.parts()) == 1 else rows.dropDuplicates([self.key])
 
     def everything(self, batch_id: int) -> DataFrame:
         """All rows as they were before the micro-batch, from a scan of the store."""
