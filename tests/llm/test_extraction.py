@@ -33,6 +33,14 @@ LAYOUTS = {
         "<div><ul>{menu}</ul></div><div>{noise}</div><div><h1>{title}</h1>{body}</div><div>{comments}</div>"
         "<div>All rights reserved</div>"
     ),
+    "numbered": (
+        "<div class=c1><ul>{menu}</ul></div><div class=c2><h2>{title}</h2>{body}</div><div class=c3><p>{noise}</div>"
+        "<div class=c4>{comments}{comments}</div>"
+    ),
+    "captioned": (
+        "<p>{noise}<div class=with-sidebar><div class=entry-header><h1>{title}</h1></div>{body}"
+        "<div><h3>Comments (3)</h3><p>{noise}{comments}</div></div>"
+    ),
     "table": "<table><tr><td><ul>{menu}</ul><td><h1>{title}</h1>{body}<td>{noise}<tr><td>Imprint</table>",
 }
 
@@ -72,6 +80,13 @@ def test_a_wrapper_extracts_unseen_pages_of_its_site(layout):
         assert main_text(page, wrapper) == text
 
 
+def test_a_host_may_mix_layouts_and_bring_one_that_its_wrapper_has_not_seen():
+    wrapper = learn_wrapper(page_and_text(["named", "table"][seed % 2], seed)[0] for seed in range(16))
+    for layout in ("named", "table", "semantic", "anonymous"):
+        for page, text in (page_and_text(layout, seed) for seed in range(100, 130)):
+            assert main_text(page, wrapper) == text
+
+
 def test_only_the_wrapper_knows_an_unnamed_notice_for_what_it_is():
     assert "Tell your friends" in main_text(page_and_text("cryptic", 100)[0])
 
@@ -86,6 +101,7 @@ def test_copies_of_one_article_are_not_taken_for_the_template():
     [
         ("", ""),
         ("just\n text < 3", "just text < 3"),
+        ("one<br>line<BR/>\n<br>two", "one line\n\ntwo"),
         ("<nav>only a menu</nav>", ""),
         ("<p>a&amp;lt;b &#x41;&#66;&nbsp;&copy;<p>w<b>or<i>d</b><br>next", "a&lt;b AB ©\n\nword next"),
         ("<SCRIPT>x='</p><p>no'</script ><!-- <p>no --><P title='a>b'>yes<style>p{}", "yes"),

@@ -1,9 +1,11 @@
 """Which slots of a wrapper hold the article.
 
 Prose is text that varies from page to page, is not mostly links, and lies in no element that is
-named as page furniture. The article is the part of the wrapper where the prose is concentrated.
+named or captioned as page furniture. The article is the part where prose is concentrated. Slots
+weigh what they hold on average over the site, so a short article is found where the long ones are.
 """
 
+import re
 from collections.abc import Iterator
 from operator import attrgetter
 from typing import NamedTuple
@@ -14,99 +16,136 @@ from timebraid.llm.wrappers import GROUP, TEXT, Term, blocks_of
 # A text belongs to the template if it was the same on all of at least this many different pages.
 _TEMPLATE_PAGES = 4
 _MAX_LINK_SHARE = 0.7
-_DOMINANT_SHARE = 0.6
+# Shares of a region's prose: that of a container which is the article, that of one which is also
+# marked as such or has the headline, and that of loose paragraphs which make the region itself the article.
+_DOMINANT_SHARE = 0.5
 _MARKED_SHARE = 0.25
 _LOOSE_SHARE = 0.1
+# Repeated boxes with a structure of their own are more often comments or teasers than parts of an article.
+_RECORD_WEIGHT = 0.25
+
 _PARAGRAPHS = frozenset({TEXT, "p", "pre", "blockquote", "ul", "ol", "dl", "figure"})
+# Captions that commonly open a box of comments, links or adverts.
+_BOX_CAPTION = re.compile(
+    r"[\W\d]*((reader |user )?comments?|responses|replies|kommentare|commentaires|comentarios|advertisement"
+    r"|sponsored|related( articles| posts| stories)?)[\W\d]*",
+    re.IGNORECASE,
+)
 
 
 class _Region(NamedTuple):
-    """An element or a slot without what is not prose: the prose's length, and whether a headline is part of it."""
+    """An element or a slot without what is not prose: the prose's weight, and whether a headline is part of it."""
 
     tag: str
     role: Role
     parts: list["_Region"]
-    prose: int
+    prose: float
     headline: bool
     slot: Term | None = None
 
+    def walk(self) -> Iterator["_Region"]:
+        """This region and all inside it, in order."""
+        pending = [self]
+        while pending:
+            current = pending.pop()
+            pending += reversed(current.parts)
+            yield current
+
 
 def article_blocks(aligned: Term) -> list[str]:
     """The blocks of the page in hand that fell into the article's slots, in page order."""
-    parts = list(_regions(aligned, "", _chars(aligned), in_article=False))
+    parts = list(_regions(aligned, "", _usual_chars(aligned), in_article=False))
     page = _Region("", Role.PLAIN, parts, sum(part.prose for part in parts), False)
-    slots = [region.slot for chosen in _narrow(page) for region in _walk(chosen) if region.slot]
+    slots = [region.slot for chosen in _narrow(page) for region in chosen.walk() if region.slot]
     return [text for _, text in sorted(block for slot in slots for block in blocks_of(slot))]
 
 
-def _regions(term: Term, parent_tag: str, page_chars: int, in_article: bool) -> Iterator[_Region]:
+def _regions(term: Term, parent_tag: str, page_chars: float, in_article: bool) -> Iterator[_Region]:
+    """What is left of a term without furniture, and without the slots that the page in hand does not fill."""
     if term.label == GROUP:
         for part in term.parts:
             yield from _regions(part, parent_tag, page_chars, in_article)
     elif term.label == TEXT:
-        is_template = term.digest is not None and term.pages >= _TEMPLATE_PAGES
-        is_menu = term.link_chars > _MAX_LINK_SHARE * term.chars
-        if not (is_template or is_menu) or (in_article and parent_tag in HEADINGS):
-            yield _Region(TEXT, Role.PLAIN, [], term.chars, parent_tag == "h1", term)
+        if term.blocks and (_is_prose(term) or (in_article and parent_tag in HEADINGS)):
+            yield _Region(TEXT, Role.PLAIN, [], _usual_chars(term), parent_tag == "h1", term)
     elif (role := role_of(term.label)) is not Role.FURNITURE:
         tag = term.label.partition(".")[0]
         inside = in_article or tag in ("article", "main")
         parts = [region for part in term.parts for region in _regions(part, tag, page_chars, inside)]
-        region = _Region(tag, role, parts, sum(part.prose for part in parts), any(part.headline for part in parts))
-        if role is Role.SUSPECT and not _wraps_article(region, page_chars):
-            # An article's own header goes, all but its headline.
-            yield from (each for each in _walk(region) if in_article and each.tag == "h1")
-        elif parts:
-            yield region
+        weight = _RECORD_WEIGHT if term.repeated and tag in ("div", "li", "article") and len(parts) > 1 else 1
+        prose = weight * sum(part.prose for part in parts)
+        region = _Region(tag, role, parts, prose, any(part.headline for part in parts))
+        if (role is not Role.SUSPECT and not _has_box_caption(term, tag)) or _wraps_article(region, page_chars):
+            yield from [region] if parts else []
+        elif "header" in term.label:
+            yield from _headlines_in_header(region, in_article)
+
+
+def _is_prose(slot: Term) -> bool:
+    is_template = slot.digest is not None and slot.pages >= _TEMPLATE_PAGES
+    return not is_template and slot.link_chars <= _MAX_LINK_SHARE * slot.chars
 
 
-def _wraps_article(region: _Region, page_chars: int) -> bool:
-    """Names such as ``has-sidebar`` are also given to the element around the whole page."""
-    inner = list(_walk(region))
+def _has_box_caption(element: Term, tag: str) -> bool:
+    first = element.parts[0]
+    caption = first if first.label == TEXT else first.parts[0]
+    if tag not in ("div", "section") or len(element.parts) < 2 or not caption.blocks:
+        return False
+    return all(_BOX_CAPTION.fullmatch(text) for _, text in blocks_of(caption))
+
+
+def _wraps_article(region: _Region, page_chars: float) -> bool:
+    """A form, or a name such as ``sidebar-left``, may also enclose the whole page."""
+    inner = list(region.walk())
     has_body = any(each.slot and not each.headline for each in inner)
     return any(each.role is Role.MAIN for each in inner) or (
         region.headline and has_body and region.tag != "header" and region.prose >= _MARKED_SHARE * page_chars
     )
 
 
+def _headlines_in_header(header: _Region, in_article: bool) -> list[_Region]:
+    """A header's headline is the article's, not the site's, inside an article or if it is known to vary."""
+    headlines = (region for region in header.walk() if region.tag == "h1")
+    return [each for each in headlines if in_article or _learned_from(each) >= _TEMPLATE_PAGES]
+
+
+def _learned_from(region: _Region) -> int:
+    return max(inner.slot.pages for inner in region.walk() if inner.slot)
+
+
 def _narrow(region: _Region) -> list[_Region]:
     """Descend to a marked article, or else for as long as one container holds most of the prose."""
     if region.role is Role.ARTICLE or not region.parts:
         return [region]
-    marked = [
-        inner
-        for part in region.parts
-        for inner in _walk(part)
-        if inner.role in (Role.ARTICLE, Role.MAIN)
-        and (inner.headline or inner.role is Role.MAIN or inner.prose >= _MARKED_SHARE * region.prose)
-    ]
+    marked = [inner for part in region.parts for inner in part.walk() if _is_marked(inner, region)]
     if marked:
         return _narrow(max(marked, key=attrgetter("headline", "prose")))
 
+    headings = [part for part in region.parts if part.tag in HEADINGS]
     loose = sum(part.prose for part in region.parts if part.tag in _PARAGRAPHS)
-    if loose >= _LOOSE_SHARE * region.prose or (loose and any(part.tag == "h1" for part in region.parts)):
-        return [region]
     containers = [part for part in region.parts if any(inner.parts for inner in part.parts)]
     best = max(containers, key=lambda part: (_is_story(part, region), part.prose), default=None)
-    if best is None or not (_is_story(best, region) or best.prose >= _DOMINANT_SHARE * region.prose):
+    if best and _is_story(best, region) and best.prose > loose:
+        return _narrow(best)
+    is_article = loose >= _LOOSE_SHARE * region.prose or (loose and headings)
+    if is_article or not best or best.prose < _DOMINANT_SHARE * region.prose:
         return [region]
-    headlines = [] if best.headline else [inner for inner in _walk(region) if inner.tag == "h1"]
-    return [*headlines, *_narrow(best)]
+    titles = [] if best.headline else [inner for inner in region.walk() if inner.tag == "h1"] or headings
+    return [*titles, *_narrow(best)]
+
+
+def _is_marked(part: _Region, whole: _Region) -> bool:
+    """Teasers and comments are marked as articles too, but have no headline and little prose."""
+    is_substantial = part.headline or part.prose >= _MARKED_SHARE * whole.prose
+    return part.role is Role.MAIN or (part.role is Role.ARTICLE and is_substantial)
 
 
 def _is_story(part: _Region, whole: _Region) -> bool:
     """Whether the part has the headline, and a fair share of the other prose with it."""
-    body = sum(inner.prose for inner in _walk(part) if inner.slot and not inner.headline)
+    body = sum(inner.prose for inner in part.walk() if inner.slot and not inner.headline)
     return part.headline and body >= _MARKED_SHARE * whole.prose
 
 
-def _walk(region: _Region) -> Iterator[_Region]:
-    pending = [region]
-    while pending:
-        current = pending.pop()
-        pending += reversed(current.parts)
-        yield current
-
-
-def _chars(term: Term) -> int:
-    return term.chars + sum(map(_chars, term.parts))
+def _usual_chars(term: Term) -> float:
+    """What the slots that the page in hand fills hold on an average page."""
+    return term.chars / (term.pages + 1) if term.blocks else sum(map(_usual_chars, term.parts))

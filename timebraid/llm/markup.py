@@ -36,13 +36,15 @@ _FURNITURE_WORDS = frozenset(
     "related replies reply search share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
     "topbar widget".split()
 )
+# In a name such as "has-sidebar", these show that the element is not the furniture itself.
+_MODIFIERS = frozenset({"has", "with", "without"})
 
 _TAG = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?)""",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_NAME_WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+_NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|(?<!\d)\d\d?(?!\d)")
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 
@@ -71,15 +73,19 @@ END = "/"
 def tokenize(page: str) -> Iterator[Token]:
     """The page's tokens, with an ``END`` for every start tag however broken the markup is.
 
-    Inline tags dissolve into their block. Comments, scripts, styles and embedded objects vanish.
-    Elements nested beyond ``MAX_DEPTH`` only separate blocks.
+    Inline tags dissolve into their block. One line break is a space, and two end the block. Comments,
+    scripts, styles and embedded objects vanish. Elements nested beyond ``MAX_DEPTH`` only separate blocks.
     """
     open_tags: list[str] = []
-    block = _Block()
+    block, previous = _Block(), ""
     for text, closes, tag, label in _scan(page):
         if text:
             block.add(text)
-        if tag in _INLINE or tag == "br":
+        is_blank_line = tag == previous == "br" and not text.strip()
+        previous = tag
+        if is_blank_line:
+            yield from block.take()
+        elif tag in _INLINE or tag == "br":
             block.inline(tag, label, closes)
         elif tag and tag not in _EMPTY:
             yield from block.take()
@@ -101,7 +107,7 @@ def role_of(label: str) -> Role:
         return Role.FURNITURE
     if tag == "main":
         return Role.MAIN
-    if tag in ("header", "form", "button") or not _FURNITURE_WORDS.isdisjoint(words):
+    if tag in ("header", "form", "button") or (_FURNITURE_WORDS.intersection(words) and _MODIFIERS.isdisjoint(words)):
         return Role.SUSPECT
     return Role.ARTICLE if tag == "article" else Role.PLAIN
 
@@ -157,9 +163,9 @@ def _scan(page: str) -> Iterator[tuple[str, bool, str, str]]:
 
 
 def _label(tag: str, attributes: str) -> str:
-    """Digits are left out, since they tell items apart rather than kinds of elements."""
+    """Numbers of over two digits are left out, since they tell items apart rather than kinds of elements."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    # The id of a heading or a section is usually made from its title, and says nothing about its kind.
+    # The id of a heading is usually made from its title, and says nothing about its kind.
     naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
     words = {word.lower() for name in naming if name in values for word in _NAME_WORD.findall(values[name])}
     words.discard("hidden")
