@@ -105,5 +105,9 @@ def library_encoding(ranks_file: str = BYTE_RANKS) -> tiktoken.Encoding:
 
 
 def library_ids(texts: list[str | None], file: str = WORD_TOKENIZER) -> list[list[int]]:
-    tokenizer = Tokenizer.from_buffer(read_vocabulary(file))
-    return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, END] for text in texts]
+    return [[*_tokenizer(file).encode(text or "", add_special_tokens=False).ids, END] for text in texts]
+
+
+@cache
+def _tokenizer(file: str) -> Tokenizer:
+    return Tokenizer.from_buffer(read_vocabulary(file))

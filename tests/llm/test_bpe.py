@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.builders import frame
@@ -27,6 +27,7 @@ def codec() -> BytePairCodec:
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(TRICKY, max_size=5))
+@example(["ends in a blank line\n\n", "next"])
 def test_any_texts_get_the_ids_of_the_library_and_decode_to_themselves(codec, texts):
     ids = codec.encode_all(pa.array(texts, pa.string()))
     assert ids.to_column(packed=False).to_pylist() == [library_encoding().encode_ordinary(text) for text in texts]

@@ -5,6 +5,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.builders import frame
 from tests.compare import assert_same_rows
@@ -12,10 +14,14 @@ from tests.llm.plain import DOCUMENTS, END, library_ids
 from timebraid.llm import write_token_store
 from timebraid.llm.addressable_codes import encode_levels, numbers_at, numbers_between
 from timebraid.llm.corpus import WORD_TOKENIZER
-from timebraid.llm.token_ids import TokenIds
+from timebraid.llm.token_ids import TokenIds, read_vocabulary
 from timebraid.llm.token_shard import Shard, write_shard
+from timebraid.llm.token_store import _load_encoder
 from timebraid.session import configured
 
+# Spaces, contractions, and characters that normalisation composes, splits or lengthens.
+FRAGMENTS = [*" \n\x1c\xa0'sLl1.<=!İΣ\u0301\u0338\u0344\u0958\u1100\u1161\U0001f600", "<|endoftext|>"]
+
 
 def shard_bytes(values: np.ndarray) -> bytes:
     file = pa.BufferOutputStream()
@@ -75,6 +81,13 @@ def test_the_store_holds_the_librarys_ids_in_order(spark, home, odd_docs, odd_ro
     assert_same_rows(store.tokens_at(positions), [(position, corpus[position]) for position in wanted])
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join), max_size=4))
+def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
+    ids = _load_encoder(read_vocabulary(WORD_TOKENIZER)).encode_all(pa.array(texts, pa.string()))
+    assert [[*each, END] for each in ids.to_column(packed=False).to_pylist()] == library_ids(texts)
+
+
 def test_null_ids_come_first_and_repeated_rows_are_all_stored(spark, home):
     docs = frame(spark, [(5, "b"), (None, "a"), (5, "b"), (-1, None)], DOCUMENTS)
     stored = write_token_store(docs, home.path, WORD_TOKENIZER, END).documents()

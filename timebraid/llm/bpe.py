@@ -70,7 +70,8 @@ class BytePairCodec:
         """Encode bytes by joining the encodings of their halves."""
         if len(piece) <= _LEAF_BYTES:
             return self._merge_short(piece)
-        middle = len(piece) // 2
+        # Runs of one character merge in powers of two, so a cut at one of these seldom shifts the right half.
+        middle = 1 << (len(piece) * 2 // 3).bit_length() - 1
         return self.join(self.reduce(piece[:middle]), self.reduce(piece[middle:]))
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:

@@ -72,7 +72,10 @@ def cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     opens_word = _IS_SPACE[content[signs]] & ~_MAY_BEGIN_SPACE[content[signs + 1]]
     closes_word = _IS_PUNCTUATION[content[signs]] & _IS_LETTER[content[signs - 1]]
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[signs[opens_word | closes_word]] = is_cut[text_bounds] = True
+    is_cut[signs[opens_word | closes_word]] = True
+    # White space that ends a text does not open the first word of the next.
+    is_cut[text_bounds - 1] = False
+    is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     return binary_array(pa.py_buffer(content), cuts).view(pa.string()), np.searchsorted(cuts, text_bounds)
 
