@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import plain
-from timebraid.llm import ChosenPaths, drop_near_duplicates, near_duplicate_groups
+from timebraid.llm import ChosenPaths, drop_near_duplicates, near_duplicate_groups, near_duplicates
 from timebraid.llm.components import smallest_reachable
 
 
@@ -50,6 +50,18 @@ def test_pairs_right_at_the_threshold_are_found_and_those_just_below_never(spark
     assert set(rows_of(groups.select(F.col("doc_id") % 3, F.col("component_id") % 3))) == {(0, 0), (1, 0), (2, 2)}
 
 
+def test_copies_that_resemble_only_their_original_are_not_compared_with_each_other(spark, monkeypatch):
+    choose, original = random.Random(1), words("w", 0, 101).split()
+    edits = (dict.fromkeys(choose.sample(range(101), 4), f"edit{number}") for number in range(1_000))
+    texts = [" ".join(edit.get(place, word) for place, word in enumerate(original)) for edit in [*edits, {}]]
+    deal, seats = near_duplicates._cells, []
+    monkeypatch.setattr(near_duplicates, "_cells", lambda *arguments: seats.append(deal(*arguments)) or seats[-1])
+
+    groups = near_duplicate_groups(frame(spark, list(enumerate(texts)), plain.DOCUMENTS), ChosenPaths(shingle_words=2))
+    assert set(rows_of(groups.select("component_id"))) == {(0,)}
+    assert sum(each.select(F.explode("cells")).count() for each in seats) < 2.5 * len(texts)
+
+
 def test_a_higher_recall_takes_more_trees():
     assert ChosenPaths(recall=0.9).trees < ChosenPaths(recall=0.99).trees < ChosenPaths().trees < 40
 

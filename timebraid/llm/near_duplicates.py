@@ -7,7 +7,7 @@ branch on, small ones are compared exhaustively, and independent trees bring rec
 Groups of copies are never expanded into pairs:
 
 1. Equal sets are represented by one document.
-2. Each document is first compared with a single pivot from its nodes, which joins most near copies.
+2. Each document is first compared with a single central pivot from its nodes, which joins most near copies.
 3. A node's size then counts only its outsiders, the documents outside its largest group. They are
    compared with all of the node, in cells of bounded size, which return only the links that join groups.
 
@@ -140,18 +140,33 @@ def _roots(texts: DataFrame, sketches: DataFrame, search: ChosenPaths) -> DataFr
     originals = distinct.where("copies > 1").select("fingerprint", F.col("doc").alias("original"))
     equal_sets = linkable.join(originals, "fingerprint").select("doc", "original")
 
-    paths = _branch(distinct.withColumn("node", F.lit(0)), search.trees, _FIRST_DEPTH).select("node", "doc", "weight")
-    nodes = paths.groupBy("node").agg(F.min("doc").alias("pivot"), F.max("doc").alias("last"))
-    members = stage(paths.join(broadcast_if_small(nodes.where("pivot < last").drop("last")), "node"))
+    members = _shared_nodes(distinct, search)
     sets = _full_sets(texts, members, search)
 
     roots = smallest_reachable(equal_sets.union(_compare(_pivot_rosters(members), sets, search)))
-    group = F.coalesce("root", "doc").alias("group")
-    grouped = members.join(roots, "doc", "left").select("node", "doc", "weight", group)
+    grouped = members.join(roots, "doc", "left").withColumn("group", F.coalesce("root", "doc")).drop("root")
     rosters = _leaf_rosters(grouped, distinct.select("doc", "tokens"), search)
     return merge_roots(roots, _compare(rosters, sets, search))
 
 
+def _shared_nodes(distinct: DataFrame, search: ChosenPaths) -> DataFrame:
+    """The members of the first nodes that hold more than one document.
+
+    A document's ``centrality`` is the total size of its nodes, which grows with its average similarity
+    to the others. Among edited copies, the original is the most central.
+    """
+    paths = _branch(distinct.withColumn("node", F.lit(0)), search.trees, _FIRST_DEPTH).select("node", "doc", "weight")
+    sizes = paths.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+    by_document = paths.join(broadcast_if_small(sizes), "node").groupBy("doc", "weight")
+    # A document has one node per tree at most.
+    gathered = stage(by_document.agg(F.sum("size").alias("centrality"), F.collect_list("node").alias("nodes")))
+    return gathered.select("doc", "weight", "centrality", F.explode("nodes").alias("node"))
+
+
+def _most_central() -> Column:
+    return F.max_by("doc", F.struct("centrality", F.bitwise_not("doc"))).alias("pivot")
+
+
 def _branch(members: DataFrame, forks: int, depth: int) -> DataFrame:
     """Move each member ``depth`` levels down ``forks`` independent paths from its node."""
     forked = members.withColumn("fork", F.explode(F.lit(list(range(forks)))))
@@ -173,7 +188,8 @@ def _full_sets(texts: DataFrame, members: DataFrame, search: ChosenPaths) -> Dat
 
 def _pivot_rosters(members: DataFrame) -> DataFrame:
     """Each document with the pivot that it shares most nodes with, which is likely the closest."""
-    votes = members.where("doc != pivot").groupBy("doc", "weight", "pivot").count()
+    pivots = stage(members.groupBy("node").agg(_most_central()))
+    votes = members.join(pivots, "node").where("doc != pivot").groupBy("doc", "weight", "pivot").count()
     choices = votes.groupBy("doc", "weight").agg(F.min_by("pivot", F.struct(-F.col("count"), "pivot")).alias("pivot"))
     both = choices.select("pivot", F.explode(F.array("doc", "pivot")).alias("doc"), "weight")
     is_pivot = F.col("doc") == F.col("pivot")
@@ -184,14 +200,14 @@ def _pivot_rosters(members: DataFrame) -> DataFrame:
 def _leaf_rosters(members: DataFrame, tokens: DataFrame, search: ChosenPaths) -> DataFrame:
     """The members of every leaf that holds several groups, with its outsiders as probes.
 
-    A leaf is named after the first document of its largest group. The leaves of many trees then
-    fall together, and their members are shipped once. A node at the greatest depth is a leaf whatever its size.
+    A leaf is named after the most central document of its largest group. The leaves of many trees
+    then fall together, and their members are shipped once. At the greatest depth every node is a leaf.
     """
     rosters = []
     for steps_left in reversed(range(_MAX_STEPS + 1)):
         members = stage(members)
-        groups = members.groupBy("node", "group").agg(F.sum("weight").alias("weight"), F.min("doc").alias("pivot"))
-        largest = F.max(F.struct("weight", -F.col("group"), "group", "pivot"))
+        groups = members.groupBy("node", "group").agg(F.sum("weight").alias("weight"), _most_central())
+        largest = F.max(F.struct("weight", F.bitwise_not("group"), "group", "pivot"))
         nodes = groups.groupBy("node").agg(
             largest["group"].alias("largest"),
             largest["pivot"].alias("pivot"),
