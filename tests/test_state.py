@@ -19,6 +19,7 @@ from timebraid.sources.topics import FolderTopics
 from timebraid.streaming.bursts import BurstsJob
 from timebraid.streaming.job import Deployment
 from timebraid.streaming.table_joins import TableJoinJob, publish_and_enrich, stream_backlog_catchup
+from timebraid.streaming.tiers import CurrentTiersJob
 from timebraid.streaming.versioned_join import VersionedJoinJob
 from timebraid.streaming.window_joins import WindowJoinJob
 
@@ -43,14 +44,16 @@ def test_a_micro_batch_touches_the_same_rows_in_a_table_a_hundred_times_larger(s
     assert small == large == [(3, 2)] * 20
 
 
-def test_ten_restarts_leave_no_tables_beside_the_store(deployment, send):
+def test_ten_restarts_leave_no_tables_beside_the_store(spark, deployment, send):
     for number in range(10):
         send(order(f"{number}", "A", number), customer("A", f"after {number}", number))
-        job = TableJoinJob(deployment)
-        job.catch_up()
+        table, bursts, current = jobs = [job(deployment) for job in (TableJoinJob, BurstsJob, CurrentTiersJob)]
+        side_by_side(spark, *(job.catch_up for job in jobs))
     expected = [(f"{number}", f"after {number - 1}" if number else "Unknown") for number in range(10)]
-    assert_same_rows(job.results().select("order_id", "customer_tier"), expected)
-    assert list(Path(job.home.path).rglob("*.parquet")) == []
+    assert_same_rows(table.results().select("order_id", "customer_tier"), expected)
+    assert rows_of(bursts.table.read().select("orders")) == [(6,)]
+    assert rows_of(current.table.read().select("tier", "versions")) == [("after 9", 10)]
+    assert [file for job in jobs for file in Path(job.state.folder.path).rglob("*.parquet")] == []
 
 
 def test_a_window_is_written_once_when_it_closes(scannable, send):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import DAY_S, at, customer, frame, order, payload
+from tests.builders import DAY_S, at, customer, envelopes, frame, logs_of, order, payload
 from tests.compare import assert_same_rows, rows_of
 from timebraid import Side, window_join
 from timebraid.joins import TABLE_LEFT, WINDOW_LEFT, WINDOW_OUTER
@@ -19,6 +19,7 @@ from timebraid.sources.logs import pair_positions, sides
 from timebraid.sources.tables import AppendTable
 from timebraid.streaming.idle_input import WatermarkJoinJob, stream_idle_input_release
 from timebraid.streaming.job import Deployment
+from timebraid.streaming.monitors import RevenueJob
 from timebraid.streaming.replay import Replay
 from timebraid.streaming.table_joins import TableJoinJob
 from timebraid.streaming.window_joins import WindowJoinJob
@@ -179,6 +180,14 @@ def test_a_replayed_outage_accounts_for_every_order(request, spark, dataset, rel
     assert (min(silent) < back) == release_when_idle
 
 
+def test_a_replay_updates_a_monitors_total_after_each_delivery(spark):
+    orders = [order("1", "A", 0, amount=2.0), order("2", "A", 1, amount=3.0, arrival=9 * DAY_S)]
+    replay = Replay(logs_of(spark, envelopes(orders)))
+    monitor = RevenueJob(replay.deployment)
+    replay.run(TableJoinJob(replay.deployment), monitor)
+    assert [rows_of(monitor.table.read(before).select("revenue")) for before in (1, 2)] == [[(2.0,)], [(5.0,)]]
+
+
 def test_the_window_join_operator_gives_streams_the_batch_result(spark, home):
     schema = "id int, key string, time timestamp"
     tables = [AppendTable(home / name, schema) for name in ("left", "right")]
