@@ -19,8 +19,9 @@ from pyspark.sql.types import StructType
 from timebraid.llm.columns import with_fields
 from timebraid.sources.scratch import shared_folder
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
@@ -30,7 +31,7 @@ def with_computed(rows: DataFrame, source: Column, compute: Callable[[pa.Array],
 
     Only ``source`` is sent to Python. Columns that ``rows`` already has under these names are replaced.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     names = fields.names
 
@@ -69,7 +70,18 @@ def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Get a session ready to run this package in Python workers.
+
+    Spark's default batch of ten thousand texts is held several times over, outside the heap, on its
+    way to a worker. A session that has no limit of its own on a batch's bytes is given a low one.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(4 * SLICE_BYTES))
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, present and future, once per application."""
     context = spark.sparkContext
     # A package that is imported from an archive was submitted as one, and is there already.

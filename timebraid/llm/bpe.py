@@ -11,6 +11,7 @@ is proven. Otherwise the window doubles.
 """
 
 import base64
+from array import array
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -23,13 +24,15 @@ from pyspark.sql import functions as F
 
 from timebraid.llm.batches import bounds_of, with_computed
 from timebraid.llm.columns import text_of
-from timebraid.llm.token_ids import ID_LISTS, TokenIds, WordMemory, binary_array, id_type, read_vocabulary
+from timebraid.llm.token_ids import TokenIds, WordMemory, binary_array, id_type, read_vocabulary
 
 # The pieces that are encoded separately: contractions, letters, numbers, other signs and white space.
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 _LEAF_BYTES = 8
-_REMEMBERED_BYTES = 16
+_SHORT_BYTES = 16
+_REMEMBERED_MERGES = 1 << 16
+_WORD_MEMORY_BYTES = 16 << 20
 _NO_MERGE = 1 << 31
 
 Tokens = tuple[int, ...]
@@ -47,8 +50,8 @@ class BytePairCodec:
         self._ranks = ranks
         self._bytes = {rank: token for token, rank in ranks.items()}
         self._byte_table = pa.array([self._bytes.get(rank) for rank in range(max(self._bytes) + 1)], pa.binary())
-        self._merge_short = lru_cache(1 << 17)(self._merge)
-        self._memory = WordMemory(lambda words: pa.array(map(self.encode, words), ID_LISTS, size=len(words)))
+        self._merge_short = lru_cache(_REMEMBERED_MERGES)(self._merge)
+        self._memory = WordMemory(self._encode_words, _WORD_MEMORY_BYTES)
 
     def __reduce__(self) -> tuple:
         return BytePairCodec, (self._ranks,)
@@ -82,7 +85,7 @@ class BytePairCodec:
         while True:
             window = left[-back:] + right[:ahead]
             content = b"".join(map(self._bytes.__getitem__, window))
-            fresh = self._merge_short(content) if len(content) <= _REMEMBERED_BYTES else self._merge(content)
+            fresh = self._merge_short(content) if len(content) <= _SHORT_BYTES else self._merge(content)
             if fresh[0] != window[0] and back < len(left):
                 back *= 2
             elif fresh[-1] != window[-1] and ahead < len(right):
@@ -106,6 +109,13 @@ class BytePairCodec:
         starts = bounds_of(pc.binary_length(leaves).to_numpy())
         return binary_array(leaves.buffers()[2], starts[ids.bounds])
 
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        ids, ends = array("i"), array("q", [0])
+        for word in words:
+            ids.extend(self.encode(word))
+            ends.append(len(ids))
+        return TokenIds(np.asarray(ids), np.asarray(ends)).to_column(packed=False)
+
     def _merge(self, content: bytes) -> Tokens:
         """Plain BPE: merge the two neighbours that make the lowest rank, leftmost first, while any do."""
         rank_of, size = self._ranks.get, len(content)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timebraid.llm.batches import run_sums, ship_package, with_computed
+from timebraid.llm.batches import prepare_workers, run_sums, with_computed
 from timebraid.llm.columns import text_of
 from timebraid.llm.samples import labelled_sample
 from timebraid.llm.words import Words, chain_hash, character_ngrams
@@ -105,7 +105,7 @@ def fit_classifier(
     """
     model = SubwordClassifier.untrained(classes, training)
     usable = labels.where(F.col(label_column).cast("int").between(0, classes - 1))
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     with scratch_scope():
         sample = stage(labelled_sample(docs, usable, training.sample_size, label_column, id_column, text_column))
         shards = math.ceil(sample.count() / _EXAMPLES_PER_SHARD)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timebraid.llm.article import article_blocks
-from timebraid.llm.batches import ship_package
+from timebraid.llm.batches import prepare_workers
 from timebraid.llm.columns import columns_except, text_of, uniform, unused_name, url_host, with_fields
 from timebraid.llm.markup import tokenize
 from timebraid.llm.wrappers import Term, as_example, from_json, generalize, read_page, to_json
@@ -35,7 +35,7 @@ def infer_wrappers(
     A wrapper is learned from the host's first ``pages_per_host`` pages by a hash of their URLs. Pages
     without a host or without markup teach nothing, and copies of a page count once.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     rows = pages.select(url_host(url_column), uniform(url_column), text_of(html_column)).toDF("host", "draw", "html")
     rows = rows.where(F.col("host") != "")
     rate = _OVERSAMPLING * pages_per_host / F.approx_count_distinct("draw", 0.2)
@@ -58,7 +58,7 @@ def extract_main_text(
     is its own wrapper, so no page fails to match. Null or empty markup, or a page without an
     article, gives the empty text. Pages are not shuffled unless the wrappers are too large to broadcast.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     known = broadcast_if_small(wrappers.select("host", "wrapper"))
     wrapper = unused_name(pages, "wrapper")
     joined = pages.join(known, url_host(pages[url_column]) == known["host"], "left").select(

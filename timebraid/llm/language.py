@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from timebraid.llm.batches import ship_package, slices, with_computed
+from timebraid.llm.batches import prepare_workers, slices, with_computed
 from timebraid.llm.columns import text_of, uniform
 from timebraid.llm.words import Words, character_ngrams
 from timebraid.sources.scratch import scratch_scope, stage
@@ -103,7 +103,7 @@ def fit_language_filter(
     number = (F.array_position(F.lit(names), language) - 1).cast("int")
     rate = F.lit([sample_per_language / count for _, count in sizes])[number]
     sample = rows.where(uniform(id_column, text_column) < rate).select(number, text_of(text_column))
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     partial = sample.distinct().mapInArrow(_count_ngrams, "language int, ngram bigint, n double")
     with scratch_scope():
         counts = stage(partial.groupBy("language", "ngram").agg(F.sum("n").alias("n")))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from timebraid.llm.batches import bounds_of, ship_package, slices
+from timebraid.llm.batches import bounds_of, prepare_workers, slices
 from timebraid.llm.columns import text_of
 from timebraid.llm.token_ids import ID_LISTS, TokenIds, WordMemory, id_type, read_vocabulary
 from timebraid.llm.token_shard import Shard, write_shard
@@ -52,7 +52,7 @@ class TokenStore:
 
     def documents(self, packed: bool = False) -> DataFrame:
         """Every document's ``doc_id``, ``start``, ``n_tokens`` and ``token_ids``, read from the shards."""
-        ship_package(self.spark)
+        prepare_workers(self.spark)
         shards = self.manifest()
         tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(shards.count() / _SHARDS_PER_TASK))
         schema = f"doc_id bigint, start bigint, n_tokens bigint, token_ids {id_type(packed)}"
@@ -60,7 +60,7 @@ class TokenStore:
 
     def tokens_at(self, positions: DataFrame, position_column: str = "position") -> DataFrame:
         """``position`` and ``token_id`` for each row whose position is in the store; no shard is decoded whole."""
-        ship_package(self.spark)
+        prepare_workers(self.spark)
         start, last = F.col("start"), F.col("start") + F.col("n_tokens") - 1
         buckets = F.sequence(F.floor(start / _POSITIONS_PER_BUCKET), F.floor(last / _POSITIONS_PER_BUCKET))
         wanted = positions.select(F.col(position_column).cast("bigint").alias("position"))
@@ -99,7 +99,7 @@ def write_token_store(
     if (folder / "manifest").exists():
         raise FileExistsError(f"{path} already holds a token store")
     (folder / "shards").create()
-    ship_package(spark)
+    prepare_workers(spark)
 
     rows = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), text_of(text_column).alias("text"))
     # The input partition comes last in the order only so that a flood of equal rows can be split.
