@@ -14,6 +14,8 @@ import base64
 from array import array
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import repeat
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +33,10 @@ SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^
 
 _LEAF_BYTES = 8
 _SHORT_BYTES = 16
-_REMEMBERED_MERGES = 1 << 16
-_WORD_MEMORY_BYTES = 16 << 20
+_REMEMBERED_MERGES = 1 << 17
+_WORD_MEMORY_BYTES = 32 << 20
 _NO_MERGE = 1 << 31
+_SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 
 Tokens = tuple[int, ...]
 
@@ -45,12 +48,12 @@ class BytePairCodec:
     """
 
     def __init__(self, ranks: dict[bytes, int]):
-        if any(bytes([byte]) not in ranks for byte in range(256)):
+        if any(byte not in ranks for byte in _SINGLE_BYTES):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = ranks
         self._bytes = {rank: token for token, rank in ranks.items()}
         self._byte_table = pa.array([self._bytes.get(rank) for rank in range(max(self._bytes) + 1)], pa.binary())
-        self._merge_short = lru_cache(_REMEMBERED_MERGES)(self._merge)
+        self._merge_short = lru_cache(_REMEMBERED_MERGES)(self._merge_by_scans)
         self._memory = WordMemory(self._encode_words, _WORD_MEMORY_BYTES)
 
     def __reduce__(self) -> tuple:
@@ -85,7 +88,7 @@ class BytePairCodec:
         while True:
             window = left[-back:] + right[:ahead]
             content = b"".join(map(self._bytes.__getitem__, window))
-            fresh = self._merge_short(content) if len(content) <= _SHORT_BYTES else self._merge(content)
+            fresh = self._merge_short(content) if len(content) <= _SHORT_BYTES else self._merge_by_queue(content)
             if fresh[0] != window[0] and back < len(left):
                 back *= 2
             elif fresh[-1] != window[-1] and ahead < len(right):
@@ -116,8 +119,23 @@ class BytePairCodec:
             ends.append(len(ids))
         return TokenIds(np.asarray(ids), np.asarray(ends)).to_column(packed=False)
 
-    def _merge(self, content: bytes) -> Tokens:
+    def _merge_by_scans(self, content: bytes) -> Tokens:
         """Plain BPE: merge the two neighbours that make the lowest rank, leftmost first, while any do."""
+        rank_of = self._ranks.get
+        parts = [_SINGLE_BYTES[byte] for byte in content]
+        ranks = [*map(rank_of, map(add, parts, parts[1:]), repeat(_NO_MERGE))]
+        while ranks and (lowest := min(ranks)) != _NO_MERGE:
+            place = ranks.index(lowest)
+            del ranks[place]
+            parts[place] = merged = parts[place] + parts.pop(place + 1)
+            if place:
+                ranks[place - 1] = rank_of(parts[place - 1] + merged, _NO_MERGE)
+            if place < len(ranks):
+                ranks[place] = rank_of(merged + parts[place + 1], _NO_MERGE)
+        return tuple(map(rank_of, parts))
+
+    def _merge_by_queue(self, content: bytes) -> Tokens:
+        """The same merges from a priority queue, for a window so long that scanning it would be quadratic."""
         rank_of, size = self._ranks.get, len(content)
         ends, previous = list(range(1, size + 1)), list(range(-1, size))
         queue = [(rank_of(content[start : start + 2], _NO_MERGE), start, start + 2) for start in range(size - 1)]
