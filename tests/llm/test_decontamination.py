@@ -7,7 +7,8 @@ import pytest
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import plain
-from timebraid.llm import find_contamination
+from timebraid.llm import decontamination, find_contamination
+from timebraid.session import configured
 
 ITEMS = "item_id bigint, text string"
 PASSAGE = "one two three four five six seven eight nine ten eleven twelve"
@@ -33,14 +34,22 @@ def test_windows_ignore_ascii_case_and_punctuation_only(spark):
     assert_same_rows(findings(spark, docs + docs[:1], items), expected + expected[:1])
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 4_000])
-def test_a_tiny_vocabulary_full_of_near_misses_gives_the_plain_result(spark, odd_rows, block_bytes):
+@pytest.mark.parametrize(
+    "broadcast_bytes, filter_slots",
+    [(1 << 20, 1 << 20), (0, 1 << 20), (0, 1)],
+    ids=["broadcast", "shuffled", "shuffled behind a full filter"],
+)
+def test_a_tiny_vocabulary_full_of_near_misses_gives_the_plain_result(
+    spark, odd_rows, monkeypatch, broadcast_bytes, filter_slots
+):
+    monkeypatch.setattr(decontamination, "_FILTER_SLOTS", filter_slots)
     choose = random.Random(1)
     items = [(number, " ".join(choose.choices("ab", k=choose.randint(7, 14)))) for number in range(25)]
     items += [(30, "c"), (31, "d a"), (32, "w0 w1 w4 w9")]
     docs = odd_rows + [(100 + n, " ".join(choose.choices("abcd", [30, 30, 1, 1], k=n))) for n in range(80)]
     expected = [(doc_id, *found) for (doc_id, _), found in zip(docs, plain.overlaps([text for _, text in docs], items))]
-    assert_same_rows(findings(spark, docs, items, block_bytes=block_bytes), expected)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(findings(spark, docs, items, broadcast_bytes=broadcast_bytes), expected)
 
 
 def test_a_lower_containment_tolerates_one_changed_word(spark):

@@ -5,23 +5,25 @@ Every window of an item is a set of positioned shingles. If a stretch of a docum
 corpus are taken as that prefix, and only they are joined with the documents. A match says where
 the window would lie; if it fits there, its shingles are compared word for word.
 
-The corpus is scanned but never shuffled: the windows go to it, in blocks of a measured size.
+Document shingles first pass a Bloom filter of bounded size, and those that remain carry only the
+words around them into the join. So the passes over the corpus are the same for any benchmark.
 """
 
-import math
 import string
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timebraid.llm.columns import columns_except, let, text_of
-from timebraid.operators.sizing import broadcast_if_small, measured_bytes
+from timebraid.operators.sizing import BROADCAST_LIMIT_BYTES, broadcast_if_small
 from timebraid.sources.scratch import stage
 
 # ASCII characters other than digits and letters. Java looks listed characters up in a table, but tests ranges in turn.
 _SEPARATORS = "[" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 _SHINGLE_WORDS = 3
+# The Bloom filter is a table of at most this many 64-bit masks, and a shingle sets three bits in one of them.
+_FILTER_SLOTS = 1 << 20
+_FILTER_BITS = 3
 
 
 def find_contamination(
@@ -29,7 +31,7 @@ def find_contamination(
     benchmark: DataFrame,
     window_words: int = 10,
     containment: float = 1.0,
-    block_bytes: int = 64 << 20,
+    broadcast_bytes: int = BROADCAST_LIMIT_BYTES,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -43,6 +45,9 @@ def find_contamination(
 
     Null texts have no words. An item without an id hits words but is not listed. Rows with null or
     repeated ids are each judged by their own text.
+
+    Prefixes and hits are broadcast if they measure at most ``broadcast_bytes``, and are otherwise
+    joined by a shuffle. The rows are the same either way.
     """
     if window_words < 1 or not 0 < containment <= 1:
         raise ValueError("a window needs a word, and containment must be above 0 and at most 1")
@@ -51,10 +56,8 @@ def find_contamination(
     windows = stage(_windows(benchmark, window_words, containment))
     shingles = _document_shingles(texts, [row.width for row in windows.select("width").distinct().collect()])
 
-    blocks = max(1, math.ceil(measured_bytes(windows) / block_bytes))
-    block = F.pmod(F.xxhash64("window"), F.lit(blocks))
-    candidates = (_candidates(shingles, windows.where(block == number)) for number in range(blocks))
-    hits = broadcast_if_small(_verified_hits(reduce(DataFrame.union, candidates)))
+    prefixes = broadcast_if_small(_prefixes(shingles, windows), broadcast_bytes)
+    hits = broadcast_if_small(_verified_hits(_candidates(shingles, prefixes, window_words)), broadcast_bytes)
 
     n_hit = F.coalesce(hits["n_hit"], F.lit(0)).cast("bigint")
     findings = {
@@ -101,7 +104,7 @@ def _windows(benchmark: DataFrame, window_words: int, containment: float) -> Dat
 
 
 def _document_shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
-    """A row per position and width. Compiled into one stage with its join, it never copies ``words``."""
+    """A row per position and width. Compiled into one stage with the Bloom filter, it never copies ``words``."""
     # The outer form spares the filter that the optimizer would infer, which splits each text twice more.
     positions = texts.select("key", "words", F.posexplode_outer("words").alias("position", "word"))
     return (
@@ -111,27 +114,46 @@ def _document_shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
     )
 
 
-def _candidates(document_shingles: DataFrame, windows: DataFrame) -> DataFrame:
-    """Windows beside the stretches of documents that share a prefix shingle with them and can hold them."""
+def _sieved(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows whose ``shingle`` is in ``wanted``, and by chance some others: more, the fuller the filter is."""
+    slot = F.col("shingle").bitwiseAND(_FILTER_SLOTS - 1)
+    # A shift counts only the six lowest bits of its distance.
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(shingle >>> {40 + 6 * bit}))" for bit in range(_FILTER_BITS)))
+    bloom = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(mask).alias("bits"))
+    passes = (slot == F.col("slot")) & (mask.bitwiseAND(F.col("bits")) == mask)
+    return rows.join(F.broadcast(bloom), passes, "left_semi")
+
+
+def _prefixes(document_shingles: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each window with those of its shingles that are rarest in the corpus, and their ``offset`` in it."""
     offsets = windows.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("shingles") - 1)))
     window_shingles = offsets.withColumn("shingle", _shingle("window", "offset"))
-    wanted = F.broadcast(window_shingles.select("shingle").distinct())
-    frequencies = document_shingles.join(wanted, "shingle", "left_semi").groupBy("shingle").count()
+    frequencies = _sieved(document_shingles, window_shingles).groupBy("shingle").count()
 
     # A shingle that no document has is the rarest of all, and can be left out of the join.
     by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "offset")
-    prefixes = (
+    return (
         window_shingles.join(frequencies, "shingle", "left")
         .withColumn("rarity", F.row_number().over(by_rarity))
         .where((F.col("rarity") <= F.col("shingles") - F.col("needed") + 1) & F.isnotnull("count"))
         .drop("rarity", "count")
     )
+
+
+def _candidates(document_shingles: DataFrame, prefixes: DataFrame, window_words: int) -> DataFrame:
+    """Windows beside the stretches of documents that share a prefix shingle with them and can hold them.
+
+    Where the join is shuffled, adaptive execution splits a shingle that very many documents have.
+    """
+    first = F.greatest(F.col("position") - window_words + 1, F.lit(0))
+    nearby = F.slice("words", first + 1, F.col("position") - first + window_words)
+    suspects = _sieved(document_shingles, prefixes).withColumns({"first": first, "nearby": nearby}).drop("words")
     start = F.col("position") - F.col("offset")
-    stretch = F.slice("words", start + 1, F.size("window"))
+    within = start - F.col("first")
     return (
-        document_shingles.join(F.broadcast(stage(prefixes)), "shingle")
-        .where((start >= 0) & (start + F.size("window") <= F.size("words")))
-        .select("key", start.alias("start"), stretch.alias("stretch"), *windows.columns)
+        suspects.join(prefixes, "shingle")
+        .where((within >= 0) & (within + F.size("window") <= F.size("nearby")))
+        .withColumns({"start": start, "stretch": F.slice("nearby", within + 1, F.size("window"))})
     )
 
 
