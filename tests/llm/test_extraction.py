@@ -91,6 +91,15 @@ def test_only_the_wrapper_knows_an_unnamed_notice_for_what_it_is():
     assert "Tell your friends" in main_text(page_and_text("cryptic", 100)[0])
 
 
+def test_a_text_that_differs_from_the_template_in_its_place_is_kept():
+    def with_note(seed: int, note: str) -> str:
+        return f"<article><h1>Title {seed}</h1><p>{f'body{seed} ' * 30}<div class=xy>{note}</div></article>"
+
+    wrapper = learn_wrapper(with_note(seed, "On every page") for seed in range(6))
+    assert main_text(with_note(9, "On every page"), wrapper).endswith("body9")
+    assert main_text(with_note(9, "Only here"), wrapper).endswith("body9\n\nOnly here")
+
+
 def test_copies_of_one_article_are_not_taken_for_the_template():
     page, text = page_and_text("named", 0)
     assert main_text(page, learn_wrapper([page] * 9)) == text
@@ -108,6 +117,7 @@ def test_copies_of_one_article_are_not_taken_for_the_template():
         ("<p>a <span class=ad>b<span>c</span>d</span> <button>e</button>f<p hidden>g</div></p><p", "a f"),
         ("<article><p>See <a href=x>this</a> for more.<p><a href=y>link</a></article>", "See this for more.\n\nlink"),
         ("<div>" * 5_000 + "deep", "deep"),
+        ("<span class=ad>" + "<span>" * 50_000 + "</span>" * 50_000 + "advert</span>prose", "prose"),
         ("<article>" + "<h2>a</h2><section>b</section><h2>a</h2><section>" * 500, "\n\n".join("aba" * 500)),
         ("<p>&#" + "9" * 9_000 + ";", "�"),
         ("<article>" + "<h2>a</h2><p>b<p>c" * 9_000, "\n\n".join("abc" * 9_000)),

@@ -11,9 +11,9 @@ from operator import attrgetter
 from typing import NamedTuple
 
 from timebraid.llm.markup import HEADINGS, Role, role_of
-from timebraid.llm.wrappers import GROUP, TEXT, Term, blocks_of
+from timebraid.llm.wrappers import GROUP, TEXT, Term, blocks_of, content_digest
 
-# A text belongs to the template if it was the same on all of at least this many different pages.
+# A text belongs to the template if it is the same on the page in hand and on all of at least so many examples.
 _TEMPLATE_PAGES = 4
 _MAX_LINK_SHARE = 0.7
 # Shares of a region's prose: that of a container which is the article, that of one which is also
@@ -82,7 +82,7 @@ def _regions(term: Term, parent_tag: str, page_chars: float, in_article: bool) -
 
 
 def _is_prose(slot: Term) -> bool:
-    is_template = slot.digest is not None and slot.pages >= _TEMPLATE_PAGES
+    is_template = slot.digest is not None and slot.pages >= _TEMPLATE_PAGES and slot.digest == content_digest(slot)
     return not is_template and slot.link_chars <= _MAX_LINK_SHARE * slot.chars
 
 

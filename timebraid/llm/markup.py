@@ -119,10 +119,11 @@ class _Block:
         self._pieces: list[str] = []
         self._link_chars = 0
         self._in_link = False
-        self._muting: list[str] = []
+        # The inline tag that opened a piece of furniture, and how many of its name are open since.
+        self._muting_tag, self._muting_depth = "", 0
 
     def add(self, text: str) -> None:
-        if not self._muting:
+        if not self._muting_depth:
             decoded = html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
             self._pieces.append(decoded)
             self._link_chars += len(decoded.strip()) if self._in_link else 0
@@ -130,17 +131,17 @@ class _Block:
     def inline(self, tag: str, label: str, closes: bool) -> None:
         if tag == "br":
             self.add(" ")
-        elif tag in self._muting:
-            self._muting = self._muting[:-1] if closes else [*self._muting, tag]
-        elif not closes and not self._muting and role_of(label) is not Role.PLAIN:
-            self._muting = [tag]
+        elif self._muting_depth and tag == self._muting_tag:
+            self._muting_depth += -1 if closes else 1
+        elif not closes and not self._muting_depth and role_of(label) is not Role.PLAIN:
+            self._muting_tag, self._muting_depth = tag, 1
         elif tag == "a":
             self._in_link = not closes and label.endswith(".href")
 
     def take(self) -> list[Text]:
         content = " ".join("".join(self._pieces).split())
         taken = [Text(content, min(self._link_chars, len(content)))] if content else []
-        self._pieces, self._link_chars, self._muting = [], 0, []
+        self._pieces, self._link_chars, self._muting_depth = [], 0, 0
         # A link may wrap a block, but one that is never closed must not claim the rest of the page.
         self._in_link &= not taken
         return taken

@@ -70,8 +70,12 @@ def as_example(page: Term) -> Term:
     """The page as something to learn from: its texts are replaced by their digests."""
     if page.label != TEXT:
         return page._replace(parts=tuple(map(as_example, page.parts)))
-    content = "\n".join(text for _, text in sorted(blocks_of(page)))
-    return page._replace(pages=1, digest=zlib.crc32(content.encode()), blocks=())
+    return page._replace(pages=1, digest=content_digest(page), blocks=())
+
+
+def content_digest(text: Term) -> int:
+    """The digest of what the page in hand has in a text."""
+    return zlib.crc32("\n".join(block for _, block in sorted(blocks_of(text))).encode())
 
 
 def generalize(one: Term, other: Term, repeated: bool = False) -> Term:
