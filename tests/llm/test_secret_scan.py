@@ -48,6 +48,32 @@ def test_only_a_right_checksum_makes_a_secret(kind, text):
     assert scan(text[:-1] + "7") == []
 
 
+@pytest.mark.parametrize(
+    "kind, secret, after",
+    [
+        ("card", "card 4111 1111 1111 1111", " 12/25"),
+        ("card", "visa 4111111111111111", " 123"),
+        ("iban", "IBAN BE68 5390 0754 7034", " BANK EUR"),
+    ],
+)
+def test_the_checksum_tells_where_a_number_in_blocks_ends(kind, secret, after):
+    assert [finding[:3] for finding in scan(secret + after)] == [(kind, 0, len(secret))]
+
+
+@pytest.mark.parametrize(
+    "label, body",
+    [
+        ("PRIVATE KEY", r"\nbWFkZSB1cA==\n"),
+        ("RSA PRIVATE KEY", "\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\nbWFkZSB1cA==\n"),
+        ("PGP PRIVATE KEY BLOCK", "\nVersion: 1.0\n\nbWFkZSB1cA==\n"),
+    ],
+)
+def test_private_keys_are_found_with_headers_and_inside_json(label, body):
+    key = f"-----BEGIN {label}-----{body}-----END {label}-----"
+    assert [finding[:3] for finding in scan(f'"{key}"')] == [("private_key", 1, 1 + len(key))]
+    assert scan(key.replace("PRIVATE", "PUBLIC")) == []
+
+
 def test_redaction_removes_the_secret_parts_and_leaves_the_rest(spark):
     key = "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----"
     cases = [

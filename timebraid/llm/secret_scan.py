@@ -22,17 +22,22 @@ from timebraid.llm.columns import text_of, unused_name
 from timebraid.llm.words import as_list
 
 _LEAST_HEX = 24
+_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?"
 _BASE62 = string.digits + string.ascii_uppercase + string.ascii_lowercase
 _IS_HEX = bytes(character in b"0123456789abcdef" for character in range(256))
 
 
 class Rule(NamedTuple):
-    """A match starts with one of the ``keywords``, in any case. Its last group, or else all of it, is the secret."""
+    """A match starts with one of the ``keywords``, in any case. Its last group, or else all of it, is the secret.
+
+    A secret that is written ``in_blocks`` has no clear end, since what follows it may look like one more block.
+    """
 
     kind: str
     keywords: tuple[str, ...]
     pattern: re.Pattern
     check: Callable[[str], bool] = bool
+    in_blocks: bool = False
 
 
 class Finding(NamedTuple):
@@ -78,17 +83,25 @@ RULES = (
     _HEX,
     Rule("github", ("ghp_", "gho_", "ghu_", "ghs_", "ghr_"), re.compile(r"\bgh[pousr]_[A-Za-z0-9]{36}\b"), _has_crc32),
     Rule("npm", ("npm_",), re.compile(r"\bnpm_[A-Za-z0-9]{36}\b"), _has_crc32),
-    Rule("card", ("card", "visa", "amex"), re.compile(r"[A-Za-z]{4}\D{1,20}((?:\d[ -]?){12,18}\d)\b"), _has_luhn_digit),
+    Rule(
+        "card",
+        ("card", "visa", "amex"),
+        re.compile(r"[A-Za-z]{4}\D{1,20}((?:\d[ -]?){12,18}\d)\b"),
+        _has_luhn_digit,
+        in_blocks=True,
+    ),
     Rule(
         "iban",
         ("iban",),
         re.compile(r"\b[A-Za-z]{4}\W{1,5}([A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"),
         _has_mod97_digits,
+        in_blocks=True,
     ),
     Rule(
         "private_key",
         ("-----begin",),
-        re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]{0,20}PRIVATE KEY-----"),
+        # The body may have header lines, and escaped line ends if it stands in a JSON string.
+        re.compile(rf"-----BEGIN {_KEY_LABEL}-----(?:[A-Za-z0-9+/=\s\\:,.]|-(?!-))++-----END {_KEY_LABEL}-----"),
     ),
 )
 
@@ -106,8 +119,8 @@ def scan(text: str) -> list[Finding]:
     for rule, start in _keyword_hits(raw):
         if start >= resume_at[rule.kind] and (match := rule.pattern.match(plain, start)):
             resume_at[rule.kind] = match.end()
-            if rule.check(match[rule.pattern.groups]):
-                findings.append(Finding(rule.kind, start, match.end(), match.start(rule.pattern.groups)))
+            if passed := _checked(rule, match):
+                findings.append(Finding(rule.kind, start, passed.end(), passed.start(rule.pattern.groups)))
     return sorted(findings, key=lambda finding: (finding.start, _RULE_ORDER[finding.kind]))
 
 
@@ -141,6 +154,14 @@ def redact_secrets(docs: DataFrame, marker: str = "[SECRET]", text_column: str =
     return scanned.withColumn(text_column, F.coalesce(changed, text_column)).drop(changed)
 
 
+def _checked(rule: Rule, match: re.Match | None) -> re.Match | None:
+    """The match if it passes the rule's check; of a secret in blocks, the most leading blocks that do."""
+    while match and not rule.check(match[rule.pattern.groups]):
+        last_gap = match.string.rfind(" ", *match.span(rule.pattern.groups)) if rule.in_blocks else -1
+        match = rule.pattern.match(match.string, match.start(), last_gap) if last_gap >= 0 else None
+    return match
+
+
 def _redact(text: str, findings: list[Finding], marker: str) -> str:
     pieces, done = [], 0
     for start, end in sorted((finding.secret_start, finding.end) for finding in findings):
