@@ -97,13 +97,14 @@ def topics(spark, stand_in, tmp_path, monkeypatch) -> BrokerTopics:
     return BrokerTopics(spark, str(tmp_path))
 
 
-def test_published_tables_are_joined_by_their_own_record_times(spark, topics, home):
+@pytest.mark.parametrize("step_records", [None, 2, 100])
+def test_published_tables_are_joined_by_their_own_record_times(spark, topics, home, step_records):
     publisher = Publisher(topics, home / "incomplete")
     orders = [(1, "A", "P", 5.0, at(10.000001)), (2, "A", "P", 6.0, at(10.000002))]
     publisher.orders(frame(spark, orders, SCHEMAS["order_outbox"]), "a")
     publisher.tier_changes(frame(spark, [(1, "A", "GOLD", at(0.000001))], SCHEMAS["tier_outbox"]), "a")
 
-    job = WindowJoinJob(Deployment(topics, home / "state"), WINDOW_LEFT)
+    job = WindowJoinJob(Deployment(topics, home / "state", step_records=step_records), WINDOW_LEFT)
     job.catch_up()
     job.finish()
     results = job.results("msg_key", "order_offset").select("msg_key", "order_offset", "customer_tier")

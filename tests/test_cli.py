@@ -4,7 +4,7 @@ import pytest
 
 from tests.builders import at, customer, envelopes, order, write_dataset
 from tests.compare import assert_same_rows, run_sql
-from timebraid import catalog
+from timebraid import catalog, cli
 from timebraid.cli import main
 from timebraid.definitions import sql_definition
 from timebraid.joins import RESULT, TABLE_LEFT, WINDOW_LEFT, output_topic
@@ -61,6 +61,23 @@ def test_streaming_published_logs_in_time_order_gives_the_tiers_of_the_time(spar
     assert_same_rows(written_tiers(home, TABLE_LEFT), expected)
 
 
+@pytest.mark.parametrize("options, batches", [([], [0, 1]), (["--no-steps"], [0, 0])])
+def test_a_backlog_is_taken_in_steps_by_default(spark, home, data, topics, state, monkeypatch, options, batches):
+    monkeypatch.setattr(cli, "STEP_RECORDS", 2)
+    main(["stream", *data, *topics, *state, "--once", *options], spark)
+    log = FolderTopics(home / "topics").open(output_topic(TABLE_LEFT.name), RESULT).read()
+    assert_same_rows(log.select("msg_key", "batch_id"), list(zip("12", batches)))
+
+
+@pytest.mark.parametrize(
+    "job, rows", [("versioned-join", 2), ("watermarked-join", 2), ("tier-changes", 1), ("clean-orders", 2)]
+)
+def test_the_other_jobs_take_steps_too(spark, home, scannable, data, topics, job, rows):
+    main(["stream", job, *data, *topics, "--state", scannable.state.path, "--step-records", "2", "--finish"], spark)
+    (output,) = (home / "topics").names()
+    assert FolderTopics(home / "topics").open(output, "msg_key string").read().count() == rows
+
+
 def test_options_reach_their_job_or_are_refused(spark, scannable, data, topics):
     state = ["--state", scannable.state.path]
     main(["stream", "order-bursts", *data, *topics, *state, "--size", "45", "--grace", "1", "--finish"], spark)

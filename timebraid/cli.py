@@ -23,6 +23,7 @@ from timebraid.sources.folder import Folder
 from timebraid.sources.logs import Logs
 from timebraid.sources.tables import AppendTable
 from timebraid.sources.topics import FolderTopics, Topics
+from timebraid.streaming.backlog import STEP_RECORDS
 from timebraid.streaming.bursts import BurstsJob
 from timebraid.streaming.copies import CleanOrdersJob, MirrorJob
 from timebraid.streaming.idle_input import WatermarkJoinJob
@@ -71,7 +72,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         options.interval,
         options.strict,
         options.trace,
-        step_records=options.step_records,
+        step_records=None if options.no_steps else options.step_records,
         source=Dataset(spark, options.data).log_stream if options.data else None,
     )
     make_job = STREAMING_JOBS[options.job]
@@ -224,14 +225,13 @@ def _parser() -> ArgumentParser:
             add_options(subparser)
         return subparser.add_argument
 
-    add = command("stream", _stream, _topic_options, _streaming_options)
+    add = command("stream", _stream, _topic_options, _streaming_options, _step_options)
     add("job", nargs="?", default=DEFAULT_JOIN.name, choices=list(STREAMING_JOBS))
     add("--finish", action="store_true", help="as --once, then release held results and end the job for good")
     add("--strict", action="store_true", help="stop at an invalid record instead of quarantining it")
     add("--trace", action="store_true", help="write a readable line per join result")
     add("--interval", type=seconds, default=Deployment.interval, help="seconds between micro-batches")
     add("--data", metavar="DIR", help="read a dataset's retained logs instead of the input topics")
-    add("--step-records", type=int, help="work off waiting input in saved steps of at most so many records")
     add("--in-time-order", action="store_true", default=None, help="join waiting records by record time, not arrival")
     add("--within", type=seconds, help="a window join's reach, in seconds")
     add("--grace", type=seconds, help="the grace period of a window join or of order-bursts, in seconds")
@@ -319,6 +319,17 @@ def _streaming_options(parser: ArgumentParser) -> None:
     parser.add_argument("--once", action="store_true", help="handle what the inputs hold now, then stop")
 
 
+def _step_options(parser: ArgumentParser) -> None:
+    steps = parser.add_mutually_exclusive_group()
+    steps.add_argument(
+        "--step-records",
+        type=int,
+        default=STEP_RECORDS,
+        help="work off waiting input in saved steps of at most so many records (default: %(default)s)",
+    )
+    steps.add_argument("--no-steps", action="store_true", help="take all waiting input as one micro-batch")
+
+
 def seconds(text: str) -> timedelta:
     """A duration given in seconds."""
     return timedelta(seconds=float(text))

@@ -16,6 +16,8 @@ from timebraid.sources.folder import Folder
 from timebraid.sources.scratch import SCRATCH_OPTIONS
 from timebraid.streaming.inbox import Inbox, drain
 
+STEP_RECORDS = 10_000_000
+
 
 class Backlog:
     """The steps that a job has yet to take, and the ``inbox`` from which it takes them."""
@@ -46,9 +48,14 @@ class Backlog:
             self.inbox.hand_over(steps / name, job, is_own)
 
     def _cut(self, records: DataFrame) -> Folder:
-        numbered = Timeline.of(records, [], self.order).with_running(number=count_of()).rows
-        step = F.format_string("%012d", F.expr(f"(number - 1) div {self.step_records}"))
+        steps = self._with_step(records).select(*ENVELOPE_COLUMNS, F.format_string("%012d", "step").alias("step"))
         written = self.folder / "_writing" / uuid.uuid4().hex
-        writer = numbered.select(*ENVELOPE_COLUMNS, step.alias("step")).write.options(**SCRATCH_OPTIONS)
-        writer.partitionBy("step").parquet(written.path)
+        steps.write.options(**SCRATCH_OPTIONS).partitionBy("step").parquet(written.path)
         return written
+
+    def _with_step(self, records: DataFrame) -> DataFrame:
+        """Add each record's ``step``. A job that keeps up gets lots of one step, which need no sorting."""
+        if records.count() <= self.step_records:
+            return records.withColumn("step", F.lit(0))
+        numbered = Timeline.of(records, [], self.order).with_running(number=count_of()).rows
+        return numbered.withColumn("step", F.expr(f"(number - 1) div {self.step_records}"))

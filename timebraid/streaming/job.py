@@ -230,7 +230,8 @@ class StreamingJob(ABC):
         if self.output and self.output.has(part_name(0)) and not self.progress.exists():
             raise RuntimeError(f"{self.name} has output but no saved progress; new results would pass for repeats")
         if self.progress.exists() and bool(self.backlog) != (self.home / "backlog").exists():
-            raise RuntimeError(f"{self.name} cannot begin or cease to take steps; it would read its input again")
+            change = "begin" if self.backlog else "cease"
+            raise RuntimeError(f"{self.name} cannot {change} to take steps; it would read its input again")
 
 
 class RecordJob(StreamingJob):
