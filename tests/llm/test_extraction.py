@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.builders import frame
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 from timebraid.llm import extract_main_text, infer_wrappers
 from timebraid.llm.extraction import learn_wrapper, main_text
 from timebraid.llm.markup import Text, tokenize
@@ -146,3 +146,56 @@ def test_every_page_gets_the_wrapper_of_its_host(spark):
     rows += [rows[0], (None, "<p>no host", "no host"), ("https://named.test/", None, ""), ("https://new.test", "", "")]
     pages = frame(spark, rows, "url string, html string, wrapper string")
     assert_same_rows(extract_main_text(pages, infer_wrappers(pages)), [(*row, row[-1]) for row in rows])
+
+
+def host_of(spark, pages: list[tuple[str, str]]):
+    rows = [(f"https://large.test/{number}", *page) for number, page in enumerate(pages)]
+    return frame(spark, rows, "url string, html string, expected string")
+
+
+def wrong_texts(pages) -> list[tuple]:
+    return rows_of(extract_main_text(pages, infer_wrappers(pages)).where("text != expected").select("url", "text"))
+
+
+def test_the_rare_layouts_of_a_large_host_are_learned_too(spark):
+    layouts = ["named"] * 900 + ["cryptic", "captioned"] * 20
+    assert not wrong_texts(host_of(spark, [page_and_text(layout, seed) for seed, layout in enumerate(layouts)]))
+
+
+def test_a_layout_is_found_among_dozens_of_others(spark):
+    pages = [page_and_text("cryptic", seed) for seed in range(800)]
+    renamed = [(page.replace("class=", f"class=v{seed % 40}"), text) for seed, (page, text) in enumerate(pages)]
+    assert not wrong_texts(host_of(spark, renamed))
+
+
+def test_one_host_may_have_all_layouts(spark):
+    assert not wrong_texts(host_of(spark, [page_and_text(layout, seed) for seed, layout in enumerate([*LAYOUTS] * 60)]))
+
+
+def test_a_page_with_a_second_notice_does_not_hide_the_usual_one():
+    pages = [page_and_text("cryptic", seed) for seed in range(30)]
+    odd = page_and_text("cryptic", 99)[0].replace("<div class=bb>", "<div class=bb><div class=ss>Old</div><h5>x</h5>")
+    for size in (6, 30):
+        wrapper = learn_wrapper([*(page for page, _ in pages[:size]), odd])
+        assert [main_text(page, wrapper) for page, _ in pages] == [text for _, text in pages]
+
+
+def test_one_deviating_page_does_not_turn_a_notice_into_prose():
+    pages = [page_and_text("cryptic", seed) for seed in range(30)]
+    deviating = page_and_text("cryptic", 99)[0].replace("your friends", "nobody")
+    wrapper = learn_wrapper([deviating, *(page for page, _ in pages)])
+    assert [main_text(page, wrapper) for page, _ in pages] == [text for _, text in pages]
+
+
+def test_near_copies_count_once_across_a_large_host(spark):
+    page, text = page_and_text("named", 0)
+    copies = [(page.replace("<form>", f"<h4>v{n}</h4><form>"), f"{text}\n\nv{n}") for n in range(300)]
+    assert not wrong_texts(host_of(spark, copies * 2 + [page_and_text("named", seed) for seed in range(1, 9)]))
+
+
+def test_a_wrapper_neither_grows_with_generated_ids_nor_depends_on_partitions(spark):
+    pages = [page_and_text("cryptic", seed) for seed in range(90)]
+    host = host_of(spark, [(f"{page}<nav id=n{n}>menu</nav>", text) for n, (page, text) in enumerate(pages)])
+    [learned] = rows_of(infer_wrappers(host))
+    assert "nav" not in learned[-1]
+    assert rows_of(infer_wrappers(host.repartition(5))) == [learned]

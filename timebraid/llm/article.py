@@ -11,9 +11,9 @@ from operator import attrgetter
 from typing import NamedTuple
 
 from timebraid.llm.markup import HEADINGS, Role, role_of
-from timebraid.llm.wrappers import GROUP, TEXT, Term, blocks_of, content_digest
+from timebraid.llm.wrappers import GROUP, TEXT, Term, blocks_of, content_digest, path_of
 
-# A text belongs to the template if it is the same on the page in hand and on all of at least so many examples.
+# A text belongs to the template if it is fixed, and the same on the page in hand and on at least so many examples.
 _TEMPLATE_PAGES = 4
 _MAX_LINK_SHARE = 0.7
 # Shares of a region's prose: that of a container which is the article, that of one which is also
@@ -60,6 +60,30 @@ def article_blocks(aligned: Term) -> list[str]:
     return [text for _, text in sorted(block for slot in slots for block in blocks_of(slot))]
 
 
+def with_shared_template(wrapper: Term) -> Term:
+    """Let a text that only a few odd pages had know the template text under the same labels.
+
+    Ordinary pages may be aligned with either of the two, and must lose that template text in both.
+    """
+
+    def texts(term: Term, parent: int) -> Iterator[tuple[int, Term]]:
+        path = path_of(term, parent)
+        for part in term.parts:
+            yield from [(path, part)] if part.label == TEXT else texts(part, path)
+
+    def share(term: Term, parent: int) -> Term:
+        if term.label != TEXT:
+            return term._replace(parts=tuple(share(part, path_of(term, parent)) for part in term.parts))
+        if term.pages >= _TEMPLATE_PAGES or not (usual := template.get(parent)):
+            return term
+        chars, link_chars = (count * usual.pages // term.pages for count in (term.chars, term.link_chars))
+        return usual._replace(optional=term.optional, repeated=term.repeated, chars=chars, link_chars=link_chars)
+
+    by_lead = sorted(texts(wrapper, 0), key=lambda found: found[1].lead)
+    template = {path: text for path, text in by_lead if _has_template(text)}
+    return share(wrapper, 0)
+
+
 def _regions(term: Term, parent_tag: str, page_chars: float, in_article: bool) -> Iterator[_Region]:
     """What is left of a term without furniture, and without the slots that the page in hand does not fill."""
     if term.label == GROUP:
@@ -81,17 +105,25 @@ def _regions(term: Term, parent_tag: str, page_chars: float, in_article: bool) -
             yield from _headlines_in_header(region, in_article)
 
 
+def _has_template(slot: Term) -> bool:
+    return slot.is_fixed and slot.lead >= _TEMPLATE_PAGES
+
+
 def _is_prose(slot: Term) -> bool:
-    is_template = slot.digest is not None and slot.pages >= _TEMPLATE_PAGES and slot.digest == content_digest(slot)
+    is_template = _has_template(slot) and slot.digest == content_digest(slot)
     return not is_template and slot.link_chars <= _MAX_LINK_SHARE * slot.chars
 
 
 def _has_box_caption(element: Term, tag: str) -> bool:
-    first = element.parts[0]
-    caption = first if first.label == TEXT else first.parts[0]
-    if tag not in ("div", "section") or len(element.parts) < 2 or not caption.blocks:
+    if tag not in ("div", "section") or len(parts := list(filter(_is_filled, element.parts))) < 2:
         return False
-    return all(_BOX_CAPTION.fullmatch(text) for _, text in blocks_of(caption))
+    caption = parts[0] if parts[0].label == TEXT else next(filter(_is_filled, parts[0].parts))
+    return bool(caption.blocks) and all(_BOX_CAPTION.fullmatch(text) for _, text in blocks_of(caption))
+
+
+def _is_filled(term: Term) -> bool:
+    """Whether the page in hand has text in a term, which may as well stem from other pages alone."""
+    return bool(term.blocks) or any(map(_is_filled, term.parts))
 
 
 def _wraps_article(region: _Region, page_chars: float) -> bool:

@@ -1,52 +1,64 @@
 """The main text of web pages, by wrappers that are inferred for each host.
 
-A few pages of a host are aligned into a wrapper, which tells its template from its content. Every
+All pages of a host are aligned into a wrapper, which tells its template from its content. Every
 page is then aligned with that wrapper, and the text in the article's slots is kept.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from timebraid.llm.article import article_blocks
-from timebraid.llm.batches import prepare_workers
-from timebraid.llm.columns import columns_except, text_of, uniform, unused_name, url_host, with_fields
+from timebraid.llm.article import article_blocks, with_shared_template
+from timebraid.llm.batches import SLICE_BYTES, prepare_workers, with_computed
+from timebraid.llm.columns import columns_except, text_of, unused_name, url_host, with_fields
 from timebraid.llm.markup import tokenize
-from timebraid.llm.wrappers import Term, as_example, from_json, generalize, read_page, to_json
+from timebraid.llm.wrappers import (
+    Term,
+    as_example,
+    element_paths,
+    from_json,
+    generalize,
+    read_page,
+    to_json,
+    without_elements,
+)
 from timebraid.operators.sizing import broadcast_if_small
 from timebraid.sources.scratch import stage
 
 BLOCK_SEPARATOR = "\n\n"
 
-# So many of the largest hosts are thinned before the shuffle. Any other has too few pages to be hot.
-_THINNED_HOSTS = 100_000
-_OVERSAMPLING = 4
 _COPY_SHARE = 0.8
+# The most partial wrappers that a host has after each step of merging. Each number divides the one before it.
+_BRANCHES = (4096, 64, 1)
 
 
-def infer_wrappers(
-    pages: DataFrame, pages_per_host: int = 16, url_column: str = "url", html_column: str = "html"
-) -> DataFrame:
+def infer_wrappers(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
     """One row per host: ``host``, its ``wrapper``, and that wrapper as a readable ``expression``.
 
-    A wrapper is learned from the host's first ``pages_per_host`` pages by a hash of their URLs. Pages
+    A wrapper is learned from all pages of its host. Their expressions are merged in a tree, in the order
+    of their hashes, so no task gets the whole of a large host and partitioning changes no result. Pages
     without a host or without markup teach nothing, and copies of a page count once.
     """
-    prepare_workers(pages.sparkSession)
-    rows = pages.select(url_host(url_column), uniform(url_column), text_of(html_column)).toDF("host", "draw", "html")
-    rows = rows.where(F.col("host") != "")
-    rate = _OVERSAMPLING * pages_per_host / F.approx_count_distinct("draw", 0.2)
-    rates = rows.groupBy("host").agg(rate.alias("rate")).where("rate < 1").orderBy("rate", "host").limit(_THINNED_HOSTS)
-    sample = (
-        rows.join(F.broadcast(stage(rates)), "host", "left")
-        .where((F.col("draw") < F.coalesce("rate", F.lit(1))) & (F.col("html") != ""))
-        .withColumn("turn", F.row_number().over(Window.partitionBy("host").orderBy("draw", F.xxhash64("html"))))
-        .where(F.col("turn") <= pages_per_host)
-    )
-    return sample.groupBy("host").applyInArrow(_infer, "host string, wrapper string, expression string")
+    rows = pages.select(url_host(url_column), text_of(html_column)).toDF("host", "html")
+    rows = rows.where((F.col("host") != "") & (F.col("html") != "")).withColumn("key", F.xxhash64("host", "html"))
+    schema = "wrapper string, blocks array<struct<digest: bigint, chars: bigint>>, paths array<bigint>"
+    examples = stage(with_computed(rows, F.col("html"), _read_examples, schema).drop("html"))
+    originals = stage(_without_copies(examples))
+    partial = originals.drop("paths").join(_private_paths(originals), ["host", "key"], "left")
+    for branches in _BRANCHES:
+        partial = (
+            partial.withColumn("branch", F.pmod("key", F.lit(branches)))
+            .repartition("host", "branch")
+            .sortWithinPartitions("host", "branch", "key")
+            .mapInArrow(_merge_branches, "host string, key bigint, wrapper string")
+        )
+    return with_computed(partial.drop("key"), F.col("wrapper"), _finish, "wrapper string, expression string")
 
 
 def extract_main_text(
@@ -70,7 +82,7 @@ def extract_main_text(
 
 def learn_wrapper(pages: Iterable[str]) -> Term:
     """Align one or more pages, one after the other."""
-    return reduce(generalize, map(as_example, _different_pages(pages)))
+    return with_shared_template(reduce(generalize, map(as_example, _different_pages(pages))))
 
 
 def main_text(page: str, wrapper: Term | None = None) -> str:
@@ -90,9 +102,75 @@ def _different_pages(pages: Iterable[str]) -> Iterator[Term]:
             yield term
 
 
-def _infer(sample: pa.Table) -> pa.Table:
-    wrapper = learn_wrapper(page.as_py() for page in sample.sort_by("turn")["html"])
-    return pa.table({"host": sample["host"][:1], "wrapper": [to_json(wrapper)], "expression": [str(wrapper)]})
+def _read_examples(pages: pa.Array) -> list[pa.Array]:
+    """Each page as a wrapper, the digests and sizes of its article's blocks, and the paths of its elements."""
+    wrappers, blocks, paths = [], [], []
+    for page in pages:
+        term = read_page(tokenize(page.as_py()))
+        wrappers.append(to_json(as_example(term)))
+        blocks.append([(xxh64_intdigest(block.encode()) >> 1, len(block)) for block in set(article_blocks(term))])
+        paths.append(list(element_paths(term)))
+    sized = pa.struct({"digest": pa.int64(), "chars": pa.int64()})
+    return [pa.array(wrappers, pa.string()), pa.array(blocks, pa.list_(sized)), pa.array(paths, pa.list_(pa.int64()))]
+
+
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """Leave out the pages whose article stands, for the most part, on pages of the host with smaller keys."""
+    firsts = (
+        examples.select("host", "key", F.inline("blocks"))
+        .groupBy("host", "digest", "chars")
+        .agg(F.min("key").alias("key"))
+        .groupBy("host", "key")
+        .agg(F.sum("chars").alias("new_chars"))
+    )
+    chars = F.aggregate("blocks.chars", F.lit(0).cast("bigint"), lambda total, size: total + size)
+    return (
+        examples.select("host", "key", "wrapper", "paths", chars.alias("chars"))
+        .dropDuplicates(["host", "key"])
+        .join(firsts, ["host", "key"], "left")
+        .where(F.col("chars") - F.coalesce("new_chars", F.lit(0)) <= _COPY_SHARE * F.col("chars"))
+        .drop("chars", "new_chars")
+    )
+
+
+def _private_paths(examples: DataFrame) -> DataFrame:
+    """For each page, the elements that no other page of its host has, such as those with generated ids.
+
+    They say nothing about other pages, and would make the wrapper grow with every page.
+    """
+    return (
+        examples.select("host", "key", F.explode("paths").alias("path"))
+        .groupBy("host", "path")
+        .agg(F.min("key").alias("key"), F.count("*").alias("pages"))
+        .where("pages = 1")
+        .groupBy("host", "key")
+        .agg(F.collect_list("path").alias("private"))
+    )
+
+
+def _merge_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One wrapper for each run of rows with the same host and branch. The branch becomes its key."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    merged, size = [], 0
+    for (host, branch), run in groupby(rows, itemgetter("host", "branch")):
+        wrapper = to_json(reduce(generalize, map(_shared_part, run)))
+        merged.append({"host": host, "key": branch, "wrapper": wrapper})
+        size += len(wrapper)
+        if size >= SLICE_BYTES:
+            yield pa.RecordBatch.from_pylist(merged)
+            merged, size = [], 0
+    if merged:
+        yield pa.RecordBatch.from_pylist(merged)
+
+
+def _shared_part(row: dict) -> Term:
+    wrapper = from_json(row["wrapper"])
+    return without_elements(wrapper, set(row["private"])) if row.get("private") else wrapper
+
+
+def _finish(merged: pa.Array) -> list[pa.Array]:
+    wrappers = [with_shared_template(from_json(wrapper)) for wrapper in merged.to_pylist()]
+    return [pa.array(map(write, wrappers), pa.string()) for write in (to_json, str)]
 
 
 def _extract(pages: pa.Array, wrappers: pa.Array) -> pa.Array:

@@ -3,13 +3,16 @@
 A page is first read as an expression of its own, in which adjacent repeats are folded. Two
 expressions are then aligned level by level. Texts that differ become a slot, a run that the other
 side repeats becomes one turn of that repeated group, and whatever else one side lacks becomes optional.
+What both sides have in different places is kept once, so a wrapper grows with a site's variety, not its size.
 """
 
 import json
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
+from xxhash import xxh64_intdigest
+
 from timebraid.llm.markup import END, Text, Token
 
 TEXT = "#text"
@@ -17,6 +20,7 @@ GROUP = "#group"
 
 _LONGEST_GROUP = 4
 _LOOK_AHEAD = 12
+_LEFT, _BOTH, _RIGHT = range(3)
 # Without a class or an id these elements say nothing, and are told apart by what they hold.
 _ANONYMOUS = frozenset({"div", "table", "tbody", "tr", "td"})
 
@@ -25,8 +29,8 @@ class Term(NamedTuple):
     """An element with its ``parts``, a ``GROUP`` of parts, or a ``TEXT``.
 
     A text counts the ``chars`` and ``link_chars`` that fell into it, and the ``pages`` that it was
-    learned from. ``digest`` identifies its content while that is the same on all of them; after a
-    mismatch it is None, and the text is a slot. ``blocks`` are the texts of the page in hand.
+    learned from. These vote on its content: ``digest`` identifies the content in front, and ``lead`` counts
+    its votes that no other content has cancelled. ``blocks`` are the texts of the page in hand.
     """
 
     label: str
@@ -37,12 +41,18 @@ class Term(NamedTuple):
     link_chars: int = 0
     pages: int = 0
     digest: int | None = None
+    lead: int = 0
     blocks: tuple = ()
 
+    @property
+    def is_fixed(self) -> bool:
+        """Whether a text is no slot: always if over three quarters of its pages agree, never if half or fewer do."""
+        return 2 * self.lead > self.pages
+
     def __str__(self) -> str:
         inside = "".join(map(str, self.parts))
         if self.label == TEXT:
-            inside = "#slot" if self.digest is None else "#fixed"
+            inside = "#fixed" if self.is_fixed else "#slot"
         elif self.label != GROUP:
             inside = f"<{self.label}>{inside}</>"
         suffix = ("", "+", "?", "*")[2 * self.optional + self.repeated]
@@ -70,7 +80,7 @@ def as_example(page: Term) -> Term:
     """The page as something to learn from: its texts are replaced by their digests."""
     if page.label != TEXT:
         return page._replace(parts=tuple(map(as_example, page.parts)))
-    return page._replace(pages=1, digest=content_digest(page), blocks=())
+    return page._replace(pages=1, digest=content_digest(page), lead=1, blocks=())
 
 
 def content_digest(text: Term) -> int:
@@ -79,8 +89,7 @@ def content_digest(text: Term) -> int:
 
 
 def generalize(one: Term, other: Term, repeated: bool = False) -> Term:
-    """An expression that matches whatever either of two terms with the same label matches."""
-    digest = (one if one.pages else other).digest
+    """An expression that matches whatever either of two terms with the same label matches, up to moved parts."""
     return Term(
         one.label,
         tuple(_align(one.parts, other.parts)) if one.parts or other.parts else (),
@@ -89,7 +98,8 @@ def generalize(one: Term, other: Term, repeated: bool = False) -> Term:
         one.chars + other.chars,
         one.link_chars + other.link_chars,
         one.pages + other.pages,
-        None if other.pages and other.digest != digest else digest,
+        (one if one.lead >= other.lead else other).digest,
+        one.lead + other.lead if one.digest == other.digest else abs(one.lead - other.lead),
         (one.blocks, other.blocks) if one.blocks and other.blocks else one.blocks or other.blocks,
     )
 
@@ -105,6 +115,24 @@ def blocks_of(text: Term) -> Iterator[tuple[int, str]]:
             pending += pair
 
 
+def path_of(term: Term, parent: int) -> int:
+    """A hash of the labels that lead to a term, given that of its parent. Groups do not count."""
+    return parent if term.label == GROUP else xxh64_intdigest(term.label.encode(), parent) >> 1
+
+
+def element_paths(term: Term, parent: int = 0) -> set[int]:
+    """The paths of the term and of all elements in it."""
+    path = path_of(term, parent)
+    return {path}.union(*(element_paths(part, path) for part in term.parts if part.parts))
+
+
+def without_elements(term: Term, paths: Container[int], parent: int = 0) -> Term:
+    """The term without the elements at some of its ``element_paths``, and without what they leave empty."""
+    path = path_of(term, parent)
+    parts = () if path in paths else (without_elements(part, paths, path) for part in term.parts)
+    return term._replace(parts=tuple(part for part in parts if part.parts or part.label == TEXT))
+
+
 def to_json(wrapper: Term) -> str:
     """A learned wrapper as text, for a column."""
     return json.dumps(wrapper, separators=(",", ":"))
@@ -137,20 +165,46 @@ def _append(terms: list[Term], term: Term) -> None:
             return
 
 
-def _align(ones: Sequence[Term], others: Sequence[Term]) -> Iterator[Term]:
-    """Walk both sequences. At a mismatch, skip to the nearest place where they meet again."""
+def _align(ones: Sequence[Term], others: Sequence[Term]) -> list[Term]:
+    """Both sequences as one. A term that each has in another place stands once, with the counts of both."""
+    steps = list(_walk(ones, others))
+    terms = [term for term, _ in steps]
+    unmet: dict[tuple[str, ...], list[int]] = {}
+    for place, (term, side) in enumerate(steps):
+        if side == _LEFT:
+            unmet.setdefault(_kind(term), []).append(place)
+    for place, (term, side) in enumerate(steps):
+        candidates = unmet.get(_kind(term), []) if side == _RIGHT else []
+        for partner in candidates:
+            if _corresponds(terms[partner], term):
+                terms[partner], terms[place] = generalize(terms[partner], term), None
+                candidates.remove(partner)
+                break
+    return [term for term in terms if term]
+
+
+def _walk(ones: Sequence[Term], others: Sequence[Term]) -> Iterator[tuple[Term, int]]:
+    """Each term, and the side that has it. At a mismatch, skip to the nearest place where both meet again."""
     left = right = 0
     while left < len(ones) and right < len(others):
         skips = ((skip, total - skip) for total in range(_LOOK_AHEAD) for skip in range(total + 1))
         meetings = ((a, b, met) for a, b in skips if (met := _meet(ones, left + a, others, right + b)))
         skip_left, skip_right, met = next(meetings, (1, 1, None))
-        yield from map(_optional, (*ones[left : left + skip_left], *others[right : right + skip_right]))
+        yield from _skipped(ones[left : left + skip_left], others[right : right + skip_right])
         left, right = left + skip_left, right + skip_right
         if met:
             merged, taken_left, taken_right = met
             left, right = left + taken_left, right + taken_right
-            yield merged
-    yield from map(_optional, (*ones[left:], *others[right:]))
+            yield merged, _BOTH
+    yield from _skipped(ones[left:], others[right:])
+
+
+def _skipped(ones: Sequence[Term], others: Sequence[Term]) -> list[tuple[Term, int]]:
+    return [(_optional(term), side) for side, terms in ((_LEFT, ones), (_RIGHT, others)) for term in terms]
+
+
+def _kind(term: Term) -> tuple[str, ...]:
+    return tuple(part.label for part in term.parts) if term.label == GROUP else (term.label,)
 
 
 def _optional(term: Term) -> Term:
