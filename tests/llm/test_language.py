@@ -1,10 +1,13 @@
 """Language identification: the filter, its correction, and accuracy on held-out documents."""
 
+from base64 import b64encode
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 from timebraid.llm import LanguageFilter, fit_language_filter, identify_languages
@@ -57,6 +60,33 @@ def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark):
     assert rows_of(found.select(F.round("score", 1), "accepted"))[2:] == [(0, False), (1, True), (1, True), (0, False)]
 
 
+def test_unknown_languages_and_gibberish_in_known_letters_go_while_short_documents_stay(spark, larger_dir):
+    # The Italian, Finnish and Dutch sentences and the gibberish are made up for the test.
+    generator = np.random.default_rng(0)
+    strangers = [
+        "Il vecchio pescatore tornava ogni sera al porto con la barca piena di reti e raccontava storie ai bambini",
+        "Vanha kalastaja palasi joka ilta satamaan vene täynnä verkkoja ja kertoi tarinoita kylän lapsille",
+        "De oude visser keerde elke avond terug naar de haven met een boot vol netten en vertelde verhalen",
+        " ".join(map("".join, generator.choice(list("abcdefghijklmnopqrstuvwxyz"), (80, 6)))),
+        b64encode(generator.bytes(600)).decode(),
+    ]
+    given = rows_of(corpus_table(spark, larger_dir, "documents").select("doc_id", "text", "lang"))
+    openings = (text.split()[:6] for _, text, _ in given)
+    short = [(None, " ".join(words), None) for words in openings if len(words) == 6 and "".join(words).isalpha()]
+    docs = frame(spark, [*given, *short, *((None, text, None) for text in strangers)], LABELLED)
+    assert len(short) > 100
+    assert_same_rows(keep_known_languages(spark, docs, larger_dir), [*given, *short])
+
+
+def test_a_language_with_thousands_of_letters_is_judged_by_its_own_texts(spark):
+    # The texts are made up for the test: ideographs drawn at random, so that few long n-grams recur.
+    weights = 1 / np.arange(1, 3_001)
+    codes = 0x4E00 + np.random.default_rng(0).choice(3_000, (320, 500), p=weights / weights.sum())
+    docs = frame(spark, [(number, "".join(map(chr, text)), "zh") for number, text in enumerate(codes)], LABELLED)
+    found = identify_languages(docs.where("doc_id >= 300"), fit_language_filter(docs.where("doc_id < 300")))
+    assert rows_of(found.select("accepted")) == [(True,)] * 20
+
+
 def test_a_tie_goes_to_the_language_with_more_rows(spark):
     docs = frame(spark, [(1, "same", "aa"), (2, "same", "zz"), (2, "same", "zz")], LABELLED)
     assert_same_rows(identify_languages(docs, fit_language_filter(docs)).select("lang_pred"), [("zz",)] * 3)

@@ -7,7 +7,7 @@ n-grams, after each count is corrected for that filter's false positives.
 """
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -25,6 +25,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 
 _LONGEST_NGRAM = 4
+# Shorter n-grams are shared by nearly all texts in the same alphabet, whatever their language.
+_LONG_NGRAM = 3
 _HASHES = 3
 _SLOTS_PER_NGRAM = 12
 # An n-gram that is this many times commoner in another language is taken for a quotation from it.
@@ -33,11 +35,15 @@ _FOREIGN_RATIO = 10
 
 @dataclass(frozen=True, eq=False)
 class LanguageFilter:
-    """``slots[s]`` is a bitmask with bit ``i`` set if the filter of ``languages[i]`` has slot ``s`` set."""
+    """``slots[s]`` is a bitmask with bit ``i`` set if the filter of ``languages[i]`` has slot ``s`` set.
+
+    ``usual_long_shares[i]`` is the share of long n-grams that this filter knows in a new text of its own language.
+    """
 
     languages: tuple[str, ...]
     slots: np.ndarray
     false_positive_rates: np.ndarray
+    usual_long_shares: np.ndarray
 
     @classmethod
     def of(cls, ngrams: Mapping[str, np.ndarray], slots_per_ngram: int = _SLOTS_PER_NGRAM) -> "LanguageFilter":
@@ -49,7 +55,7 @@ class LanguageFilter:
             taken = np.unique(np.concatenate(list(_slot_numbers(hashes, size))))
             slots[taken, number // 8] |= 1 << number % 8
             rates.append((len(taken) / size) ** _HASHES)
-        return cls(tuple(ngrams), slots, np.array(rates))
+        return cls(tuple(ngrams), slots, np.array(rates), np.ones(len(ngrams)))
 
     def containing(self, hashes: np.ndarray) -> np.ndarray:
         """For each n-gram, the bitmask of the languages that contain it."""
@@ -58,23 +64,29 @@ class LanguageFilter:
 
     def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Each text's language, and the estimated share of its n-grams that the language contains."""
+        return self.assess(texts)[:2]
+
+    def assess(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """As ``predict``, and the resemblance: that share among the long n-grams, over the language's usual one."""
         words = Words.of(texts)
-        hits = np.zeros((len(self.languages), len(words.distinct)), np.int32)
-        tried = np.zeros(len(words.distinct), np.int32)
-        for hashes, owners in _letter_ngrams(words):
-            masks = self.containing(hashes)
-            tried += np.bincount(owners, minlength=len(tried))
-            for number, counts in enumerate(hits):
-                counts += np.bincount(owners[masks[:, number // 8] & (1 << number % 8) > 0], minlength=len(tried))
-
-        ngrams = words.totals(tried)
+        hits = np.zeros((len(self.languages), 2, len(words.distinct)), np.int32)
+        tried = np.zeros((2, len(words.distinct)), np.int32)
+        for length, (hashes, owners) in enumerate(_letter_ngrams(words), 1):
+            masks, kind = self.containing(hashes), int(length >= _LONG_NGRAM)
+            tried[kind] += np.bincount(owners, minlength=len(words.distinct))
+            for number, counts in enumerate(hits[:, kind]):
+                counts += np.bincount(owners[masks[:, number // 8] & (1 << number % 8) > 0], minlength=len(counts))
+
+        ngrams, long_ngrams = words.totals(tried.sum(axis=0)), words.totals(tried[1])
         best = np.full(len(texts), len(self.languages))
-        best_share = np.full(len(texts), -np.inf)
-        for number, (counts, rate) in enumerate(zip(hits, self.false_positive_rates)):
-            share = (words.totals(counts) / np.maximum(ngrams, 1) - rate) / (1 - rate)
+        best_share, resemblance = np.full(len(texts), -np.inf), np.zeros(len(texts))
+        for number, (counts, rate, usual) in enumerate(zip(hits, self.false_positive_rates, self.usual_long_shares)):
+            share = (words.totals(counts.sum(axis=0)) / np.maximum(ngrams, 1) - rate) / (1 - rate)
+            long_share = (words.totals(counts[1]) / np.maximum(long_ngrams, 1) - rate) / (1 - rate)
             better = (share > best_share) & (ngrams > 0)
             best[better], best_share[better] = number, share[better]
-        return pa.array([*self.languages, UNDETERMINED]).take(best), best_share.clip(0, 1)
+            resemblance[better] = long_share[better] / usual if usual else 1
+        return pa.array([*self.languages, UNDETERMINED]).take(best), best_share.clip(0, 1), resemblance.clip(0, 1)
 
 
 def fit_language_filter(
@@ -104,32 +116,49 @@ def fit_language_filter(
     rate = F.lit([sample_per_language / count for _, count in sizes])[number]
     sample = rows.where(uniform(id_column, text_column) < rate).select(number, text_of(text_column))
     prepare_workers(rows.sparkSession)
-    partial = sample.distinct().mapInArrow(_count_ngrams, "language int, ngram bigint, n double")
+    partial = sample.distinct().mapInArrow(_count_ngrams, "language int, ngram bigint, n double, long boolean")
     with scratch_scope():
-        counts = stage(partial.groupBy("language", "ngram").agg(F.sum("n").alias("n")))
-        totals = dict(counts.groupBy("language").sum("n").collect())
-        share = F.col("n") / F.lit([totals.get(index, 1.0) for index in range(len(names))])[F.col("language")]
+        counts = stage(partial.groupBy("language", "ngram", "long").agg(F.sum("n").alias("n")))
+        totals = np.ones((len(names), 2))
+        for index, *sums in counts.groupBy("language").agg(F.sum("n"), F.expr("sum(if(long, n, 0))")).collect():
+            totals[index] = sums
+        share = F.col("n") / F.lit(totals[:, 0].tolist())[F.col("language")]
         kept = _characteristic(counts, share, 1 / ngrams_per_language).toArrow()
     owners, hashes = kept["language"].to_numpy(), kept["ngram"].to_numpy().view(np.uint64)
-    return LanguageFilter.of({name: hashes[owners == index] for index, name in enumerate(names)})
+    model = LanguageFilter.of({name: hashes[owners == index] for index, name in enumerate(names)})
+    # An n-gram that the sample has only once would be unknown if its text were new.
+    recurring = kept.filter(pc.field("long") & (pc.field("n") > 1))
+    known = np.bincount(recurring["language"].to_numpy(), recurring["n"].to_numpy(), len(names))
+    return replace(model, usual_long_shares=known / totals[:, 1])
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageFilter, min_score: float = 0.25, text_column: str = "text"
+    docs: DataFrame,
+    model: LanguageFilter,
+    min_score: float = 0.25,
+    text_column: str = "text",
+    min_resemblance: float = 0.35,
 ) -> DataFrame:
     """Add ``lang_pred``, its ``score`` from 0 to 1, and ``accepted``; columns of these names are replaced.
 
     A text that is null or has no letter is ``und`` with score 0, and never accepted. Any other is
-    accepted from ``min_score`` on. Ties go to the language with more labelled rows. Nothing is shuffled.
+    accepted from ``min_score`` on, if it also resembles its language: of its 3- and 4-grams, that language
+    must know ``min_resemblance`` times the share that it knows in its own texts. Familiar letters alone
+    give a score of a quarter. Ties go to the language with more labelled rows. Nothing is shuffled.
     """
-    scored = with_computed(docs, text_of(text_column), model.predict, "lang_pred string, score double")
-    return scored.withColumn("accepted", (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+
+    def judge(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        languages, scores, resemblances = model.assess(texts)
+        return languages, scores, (scores >= min_score) & (resemblances >= min_resemblance)
+
+    scored = with_computed(docs, text_of(text_column), judge, "lang_pred string, score double, accepted boolean")
+    return scored.withColumn("accepted", (F.col("lang_pred") != UNDETERMINED) & F.col("accepted"))
 
 
 def _characteristic(counts: DataFrame, share: Column, least_share: float) -> DataFrame:
     frequent = counts.withColumn("share", share).where(F.col("share") >= least_share)
     rated = frequent.withColumn("top_share", F.max("share").over(Window.partitionBy("ngram")))
-    return rated.where(F.col("share") * _FOREIGN_RATIO >= F.col("top_share")).select("language", "ngram")
+    return rated.where(F.col("share") * _FOREIGN_RATIO >= F.col("top_share")).select("language", "ngram", "n", "long")
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,11 +168,12 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for language in pc.unique(languages):
                 words = Words.of(texts.filter(pc.equal(languages, language)))
                 occurrences = np.bincount(words.index)
-                for hashes, owners in _letter_ngrams(words):
+                for length, (hashes, owners) in enumerate(_letter_ngrams(words), 1):
                     ngrams, which = np.unique(hashes, return_inverse=True)
                     counts = np.bincount(which, occurrences[owners]).astype(float)
                     columns = [pa.repeat(language, len(ngrams)), ngrams.view(np.int64), counts]
-                    yield pa.record_batch(columns, names=["language", "ngram", "n"])
+                    is_long = pa.repeat(length >= _LONG_NGRAM, len(ngrams))
+                    yield pa.record_batch([*columns, is_long], names=["language", "ngram", "n", "long"])
 
 
 def _letter_ngrams(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
