@@ -129,6 +129,20 @@ def test_broken_and_extreme_markup(page, text):
     assert main_text(page, from_json(to_json(learn_wrapper([page])))) == text
 
 
+@pytest.mark.parametrize("depth", [70, 5_000])
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_deep_markup_keeps_its_end_tags_and_its_furniture(tag, depth):
+    inner = "<nav><p>menu</nav><aside>box</aside><div class=ad>advert</div><p>deep</p><footer>imprint</footer>"
+    deep = f"<{tag}>" * depth + inner + f"</{tag}>" * depth
+    page = f"<div><article><h1>Title</h1><p>before</p>{deep}<p>after</p></article></div>"
+    assert main_text(page) == main_text(page, learn_wrapper([page])) == "Title\n\nbefore\n\ndeep\n\nafter"
+
+
+def test_an_article_is_found_below_any_number_of_plain_containers():
+    page = "<div>" * 500 + "teaser<form><article><header><h1>Title</h1></header><p>The story</article></form>"
+    assert main_text(page) == "Title\n\nThe story"
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(SOUP), max_size=60).map("".join), min_size=2, max_size=4))
 def test_aligning_any_tag_soup_keeps_every_block_of_the_page_once(pages):

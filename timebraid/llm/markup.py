@@ -2,12 +2,15 @@
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from enum import Enum
 from functools import lru_cache
 from typing import NamedTuple
 
+# Tokens nest so deep, and those of paragraphs and of elements with a role a little deeper, to bound recursion.
 MAX_DEPTH = 64
+_MAX_ROLE_DEPTH = MAX_DEPTH + 16
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Element names by what HTML makes of them.
@@ -74,9 +77,10 @@ def tokenize(page: str) -> Iterator[Token]:
     """The page's tokens, with an ``END`` for every start tag however broken the markup is.
 
     Inline tags dissolve into their block. One line break is a space, and two end the block. Comments,
-    scripts, styles and embedded objects vanish. Elements nested beyond ``MAX_DEPTH`` only separate blocks.
+    scripts, styles and embedded objects vanish. Plain containers nested beyond ``MAX_DEPTH`` only separate
+    blocks, but at any depth an end tag ends its own element, and furniture is marked as such.
     """
-    open_tags: list[str] = []
+    elements = _OpenElements()
     block, previous = _Block(), ""
     for text, closes, tag, label in _scan(page):
         if text:
@@ -84,19 +88,16 @@ def tokenize(page: str) -> Iterator[Token]:
         is_blank_line = tag == previous == "br" and not text.strip()
         previous = tag
         if is_blank_line:
-            yield from block.take()
+            yield from elements.enclose(block.take())
         elif tag in _INLINE or tag == "br":
             block.inline(tag, label, closes)
         elif tag and tag not in _EMPTY:
-            yield from block.take()
-            for _ in range(_elements_ended(open_tags, tag, closes)):
-                open_tags.pop()
-                yield END
-            if not closes and tag not in _BREAKS and len(open_tags) < MAX_DEPTH:
-                open_tags.append(tag)
-                yield label
-    yield from block.take()
-    yield from [END] * len(open_tags)
+            yield from elements.enclose(block.take())
+            yield from elements.end(elements.ended_by(tag, closes))
+            if not closes and tag not in _BREAKS:
+                yield from elements.start(tag, label)
+    yield from elements.enclose(block.take())
+    yield from [END] * elements.depth
 
 
 @lru_cache(maxsize=1 << 14)
@@ -112,6 +113,50 @@ def role_of(label: str) -> Role:
     return Role.ARTICLE if tag == "article" else Role.PLAIN
 
 
+class _OpenElements:
+    """All elements that have not ended yet. ``depth`` of them have a token."""
+
+    def __init__(self):
+        self.depth = 0
+        # Each element's tag, whether it has a token, and the label of any furniture around its text that has none.
+        self._stack: list[tuple[str, bool, str]] = [("", False, "")]
+        self._counts: Counter[str] = Counter()
+
+    def start(self, tag: str, label: str) -> list[Token]:
+        role, cover = role_of(label), self._stack[-1][2]
+        is_telling = role is not Role.PLAIN or tag == "p" or tag in HEADINGS
+        has_token = self.depth < (_MAX_ROLE_DEPTH if is_telling else MAX_DEPTH)
+        if not has_token and (role is Role.FURNITURE or (role is Role.SUSPECT and not cover)):
+            cover = label
+        self._stack.append((tag, has_token, cover))
+        self._counts[tag] += 1
+        self.depth += has_token
+        return [label] * has_token
+
+    def ended_by(self, tag: str, closes: bool) -> int:
+        """How many of the innermost elements the tag ends, explicitly or by implication."""
+        if closes and not self._counts[tag]:
+            return 0
+        for ended, (inner, _, _) in enumerate(reversed(self._stack)):
+            if closes and inner == tag:
+                return ended + 1
+            if not closes and inner != "p" and inner not in HEADINGS and tag not in _ENDED_BY.get(inner, ()):
+                break
+        return ended
+
+    def end(self, count: int) -> list[Token]:
+        before = self.depth
+        for _ in range(count):
+            tag, has_token, _ = self._stack.pop()
+            self._counts[tag] -= 1
+            self.depth -= has_token
+        return [END] * (before - self.depth)
+
+    def enclose(self, texts: list[Text]) -> list[Token]:
+        cover = self._stack[-1][2]
+        return [cover, *texts, END] if cover and texts else texts
+
+
 class _Block:
     """The text since the last block tag."""
 
@@ -173,15 +218,3 @@ def _label(tag: str, attributes: str) -> str:
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         words.add("hidden")
     return ".".join([tag, *sorted(words), *(["href"] if "href" in values else [])])
-
-
-def _elements_ended(open_tags: list[str], tag: str, closes: bool) -> int:
-    """How many of the innermost open elements the tag ends, explicitly or by implication."""
-    if closes:
-        return open_tags[::-1].index(tag) + 1 if tag in open_tags else 0
-    ended = 0
-    for inner in reversed(open_tags):
-        if inner != "p" and inner not in HEADINGS and tag not in _ENDED_BY.get(inner, ()):
-            break
-        ended += 1
-    return ended
