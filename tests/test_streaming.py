@@ -17,7 +17,7 @@ from timebraid.session import configured
 from timebraid.sources.dataset import SCHEMAS, Dataset
 from timebraid.sources.logs import pair_positions, sides
 from timebraid.sources.tables import AppendTable
-from timebraid.streaming.idle_input import WatermarkJoinJob, stream_idle_input_release
+from timebraid.streaming.idle_input import WATERMARKED_LEFT, WatermarkJoinJob, stream_idle_input_release
 from timebraid.streaming.job import Deployment
 from timebraid.streaming.monitors import RevenueJob
 from timebraid.streaming.replay import Replay
@@ -149,6 +149,27 @@ def test_a_silent_input_holds_orders_back_unless_its_delayed_records_are_given_u
     assert_same_rows(job.output.read().select("msg_key", "customer_offset"), [("1", outcome), ("2", None)])
 
 
+@pytest.mark.parametrize("busy_orders, busy_salts", [(200, 8), (1, 1)])
+def test_only_the_records_of_busy_customers_are_copied_also_after_a_restart(
+    spark, scannable, send, busy_orders, busy_salts
+):
+    retained = scannable.topics.open("retained")
+    earlier = [*(order(f"{number}", "busy", number) for number in range(busy_orders)), order("q", "quiet", 0)]
+    retained.append(frame(spark, envelopes(earlier), ENVELOPE), "all")
+    job = WatermarkJoinJob(scannable, retained_orders=retained.read())
+    send(customer("busy", "GOLD", 1), customer("quiet", "SILVER", 1))
+    job.catch_up()
+    with configured(spark, job.settings()):
+        stored = spark.read.format("statestore").option("joinSide", "right").load(job.progress.path)
+        copies = dict(rows_of(stored.groupBy("value._right.customer_id").count()))
+    assert copies == {"busy": 2 * busy_salts, "quiet": 2}
+
+    send(*(order(f"{name}{number}", name, 2) for name in ("busy", "quiet") for number in range(20)))
+    WatermarkJoinJob(scannable).catch_up()
+    results = WATERMARKED_LEFT.decode(job.output.read()).groupBy("customer_id", "customer_tier").count()
+    assert_same_rows(results, [("busy", "GOLD", 20), ("quiet", "SILVER", 20)])
+
+
 def test_the_watermarked_join_writes_all_of_a_log_in_time_order(spark, rough_dir):
     logs = Dataset(spark, rough_dir).logs()
     replay = Replay(logs, clock="record_ts")

@@ -72,6 +72,15 @@ def slices_needed(rows: DataFrame, hashed: Column, order: Sequence[str]) -> dict
     return {hot_hash: count + 1 for hot_hash, count in Counter(cut[0] for cut in cuts).items()}
 
 
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> list[int]:
+    """The ``key_hash`` of every hot key.
+
+    Rows are drawn by their ``identity`` columns alone, so a key that is dear to compute is computed for few of them.
+    """
+    point = [key_hash(keys), *(ordinal(rows, name) for name in identity)]
+    return sorted({cut[0] for cut in _cuts(_sample(rows, point, drawn_from=1))})
+
+
 def key_hash(keys: Sequence[Column | str]) -> Column:
     """A hash of the key whose low bits are zero."""
     return key_part(F.xxhash64(*keys)) if keys else F.lit(0).cast("bigint")
@@ -87,11 +96,12 @@ def slice_number(slice_id: Column) -> Column:
     return slice_id.bitwiseAND(_NUMBER_MASK).cast("int")
 
 
-def _sample(rows: DataFrame, point: list[Column]) -> list[list[int]]:
+def _sample(rows: DataFrame, point: list[Column], drawn_from: int = 0) -> list[list[int]]:
     """A sorted uniform sample of at most ``_SAMPLES_PER_SLICE * MAX_SLICES`` points, in one pass.
 
     The draw is a hash, not a random number, so that it is pushed down to the scans. Keeping the
     lowest draw in each of a fixed number of slots bounds the sample without counting the rows.
+    The hash covers the point's columns from the index ``drawn_from`` on.
     """
     settings = rows.sparkSession.conf
     every = int(settings.get(SAMPLE_EVERY_SETTING, str(_SAMPLE_EVERY)))
@@ -102,7 +112,7 @@ def _sample(rows: DataFrame, point: list[Column]) -> list[list[int]]:
     slots = _SAMPLES_PER_SLICE * min(_SLICES_PER_PARTITION * partitions, MAX_SLICES)
 
     names = [f"_{index}" for index in range(len(point))]
-    draw = F.xxhash64(*names)
+    draw = F.xxhash64(*names[drawn_from:])
     winners = (
         rows.select(*point)
         .toDF(*names)

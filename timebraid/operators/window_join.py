@@ -6,7 +6,7 @@ spread over its buckets. A burst that overfills a single bucket is found by samp
 """
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
 from functools import reduce
@@ -28,6 +28,7 @@ def window_join(
     how: str = "inner",
     grace: timedelta = NO_GRACE,
     salts: int = 1,
+    hot_keys: Collection[int] | None = None,
 ) -> DataFrame:
     """One row per two records of a key that are at most ``within`` apart, either way.
 
@@ -37,7 +38,8 @@ def window_join(
     Batch inputs are joined whole. Streaming inputs get a watermark that accepts records up to
     ``within + grace`` behind; unmatched records appear once the watermark has passed their window.
     A stream cannot be sampled for bursts. Instead, ``salts`` spreads every key's left records over that
-    many tasks, at the price of copying each right record to all of them.
+    many tasks, at the price of copying each right record to all of them. Given ``hot_keys``, the
+    ``hot_key_hashes`` of records like the left ones, only those keys are spread and pay that price.
     """
     require_join_type(how, "inner", "left", "outer")
     if within < timedelta(0) or grace < timedelta(0):
@@ -48,7 +50,8 @@ def window_join(
         raise ValueError("both sides must be batch or both must be streaming")
     buckets = _Buckets(key_list(on), within, grace)
     is_sampled = salts == 1 and not left.rows.isStreaming
-    left_salt, right_salt = buckets.find_bursts(left, right) if is_sampled else (_Salt(salts), _Salt())
+    fixed = _Salt(salts, hot_keys=hot_keys)
+    left_salt, right_salt = buckets.find_bursts(left, right) if is_sampled else (fixed, _Salt())
 
     def with_unmatched(joined: DataFrame, side: Side, other: Side, salt: _Salt) -> DataFrame:
         alone = buckets.unmatched(side, other, salt).select(side.record.alias(side.name))
@@ -76,10 +79,14 @@ def without_partner(side: Side, other: Side, on: Keys, within: timedelta) -> Dat
 
 @dataclass(frozen=True)
 class _Salt:
-    """In how many ways a side's records are spread: by hashed cell where ``bursts`` has it, and else ``ways``."""
+    """In how many ways a side's records are spread: by hashed cell where ``bursts`` has it, and else ``ways``.
+
+    If ``hot_keys`` are given, the records of all other keys are not spread.
+    """
 
     ways: int = 1
     bursts: Mapping[int, int] = field(default_factory=dict)
+    hot_keys: Collection[int] | None = None
 
     def __bool__(self) -> bool:
         return self.ways > 1 or bool(self.bursts)
@@ -158,10 +165,13 @@ class _Buckets:
         width = F.lit(2 * micros(self.within) + 1).cast("bigint")
         return F.explode(F.sequence(self._of(first_us), self._of(last_us), width))
 
+    def _typed_keys(self, side: Side) -> list[Column]:
+        """The key in the side's types, so that both sides hash it alike."""
+        return [F.col(key).try_cast(side.rows.schema[key].dataType) for key in self.keys]
+
     def _cell(self, side: Side, time_us: Column) -> Column:
-        """A hash of key and bucket. The key takes the side's types, so that both sides hash it alike."""
-        keys = [F.col(key).try_cast(side.rows.schema[key].dataType) for key in self.keys]
-        return key_hash([*keys, self._of(time_us)])
+        """A hash of key and bucket."""
+        return key_hash([*self._typed_keys(side), self._of(time_us)])
 
     def _salted(
         self, side: Side, own: DataFrame, others: DataFrame, salt: _Salt, name: str
@@ -170,6 +180,8 @@ class _Buckets:
         if not salt:
             return own, others
         ways = salt.ways_in(self._cell(side, F.col("_bucket")))
+        if salt.hot_keys is not None:
+            ways = F.when(key_hash(self._typed_keys(side)).isin(list(salt.hot_keys)), ways).otherwise(1)
         return (
             own.withColumn(name, F.pmod(F.hash(side.time, *side.sequence), ways)),
             others.withColumn(name, F.explode(F.sequence(F.lit(0), ways - 1))),

@@ -1,6 +1,7 @@
 """A left window join on Spark's own watermarks, which keeps going while one input is silent."""
 
 import json
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 
 from timebraid.joins import RESULT, Join
 from timebraid.model import CUSTOMERS_TOPIC, JOIN_WINDOW, NO_GRACE, ORDERS_TOPIC, POSITION
-from timebraid.operators.decoding import valid
+from timebraid.operators.decoding import decode, valid
 from timebraid.operators.side import Side
+from timebraid.operators.slicing import hot_key_hashes
 from timebraid.operators.window_join import held_left_records, window_join
 from timebraid.session import configured, side_by_side
 from timebraid.sources.dataset import Dataset
@@ -22,6 +24,7 @@ WATERMARKED_LEFT = Join("customer-orders-watermarked-left", windowed=True, how="
 DEFAULT_SALTS = 8
 
 _KEPT = ("customer_id", "record_ts", *POSITION)
+_HASHES = "hashes.json"
 
 
 class WatermarkJoinJob(StreamingJob):
@@ -31,7 +34,9 @@ class WatermarkJoinJob(StreamingJob):
     order. With ``release_when_idle`` it follows the faster one. The price is that the records which
     the silent input delivers afterwards are too late for the join. They go to the table ``late``.
 
-    ``salts`` spreads each customer's orders over that many tasks, and is fixed at the first start.
+    ``salts`` spreads each customer's orders over that many tasks, each of which stores a copy of the
+    customer's records. Given ``retained_orders``, a batch order log, only the customers who are busy
+    there are spread. Both are fixed at the first start, and no result depends on them.
     """
 
     uses_state_store = True
@@ -43,15 +48,21 @@ class WatermarkJoinJob(StreamingJob):
         grace: timedelta = NO_GRACE,
         release_when_idle: bool = True,
         salts: int = DEFAULT_SALTS,
+        retained_orders: DataFrame | None = None,
     ):
         super().__init__(deployment, WATERMARKED_LEFT.name)
         self.within, self.grace, self.release_when_idle, self.salts = within, grace, release_when_idle, salts
+        self.retained_orders = retained_orders
         self.output = self.open_output(RESULT)
         self.late = AppendTable(self.home / "late", f"{RECORD}, batch_id bigint")
 
     def settings(self) -> dict[str, str]:
         policy = "max" if self.release_when_idle else "min"
-        return super().settings() | {"spark.sql.streaming.multipleWatermarkPolicy": policy}
+        return super().settings() | {
+            "spark.sql.streaming.multipleWatermarkPolicy": policy,
+            # Nearly every record leaves the state a micro-batch later. A restart would replay both from a changelog.
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+        }
 
     def stream(self) -> DataFrame:
         def side(topic: str, name: str, *payload: str) -> Side:
@@ -59,7 +70,8 @@ class WatermarkJoinJob(StreamingJob):
 
         orders = side(ORDERS_TOPIC, "order", "order_id", "product_id", "amount", "payload_ts")
         customers = side(CUSTOMERS_TOPIC, "customer", "tier")
-        joined = window_join(orders, customers, "customer_id", self.within, "left", self.grace, self.salts)
+        busy = self._busy_customers()
+        joined = window_join(orders, customers, "customer_id", self.within, "left", self.grace, self.salts, busy)
         # The join has no output for what it drops, so all records travel beside it, at the price of a second decoding.
         return union([joined, trimmed(self.decoded_inputs(), *PAYLOAD_COLUMNS)])
 
@@ -84,6 +96,16 @@ class WatermarkJoinJob(StreamingJob):
             unmatched = held.join(written, list(POSITION), "left_anti").withColumn("customer", nobody)
             self.output.append(WATERMARKED_LEFT.messages(unmatched, batch_id), part_name(batch_id))
 
+    def _busy_customers(self) -> list[int] | None:
+        """Hashes of the customers to spread, or None for all. They are saved, since the state is laid out by them."""
+        saved = self.home / "busy-customers"
+        if self.retained_orders is not None and not saved.exists() and not self.progress.exists():
+            orders = valid(decode(self.retained_orders, self.deployment.formats[ORDERS_TOPIC]))
+            written = self.home / "_writing" / uuid.uuid4().hex
+            (written / _HASHES).write_bytes(json.dumps(hot_key_hashes(orders, ["customer_id"], POSITION)).encode())
+            written.move_to(saved)
+        return json.loads((saved / _HASHES).read_text()) if saved.exists() else None
+
     def _late_limit_us(self, batch_id: int) -> int:
         """Spark drops a record at or before the watermark of the previous micro-batch, as its checkpoint states it."""
         if batch_id == 0:
@@ -101,8 +123,11 @@ def stream_idle_input_release(
     during the second. The result has every valid order, with the micro-batch that wrote it and its
     ``outcome``: once per partner if it ``matched``, or else once as ``unmatched`` or ``late``.
     """
-    replay = Replay(Dataset(spark, data_dir).logs(), every=every)
-    job = WatermarkJoinJob(replay.deployment, release_when_idle=release_when_idle)
+    logs = Dataset(spark, data_dir).logs()
+    replay = Replay(logs, every=every)
+    job = WatermarkJoinJob(
+        replay.deployment, release_when_idle=release_when_idle, retained_orders=logs.by_topic[ORDERS_TOPIC]
+    )
     replay.run(job, interrupted=[CUSTOMERS_TOPIC])
 
     kept = ("order_partition", "order_offset", "customer_partition", "customer_offset", "batch_id")
