@@ -14,7 +14,7 @@ from timebraid.session import side_by_side
 from timebraid.sources.dataset import Dataset
 from timebraid.sources.folder import Folder
 from timebraid.sources.logs import union
-from timebraid.sources.scratch import scratch_folder, scratch_scope, stage
+from timebraid.sources.scratch import PACKED_OPTIONS, scratch_folder, scratch_scope, stage
 from timebraid.sources.tables import AppendTable
 from timebraid.sources.topics import FolderTopics, Topics
 
@@ -36,14 +36,19 @@ class _Source(NamedTuple):
     turn: Column
 
     def messages(self) -> DataFrame:
-        members = [*self.record_format.columns, "payload_ts"]
+        """The messages before encoding: ``msg_key``, ``record_ts``, their other fields and ``turn``."""
         rows = self.rows.where(self.complete).distinct().withColumns(self.fields)
-        return stage(rows.select(*members, self.turn.alias("turn"))).select(
-            F.col(self.record_format.key_column).alias("msg_key"),
-            wire.encode(F.struct(*members), self.record_format).alias("msg_value"),
-            F.col("payload_ts").alias("record_ts"),
-            "turn",
-        )
+        members = (F.col(member).alias(column) for member, column in self._columns().items())
+        return stage(rows.select(*members, self.turn.alias("turn")), PACKED_OPTIONS)
+
+    def value(self) -> Column:
+        """The JSON text of a row of ``messages``."""
+        members = (F.col(column).alias(member) for member, column in self._columns().items())
+        return wire.encode(F.struct(*members), self.record_format)
+
+    def _columns(self) -> dict[str, str]:
+        in_envelope = {self.record_format.key_column: "msg_key", "payload_ts": "record_ts"}
+        return {member: member for member in self.record_format.columns} | in_envelope
 
 
 class PublishError(RuntimeError):
@@ -113,7 +118,7 @@ class Publisher:
                     source.messages,
                     lambda: incomplete.append(source.rows.where(~source.complete).distinct(), part),
                 )
-                written = self.topics.publish(topic, messages, ["turn"], partitions, name)
+                written = self.topics.publish(topic, messages, ["turn"], partitions, name, source.value())
         except Exception as error:
             log.error("Publishing part %s to %s failed", name, topic)
             raise PublishError(f"could not publish part {name} to {topic}: {error}") from error

@@ -11,12 +11,13 @@ moment of sending. Readers that only want keys and values can ignore the header.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from timebraid.model import ENVELOPE
 from timebraid.operators.timeline import Timeline, max_of
+from timebraid.sources.topics import with_value
 
 CONNECTOR = "kafka"
 
@@ -91,10 +92,17 @@ class BrokerTopics:
         return BrokerTopic(self.spark, options, topic, StructType.fromDDL(schema))
 
     def publish(
-        self, topic: str, messages: DataFrame, sequence: Sequence[str], partitions: int, part: str
+        self,
+        topic: str,
+        messages: DataFrame,
+        sequence: Sequence[str],
+        partitions: int,
+        part: str,
+        value: Column | None = None,
     ) -> int:
         """The broker assigns partitions and offsets; it keeps a key's order only within one sender."""
-        self.open(topic).append(messages.repartition("msg_key").sortWithinPartitions(*sequence), part)
+        in_order = messages.repartition("msg_key").sortWithinPartitions(*sequence)
+        self.open(topic).append(with_value(in_order, value), part)
         return messages.count()
 
     def interleave(self, records: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from timebraid.model import (
 from timebraid.operators.decoding import decode, valid
 from timebraid.operators.side import Side
 from timebraid.sources.folder import Folder
-from timebraid.sources.scratch import stage, stage_observed
+from timebraid.sources.scratch import PACKED_OPTIONS, stage, stage_observed
 from timebraid.sources.tables import AppendTable
 
 REJECT = f"{ENVELOPE}, reason string"
@@ -90,7 +90,7 @@ def trimmed(decoded: DataFrame, *columns: str) -> DataFrame:
 
 def separate(decoded: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame, int]:
     """From one decoding pass: valid records as ``Logs.records`` gives them, whole rejects, and their number."""
-    staged, seen = stage_observed(trimmed(decoded, *columns), rejects=F.count("reason"))
+    staged, seen = stage_observed(trimmed(decoded, *columns), PACKED_OPTIONS, rejects=F.count("reason"))
     rejects = staged.where(F.isnotnull("reason")).select(*ENVELOPE_COLUMNS, "reason")
     return valid(staged).select(*_record_columns(columns)), rejects, seen["rejects"]
 

@@ -6,7 +6,7 @@ folder has a fresh name, and is removed when its scope or else the application e
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -17,6 +17,8 @@ from timebraid.sources.folder import Folder
 # Scratch tables are read a few times and thrown away. Dictionaries cost them a third of the write
 # for little gain, and small row groups let a few large files be read by many tasks.
 SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.block.size": str(4 << 20)}
+# For copies of whole logs. Neighbouring ids and offsets differ little, and version 2 stores the differences.
+PACKED_OPTIONS = SCRATCH_OPTIONS | {"compression": "zstd", "parquet.writer.version": "v2"}
 
 _made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
 
@@ -57,13 +59,15 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, options: Mapping[str, str] = SCRATCH_OPTIONS) -> DataFrame:
     """Compute ``rows`` once and cut their lineage; later passes read only the columns they need."""
-    return (scratch_folder(rows.sparkSession, "stage") / "rows").write(rows, **SCRATCH_OPTIONS)
+    return (scratch_folder(rows.sparkSession, "stage") / "rows").write(rows, **options)
 
 
-def stage_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+def stage_observed(
+    rows: DataFrame, options: Mapping[str, str] = SCRATCH_OPTIONS, **aggregates: Column
+) -> tuple[DataFrame, dict]:
     """As ``stage``, with aggregates of the rows that are taken during the write and cost no job."""
     observation = Observation()
-    staged = stage(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    staged = stage(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())), options)
     return staged, observation.get

@@ -24,10 +24,11 @@ class AppendTable:
     """A table that grows by named parts, each of which is added once.
 
     If the table is partitioned, a part's name is the value of the first ``partition_by`` column.
+    ``options`` go to the Parquet writer.
     """
 
-    def __init__(self, folder: Folder, schema: Schema, partition_by: Sequence[str] = ()):
-        self.folder = folder
+    def __init__(self, folder: Folder, schema: Schema, partition_by: Sequence[str] = (), **options: str):
+        self.folder, self.options = folder, options
         self.schema = _struct(schema)
         self.partition_by = list(partition_by)
 
@@ -59,7 +60,7 @@ class AppendTable:
 
     def append_parts(self, rows: DataFrame) -> None:
         """Add the rows of several parts of a partitioned table in one pass; in order, and without those it has."""
-        pending = _write_hidden(rows.select(*self.schema.names), self.folder, self.partition_by)
+        pending = _write_hidden(rows.select(*self.schema.names), self.folder, self.partition_by, **self.options)
         for name in pending.names():
             if not (self.folder / name).exists():
                 (pending / name).move_to(self.folder / name)
@@ -68,7 +69,7 @@ class AppendTable:
     def prepare(self, rows: DataFrame) -> Folder:
         """Write the rows of a part where readers do not see them yet."""
         stored = [name for name in self.schema.names if name not in self.partition_by[:1]]
-        return _write_hidden(rows.select(*stored), self.folder, self.partition_by[1:])
+        return _write_hidden(rows.select(*stored), self.folder, self.partition_by[1:], **self.options)
 
     def read(self) -> DataFrame:
         """All rows added so far."""
@@ -176,10 +177,10 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
-def _write_hidden(rows: DataFrame, table: Folder, partition_by: Sequence[str] = ()) -> Folder:
+def _write_hidden(rows: DataFrame, table: Folder, partition_by: Sequence[str] = (), **options: str) -> Folder:
     pending = table / "_pending" / uuid.uuid4().hex
     try:
-        rows.write.partitionBy(*partition_by).parquet(pending.path)
+        rows.write.options(**options).partitionBy(*partition_by).parquet(pending.path)
     except Exception:
         pending.remove()
         raise

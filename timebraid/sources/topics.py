@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timebraid.model import ENVELOPE
@@ -14,6 +14,9 @@ from timebraid.operators.timeline import Timeline, count_of, max_of
 from timebraid.sources.folder import Folder
 from timebraid.sources.tables import AppendTable
 
+# JSON text is mostly digits, which Parquet's default codec leaves as they are.
+LOG_OPTIONS = {"compression": "zstd"}
+
 _ENDS = "_next_offsets.json"
 
 
@@ -40,10 +43,17 @@ class Topics(Protocol):
         """The topic, read and written with the given columns."""
 
     def publish(
-        self, topic: str, messages: DataFrame, sequence: Sequence[str], partitions: int, part: str
+        self,
+        topic: str,
+        messages: DataFrame,
+        sequence: Sequence[str],
+        partitions: int,
+        part: str,
+        value: Column | None = None,
     ) -> int | None:
         """Append new messages to an input topic, keeping each key's messages in ``sequence``.
 
+        ``value`` computes ``msg_value`` once the messages are in order, so that only its fields are shuffled.
         Returns their number, or None if the topic holds the part already.
         """
 
@@ -58,17 +68,24 @@ class FolderTopics:
     root: Folder
 
     def open(self, topic: str, schema: str = ENVELOPE) -> AppendTable:
-        return AppendTable(self.root / topic, schema)
+        return AppendTable(self.root / topic, schema, **LOG_OPTIONS)
 
     def publish(
-        self, topic: str, messages: DataFrame, sequence: Sequence[str], partitions: int, part: str
+        self,
+        topic: str,
+        messages: DataFrame,
+        sequence: Sequence[str],
+        partitions: int,
+        part: str,
+        value: Column | None = None,
     ) -> int | None:
         """Each part notes where the partitions end after it, so that the next one reads no records."""
         log = self.open(topic)
         if log.has(part):
             return None
         before = _stored_ends(log, partitions)
-        written = log.prepare(place_in_log(messages, sequence, partitions, before).withColumn("topic", F.lit(topic)))
+        placed = with_value(place_in_log(messages, sequence, partitions, before), value)
+        written = log.prepare(placed.withColumn("topic", F.lit(topic)))
         after = before | _next_offsets(written.read(ENVELOPE))
         (written / _ENDS).write_bytes(json.dumps([after[partition] for partition in range(partitions)]).encode())
         written.move_to(log.part(part))
@@ -102,6 +119,11 @@ def place_in_log(
     return numbered.withColumn("log_offset", start + F.col("_number") - 1).drop("_number")
 
 
+def with_value(messages: DataFrame, value: Column | None) -> DataFrame:
+    """The messages with ``value`` as their ``msg_value``, or as they are if there is none."""
+    return messages if value is None else messages.withColumn("msg_value", value)
+
+
 def _stored_ends(log: AppendTable, partitions: int) -> Counter[int]:
     """Where each partition continues. Only parts that were copied in, not published, have to be read for that."""
     ends, copied = Counter(), []

@@ -4,16 +4,18 @@ Spark can limit a micro-batch by files or offsets, but only for each topic on it
 would run ahead of the other. Steps are cut from both together, in the order in which a job takes them.
 """
 
+import json
 import uuid
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from timebraid.model import ENVELOPE, ENVELOPE_COLUMNS, LOG_ARRIVAL_ORDER
-from timebraid.operators.timeline import Timeline, count_of
+from timebraid.operators.slicing import SLICE, slice_hot_keys
 from timebraid.sources.folder import Folder
-from timebraid.sources.scratch import SCRATCH_OPTIONS
+from timebraid.sources.scratch import PACKED_OPTIONS
 from timebraid.streaming.inbox import Inbox, drain
 
 STEP_RECORDS = 10_000_000
@@ -22,6 +24,9 @@ STEP_RECORDS = 10_000_000
 class Backlog:
     """The steps that a job has yet to take, and the ``inbox`` from which it takes them."""
 
+    # A task writes to this many steps at once before it resorts to sorting its records by step.
+    SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
     def __init__(self, folder: Folder, step_records: int, clock: str):
         if step_records < 1:
             raise ValueError("a step needs at least one record")
@@ -50,12 +55,28 @@ class Backlog:
     def _cut(self, records: DataFrame) -> Folder:
         steps = self._with_step(records).select(*ENVELOPE_COLUMNS, F.format_string("%012d", "step").alias("step"))
         written = self.folder / "_writing" / uuid.uuid4().hex
-        steps.write.options(**SCRATCH_OPTIONS).partitionBy("step").parquet(written.path)
+        steps.write.options(**PACKED_OPTIONS).partitionBy("step").parquet(written.path)
         return written
 
     def _with_step(self, records: DataFrame) -> DataFrame:
-        """Add each record's ``step``. A job that keeps up gets lots of one step, which need no sorting."""
+        """Add each record's ``step``. A job that keeps up gets lots of one step, which need no sorting.
+
+        A larger lot is counted in slices of its order. Most slices lie inside one step, and their records
+        stay where they are. Only the slices in which a step ends are shuffled and numbered.
+        """
         if records.count() <= self.step_records:
             return records.withColumn("step", F.lit(0))
-        numbered = Timeline.of(records, [], self.order).with_running(number=count_of()).rows
-        return numbered.withColumn("step", F.expr(f"(number - 1) div {self.step_records}"))
+        sliced = slice_hot_keys(records, [], self.order).rows
+        sizes = dict(sliced.groupBy(SLICE).count().collect())
+        totals = list(accumulate((sizes.get(number, 0) for number in range(max(sizes) + 1)), initial=0))
+        starts, index = F.from_json(F.lit(json.dumps(totals)), "array<bigint>"), F.col(SLICE).cast("int")
+        first, last = F.get(starts, index), F.get(starts, index + 1) - 1
+        place = F.struct(first.alias("_first"), (self._step(first) == self._step(last)).alias("_whole"))
+        # Filters cannot be pushed below a generator, where each would repeat the search for the slice.
+        placed = sliced.select("*", F.inline(F.array(place)))
+        number = F.col("_first") + F.row_number().over(Window.partitionBy(SLICE).orderBy(*self.order)) - 1
+        whole = placed.where(F.col("_whole")).withColumn("step", self._step(F.col("_first")))
+        return whole.unionByName(placed.where(~F.col("_whole")).withColumn("step", self._step(number)))
+
+    def _step(self, number: Column) -> Column:
+        return F.call_function("div", number, F.lit(self.step_records))

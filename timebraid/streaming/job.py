@@ -211,7 +211,7 @@ class StreamingJob(ABC):
 
         inputs = union(self.deployment.input_stream(topic).withColumn("topic", F.lit(topic)) for topic in self.inputs)
         writer = inputs.writeStream.foreachBatch(work_off)
-        return self._started(writer.trigger(**trigger), self.backlog.folder / "progress", {})
+        return self._started(writer.trigger(**trigger), self.backlog.folder / "progress", Backlog.SETTINGS)
 
     @contextmanager
     def _started(self, writer: DataStreamWriter, checkpoint: Folder, settings: dict) -> Iterator[StreamingQuery]:
