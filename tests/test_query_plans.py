@@ -6,9 +6,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import rows_of
-from timebraid import Side, window_join
+from tests.compare import assert_same_rows, rows_of, run_sql
+from timebraid import Side, Timeline, count_of, window_join
 from timebraid.catalog import reports
+from timebraid.definitions import sql_definition
 from timebraid.model import ORDERS_TOPIC
 from timebraid.operators.decoding import valid
 from timebraid.operators.sizing import broadcast_if_small
@@ -75,6 +76,23 @@ def test_a_burst_inside_one_time_bucket_is_split_between_tasks(spark, burst_on):
     assert max(tasks.values()) < 60_000 / 10
 
 
+@pytest.mark.parametrize("size", [20_000, 80_000])
+def test_more_rows_are_sorted_in_more_tasks_not_in_larger_ones(spark, size):
+    rows = spark.range(size).select("id", (F.col("id") % 4_000).alias("key"))
+    with configured(spark, {"spark.timebraid.rowsPerTask": "1000"}):
+        numbered = Timeline.of(rows, ["key"], ["id"]).with_running(number=count_of()).rows
+        found = rows_of(numbered.select(F.spark_partition_id(), "id", "number"))
+    assert sorted(row[1:] for row in found) == [(each, each // 4_000 + 1) for each in range(size)]
+    assert max(Counter(row[0] for row in found).values()) < 2_000
+
+
+def test_match_counts_are_the_same_in_tasks_of_bounded_size(spark, rough_dir, plan_of):
+    with configured(spark, {"spark.timebraid.rowsPerTask": "100"}):
+        counts = reports()["window_size_vs_grace"](spark, rough_dir)
+    assert max(map(int, re.findall(r"hashpartitioning\(_slice[^)]*, (\d+)\)", plan_of(counts)))) > 8
+    assert_same_rows(counts, run_sql(sql_definition("window_size_vs_grace"), rough_dir))
+
+
 def test_a_huge_burst_does_not_multiply_the_copies_made_for_a_small_one(spark):
     ways = spark.range(3).select(_Salt(bursts={0: 100, 1: 2}).ways_in(F.col("id")))
     assert rows_of(ways) == [(128,), (2,), (1,)]

@@ -15,7 +15,7 @@ from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timebraid.functions.clock import ordinal
@@ -34,13 +34,27 @@ _SLICES_PER_PARTITION = 8
 # At the default rate an input under a megabyte is not sampled: one task sorts it sooner than that.
 _UNSAMPLED_BYTES_PER_STEP = 2_048
 
+ROWS_PER_TASK_SETTING = "spark.timebraid.rowsPerTask"
+_ROWS_PER_TASK = 500_000
+
 
 class Sliced(NamedTuple):
-    """Rows with a ``SLICE`` column, the condition for a hot key's rows, and the highest slice number."""
+    """Rows with a ``SLICE`` column, the condition for a hot key's rows, and the highest slice number.
+
+    ``tasks`` is the number of tasks that should sort the rows, or None if they are few enough for any.
+    """
 
     rows: DataFrame
     is_hot: Column
     hot_slices: int
+    tasks: int | None
+
+
+class _Sample(NamedTuple):
+    """Sorted points, and about how many rows they were drawn from."""
+
+    points: list[list[int]]
+    population: int
 
 
 def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sliced:
@@ -54,16 +68,17 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
         raise ValueError("a stream cannot be put in order as a whole; apply the operator to each micro-batch")
     hashed = key_hash(keys)
     point = [hashed, *(ordinal(rows, name) for name in order)]
-    cuts = _cuts(_sample(rows, point))
+    sample = _sample(rows, point)
+    cuts, tasks = _cuts(sample), _tasks(rows.sparkSession, sample.population)
     if keys and not cuts:
-        return Sliced(rows.withColumn(SLICE, hashed), F.lit(False), 0)
+        return Sliced(rows.withColumn(SLICE, hashed), F.lit(False), 0, tasks)
 
     hot_hashes = sorted({cut[0] for cut in cuts}) or [0]
     is_hot = hashed.isin(hot_hashes)
     # A bare hash sorts before all points of its key, and so starts that key's first slice.
     starts = sorted(cuts + [[hot_hash] for hot_hash in hot_hashes])
     numbered = _count_starts(rows, starts, F.when(is_hot, F.array(*point)))
-    return Sliced(numbered.withColumn(SLICE, hashed + F.col(SLICE)), is_hot, len(starts))
+    return Sliced(numbered.withColumn(SLICE, hashed + F.col(SLICE)), is_hot, len(starts), tasks)
 
 
 def slices_needed(rows: DataFrame, hashed: Column, order: Sequence[str]) -> dict[int, int]:
@@ -96,7 +111,7 @@ def slice_number(slice_id: Column) -> Column:
     return slice_id.bitwiseAND(_NUMBER_MASK).cast("int")
 
 
-def _sample(rows: DataFrame, point: list[Column], drawn_from: int = 0) -> list[list[int]]:
+def _sample(rows: DataFrame, point: list[Column], drawn_from: int = 0) -> _Sample:
     """A sorted uniform sample of at most ``_SAMPLES_PER_SLICE * MAX_SLICES`` points, in one pass.
 
     The draw is a hash, not a random number, so that it is pushed down to the scans. Keeping the
@@ -106,9 +121,8 @@ def _sample(rows: DataFrame, point: list[Column], drawn_from: int = 0) -> list[l
     settings = rows.sparkSession.conf
     every = int(settings.get(SAMPLE_EVERY_SETTING, str(_SAMPLE_EVERY)))
     if estimated_bytes(rows) < every * _UNSAMPLED_BYTES_PER_STEP:
-        return []
-    initial_partitions = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = int(initial_partitions or settings.get("spark.sql.shuffle.partitions"))
+        return _Sample([], 0)
+    partitions = _shuffle_partitions(rows.sparkSession)
     slots = _SAMPLES_PER_SLICE * min(_SLICES_PER_PARTITION * partitions, MAX_SLICES)
 
     names = [f"_{index}" for index in range(len(point))]
@@ -119,16 +133,29 @@ def _sample(rows: DataFrame, point: list[Column], drawn_from: int = 0) -> list[l
         .where(F.pmod(draw, F.lit(every)) == 0)
         .dropna()
         .groupBy(F.pmod(F.hash(*names), F.lit(slots)).alias("slot"))
-        .agg(*(F.min_by(name, draw) for name in names))
+        .agg(*(F.min_by(name, draw) for name in names), F.count("*"))
     )
-    return sorted(list(row) for row in winners.drop("slot").collect())
+    drawn = winners.drop("slot").collect()
+    return _Sample(sorted(list(row[:-1]) for row in drawn), every * sum(row[-1] for row in drawn))
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    initial_partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial_partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _tasks(spark: SparkSession, rows: int) -> int | None:
+    """Spark sizes tasks by compressed bytes, and never adds any, but a sort's memory follows its rows."""
+    needed = -(-rows // int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_ROWS_PER_TASK))))
+    partitions = _shuffle_partitions(spark)
+    return max(needed, partitions) if needed > min(partitions, spark.sparkContext.defaultParallelism) else None
 
 
-def _cuts(sample: list[list[int]]) -> list[list[int]]:
+def _cuts(sample: _Sample) -> list[list[int]]:
     """The points at which a key has filled another slice; light keys have none."""
     return [
         cut
-        for _, points in groupby(sample, key=itemgetter(0))
+        for _, points in groupby(sample.points, key=itemgetter(0))
         for cut in list(points)[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
     ]
 

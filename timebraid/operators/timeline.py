@@ -112,6 +112,7 @@ class Timeline:
     sliced: DataFrame
     is_hot: Column
     hot_slices: int
+    tasks: int | None
     keys: tuple[str, ...]
     order: tuple[str, ...]
 
@@ -145,8 +146,12 @@ class Timeline:
             rows = rows.unionByName(self._edges(columns), allowMissingColumns=True)
         # With the slice id in front, the sort mostly compares integers instead of keys.
         scope = (SLICE, *self.keys)
+        if self.tasks:
+            rows = rows.repartition(self.tasks, *scope)
         totals = rows.withColumns({name: running.of(name).over(scope, order) for name, running in columns.items()})
-        return replace(self, sliced=totals.where(F.col(_EDGE) == 0).drop(_EDGE))
+        # Without edge rows to add, a further step finds its rows in place.
+        tasks = self.tasks if self.hot_slices > 1 else None
+        return replace(self, sliced=totals.where(F.col(_EDGE) == 0).drop(_EDGE), tasks=tasks)
 
     def _edges(self, columns: dict[str, Running]) -> DataFrame:
         """Two rows per slice of a hot key. The first stands for all earlier slices, the last for all later ones."""
