@@ -6,7 +6,7 @@ would run ahead of the other. Steps are cut from both together, in the order in
 
 import json
 import uuid
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,9 @@ from timebraid.streaming.inbox import Inbox, drain
 
 STEP_RECORDS = 10_000_000
 
+_STEP_NAME = "%012d"
+_UNDECIDED = "undecided"
+
 
 class Backlog:
     """The steps that a job has yet to take, and the ``inbox`` from which it takes them."""
@@ -44,7 +47,7 @@ class Backlog:
         steps = self.folder / "steps" / f"{number:012d}"
         is_own = not steps.exists()
         if is_own:
-            self._cut(records).move_to(steps)
+            self._cut(records, is_first=number == 0).move_to(steps)
             if self._emptied:
                 self._emptied.remove()
             self._emptied = steps
@@ -52,31 +55,51 @@ class Backlog:
         for name in steps.names():
             self.inbox.hand_over(steps / name, job, is_own)
 
-    def _cut(self, records: DataFrame) -> Folder:
-        steps = self._with_step(records).select(*ENVELOPE_COLUMNS, F.format_string("%012d", "step").alias("step"))
+    def _cut(self, records: DataFrame, is_first: bool = False) -> Folder:
+        """Write a lot to its steps in one pass. Only the records left undecided are read back, sorted and numbered."""
         written = self.folder / "_writing" / uuid.uuid4().hex
-        steps.write.options(**PACKED_OPTIONS).partitionBy("step").parquet(written.path)
+        placed = self._with_step(records, is_first).select(*ENVELOPE_COLUMNS, "is_order", "_first", "step")
+        _add_to_steps(placed, written)
+        undecided = written / f"step={_UNDECIDED}"
+        if undecided.exists():
+            number = F.col("_first") + F.row_number().over(Window.partitionBy("_first").orderBy(*self.order)) - 1
+            # Only the lot's own session has the SETTINGS, without which the write would sort once more.
+            rest = Folder(records.sparkSession, undecided.path).read(placed.drop("step").schema)
+            _add_to_steps(rest.withColumn("step", self._step(number)), written)
+            undecided.remove()
         return written
 
-    def _with_step(self, records: DataFrame) -> DataFrame:
-        """Add each record's ``step``. A job that keeps up gets lots of one step, which need no sorting.
+    def _with_step(self, records: DataFrame, is_first: bool) -> DataFrame:
+        """Add the name of each record's ``step``. A job that keeps up gets lots of one step, which a count shows.
 
-        A larger lot is counted in slices of its order. Most slices lie inside one step, and their records
-        stay where they are. Only the slices in which a step ends are shuffled and numbered.
+        A larger lot is counted in slices of its order, and so is a job's first, which holds all that was
+        retained. Most slices lie inside one step. The records of a slice in which a step ends are left
+        undecided, and ``_first`` is the number of that slice's first record.
         """
-        if records.count() <= self.step_records:
-            return records.withColumn("step", F.lit(0))
+        one_step = records.withColumns({"step": F.lit(_STEP_NAME % 0), "_first": F.lit(None).cast("bigint")})
+        if not is_first and records.count() <= self.step_records:
+            return one_step
         sliced = slice_hot_keys(records, [], self.order).rows
         sizes = dict(sliced.groupBy(SLICE).count().collect())
-        totals = list(accumulate((sizes.get(number, 0) for number in range(max(sizes) + 1)), initial=0))
-        starts, index = F.from_json(F.lit(json.dumps(totals)), "array<bigint>"), F.col(SLICE).cast("int")
-        first, last = F.get(starts, index), F.get(starts, index + 1) - 1
-        place = F.struct(first.alias("_first"), (self._step(first) == self._step(last)).alias("_whole"))
-        # Filters cannot be pushed below a generator, where each would repeat the search for the slice.
-        placed = sliced.select("*", F.inline(F.array(place)))
-        number = F.col("_first") + F.row_number().over(Window.partitionBy(SLICE).orderBy(*self.order)) - 1
-        whole = placed.where(F.col("_whole")).withColumn("step", self._step(F.col("_first")))
-        return whole.unionByName(placed.where(~F.col("_whole")).withColumn("step", self._step(number)))
+        if sum(sizes.values()) <= self.step_records:
+            return one_step
+
+        steps, firsts = [], []
+        for first, end in pairwise(accumulate((sizes.get(number, 0) for number in range(max(sizes) + 1)), initial=0)):
+            step = first // self.step_records
+            is_whole = end <= (step + 1) * self.step_records
+            steps.append(_STEP_NAME % step if is_whole else _UNDECIDED)
+            firsts.append(None if is_whole else first)
+        return sliced.withColumns({"step": _of_slice(steps, "string"), "_first": _of_slice(firsts, "bigint")})
 
     def _step(self, number: Column) -> Column:
-        return F.call_function("div", number, F.lit(self.step_records))
+        return F.format_string(_STEP_NAME, F.call_function("div", number, F.lit(self.step_records)))
+
+
+def _of_slice(values: list, value_type: str) -> Column:
+    """The value that is listed for a record's slice."""
+    return F.get(F.from_json(F.lit(json.dumps(values)), f"array<{value_type}>"), F.col(SLICE).cast("int"))
+
+
+def _add_to_steps(records: DataFrame, steps: Folder) -> None:
+    records.write.mode("append").options(**PACKED_OPTIONS).partitionBy("step").parquet(steps.path)
