@@ -3,7 +3,12 @@
 The streaming jobs and the batch backfill share these definitions, so both write the same logs.
 """
 
+from __future__ import annotations
+
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +25,9 @@ RESULT = (
     "tier_record_ts timestamp, batch_id bigint"
 )
 
+# Each join type's results are those of the next, less the rows that lack one of these sides.
+REQUIRED_SIDES = {"inner": ["order", "customer"], "left": ["order"], "outer": []}
+
 
 def output_topic(job_name: str) -> str:
     """The topic to which a job writes."""
@@ -34,28 +42,31 @@ class Join:
     windowed: bool
     how: str
 
-    def messages(self, joined: DataFrame, batch_id: int | None = None) -> DataFrame:
+    def messages(self, joined: DataFrame, batch_id: int | None = None, narrower: Sequence[Join] = ()) -> DataFrame:
         """Results with ``order`` and ``customer`` structs as records of the output log.
 
         An outer join nests both records and is keyed by customer. The others write the order with
         its tier, keyed by order. A result has its order's record time, if it has an order.
+
+        The records of ``narrower`` joins of the same kind come from the same pass over the results.
+        If there are any, the further column ``how`` tells to which join a record belongs.
         """
         order, customer = F.col("order"), F.col("customer")
-        if self.how == "outer":
-            key = F.coalesce(order["customer_id"], customer["customer_id"])
-            value = wire.nest(order=wire.encode(order, ORDER), customer=wire.encode(customer, CUSTOMER))
-        else:
-            key = order[ENRICHED_ORDER.key_column]
-            tier = shop.tier_or_unknown(customer["tier"])
-            value = wire.encode(order.withField("customer_tier", tier), ENRICHED_ORDER)
-        return joined.select(
-            key.alias("msg_key"),
-            value.alias("msg_value"),
+        origin = [
             F.coalesce(order["record_ts"], customer["record_ts"]).alias("record_ts"),
             *pair_positions(),
             customer["record_ts"].alias("tier_record_ts"),
             F.lit(batch_id).cast("bigint").alias("batch_id"),
-        )
+        ]
+        if not narrower:
+            return joined.select(*self._key_and_value(), *origin)
+
+        joins = [self, *narrower]
+        # Inner and left joins have one layout, so a result is encoded once for both.
+        encoded = joined.withColumns({join._layout: F.struct(*join._key_and_value()) for join in joins})
+        shares = [F.when(join._has_sides(), F.col(join._layout)).alias(join.how) for join in joins]
+        records = encoded.unpivot(origin, shares, "how", "_message").where(F.isnotnull("_message"))
+        return records.select("_message.*", "*").drop("_message")
 
     def decode(self, log: DataFrame, *kept: str) -> DataFrame:
         """The ``kept`` columns of an output log, followed by its messages' members as columns."""
@@ -75,6 +86,24 @@ class Join:
         describe = shop.outer_trace if self.how == "outer" else shop.enrichment_trace
         return describe(F.col("order"), F.col("customer"))
 
+    @property
+    def _layout(self) -> str:
+        return "nested" if self.how == "outer" else "flat"
+
+    def _has_sides(self) -> Column:
+        return reduce(and_, map(F.isnotnull, REQUIRED_SIDES[self.how]), F.lit(True))
+
+    def _key_and_value(self) -> tuple[Column, Column]:
+        order, customer = F.col("order"), F.col("customer")
+        if self._layout == "nested":
+            key = F.coalesce(order["customer_id"], customer["customer_id"])
+            value = wire.nest(order=wire.encode(order, ORDER), customer=wire.encode(customer, CUSTOMER))
+        else:
+            key = order[ENRICHED_ORDER.key_column]
+            tier = shop.tier_or_unknown(customer["tier"])
+            value = wire.encode(order.withField("customer_tier", tier), ENRICHED_ORDER)
+        return key.alias("msg_key"), value.alias("msg_value")
+
 
 WINDOW_INNER = Join("customer-orders-stream-stream-inner", windowed=True, how="inner")
 WINDOW_LEFT = Join("customer-orders-stream-stream-left", windowed=True, how="left")

@@ -7,27 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timebraid.functions.shop import revenue, tier_or_unknown
-from timebraid.joins import DEFAULT_JOIN, JOINS, RESULT, WINDOW_LEFT, WINDOW_OUTER, Join, output_topic
+from timebraid.joins import DEFAULT_JOIN, JOINS, REQUIRED_SIDES, RESULT, WINDOW_LEFT, WINDOW_OUTER, Join, output_topic
 from timebraid.model import JOIN_WINDOW, LOG_ARRIVAL_ORDER
 from timebraid.operators.latest import keep_latest
 from timebraid.operators.lookup import table_join, window_aggregate
 from timebraid.operators.timeline import count_of, max_of
 from timebraid.operators.window_join import window_join
-from timebraid.session import side_by_side
+from timebraid.session import configured, side_by_side
 from timebraid.sources.dataset import Dataset
 from timebraid.sources.folder import Folder
 from timebraid.sources.logs import PAYLOAD_COLUMNS, REJECT, Logs, pair_positions, separate, sides, union
-from timebraid.sources.scratch import scratch_folder, scratch_scope, stage
-from timebraid.sources.tables import VersionedTable
+from timebraid.sources.scratch import scratch_folder, scratch_scope
+from timebraid.sources.tables import TOGETHER_SETTINGS, VersionedTable
 
 ENRICHED_ORDERS = (
     "order_id string, customer_id string, customer_tier string, product_id string, amount double, "
     "order_ts timestamp, results bigint"
 )
 
-# Each join type's results are those of the next, less the rows that lack one of these sides.
-_REQUIRED_SIDES = {"inner": ["order", "customer"], "left": ["order"], "outer": []}
-
 
 def replay_all_joins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the output logs of all five joins, and report control totals per job and tier."""
@@ -76,11 +73,12 @@ def backfill(logs: Logs, out: Folder, job_names: Sequence[str] = tuple(JOINS)) -
     kinds = [[join for join in joins if join.windowed == windowed] for windowed in (True, False)]
     with scratch_scope():
         records, rejects, _ = separate(logs.decoded(), *PAYLOAD_COLUMNS)
-        side_by_side(
-            out.spark,
-            partial(VersionedTable(out / "rejects", REJECT).replace, rejects),
-            *(partial(_write_outputs, records, kind, out) for kind in kinds if kind),
-        )
+        with configured(records.sparkSession, TOGETHER_SETTINGS):
+            side_by_side(
+                out.spark,
+                partial(VersionedTable(out / "rejects", REJECT).replace, rejects),
+                *(partial(_write_outputs, records, kind, out) for kind in kinds if kind),
+            )
 
 
 def backfilled_log(out: Folder, job_name: str) -> VersionedTable:
@@ -140,16 +138,12 @@ def _backfilled_messages(data: Dataset, join: Join) -> DataFrame:
 
 
 def _write_outputs(records: DataFrame, joins: list[Join], out: Folder) -> None:
-    """Run the widest of several joins of one kind once, and write each one's share of it."""
-    widest = min((join.how for join in joins), key=lambda how: len(_REQUIRED_SIDES[how]))
-    operator = window_join if joins[0].windowed else table_join
-    joined = operator(*sides(records, "record_ts"), "customer_id", how=widest)
-    shared = stage(joined) if len(joins) > 1 else joined
-
-    def write(join: Join) -> None:
-        results = shared
-        for side in _REQUIRED_SIDES[join.how]:
-            results = results.where(F.isnotnull(side))
-        backfilled_log(out, join.name).replace(join.messages(results))
-
-    side_by_side(out.spark, *(partial(write, join) for join in joins))
+    """Run the widest of several joins of one kind once, and write each one's share of it in the same pass."""
+    widest, *narrower = sorted(joins, key=lambda join: len(REQUIRED_SIDES[join.how]))
+    operator = window_join if widest.windowed else table_join
+    joined = operator(*sides(records, "record_ts"), "customer_id", how=widest.how)
+    messages = widest.messages(joined, narrower=narrower)
+    if narrower:
+        VersionedTable.replace_together({join.how: backfilled_log(out, join.name) for join in joins}, messages, "how")
+    else:
+        backfilled_log(out, widest.name).replace(messages)

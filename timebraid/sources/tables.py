@@ -7,7 +7,7 @@ system must rename atomically, and a table has one writer at a time.
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 from timebraid.operators.latest import keep_latest
 from timebraid.sources.folder import Folder, Schema
 
+# A task that writes to several tables keeps a file open for each, instead of sorting its rows by
+# table. Each open file buffers a row group, so these are small: too small for dictionaries to pay.
+TOGETHER_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+_TOGETHER_OPTIONS = {"parquet.block.size": str(4 << 20), "parquet.enable.dictionary": "false"}
+
 _VERSION = StructField("_version", LongType())
 
 
@@ -135,6 +140,25 @@ class VersionedTable:
         """Make ``rows`` the whole table, unless it has already reached ``version``."""
         self._write(rows, version, "snapshot")
 
+    @staticmethod
+    def replace_together(tables: Mapping[str, "VersionedTable"], rows: DataFrame, by: str) -> None:
+        """Replace several tables of one schema from one pass over ``rows``, best under ``TOGETHER_SETTINGS``.
+
+        The column ``by`` holds the plain word under which a row's table stands in ``tables``.
+        """
+        first = next(iter(tables.values()))
+        versions = {name: _Version(table.last_version + 1, "snapshot") for name, table in tables.items()}
+        number = F.coalesce(*(F.when(F.col(by) == name, version.number) for name, version in versions.items()))
+        numbered = rows.select(*first.schema.names, number.cast("bigint").alias(_VERSION.name), by)
+        pending = _write_hidden(numbered, first.folder, [by], **_TOGETHER_OPTIONS)
+        for name, table in tables.items():
+            share = pending / f"{by}={name}"
+            if share.exists():
+                table._adopt(share, versions[name])
+            else:
+                table.replace(no_rows(table.folder.spark, table.schema))
+        pending.remove()
+
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or overwrite ``rows``, one per key, unless the table has reached ``version``."""
         if not self.key:
@@ -164,7 +188,10 @@ class VersionedTable:
 
     def _commit(self, rows: DataFrame, version: _Version) -> None:
         numbered = rows.select(*self.schema.names, F.lit(version.number).cast("bigint").alias(_VERSION.name))
-        _write_hidden(numbered, self.folder).move_to(self.folder / version.name)
+        self._adopt(_write_hidden(numbered, self.folder), version)
+
+    def _adopt(self, written: Folder, version: _Version) -> None:
+        written.move_to(self.folder / version.name)
         self._written.append(version)
 
         snapshots = [own for own in self._written if own.kind == "snapshot"]
