stream_match_rate: tell stream time without a sort in time order

Symptom: A window join in time order read each micro-batch over a dozen times, shuffled all of it for a sort and stored it twice.
Evidence: For 1.4M records it read 21,126,374 rows and shuffled 239 MB; three scans and 89 MB went into a running maximum of the very column the records are ordered by.
Fix: with_stream_time takes a start, and uses a row's own time when rows come in time order; the job starts it from its held records and joins straight from the first stored copy.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 952 -> 694 s, shuffle 2.53 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 3.18 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2887 -> 2258 s, shuffle 15.14 -> 9.33 GB, spill 0.00 -> 0.00 GB, read 33.70 -> 19.15 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 841 -> 962 s, shuffle 2.53 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 3.18 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -12,13 +12,20 @@ from timebraid.operators.timeline import Timeline, max_of
 
 
 def with_stream_time(
-    rows: DataFrame, time: str, arrival: Sequence[str], per: Sequence[str] = ()
+    rows: DataFrame, time: str, arrival: Sequence[str], per: Sequence[str] = (), start: Column | None = None
 ) -> DataFrame:
     """Add ``stream_ts``, the greatest ``time`` so far in arrival order, and ``lag_us`` behind it.
 
     There is one stream time for all rows, or one for each value of the ``per`` columns.
+    ``start`` is where it stood before the first row.
     """
-    timed = Timeline.of(rows, per, arrival).with_running(stream_ts=max_of(time)).rows
+    if arrival and arrival[0] == time:
+        # In time order each row is itself the latest so far, which takes no sort to find.
+        timed = rows.withColumn("stream_ts", F.col(time))
+    else:
+        timed = Timeline.of(rows, per, arrival).with_running(stream_ts=max_of(time)).rows
+    if start is not None:
+        timed = timed.withColumn("stream_ts", F.greatest("stream_ts", start))
     return timed.withColumn("lag_us", ordinal(timed, "stream_ts") - ordinal(timed, time))
 
 

@@ -50,15 +50,7 @@ class WindowJoinJob(JoinJob):
         self.late = AppendTable(self.home / "late", RECORD)
 
     def process(self, records: DataFrame, batch_id: int) -> None:
-        held = self.buffer.read(before=batch_id).withColumn("is_new", F.lit(False))
-        both = records.withColumns({"settled": F.lit(False), "is_new": F.lit(True)}).unionByName(held)
-        # The record that set stream time is always still held, so taking the held ones first restores it.
-        timed = with_stream_time(both, "record_ts", list(dict.fromkeys(["is_new", self.clock, *ARRIVAL_ORDER])))
-        vetted, seen = stage_observed(
-            timed.select(*both.columns, (F.col("is_new") & is_late(self.within, self.grace)).alias("late")),
-            stream_us=F.max(F.unix_micros("record_ts")),
-            late=F.count_if("late"),
-        )
+        vetted, seen = self._vetted(records, batch_id)
         known = vetted.where(~F.col("late")).drop("late")
         actions = [
             lambda: self._emit_news(known, _behind(seen["stream_us"], self.open_for), batch_id),
@@ -73,6 +65,22 @@ class WindowJoinJob(JoinJob):
             held = self.buffer.read().withColumn("is_new", F.lit(False))
             self._emit_news(held, F.lit(True), self.next_batch_id)
 
+    def _vetted(self, records: DataFrame, batch_id: int) -> tuple[DataFrame, dict]:
+        """The new and the held records, marked if ``late``; and the ``stream_us`` and number of ``late`` ones."""
+        held = self.buffer.read(before=batch_id).withColumn("is_new", F.lit(False))
+        both = records.withColumns({"settled": F.lit(False), "is_new": F.lit(True)}).unionByName(held)
+        columns = [*both.columns, (F.col("is_new") & is_late(self.within, self.grace)).alias("late")]
+        latest_us, late = F.max(F.unix_micros("record_ts")), F.count_if("late")
+
+        # The record that set stream time is always still held, so starting from the held ones restores it.
+        if self.clock == "arrival_ts":
+            timed = with_stream_time(both, "record_ts", ["is_new", *ARRIVAL_ORDER])
+            return stage_observed(timed.select(*columns), stream_us=latest_us, late=late)
+        start = F.timestamp_micros(F.lit(held.agg(latest_us).first()[0]).cast("bigint"))
+        vetted = with_stream_time(both, "record_ts", ["record_ts", *ARRIVAL_ORDER], start=start).select(*columns)
+        # The records are staged already, and without a sort to save, a second copy would spare nothing.
+        return vetted, vetted.agg(latest_us.alias("stream_us"), late.alias("late")).first().asDict()
+
     def _emit_news(self, known: DataFrame, closes: Column, batch_id: int) -> None:
         """Write the pairs that have a new record, and the records that close without ever matching."""
         records = known.withColumn("owed", closes & ~F.col("settled"))
