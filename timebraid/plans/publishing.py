@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from timebraid.functions import shop, wire
 from timebraid.model import CUSTOMER, CUSTOMERS_TOPIC, ENVELOPE, ORDER, ORDERS_TOPIC, POSITION, RecordFormat
 from timebraid.operators.timeline import Timeline, count_of
-from timebraid.session import side_by_side
+from timebraid.session import configured
 from timebraid.sources.dataset import Dataset
 from timebraid.sources.folder import Folder
 from timebraid.sources.logs import union
 from timebraid.sources.scratch import PACKED_OPTIONS, scratch_folder, scratch_scope, stage
-from timebraid.sources.tables import AppendTable
+from timebraid.sources.tables import TOGETHER_SETTINGS, AppendTable
 from timebraid.sources.topics import FolderTopics, Topics
 
 log = logging.getLogger(__name__)
@@ -35,11 +35,17 @@ class _Source(NamedTuple):
     fields: dict[str, Column]
     turn: Column
 
-    def messages(self) -> DataFrame:
-        """The messages before encoding: ``msg_key``, ``record_ts``, their other fields and ``turn``."""
-        rows = self.rows.where(self.complete).distinct().withColumns(self.fields)
+    def messages(self) -> tuple[DataFrame, DataFrame]:
+        """From one pass over the table: the messages before encoding, and the incomplete rows, all without repeats.
+
+        A message has ``msg_key``, ``record_ts``, its other fields and ``turn``.
+        """
+        verdict = {"_complete": self.complete, "_original": F.when(~self.complete, F.struct("*"))}
+        rows = self.rows.distinct().withColumns(verdict).withColumns(self.fields)
         members = (F.col(member).alias(column) for member, column in self._columns().items())
-        return stage(rows.select(*members, self.turn.alias("turn")), PACKED_OPTIONS)
+        with configured(rows.sparkSession, TOGETHER_SETTINGS):
+            staged = stage(rows.select(*members, self.turn.alias("turn"), *verdict), PACKED_OPTIONS, "_complete")
+        return staged.where("_complete").drop(*verdict), staged.where(~F.col("_complete")).select("_original.*")
 
     def value(self) -> Column:
         """The JSON text of a row of ``messages``."""
@@ -113,11 +119,8 @@ class Publisher:
         incomplete = AppendTable(self.quarantine / source.name, source.rows.schema)
         try:
             with scratch_scope():
-                messages, _ = side_by_side(
-                    source.rows.sparkSession,
-                    source.messages,
-                    lambda: incomplete.append(source.rows.where(~source.complete).distinct(), part),
-                )
+                messages, rejects = source.messages()
+                incomplete.append(rejects, part)
                 written = self.topics.publish(topic, messages, ["turn"], partitions, name, source.value())
         except Exception as error:
             log.error("Publishing part %s to %s failed", name, topic)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import copy_context
+from contextvars import ContextVar, copy_context
 from threading import RLock
 from typing import TypeVar
 
@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-_settings_lock = RLock()
+_settings_lock = ContextVar("settings_lock", default=RLock())
 
 # No result depends on these; they make the jobs faster and their output easier to read.
 SETTINGS = {
@@ -32,13 +32,16 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings inside the block, and put the earlier ones back after it."""
-    with _settings_lock:
+    with _settings_lock.get():
         earlier = {name: spark.conf.get(name, None) for name in settings}
+        # Actions that run side by side inside the block take turns among themselves, and do not wait for its end.
+        outer = _settings_lock.set(RLock())
         try:
             for name, value in settings.items():
                 spark.conf.set(name, value)
             yield
         finally:
+            _settings_lock.reset(outer)
             for name, value in earlier.items():
                 if value is None:
                     spark.conf.unset(name)

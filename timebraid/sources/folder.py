@@ -78,7 +78,7 @@ class Folder:
         """The Parquet files in the folder, under a declared schema."""
         return self.spark.read.schema(schema).parquet(self.path)
 
-    def write(self, rows: DataFrame, **options: str) -> DataFrame:
+    def write(self, rows: DataFrame, partition_by: str | None = None, **options: str) -> DataFrame:
         """Write ``rows`` as a new Parquet table, and return what was written."""
-        rows.write.options(**options).parquet(self.path)
+        rows.write.options(**options).parquet(self.path, partitionBy=partition_by)
         return self.read(rows.schema)

@@ -59,9 +59,12 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def stage(rows: DataFrame, options: Mapping[str, str] = SCRATCH_OPTIONS) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage; later passes read only the columns they need."""
-    return (scratch_folder(rows.sparkSession, "stage") / "rows").write(rows, **options)
+def stage(rows: DataFrame, options: Mapping[str, str] = SCRATCH_OPTIONS, partition_by: str | None = None) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage; later passes read only the columns they need.
+
+    A filter on the column ``partition_by`` reads only its own rows. Under ``TOGETHER_SETTINGS`` that costs no sort.
+    """
+    return (scratch_folder(rows.sparkSession, "stage") / "rows").write(rows, partition_by, **options)
 
 
 def stage_observed(

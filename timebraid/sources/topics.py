@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from timebraid.model import ENVELOPE
@@ -85,8 +85,9 @@ class FolderTopics:
             return None
         before = _stored_ends(log, partitions)
         placed = with_value(place_in_log(messages, sequence, partitions, before), value)
-        written = log.prepare(placed.withColumn("topic", F.lit(topic)))
-        after = before | _next_offsets(written.read(ENVELOPE))
+        seen = Observation()
+        written = log.prepare(placed.withColumn("topic", F.lit(topic)).observe(seen, _next_offsets(partitions)))
+        after = before | _by_partition(seen.get["next_offsets"])
         (written / _ENDS).write_bytes(json.dumps([after[partition] for partition in range(partitions)]).encode())
         written.move_to(log.part(part))
         return after.total() - before.total()
@@ -134,9 +135,18 @@ def _stored_ends(log: AppendTable, partitions: int) -> Counter[int]:
         noted = json.loads((part / _ENDS).read_text())
         if len(noted) != partitions:
             raise ValueError(f"the topic has {len(noted)} partitions; with {partitions} its keys would move")
-        ends |= Counter(dict(enumerate(noted)))
-    return ends | _next_offsets(log.folder.spark.read.schema(ENVELOPE).parquet(*copied)) if copied else ends
+        ends |= _by_partition(noted)
+    if copied:
+        records = log.folder.spark.read.schema(ENVELOPE).parquet(*copied)
+        ends |= _by_partition(records.agg(_next_offsets(partitions)).first()["next_offsets"])
+    return ends
 
 
-def _next_offsets(records: DataFrame) -> Counter[int]:
-    return Counter(dict(records.groupBy("log_partition").agg(F.max("log_offset") + 1).collect()))
+def _next_offsets(partitions: int) -> Column:
+    """Aggregate: the offset after each partition's last record, or 0. It needs no grouping, so a write can take it."""
+    offsets = (F.when(F.col("log_partition") == partition, F.col("log_offset")) for partition in range(partitions))
+    return F.array(*(F.coalesce(F.max(offset) + 1, F.lit(0)) for offset in offsets)).alias("next_offsets")
+
+
+def _by_partition(offsets: Sequence[int]) -> Counter[int]:
+    return Counter(dict(enumerate(offsets)))
