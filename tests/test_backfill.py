@@ -8,12 +8,13 @@ from tests.builders import at, customer, envelopes, logs_of, order
 from tests.compare import assert_same_rows, rows_of
 from tests.traffic import counted
 from timebraid.joins import JOINS, TABLE_LEFT, WINDOW_INNER, WINDOW_LEFT, WINDOW_OUTER
-from timebraid.model import ORDERS_TOPIC
+from timebraid.model import ENVELOPE_COLUMNS, ORDERS_TOPIC
 from timebraid.operators.window_join import window_join
 from timebraid.plans.backfill import backfill, backfilled_log
 from timebraid.session import side_by_side
 from timebraid.sources.dataset import Dataset
-from timebraid.sources.logs import PAYLOAD_COLUMNS, sides
+from timebraid.sources.logs import PAYLOAD_COLUMNS, REJECT, separate, sides
+from timebraid.sources.tables import VersionedTable
 
 
 @pytest.fixture
@@ -35,6 +36,23 @@ def test_the_narrower_joins_read_no_further_rows(spark, rough_dir, home):
     assert 0 < all_five.read == widest.read
 
 
+def test_the_quarantine_reads_only_the_rejects(spark, rough_dir, home):
+    logs = Dataset(spark, rough_dir).logs()
+    with counted(spark) as traffic:
+        backfill(logs, home, [])
+    rejects = rows_of(logs.decoded().where("reason is not null").select(*ENVELOPE_COLUMNS, "reason"))
+    assert rejects and traffic.read == logs.envelopes().count() + len(rejects)
+    assert_same_rows(VersionedTable(home / "rejects", REJECT).read(), rejects)
+
+
+def test_storing_rejects_apart_changes_no_odd_row(odd_logs):
+    records, rejects, rejected = separate(odd_logs.decoded(), *PAYLOAD_COLUMNS, apart=True)
+    mixed_records, mixed_rejects, _ = separate(odd_logs.decoded(), *PAYLOAD_COLUMNS)
+    assert_same_rows(records, rows_of(mixed_records))
+    assert_same_rows(rejects, rows_of(mixed_rejects))
+    assert 0 < rejected == rejects.count()
+
+
 def test_a_result_is_encoded_once_for_the_inner_and_the_left_join(odd_logs, capsys):
     joined = window_join(*sides(odd_logs.records(*PAYLOAD_COLUMNS), "record_ts"), "customer_id", how="left")
     encodings = []

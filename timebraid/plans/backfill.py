replay_all_joins: quarantine rejects without rescanning valid records

Symptom: A backfill scanned all decoded records once more to find the few invalid ones, and each scan for the joins read those too.
Evidence: The quarantine read 1,422,400 rows to write 17,064, out of 15,955,157 rows read in all.
Fix: The decoding pass stores rejects in files of their own, without a sort, so the quarantine and the joins each read only their own rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1294 -> 1184 s, shuffle 3.40 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 7.31 -> 4.53 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5395 -> 4911 s, shuffle 20.85 -> 20.87 GB, spill 0.00 -> 0.00 GB, read 45.39 -> 27.82 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 470 -> 369 MB; with hot keys, at 1 GB of input CPU 1322 -> 1320 s, shuffle 3.40 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 7.31 -> 4.53 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -71,14 +71,14 @@ def backfill(logs: Logs, out: Folder, job_names: Sequence[str] = tuple(JOINS)) -
     """Join the whole logs by record time, and replace the named jobs' output logs under ``out``."""
     joins = [JOINS[name] for name in dict.fromkeys(job_names)]
     kinds = [[join for join in joins if join.windowed == windowed] for windowed in (True, False)]
-    with scratch_scope():
-        records, rejects, _ = separate(logs.decoded(), *PAYLOAD_COLUMNS)
-        with configured(records.sparkSession, TOGETHER_SETTINGS):
-            side_by_side(
-                out.spark,
-                partial(VersionedTable(out / "rejects", REJECT).replace, rejects),
-                *(partial(_write_outputs, records, kind, out) for kind in kinds if kind),
-            )
+    decoded = logs.decoded()
+    with scratch_scope(), configured(decoded.sparkSession, TOGETHER_SETTINGS):
+        records, rejects, _ = separate(decoded, *PAYLOAD_COLUMNS, apart=True)
+        side_by_side(
+            out.spark,
+            partial(VersionedTable(out / "rejects", REJECT).replace, rejects),
+            *(partial(_write_outputs, records, kind, out) for kind in kinds if kind),
+        )
 
 
 def backfilled_log(out: Folder, job_name: str) -> VersionedTable:

@@ -88,11 +88,21 @@ def trimmed(decoded: DataFrame, *columns: str) -> DataFrame:
     return decoded.select(*kept, *evidence, "reason")
 
 
-def separate(decoded: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame, int]:
-    """From one decoding pass: valid records as ``Logs.records`` gives them, whole rejects, and their number."""
-    staged, seen = stage_observed(trimmed(decoded, *columns), PACKED_OPTIONS, rejects=F.count("reason"))
-    rejects = staged.where(F.isnotnull("reason")).select(*ENVELOPE_COLUMNS, "reason")
-    return valid(staged).select(*_record_columns(columns)), rejects, seen["rejects"]
+def separate(decoded: DataFrame, *columns: str, apart: bool = False) -> tuple[DataFrame, DataFrame, int]:
+    """From one decoding pass: valid records as ``Logs.records`` gives them, whole rejects, and their number.
+
+    Rejects that are stored ``apart`` are read without a pass over the valid records. That is for callers
+    under ``TOGETHER_SETTINGS``, since it would otherwise cost a sort.
+    """
+    rows, count = trimmed(decoded, *columns), F.count("reason")
+    if apart:
+        marked = rows.withColumn("_rejected", F.isnotnull("reason"))
+        staged, seen = stage_observed(marked, PACKED_OPTIONS, "_rejected", rejects=count)
+        kept, rejects = staged.where(~F.col("_rejected")), staged.where("_rejected")
+    else:
+        kept, seen = stage_observed(rows, PACKED_OPTIONS, rejects=count)
+        rejects = kept.where(F.isnotnull("reason"))
+    return valid(kept).select(*_record_columns(columns)), rejects.select(*ENVELOPE_COLUMNS, "reason"), seen["rejects"]
 
 
 def sides(records: DataFrame, clock: str) -> tuple[Side, Side]:

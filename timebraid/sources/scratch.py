@@ -68,9 +68,9 @@ def stage(rows: DataFrame, options: Mapping[str, str] = SCRATCH_OPTIONS, partiti
 
 
 def stage_observed(
-    rows: DataFrame, options: Mapping[str, str] = SCRATCH_OPTIONS, **aggregates: Column
+    rows: DataFrame, options: Mapping[str, str] = SCRATCH_OPTIONS, partition_by: str | None = None, **aggregates: Column
 ) -> tuple[DataFrame, dict]:
     """As ``stage``, with aggregates of the rows that are taken during the write and cost no job."""
     observation = Observation()
-    staged = stage(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())), options)
-    return staged, observation.get
+    observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+    return stage(observed, options, partition_by), observation.get
